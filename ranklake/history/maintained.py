@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ranklake.functions.listing import LISTING_FIELDS
 from ranklake.history.handover import latest_captures
 from ranklake.history.views import CAPTURE, LISTED_PRODUCT, ROW_KEY, distinct_rows, has_name, latest_price, sightings
+from ranklake.operators.batching import on_days_of
 from ranklake.operators.series import collapse_runs
 from ranklake.sinks.tables import BatchLog, MergedTable
 from ranklake.workspace import materialize
@@ -18,12 +19,6 @@ _KEY_SCHEMA = "dataset string, captured_at timestamp_ntz, row_index int"
 _AMOUNTS = ["original_amount", "sale_amount"]
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows whose key ``stored`` lacks. Both have a ``day``, and only the days that occur in ``rows`` are read."""
-    days = [day for (day,) in rows.select("day").distinct().collect()]
-    return rows.join(stored.where(F.col("day").isin(days)), ROW_KEY, "left_anti")
-
-
 class CurrentLists:
     """What each list shows now: a newer capture replaces the whole list, and an older one is ignored."""
 
@@ -63,7 +58,8 @@ class ProductCatalog:
         if not self._entries.is_due(batch_id):
             return
         arrived = distinct_rows(rows.where(has_name()), "name", "rank_no", "sale_amount", "day")
-        new_rows = self._rows.replace(unseen_rows(arrived, self._rows.read(before=batch_id)), batch_id)
+        known = on_days_of(self._rows.read(before=batch_id), arrived)
+        new_rows = self._rows.replace(arrived.join(known, ROW_KEY, "left_anti"), batch_id)
         listed = new_rows.select(LISTED_PRODUCT).distinct()
         newly_listed = self._listed.replace(
             listed.join(self._listed.read(before=batch_id), LISTED_PRODUCT, "left_anti"), batch_id

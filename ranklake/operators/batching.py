@@ -29,3 +29,8 @@ def split_at(df: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataFra
 def in_batches(df: DataFrame, time: str, batches: int) -> list[DataFrame]:
     """All rows, in batches that cover equal spans of ``time``."""
     return split_at(df, time, time_cuts([df.select(time)], batches))
+
+
+def on_days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows whose ``day`` occurs in the batch. The days become literals, so other partitions aren't read."""
+    return stored.where(F.col("day").isin([day for (day,) in batch.select("day").distinct().collect()]))

@@ -23,6 +23,8 @@ def spread(df: DataFrame) -> DataFrame:
     Well-compressed pages or files can make hours of work and yet be a single file split. An input
     with at least a split per core is left alone, so large tables are never shuffled for this.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

@@ -1,13 +1,40 @@
 """Ready-to-run jobs.
 
-Each public function here takes a session and the folder that holds the input tables, and returns
-its result as a DataFrame. Jobs that write also take ``out_dir``; without it they write to a new
-folder under ``spark.checkpoint.dir``. ``sql/`` states many of the results once more in DuckDB SQL.
+Each public function in this package's modules takes a session and the folder that holds the input
+tables, and returns its result as a DataFrame. Jobs that write also take ``out_dir``; without it
+they write to a new folder under ``spark.checkpoint.dir``.
+
+``sql/`` states many of the results once more, in plain DuckDB SQL that the tests compare them with.
 """
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from datetime import datetime
+from importlib.resources import files
+
+from pyspark.sql import DataFrame
 
 # Jobs never read the clock, so that a rerun gives the same result. These are the defaults of their
 # ``run_time`` (a load's one clock reading) and ``cutoff`` (where the past ends and new data begins).
 RUN_TIME = datetime(2025, 1, 13, 3, 4, 59)
 CUTOFF = datetime(2025, 1, 6)
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name."""
+    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def sql_statements() -> dict[str, str]:
+    """By job name, one self-contained DuckDB statement over the input tables that gives the job's result."""
+    texts = {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in (files(__name__) / "sql").iterdir()}
+    shared = texts.pop("shared_terms")
+    return {name: f"{shared}\nSELECT * FROM (\n{text})" for name, text in sorted(texts.items())}

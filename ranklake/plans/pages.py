@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklake.crawl import exporting, monitoring
+from ranklake.crawl import exporting, monitoring, repair
 from ranklake.crawl.extraction import TOP_SLOTS, Field, Layout, read_items
 from ranklake.functions.text import FOOD_KEYWORDS
 from ranklake.sources.archives import unpack_pages
@@ -67,3 +67,9 @@ def layout_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days on which a field was found much less often than in the week before, a sign of changed markup."""
     pages = read_table(spark, data_dir, "listing_pages").select("captured_at", "html")
     return monitoring.field_drift(read_items(pages))
+
+
+def selector_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn from earlier good pages where a redesign moved the list or a field, and recover the lost values."""
+    out = output_folder(spark, out_dir, "selector-repair")
+    return repair.recover_fields(read_table(spark, data_dir, "listing_pages"), out)
