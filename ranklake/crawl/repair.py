@@ -46,7 +46,7 @@ def recover_fields(
     locations = write_table(confirmed, f"{out_folder}/locations")
     on_page = readings.select("page_id", "lost", "location").distinct().join(locations, ["lost", "location"])
     chosen = top_per_group(on_page, ["page_id", "lost"], [F.desc("agreements"), F.desc("agreement_rate"), "location"], 1)
-    recovered = readings.join(chosen, ["page_id", "lost", "location"])
+    recovered = readings.join(chosen.drop("position"), ["page_id", "lost", "location"])
     best = top_per_group(recovered, ["page_id", "slot", "field"], [F.col("lost") != WHOLE_LIST], 1)
     return best.select("page_id", "slot", "field", "value", "location", "agreement_rate")
 

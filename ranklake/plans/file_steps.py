@@ -22,10 +22,10 @@ from ranklake.operators.distribution import spread
 from ranklake.plans import RUN_TIME
 from ranklake.sinks.bulk import write_copy
 from ranklake.sinks.exports import DOCUMENT_FORMATS, export_lists
-from ranklake.sources.archives import current_files, unpack_exports, unpack_pages
+from ranklake.sources.archives import current_files, find_unpacked, unpack_exports, unpack_pages
 from ranklake.sources.csv_files import null_if_missing, parse_csv, typed_columns
 from ranklake.sources.exports import read_exports
-from ranklake.sources.files import list_files, read_html_folder
+from ranklake.sources.files import read_html_folder
 from ranklake.sources.json_files import parse_json
 from ranklake.sources.parquet_files import parse_parquet
 from ranklake.sources.tables import read_table
@@ -50,9 +50,8 @@ def scan_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def list_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the export folders and list the CSV files that lie directly in them."""
     root = scratch_folder(spark)
-    unpack_exports(read_table(spark, data_dir, "export_files"), root)
-    segments = F.split("file_path", "/")
-    return csv_files(list_files(spark, root, levels=2).select(segments[1].alias("folder"), segments[2].alias("file_name")))
+    inventory = unpack_exports(read_table(spark, data_dir, "export_files"), root)
+    return find_unpacked(csv_files(inventory), root, levels=2).dropna(subset=["found_at"]).select("folder", "file_name")
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,11 +120,12 @@ def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Store each folder's current CSV files under one load minute, and list the snapshots that the lake then has."""
+    """Store each folder's current CSV files under one load minute, and find them again by listing the lake."""
     out = output_folder(spark, out_dir, "snapshots")
     files = spread(current_files(csv_files(read_table(spark, data_dir, "export_files"))))
-    load_files(files, f"{out}/lake", run_time, "folder", f"{out}/quarantine")
-    return readable_snapshots(read_lake(spark, f"{out}/lake")).select("root", "snapshot_at", "dataset", "row_count")
+    stored = load_files(files, f"{out}/lake", run_time, "folder", f"{out}/quarantine")
+    found = readable_snapshots(read_lake(spark, f"{out}/lake")).drop("dataset")
+    return found.join(stored, "file_path").select("folder", "dataset", "snapshot_at", "row_count")
 
 
 def file_stem(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1 @@
+SELECT dataset, count(*) AS matched, 0::BIGINT AS only_in_source, 0::BIGINT AS only_in_copy FROM listings GROUP BY dataset

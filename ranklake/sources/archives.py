@@ -40,12 +40,17 @@ def unpack_lake(files: DataFrame, root: str) -> DataFrame:
     return _unpack(files.withColumn("segments", F.split(relative, "/")), root)
 
 
-def read_unpacked(inventory: DataFrame, root: str, levels: int, recursive: bool = False) -> DataFrame:
-    """List the tree under ``root`` and give each inventory row the ``content`` found there, or null."""
+def find_unpacked(inventory: DataFrame, root: str, levels: int, recursive: bool = False) -> DataFrame:
+    """List the tree under ``root`` and give each inventory row the path that it was ``found_at``, or null."""
     listed = list_files(inventory.sparkSession, root, levels, recursive).toDF("found_at")
-    located = inventory.join(listed, F.col("stored_at") == F.col("found_at"), "left")
-    cores = inventory.sparkSession.sparkContext.defaultParallelism
-    return with_content(located.repartition(cores, "found_at", "stored_at"), root, "found_at").drop("stored_at", "found_at")
+    return inventory.join(listed, F.col("stored_at") == F.col("found_at"), "left")
+
+
+def read_unpacked(inventory: DataFrame, root: str, levels: int, recursive: bool = False) -> DataFrame:
+    """Give each inventory row the ``content`` of its file under ``root``, or null if there is none."""
+    found = find_unpacked(inventory, root, levels, recursive)
+    shared_out = found.repartition(inventory.sparkSession.sparkContext.defaultParallelism, "stored_at")
+    return with_content(shared_out, root, "found_at").drop("stored_at", "found_at")
 
 
 def _unpack(files: DataFrame, root: str) -> DataFrame:
