@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.functions.text import FOOD_KEYWORDS, contains_any, terms
-from ranklake.history.views import distinct_rows, has_name
+from ranklake.history.seen import BLOCK, count_rows, with_bits
+from ranklake.history.views import has_name, with_numbers
 from ranklake.operators.distribution import broadcast_if_small
 from ranklake.workspace import materialize
 
@@ -45,16 +46,23 @@ def tag_with_sets(rows: DataFrame, keywords: DataFrame) -> DataFrame:
 def food_shares(rows: DataFrame, keywords: Sequence[str] = FOOD_KEYWORDS) -> DataFrame:
     """Per list and day, the share of rows that the keywords label, among all and among the top ten."""
     is_food, in_top_ten = F.col("is_food"), F.col("rank_no") <= 10
-    return (
-        distinct_rows(rows, "day", "rank_no", contains_any("name", keywords).alias("is_food"))
-        .groupBy("dataset", "day")
+    blocks = (
+        with_bits(with_numbers(rows))
+        .withColumn("is_food", contains_any("name", keywords))
+        .groupBy(*BLOCK, "day")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(is_food).alias("food_rows"),
-            F.avg(is_food.cast("int")).alias("food_share"),
-            F.avg(F.when(in_top_ten, is_food.cast("int"))).alias("top_ten_food_share"),
+            count_rows().alias("rows"),
+            count_rows(is_food).alias("food"),
+            count_rows(in_top_ten).alias("top_rows"),
+            count_rows(in_top_ten & is_food).alias("top_food"),
         )
     )
+    return blocks.groupBy("dataset", "day").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("food").alias("food_rows"),
+        (F.sum("food") / F.sum("rows")).alias("food_share"),
+        F.try_divide(F.sum("top_food"), F.sum("top_rows")).alias("top_ten_food_share"),
+    )
 
 
 def audit_rule(votes: DataFrame, keywords: Sequence[str] = FOOD_KEYWORDS) -> DataFrame:

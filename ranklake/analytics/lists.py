@@ -13,6 +13,8 @@ from ranklake.operators.asof import as_of_join
 from ranklake.operators.distribution import is_small
 from ranklake.workspace import materialize
 
+_ITERATIONS_PER_CHECKPOINT = 5
+
 
 def attribute_overall(rows: DataFrame, within: timedelta = DAY, shop: Shop = SHOP) -> DataFrame:
     """Match each sighting on the overall list with the product's latest on any other, up to ``within`` before.
@@ -115,16 +117,18 @@ def _alternate_means(links: DataFrame, start: float, to_product: Column, to_list
     """
     links = links.repartition("name").sortWithinPartitions("name").persist()
     try:
-        values = materialize(links.select("dataset").distinct().withColumn("list_value", F.lit(start)))
-        fits_broadcast = is_small(values)
+        values = links.select("dataset").distinct().withColumn("list_value", F.lit(start))
+        join_strategy = "broadcast" if is_small(values) else "merge"
         product_value = F.avg(to_product).over(Window.partitionBy("name"))
-        for _ in range(iterations):
-            values = materialize(
-                links.join(F.broadcast(values) if fits_broadcast else values, "dataset")
+        for iteration in range(1, iterations + 1):
+            values = (
+                links.join(values.hint(join_strategy), "dataset")
                 .withColumn("product_value", product_value)
                 .groupBy("dataset")
                 .agg(F.avg(to_list).alias("list_value"))
             )
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                values = materialize(values)
         return values
     finally:
         links.unpersist()

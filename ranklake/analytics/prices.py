@@ -17,6 +17,7 @@ from ranklake.history.views import (
     has_name,
     latest_prices,
     priced_rows,
+    series_span,
     sightings,
     with_numbers,
 )
@@ -100,7 +101,7 @@ def inflated_discounts(rows: DataFrame, min_percent: int = 110) -> DataFrame:
     old_original, old_sale = (F.col(f"previous.{amount}") for amount in amounts)
     new_original, new_sale = map(F.col, amounts)
     return (
-        with_neighbours(offers, LISTED_PRODUCT, "captured_at", amounts)
+        with_neighbours(offers, LISTED_PRODUCT, "captured_at", amounts, series_span(rows))
         .where((100 * new_original >= min_percent * old_original) & (new_sale >= old_sale))
         .where(exact_product(new_sale, old_original) < exact_product(old_sale, new_original))
         .select(

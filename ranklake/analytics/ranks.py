@@ -10,10 +10,12 @@ from ranklake.history.views import (
     capture_timeline,
     closing_captures,
     closing_sightings,
+    series_span,
     sightings,
 )
 from ranklake.operators.ranking import top_per_group
-from ranklake.operators.series import collapse_runs, with_neighbours, with_running_total
+from ranklake.operators.series import with_neighbours, with_run_numbers, with_running_total
+from ranklake.session import MAX_GROUP_ROWS
 from ranklake.workspace import materialize
 
 
@@ -21,23 +23,29 @@ def transitions(rows: DataFrame, timeline: DataFrame, value: str = "row_index")
     """Compare each capture with the one before: one row per product in either, under the later capture.
 
     ``presence`` is ``kept``, ``entered``, ``returned`` or ``left``. ``before`` and ``after`` are the
-    ``value`` of the product's sighting in the two captures.
+    ``value`` of the product's sighting in the two captures. No captures are joined with each other:
+    a sighting tells from its product's neighbouring ones how it arrived and whether it leaves.
     """
-    seen = sightings(rows, *{value} - {"row_index"}).join(timeline, CAPTURE)
+    seen = sightings(rows, value).join(timeline, CAPTURE)
     was_in_previous = F.col("previous.captured_at") == F.col("previous_at")
-    presence = F.when(was_in_previous, "kept").when(F.isnull("previous"), "entered").otherwise("returned")
-
-    def transition(captured_at: str, presence: Column, before: Column, after: Column) -> Column:
-        fields = {"captured_at": F.col(captured_at), "presence": presence, "before": before, "after": after}
-        return F.struct(*(column.alias(name) for name, column in fields.items()))
-
-    arrival = transition("captured_at", presence, F.when(was_in_previous, F.col(f"previous.{value}")), F.col(value))
-    departure = transition("next_at", F.lit("left"), F.col(value), F.lit(None))
-    leaves = ~F.col("following.captured_at").eqNullSafe(F.col("next_at"))
+    is_in_next = F.col("following.captured_at").eqNullSafe(F.col("next_at"))
+    arrival = F.struct(
+        "captured_at",
+        F.when(was_in_previous, "kept").when(F.isnull("previous"), "entered").otherwise("returned").alias("presence"),
+        F.when(was_in_previous, F.col(f"previous.{value}")).alias("before"),
+        F.col(value).alias("after"),
+    )
+    departure = F.struct(
+        F.col("next_at").alias("captured_at"),
+        F.lit("left").alias("presence"),
+        F.col(value).alias("before"),
+        F.lit(None).alias("after"),
+    )
+    both = F.array(F.when(F.isnotnull("previous_at"), arrival), F.when(~is_in_next, departure))
     return (
-        with_neighbours(seen, LISTED_PRODUCT, "captured_at", [value])
-        .select(*LISTED_PRODUCT, F.inline(F.array(F.when(F.isnotnull("previous_at"), arrival), F.when(leaves, departure))))
-        .dropna(subset=["presence"])
+        with_neighbours(seen, LISTED_PRODUCT, "captured_at", [value], series_span(timeline))
+        .select(*LISTED_PRODUCT, F.inline(both))
+        .where(F.isnotnull("presence"))
     )
 
 
@@ -61,28 +69,23 @@ def movements(rows: DataFrame) -> DataFrame:
     )
 
 
-def stability(rows: DataFrame, block_rows: int = 4096) -> DataFrame:
+def stability(rows: DataFrame) -> DataFrame:
     """Per capture after the first: its overlap with the one before, and Spearman's correlation of the kept products."""
     timeline = capture_timeline(rows)
-    changes = materialize(transitions(rows, timeline).drop("name"))
-    kept = changes.where(F.col("presence") == "kept")
-    for side in ("before", "after"):
-        counted = with_running_total(kept, CAPTURE, [side], F.floor(F.col(side) / block_rows), F.lit(1))
-        kept = counted.withColumn(side, F.col("running_total")).select(changes.columns)
-
+    is_kept = F.col("presence") == "kept"
     totals = (
-        kept.union(changes.where(F.col("presence") != "kept"))
+        _with_places_among_kept(transitions(rows, timeline).drop("name"), timeline)
         .groupBy(CAPTURE)
         .agg(
-            F.count_if(F.col("presence") == "kept").alias("kept_count"),
+            F.count_if(is_kept).alias("kept_count"),
             F.count_if(F.isnull("before")).alias("entered_count"),
             F.count_if(F.isnull("after")).alias("left_count"),
-            F.sum(F.pow(F.col("before") - F.col("after"), 2)).alias("squared_shifts"),
+            F.sum(F.when(is_kept, (F.col("place_before") - F.col("place_after")) ** 2)).alias("squared_shifts"),
         )
     )
     n = F.col("kept_count").cast("double")
     return (
-        timeline.dropna(subset=["previous_at"])
+        timeline.where(F.isnotnull("previous_at"))
         .join(totals, CAPTURE, "left")
         .fillna(0)
         .select(
@@ -97,10 +100,26 @@ def stability(rows: DataFrame, block_rows: int = 4096) -> DataFrame:
     )
 
 
+def _with_places_among_kept(changes: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Number the kept products of each comparison in both captures' order, as ``place_before`` and ``place_after``."""
+    limit = MAX_GROUP_ROWS.of(changes.sparkSession)
+    fits_one_task = timeline.where(F.col("delivered_rows") > limit).isEmpty()
+    counts = (F.col("presence") == "kept").cast("int")
+    for side, other_side in (("before", "after"), ("after", "before")):
+        # Products that this side lacks count for nothing, so they may stand anywhere.
+        index = F.coalesce(side, other_side)
+        if fits_one_task:
+            numbered = with_running_total(changes, CAPTURE, [index], counts, block=None)
+        else:
+            numbered = with_running_total(materialize(changes), CAPTURE, [index], counts, F.floor(index / limit))
+        changes = numbered.withColumnRenamed("running_total", f"place_{side}").drop("grand_total")
+    return changes
+
+
 def day_over_day(rows: DataFrame, *columns: str) -> DataFrame:
-    """The closing sightings whose product also closed the calendar day before, with that day's values as ``yesterday``.
+    """The closing sightings whose product also closed the calendar day before.
 
-    None of the ``columns`` is null on either day.
+    That day's values of the ``columns`` are in the struct ``yesterday``. None is null on either day.
     """
     closing = closing_sightings(rows, closing_captures(rows), *columns).dropna(subset=list(columns))
     yesterday = F.lag(F.struct("day", *columns)).over(Window.partitionBy(LISTED_PRODUCT).orderBy("day"))
@@ -123,28 +142,29 @@ def top_movers(rows: DataFrame, size: int = 10) -> DataFrame:
             gain.alias("rank_gain"),
         )
     )
-    return top_per_group(moved, ["dataset", "day", "direction"], [F.abs("rank_gain").desc(), "current_rank", "name"], size)
+    order = [F.abs("rank_gain").desc(), "current_rank", "name"]
+    return top_per_group(moved, ["dataset", "day", "direction"], order, size)
 
 
 def streaks(rows: DataFrame, top: int = 10) -> DataFrame:
     """Every maximal run of consecutive captures in which a product ranks within the ``top``."""
-    timeline = capture_timeline(rows)
-    at_top = sightings(rows, "rank_no").where(F.col("rank_no") <= top).join(timeline, CAPTURE)
-    runs = collapse_runs(
-        at_top.withColumn("is_followed", F.isnotnull("next_at")),
-        LISTED_PRODUCT,
-        "captured_at",
-        needs=F.col("previous_at"),
-        leaves=F.col("captured_at"),
-        least=["rank_no", "is_followed"],
-    )
-    return runs.select(
-        *LISTED_PRODUCT,
-        F.col("first_at").alias("started_at"),
-        F.col("last_at").alias("ended_at"),
-        F.col("length").alias("capture_count"),
-        F.col("rank_no").alias("best_rank"),
-        (~F.col("is_followed")).alias("is_open"),
+    is_at_top = F.col("rank_no") <= top
+    timeline = capture_timeline(rows, F.max(F.when(is_at_top, F.col("row_index"))).alias("last_top_index"))
+    # A row below a capture's last top rank can neither be such a sighting nor displace one.
+    heads = rows.join(timeline, CAPTURE).where(F.col("row_index") <= F.col("last_top_index"))
+    at_top = sightings(heads, "rank_no", "previous_at", "next_at").where(is_at_top)
+    was_in_previous = F.col("previous.captured_at") == F.col("previous_at")
+    return (
+        with_run_numbers(at_top, LISTED_PRODUCT, "captured_at", [], was_in_previous, series_span(timeline))
+        .groupBy(*LISTED_PRODUCT, "run_no")
+        .agg(
+            F.min("captured_at").alias("started_at"),
+            F.max("captured_at").alias("ended_at"),
+            F.count("*").alias("capture_count"),
+            F.min("rank_no").alias("best_rank"),
+            F.bool_or(F.isnull("next_at")).alias("is_open"),
+        )
+        .drop("run_no")
     )
 
 

@@ -4,38 +4,74 @@ Each ends in the state that one pass over all rows would give, wherever the batc
 however late or often a row arrives. Applying a batch again, also after a stop, changes nothing.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklake.functions.listing import LISTING_FIELDS
-from ranklake.history.handover import latest_captures
-from ranklake.history.views import CAPTURE, LISTED_PRODUCT, ROW_KEY, distinct_rows, has_name, latest_price, sightings
-from ranklake.operators.batching import on_days_of
-from ranklake.operators.series import collapse_runs
+from ranklake.history.seen import SeenRows
+from ranklake.history.views import (
+    CAPTURE,
+    LISTED_PRODUCT,
+    distinct_rows,
+    has_name,
+    latest_captures,
+    price_with_time,
+    series_span,
+    sightings,
+)
+from ranklake.operators.series import with_run_numbers
 from ranklake.sinks.tables import BatchLog, MergedTable
 from ranklake.workspace import materialize
 
-_KEY_SCHEMA = "dataset string, captured_at timestamp_ntz, row_index int"
 _AMOUNTS = ["original_amount", "sale_amount"]
 
+_LIST_SCHEMA = """
+    dataset string, row_index int, captured_at timestamp_ntz,
+    rank string, name string, original_price string, sale_price string
+"""
+_CATALOG_SCHEMA = """
+    name string, first_seen timestamp_ntz, last_seen timestamp_ntz, row_count bigint, list_count bigint,
+    best_rank int, latest struct<captured_at: timestamp_ntz, negated: bigint>
+"""
+_SIGHTING_SCHEMA = """
+    dataset string, captured_at timestamp_ntz, row_index int, name string,
+    original_amount bigint, sale_amount bigint, day date
+"""
+_VERSION_SCHEMA = """
+    dataset string, name string, valid_from timestamp_ntz, valid_to timestamp_ntz,
+    original_amount bigint, sale_amount bigint, sighting_count bigint, last_seen timestamp_ntz
+"""
+
+# How two partial catalog entries of a product become one.
+_CATALOG_MERGES = {
+    "first_seen": F.min,
+    "last_seen": F.max,
+    "row_count": F.sum,
+    "list_count": F.sum,
+    "best_rank": F.min,
+    "latest": F.max,
+}
+
 
 class CurrentLists:
     """What each list shows now: a newer capture replaces the whole list, and an older one is ignored."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
-        fields = ", ".join(f"{field} string" for field in LISTING_FIELDS)
-        schema = f"dataset string, row_index int, captured_at timestamp_ntz, {fields}"
-        self._table = MergedTable(spark, folder, schema, ["dataset"], buckets)
+        self._table = MergedTable(spark, folder, _LIST_SCHEMA, ["dataset"], buckets)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return latest_captures(stored.union(arrived.select(stored.columns))).distinct()
-
-        self._table.merge(rows, batch_id, combine)
+        """Merge in one batch of rows."""
+        self._table.merge(rows, batch_id, self._newest)
 
     def read(self) -> DataFrame:
+        """The rows of each list's latest capture so far."""
         return self._table.read()
 
+    @staticmethod
+    def _newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return latest_captures(stored.union(arrived.select(stored.columns))).distinct()
+
 
 class ProductCatalog:
     """One entry per product: when it was seen, how often, on how many lists, its best rank and its latest price.
@@ -45,109 +81,110 @@ class ProductCatalog:
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
-        row_schema = f"{_KEY_SCHEMA}, name string, rank_no int, sale_amount bigint, day date"
-        entry_schema = (
-            "name string, first_seen timestamp_ntz, last_seen timestamp_ntz, row_count bigint, list_count bigint, "
-            "best_rank int, latest struct<captured_at: timestamp_ntz, negated: bigint>"
-        )
-        self._rows = BatchLog(spark, f"{folder}/rows", row_schema, ["day"])
+        self._seen = SeenRows(spark, f"{folder}/seen")
         self._listed = BatchLog(spark, f"{folder}/listed", "dataset string, name string")
-        self._entries = MergedTable(spark, f"{folder}/entries", entry_schema, ["name"], buckets)
+        self._entries = MergedTable(spark, f"{folder}/entries", _CATALOG_SCHEMA, ["name"], buckets)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert the new products of one batch of rows, and update the known ones."""
         if not self._entries.is_due(batch_id):
             return
-        arrived = distinct_rows(rows.where(has_name()), "name", "rank_no", "sale_amount", "day")
-        known = on_days_of(self._rows.read(before=batch_id), arrived)
-        new_rows = self._rows.replace(arrived.join(known, ROW_KEY, "left_anti"), batch_id)
-        listed = new_rows.select(LISTED_PRODUCT).distinct()
-        newly_listed = self._listed.replace(
-            listed.join(self._listed.read(before=batch_id), LISTED_PRODUCT, "left_anti"), batch_id
-        )
-
-        def combine(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-            from_rows = new_rows.groupBy("name").agg(
+        unseen = self._seen.admit(rows, batch_id).where(has_name())
+        parts = materialize(
+            distinct_rows(unseen, "name", "rank_no", "sale_amount")
+            .groupBy(*LISTED_PRODUCT, "sale_amount")
+            .agg(
                 F.min("captured_at").alias("first_seen"),
                 F.max("captured_at").alias("last_seen"),
                 F.count("*").alias("row_count"),
                 F.min("rank_no").alias("best_rank"),
-                latest_price().alias("latest"),
-            )
-            merges = {
-                "first_seen": F.min,
-                "last_seen": F.max,
-                "row_count": F.sum,
-                "list_count": F.sum,
-                "best_rank": F.min,
-                "latest": F.max,
-            }
-            return (
-                stored.unionByName(from_rows, allowMissingColumns=True)
-                .unionByName(newly_listed.select("name", F.lit(1).alias("list_count")), allowMissingColumns=True)
-                .groupBy("name")
-                .agg(*(merge(column).alias(column) for column, merge in merges.items()))
             )
-
-        self._entries.merge(new_rows, batch_id, combine)
+            .withColumn("latest", price_with_time("last_seen"))
+        )
+        listed_before = self._listed.read(before=batch_id)
+        newly_listed = parts.select(LISTED_PRODUCT).distinct().join(listed_before, LISTED_PRODUCT, "left_anti")
+        reach = self._listed.replace(newly_listed, batch_id).withColumn("list_count", F.lit(1))
+        self._entries.merge(parts.unionByName(reach, allowMissingColumns=True), batch_id, self._add_up)
 
     def read(self) -> DataFrame:
+        """The catalog as the batches so far leave it."""
         return self._entries.read().withColumn("latest_price", -F.col("latest.negated")).drop("latest")
 
+    @staticmethod
+    def _add_up(stored: DataFrame, parts: DataFrame) -> DataFrame:
+        merged = (merge(column).alias(column) for column, merge in _CATALOG_MERGES.items())
+        return stored.union(parts.select(stored.columns)).groupBy("name").agg(*merged)
+
 
 class PriceHistory:
     """One validity interval per list, product and pair of prices.
 
     A late capture can split a stored version, so the sightings are logged as well. A batch reopens
-    only the products it shows, each from the version that was in force before its earliest new sighting.
+    only the versions that reach past one of its sightings, and rebuilds those from the log.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
-        amounts = "original_amount bigint, sale_amount bigint"
-        version_schema = (
-            f"dataset string, name string, valid_from timestamp_ntz, valid_to timestamp_ntz, {amounts}, "
-            "sighting_count bigint"
-        )
-        self._sightings = BatchLog(spark, f"{folder}/sightings", f"{_KEY_SCHEMA}, name string, {amounts}, day date", ["day"])
-        self._versions = MergedTable(spark, f"{folder}/versions", version_schema, LISTED_PRODUCT, buckets)
+        self._sightings = BatchLog(spark, f"{folder}/sightings", _SIGHTING_SCHEMA)
+        self._versions = MergedTable(spark, f"{folder}/versions", _VERSION_SCHEMA, LISTED_PRODUCT, buckets)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Extend, split or correct the stored versions by one batch of rows."""
         if self._versions.is_due(batch_id):
             arrived = self._sightings.replace(sightings(rows, *_AMOUNTS, "day"), batch_id)
             self._versions.merge(arrived, batch_id, self._revise)
 
     def read(self) -> DataFrame:
-        return self._versions.read()
+        """All versions so far. A product's last on each list has no ``valid_to``."""
+        return self._versions.read().drop("last_seen")
 
     def _revise(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        if stored.isEmpty():
-            return price_versions(arrived)
+        if len(self._sightings.batch_ids()) == 1:
+            return _join_versions(_as_versions(arrived), series_span(arrived))
+
         earliest = arrived.groupBy(LISTED_PRODUCT).agg(F.min("captured_at").alias("earliest"))
-        in_force = F.max(F.when(F.col("valid_from") < F.col("earliest"), F.col("valid_from")))
+        disturbed_from = F.when(F.col("last_seen") >= F.col("earliest"), F.col("valid_from"))
         reopened = materialize(
             earliest.join(stored, LISTED_PRODUCT, "left")
             .groupBy(LISTED_PRODUCT)
-            .agg(F.coalesce(in_force, F.min("earliest")).alias("reopen_at"))
+            .agg(F.min(F.least("earliest", disturbed_from)).alias("reopen_at"))
         )
-        settled = stored.join(reopened, LISTED_PRODUCT, "left").where(
+        intact = stored.join(reopened, LISTED_PRODUCT, "left").where(
             F.isnull("reopen_at") | (F.col("valid_from") < F.col("reopen_at"))
         )
         first_day = reopened.agg(F.min("reopen_at").cast("date")).first()[0]
+        logged = self._sightings.read().where(F.col("day") >= first_day)
         # A capture that came in two batches has two logged rows for a name that it shows twice.
         replayed = (
-            self._sightings.read()
-            .where(F.col("day") >= first_day)
-            .join(reopened, LISTED_PRODUCT)
+            logged.join(reopened, LISTED_PRODUCT)
             .where(F.col("captured_at") >= F.col("reopen_at"))
             .groupBy(*CAPTURE, "name")
             .agg(*(F.min_by(column, "row_index").alias(column) for column in _AMOUNTS))
         )
-        return settled.drop("reopen_at").unionByName(price_versions(replayed))
+        pieces = _as_versions(replayed).unionByName(intact.drop("reopen_at", "valid_to"))
+        return _join_versions(pieces, series_span(logged.select(CAPTURE).union(stored.select("dataset", "valid_from"))))
+
+
+def _as_versions(seen: DataFrame) -> DataFrame:
+    """Each sighting that has a sale amount as a version of its own."""
+    return seen.where(F.isnotnull("sale_amount")).select(
+        *LISTED_PRODUCT,
+        *_AMOUNTS,
+        F.col("captured_at").alias("valid_from"),
+        F.col("captured_at").alias("last_seen"),
+        F.lit(1).alias("sighting_count"),
+    )
 
 
-def price_versions(seen: DataFrame) -> DataFrame:
-    """Collapse sightings that have a sale amount into runs of equal prices. Time off the list ends no run."""
-    prices = F.struct(*_AMOUNTS)
-    runs = collapse_runs(seen.dropna(subset=["sale_amount"]), LISTED_PRODUCT, "captured_at", prices, prices, _AMOUNTS)
-    return runs.drop("last_at").withColumnsRenamed(
-        {"first_at": "valid_from", "next_run_at": "valid_to", "length": "sighting_count"}
+def _join_versions(pieces: DataFrame, span: timedelta | None) -> DataFrame:
+    """Join consecutive versions of equal prices, and end each where the next starts. Time off the list ends none."""
+    same_original, same_sale = (F.col(f"previous.{amount}").eqNullSafe(F.col(amount)) for amount in _AMOUNTS)
+    return (
+        with_run_numbers(pieces, LISTED_PRODUCT, "valid_from", _AMOUNTS, same_original & same_sale, span)
+        .groupBy(*LISTED_PRODUCT, "run_no", *_AMOUNTS)
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("following.valid_from", "valid_from").alias("valid_to"),
+            F.sum("sighting_count").alias("sighting_count"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )

@@ -8,13 +8,14 @@
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.functions.clock import HOUR, week_of
 from ranklake.functions.listing import amount, rank_number
-from ranklake.operators.series import with_neighbours
+from ranklake.operators.series import slice_span, with_neighbours
 from ranklake.workspace import materialize
 
 CAPTURE = ["dataset", "captured_at"]
@@ -52,23 +53,37 @@ def priced_rows(rows: DataFrame, *columns: str) -> DataFrame:
 
 def sightings(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per capture and product, with the ``row_index`` and the given columns of its first row there."""
-    return (
-        with_numbers(rows.where(has_name()))
-        .groupBy(*CAPTURE, "name")
-        .agg(F.min("row_index").alias("row_index"), *(F.min_by(column, "row_index").alias(column) for column in columns))
-    )
+    of_first_row = (F.min_by(column, "row_index").alias(column) for column in columns if column != "row_index")
+    named = with_numbers(rows.where(has_name()))
+    return named.groupBy(*CAPTURE, "name").agg(F.min("row_index").alias("row_index"), *of_first_row)
+
+
+def series_span(rows: DataFrame) -> timedelta | None:
+    """The span to slice a product's sightings on one list by. It has at most one in each of the list's captures."""
+    return slice_span(rows.select(CAPTURE).distinct(), ["dataset"], "captured_at")
+
 
+def capture_timeline(rows: DataFrame, *figures: Column) -> DataFrame:
+    """One row per capture, with the times of its dataset's adjacent captures as ``previous_at`` and ``next_at``.
 
-def capture_timeline(rows: DataFrame) -> DataFrame:
-    """One row per capture, with the times of its dataset's adjacent captures as ``previous_at`` and ``next_at``."""
-    captures = with_neighbours(rows.select(CAPTURE).distinct(), ["dataset"], "captured_at", span=HOUR)
+    ``delivered_rows`` counts its rows, copies included, and ``figures`` are further aggregates over them.
+    """
+    captures = with_numbers(rows).groupBy(CAPTURE).agg(F.count("*").alias("delivered_rows"), *figures)
     return materialize(
-        captures.select(
-            *CAPTURE, F.col("previous.captured_at").alias("previous_at"), F.col("following.captured_at").alias("next_at")
+        with_neighbours(captures, ["dataset"], "captured_at", carry=[], span=HOUR).select(
+            *captures.columns,
+            F.col("previous.captured_at").alias("previous_at"),
+            F.col("following.captured_at").alias("next_at"),
         )
     )
 
 
+def latest_captures(rows: DataFrame) -> DataFrame:
+    """The rows of each dataset's most recent capture."""
+    latest = materialize(rows.groupBy("dataset").agg(F.max("captured_at").alias("captured_at")))
+    return rows.join(latest, CAPTURE, "left_semi")
+
+
 def closing_captures(rows: DataFrame) -> DataFrame:
     """The ``captured_at`` of each dataset's last capture of each ``day``."""
     day = F.col("captured_at").cast("date").alias("day")
@@ -83,18 +98,23 @@ def closing_sightings(rows: DataFrame, closings: DataFrame, *columns: str) -> Da
     return sightings(rows.join(closings, CAPTURE, "left_semi"), "day", *columns)
 
 
-def latest_price() -> Column:
-    """An aggregate: ``captured_at`` and the ``negated`` sale amount of the latest row that has one (tie: lowest).
+def price_with_time(time: str) -> Column:
+    """``captured_at`` and the ``negated`` sale amount as a struct, or null without an amount.
 
-    Negating makes this a plain maximum, so partial results merge with ``max`` again.
+    Its maximum is the latest price, the lowest on a tie, and partial results merge with ``max`` again.
     """
-    priced = F.struct("captured_at", (-F.col("sale_amount")).alias("negated"))
-    return F.max(F.when(F.isnotnull("sale_amount"), priced))
+    priced = F.struct(F.col(time).alias("captured_at"), (-F.col("sale_amount")).alias("negated"))
+    return F.when(F.isnotnull("sale_amount"), priced)
 
 
 def latest_prices(rows: DataFrame, keys: Sequence[str] = ("name",)) -> DataFrame:
     """The latest sale amount of each product that has one, as ``price``."""
-    last_asked = (
-        with_numbers(rows.where(has_name())).groupBy(*keys, "sale_amount").agg(F.max("captured_at").alias("captured_at"))
+    # The maximum of a struct makes Spark sort its input, so the rows are first reduced to one per amount.
+    return (
+        with_numbers(rows.where(has_name()))
+        .groupBy(*keys, "sale_amount")
+        .agg(F.max("captured_at").alias("last_asked_at"))
+        .groupBy(*keys)
+        .agg((-F.max(price_with_time("last_asked_at"))["negated"]).alias("price"))
+        .where(F.isnotnull("price"))
     )
-    return last_asked.groupBy(*keys).agg((-latest_price()["negated"]).alias("price")).dropna(subset=["price"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ranklake.functions.clock import DAY
 from ranklake.functions.naming import snapshot_fields
 from ranklake.operators.ranking import last_per_group
 from ranklake.operators.series import with_neighbours
@@ -43,7 +44,7 @@ def schema_changes(files: DataFrame) -> DataFrame:
     schemas = materialize(readable_snapshots(files).select(*SNAPSHOT, "columns"))
     change = F.when(F.isnull("old_type"), "added").when(F.isnull("new_type"), "removed").otherwise("retyped")
     return (
-        with_neighbours(schemas, SERIES, "snapshot_at", ["columns"])
+        with_neighbours(schemas, SERIES, "snapshot_at", ["columns"], DAY)
         .where(F.col("previous.columns") != F.col("columns"))
         .withColumn("column_name", F.explode(F.array_union("previous.columns.name", "columns.name")))
         .withColumns({"old_type": type_in("previous.columns"), "new_type": type_in("columns")})

@@ -6,12 +6,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklake.functions.clock import DAY, time_slice
+from ranklake.functions.clock import DAY
+from ranklake.jvm import exists
 from ranklake.lake.snapshots import SERIES, SNAPSHOT, readable_snapshots, with_snapshot_fields
 from ranklake.operators.compare import check_row_counts
 from ranklake.operators.per_row import map_rows
 from ranklake.operators.ranking import last_per_group
-from ranklake.operators.series import with_neighbours, with_running_total
+from ranklake.operators.series import with_run_numbers
 from ranklake.sinks.files import parquet_bytes
 from ranklake.sinks.tables import write_table
 from ranklake.sources.archives import unpack_lake
@@ -32,18 +33,12 @@ def compact(files: DataFrame, out_folder: str) -> DataFrame:
     snapshots = materialize(readable_snapshots(files, with_rows=True).withColumn("fingerprint", fingerprint))
     described = snapshots.select("file_path", *SNAPSHOT, "day", "row_count", "columns", "arrow_schema", "fingerprint")
 
-    differs = ~F.col("previous.fingerprint").eqNullSafe(F.col("fingerprint"))
-    flagged = with_neighbours(described, SERIES, "snapshot_at", ["fingerprint"]).withColumn("kept", differs)
-    numbered = materialize(
-        with_running_total(flagged, SERIES, ["snapshot_at"], time_slice("snapshot_at", DAY), F.col("kept").cast("int"))
-    ).withColumnRenamed("running_total", "edition")
-    kept = numbered.where("kept")
-    manifest = write_table(
-        numbered.join(kept.select(*SERIES, "edition", F.col("snapshot_at").alias("kept_at")), [*SERIES, "edition"]).select(
-            *described.columns, "kept", "kept_at"
-        ),
-        f"{out_folder}/manifest",
-    )
+    repeats = F.col("previous.fingerprint") == F.col("fingerprint")
+    runs = materialize(with_run_numbers(described, SERIES, "snapshot_at", ["fingerprint"], repeats, DAY))
+    kept = runs.where("starts_run")
+    stand_ins = kept.select(*SERIES, "run_no", F.col("snapshot_at").alias("kept_at"))
+    entries = runs.join(stand_ins, [*SERIES, "run_no"]).withColumnRenamed("starts_run", "kept")
+    manifest = write_table(entries.select(*described.columns, "kept", "kept_at"), f"{out_folder}/manifest")
 
     kept_rows = snapshots.join(kept, "file_path", "left_semi").select(
         *SNAPSHOT, "day", F.posexplode("rows").alias("record_no", "cells")
@@ -101,7 +96,16 @@ def retention_plan(files: DataFrame, keep_all_for: timedelta = 7 * DAY) -> DataF
 
 
 def thin_out(files: DataFrame, out_folder: str, keep_all_for: timedelta = 7 * DAY) -> DataFrame:
-    """Write the :func:`retention_plan` to ``actions`` and a working copy without the expired files to ``lake``."""
-    actions = write_table(retention_plan(files, keep_all_for), f"{out_folder}/actions")
-    unpack_lake(files.join(actions.where(F.col("action") == "expire"), "file_path", "left_anti"), f"{out_folder}/lake")
+    """Write the :func:`retention_plan` to ``actions`` and a working copy without the expired files to ``lake``.
+
+    Nothing is ever deleted. So the job refuses a folder in which an earlier run kept files that have expired since.
+    """
+    spark, actions_folder = files.sparkSession, f"{out_folder}/actions"
+    plan, is_expired = retention_plan(files, keep_all_for), F.col("action") == "expire"
+    if exists(spark, f"{actions_folder}/_SUCCESS"):
+        plan, kept_earlier = materialize(plan), spark.read.parquet(actions_folder).where(~is_expired)
+        if not plan.where(is_expired).join(kept_earlier, "file_path", "left_semi").isEmpty():
+            raise FileExistsError(f"{out_folder}/lake holds files that have expired since; choose a new folder.")
+    actions = write_table(plan, actions_folder)
+    unpack_lake(files.join(actions.where(is_expired), "file_path", "left_anti"), f"{out_folder}/lake")
     return actions

@@ -20,6 +20,7 @@ from ranklake.operators.series import with_neighbours, with_running_total
 from ranklake.sinks.tables import BatchLog, write_table
 from ranklake.workspace import materialize
 
+_FILE = ["folder", "file_name"]
 _RECEIPT_SCHEMA = "run_id bigint, file_id bigint, folder string, dataset string, status string, record_count bigint"
 _LEDGER_SCHEMA = (
     "run_id bigint, folder string, loaded_files bigint, unchanged_files bigint, rejected_files bigint, "
@@ -41,14 +42,14 @@ def visibility(runs: DataFrame, writes: DataFrame) -> Visibility:
         described.withColumns({"at": F.col("written_at"), "is_run": F.lit(0)}), allowMissingColumns=True
     )
     counted = materialize(
-        with_running_total(events, ["folder"], ["at", "is_run", "run_id"], time_slice("at", HOUR), "is_run")
+        with_running_total(events, ["folder"], ["at", "is_run", "run_id"], "is_run", block=time_slice("at", HOUR))
     ).withColumnRenamed("running_total", "runs_so_far")
 
     numbered = counted.where(F.col("is_run") == 1).select(
         "run_id", "folder", F.col("at").alias("started_at"), F.col("runs_so_far").alias("run_no")
     )
     versions = (
-        with_neighbours(counted.where(F.col("is_run") == 0), ["folder", "file_name"], "at", ["file_id", "runs_so_far"])
+        with_neighbours(counted.where(F.col("is_run") == 0), _FILE, "at", ["file_id", "runs_so_far"], HOUR)
         .select(
             *described.columns,
             (F.col("runs_so_far") + 1).alias("first_run"),
@@ -135,7 +136,7 @@ def _changes(versions: DataFrame) -> DataFrame:
     """The versions whose bytes differ from what the run before saw, under the first run that sees them."""
     is_new = F.isnull("previous")
     return (
-        with_neighbours(versions, ["folder", "file_name"], "written_at", ["digest"])
+        with_neighbours(versions, _FILE, "written_at", ["digest"], HOUR)
         .where(is_new | ~F.col("previous.digest").eqNullSafe(F.col("digest")))
         .select("file_id", "folder", F.col("first_run").alias("run_no"), is_new.cast("long").alias("new_files"))
     )
@@ -146,7 +147,7 @@ def _run_totals(runs: DataFrame, changes: DataFrame, converted: DataFrame) -> Da
     arrivals = changes.groupBy("folder", "run_no").agg(F.sum("new_files").alias("new_files"))
     events = runs.withColumn("new_files", F.lit(0)).unionByName(arrivals, allowMissingColumns=True)
     files_so_far = with_running_total(
-        events, ["folder"], ["run_no", F.asc_nulls_first("run_id")], F.floor(F.sqrt("run_no")), "new_files"
+        events, ["folder"], ["run_no", F.asc_nulls_first("run_id")], "new_files", block=F.floor(F.sqrt("run_no"))
     )
     handled = converted.groupBy("run_id").agg(
         F.count_if(is_readable()).alias("loaded_files"),

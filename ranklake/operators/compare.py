@@ -18,6 +18,15 @@ def tally_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that is equal for equal multisets of rows and, but for a chance of 2 ** -64, for no others.
+
+    It is summed before the shuffle, so that equal tables can be told so without moving their rows.
+    """
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.sum(row_hash.cast("decimal(28)"))
+
+
 def sum_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The three counts of :func:`tally_rows` added up per group."""
     return tallies.groupBy(*keys).agg(*(F.sum(count).alias(count) for count in TALLIES))

@@ -3,34 +3,31 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+from ranklake.jvm import input_bytes, split_bytes
+from ranklake.session import MAX_BROADCAST_BYTES
 
 
-def is_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure whether the rows, written out as JSON, take at most ``max_bytes``."""
+def is_small(df: DataFrame) -> bool:
+    """Measure whether the rows, written out as JSON, are within the session's limit for broadcasts."""
     size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= max_bytes
+    return (size or 0) <= MAX_BROADCAST_BYTES.of(df.sparkSession)
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark ``df`` for a broadcast join if it is measured to be small. A larger one is joined by shuffle."""
-    return F.broadcast(df) if is_small(df, max_bytes) else df
+    return F.broadcast(df) if is_small(df) else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before costly per-row work.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a small input before costly per-row work, keeping rows of equal ``keys`` together.
 
     Well-compressed pages or files can make hours of work and yet be a single file split. An input
     with at least a split per core is left alone, so large tables are never shuffled for this.
     """
-    if df.isStreaming:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or input_bytes(df) >= cores * split_bytes(df.sparkSession):
         return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-    return df.repartition(cores) if input_bytes < cores * split_bytes else df
+    return df.repartition(cores, *keys)
 
 
 def compute_once(df: DataFrame, **columns: Column) -> DataFrame:

@@ -21,7 +21,7 @@ def with_positions(frequencies: DataFrame, keys: Sequence[str], value: str) -> D
     even at twelve digits no task orders more than two million histogram rows of a group.
     """
     return (
-        with_running_total(frequencies, keys, [value], F.floor(F.sqrt(value)), "frequency")
+        with_running_total(frequencies, keys, [value], "frequency", block=F.floor(F.sqrt(value)))
         .withColumnsRenamed({"running_total": "last_position", "grand_total": "value_count"})
         .withColumn("first_position", F.col("last_position") - F.col("frequency") + 1)
     )
@@ -39,5 +39,9 @@ def medians(frequencies: DataFrame, keys: Sequence[str], value: str) -> DataFram
     return materialize(
         with_positions(frequencies, keys, value)
         .groupBy(*keys)
-        .agg(F.max("value_count").alias("value_count"), lower.alias("lower_median"), ((lower + upper) / 2).alias("median"))
+        .agg(
+            F.max("value_count").alias("value_count"),
+            lower.alias("lower_median"),
+            ((lower + upper) / 2).alias("median"),
+        )
     )

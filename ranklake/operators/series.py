@@ -1,7 +1,9 @@
 """Ordered calculations over series that may be too long for one task.
 
-A plain window sends all rows of a key to one task. These operators cut each series into slices,
-do the work within slices, and then connect the slices through one or two rows of each.
+A plain window sends all rows of a key to one task. These operators cut each series into slices of
+a ``span`` of time, do the work within slices, and then connect the slices through one or two rows
+of each. :func:`slice_span` measures which span the data needs. Where it finds that no series is
+long, the span is None and the operators are plain windows with a single shuffle.
 """
 
 from collections.abc import Sequence
@@ -11,19 +13,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranklake.functions import ColumnOrName
-from ranklake.functions.clock import DAY, time_slice
+from ranklake.functions.clock import DAY, SECOND, time_slice
+from ranklake.session import MAX_GROUP_ROWS
+from ranklake.workspace import materialize
+
+
+def slice_span(points: DataFrame, keys: Sequence[str], time: str) -> timedelta | None:
+    """None if every series fits one task. Otherwise a day, or less if a single day of a series is too much."""
+    limit = MAX_GROUP_ROWS.of(points.sparkSession)
+    share_of_day = (F.max(time) - F.min(time)) * (limit / F.count("*"))
+    days = points.groupBy(*keys, F.col(time).cast("date")).agg(
+        F.count("*").alias("points"), F.when(F.count("*") > limit, share_of_day).otherwise(F.lit(DAY)).alias("span")
+    )
+    series = days.groupBy(*keys).agg(F.sum("points").alias("points"), F.min("span").alias("span"))
+    span = series.where(F.col("points") > limit).agg(F.min("span")).first()[0]
+    return None if span is None else max(span, SECOND)
 
 
 def with_neighbours(
-    df: DataFrame, keys: Sequence[str], time: str, carry: Sequence[str] = (), span: timedelta = DAY
+    df: DataFrame, keys: Sequence[str], time: str, carry: Sequence[str], span: timedelta | None
 ) -> DataFrame:
     """Add ``previous`` and ``following``: the ``time`` and ``carry`` columns of the adjacent rows of the series.
 
     Both are structs, and null at the series' ends. Rows of equal time are ordered by ``carry``.
     """
     point = F.struct(time, *carry)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time, *carry)
     in_series = Window.partitionBy(*keys).orderBy(time, *carry)
+    if span is None:
+        return df.withColumns({"previous": F.lag(point).over(in_series), "following": F.lead(point).over(in_series)})
+
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time, *carry)
     linked = (
         df.withColumn("_slice", time_slice(time, span))
         .withColumns({"previous": F.lag(point).over(in_slice), "following": F.lead(point).over(in_slice)})
@@ -40,14 +59,19 @@ def with_neighbours(
 
 
 def with_running_total(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], block: Column, value: ColumnOrName
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: ColumnOrName, block: Column | None
 ) -> DataFrame:
     """Add ``running_total``, the sum of ``value`` up to and including the row, and the series' ``grand_total``.
 
     ``block`` cuts the series and must never decrease along ``order``. Neither it nor a key may be null.
+    With a block ``df`` is read twice, so store it first if it is costly. None is for series known to be short.
     """
-    rows = df.withColumn("_block", block)
     series = Window.partitionBy(*keys)
+    if block is None:
+        so_far = series.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumns({"running_total": F.sum(value).over(so_far), "grand_total": F.sum(value).over(series)})
+
+    rows = df.withColumn("_block", block)
     blocks = (
         rows.groupBy(*keys, "_block")
         .agg(F.sum(value).alias("_sum"))
@@ -60,66 +84,31 @@ def with_running_total(
     )
     so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.join(blocks.hint("shuffle_hash"), [*keys, "_block"])
+        rows.join(blocks.hint("merge"), [*keys, "_block"])
         .withColumn("running_total", F.col("_before") + F.sum(value).over(so_far))
         .drop("_block", "_before")
     )
 
 
-def collapse_runs(
-    df: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    needs: Column,
-    leaves: Column,
-    least: Sequence[str] = (),
-    span: timedelta = DAY,
+def with_run_numbers(
+    df: DataFrame, keys: Sequence[str], time: str, carry: Sequence[str], continues: Column, span: timedelta | None
 ) -> DataFrame:
-    """Collapse each series into its maximal runs. A row continues a run if it ``needs`` what the row before ``leaves``.
+    """Number each series' maximal runs from 1, as ``run_no``. Times must be distinct within a series.
 
-    Each run has ``first_at``, ``last_at``, ``length``, ``next_run_at`` and the minimum of each column in ``least``.
+    A row ``continues`` the run of the row before where that condition holds, and otherwise has
+    ``starts_run`` set. The condition may use the columns of :func:`with_neighbours`, which stay.
     """
-
-    def merge(pieces: DataFrame, within: Sequence[str]) -> DataFrame:
-        in_order = Window.partitionBy(*within).orderBy("first_at")
-        continues = F.col("_leads") & (F.lag("_leaves").over(in_order) == F.col("_needs"))
-        return (
-            pieces.withColumn("_starts", F.when(continues, 0).otherwise(1))
-            .withColumn("_run", F.sum("_starts").over(in_order))
-            .groupBy(*within, "_run")
-            .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-                F.sum("length").alias("length"),
-                F.max_by("next_run_at", "first_at").alias("next_run_at"),
-                F.min_by("_needs", "first_at").alias("_needs"),
-                F.max_by("_leaves", "first_at").alias("_leaves"),
-                *(F.min(column).alias(column) for column in least),
-            )
-            .withColumn("_leads", F.col("_run") == 1)
-            .withColumn("next_run_at", F.coalesce("next_run_at", F.lead("first_at").over(in_order)))
-        )
-
-    rows = df.select(
-        *keys,
-        *least,
-        time_slice(time, span).alias("_slice"),
-        F.col(time).alias("first_at"),
-        F.col(time).alias("last_at"),
-        F.lit(1).alias("length"),
-        F.lit(None).cast("timestamp_ntz").alias("next_run_at"),
-        needs.alias("_needs"),
-        leaves.alias("_leaves"),
-        F.lit(True).alias("_leads"),
-    )
-    pieces = merge(rows, [*keys, "_slice"])
-    at_edge = F.col("_leads") | F.isnull("next_run_at")
-    columns = [*keys, "first_at", "last_at", "length", "next_run_at", *least]
-    return pieces.where(~at_edge).select(columns).union(merge(pieces.where(at_edge), keys).select(columns))
+    flagged = with_neighbours(df, keys, time, carry, span).withColumn("starts_run", ~continues.eqNullSafe(True))
+    starts = F.col("starts_run").cast("int")
+    if span is None:
+        counted = with_running_total(flagged, keys, [time], starts, block=None)
+    else:
+        counted = with_running_total(materialize(flagged), keys, [time], starts, time_slice(time, span))
+    return counted.withColumnRenamed("running_total", "run_no").drop("grand_total")
 
 
 def with_trailing_low(df: DataFrame, keys: Sequence[str], time: str, value: str, days: int) -> DataFrame:
-    """Give each point the ``trailing_low`` and ``trailing_count`` of the values at most ``days`` times 24 hours older.
+    """Give each point the ``trailing_low`` and ``trailing_count`` of the values up to ``days`` times 24 hours older.
 
     A sliding frame would cost its width for every row. Here the range is split into the rest of its
     first day, the whole days in between and the start of its last day, and each is a running
@@ -145,12 +134,7 @@ def with_trailing_low(df: DataFrame, keys: Sequence[str], time: str, value: str,
     in_day = Window.partitionBy(*keys, "_day")
     same_day = in_day.orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
     still_in_range = in_day.orderBy(F.desc(time))
-    return events.select(
-        *keys,
-        time,
-        value,
-        F.least(F.min(value).over(same_day), F.min("_low").over(still_in_range)).alias("trailing_low"),
-        (F.count(value).over(same_day) + F.coalesce(F.sum("_count").over(still_in_range), F.lit(0))).alias(
-            "trailing_count"
-        ),
-    ).where(F.isnotnull(value))
+    low = F.least(F.min(value).over(same_day), F.min("_low").over(still_in_range))
+    count = F.count(value).over(same_day) + F.coalesce(F.sum("_count").over(still_in_range), F.lit(0))
+    trailing = events.select(*keys, time, value, low.alias("trailing_low"), count.alias("trailing_count"))
+    return trailing.where(F.isnotnull(value))

@@ -1,7 +1,8 @@
-"""Spark sessions and temporary changes to their settings."""
+"""Spark sessions, the library's own settings, and temporary changes to settings."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,22 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+class Limit(NamedTuple):
+    """A size at which operators change their plan, never their result. A session may set it under ``key``."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# Above this size a join side is shuffled instead of broadcast.
+MAX_BROADCAST_BYTES = Limit("spark.ranklake.maxBroadcastBytes", 32 * 1024 * 1024)
+# Above this many rows a group is ordered in slices by several tasks instead of by one.
+MAX_GROUP_ROWS = Limit("spark.ranklake.maxGroupRows", 20_000)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings. The library works with any other session too."""
     builder = SparkSession.builder.appName("ranklake").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})

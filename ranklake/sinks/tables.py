@@ -1,25 +1,33 @@
 """Parquet tables that are replaced whole, appended to by batch, or merged into by batch."""
 
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ranklake.workspace import find_paths
+from ranklake.jvm import exists, names_in
+
+_WRITER_OPTIONS = {
+    "compression": "snappy",
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 def write_table(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Snappy Parquet table in ``folder`` and return what it now holds.
+    """Write a Snappy Parquet table to ``folder``, in place of an earlier one, and return what it now holds.
 
     A partitioned table is rebalanced first: small partitions become one file and large ones are split.
     """
-    rows = df.hint("rebalance", *partition_by) if partition_by else df
-    rows.write.options(partitionOverwriteMode="static", compression="snappy").parquet(
-        folder, mode="overwrite", partitionBy=list(partition_by)
-    )
-    return df.sparkSession.read.schema(df.schema).parquet(folder).select(df.columns)
+    check_replaceable(df.sparkSession, folder)
+    return _write(df, folder, partition_by)
+
+
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail if ``folder`` holds files that no Spark job wrote, so that a mistyped path never costs anyone's data."""
+    if not names_in(spark, folder, "{_SUCCESS,_temporary}") and names_in(spark, folder, "*"):
+        raise FileExistsError(f"{folder} is neither empty nor the output of an earlier job; choose another folder.")
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -31,7 +39,7 @@ class BatchLog:
     """A table that grows by numbered batches, in folders ``batch=<n>``.
 
     A batch counts only once Spark's ``_SUCCESS`` marker is there. So a stop in the middle of a
-    write exposes nothing, and writing a finished batch again changes nothing.
+    write exposes nothing, and appending a finished batch again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: Sequence[str] = ()):
@@ -41,47 +49,53 @@ class BatchLog:
         self.columns = StructType.fromDDL(schema).names
         self.partition_by = partition_by
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The finished batches in order, optionally only those ``before`` a given one."""
-        markers = find_paths(self.spark, f"{self.folder}/batch=*/_SUCCESS")
-        found = sorted(int(re.search(r"batch=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        return [batch_id for batch_id in found if before is None or batch_id < before]
+    def batch_folder(self, batch_id: int) -> str:
+        """Where a batch is stored."""
+        return f"{self.folder}/batch={batch_id}"
 
     def has(self, batch_id: int) -> bool:
         """Whether this batch is finished."""
-        return bool(find_paths(self.spark, f"{self.folder}/batch={batch_id}/_SUCCESS"))
+        return exists(self.spark, f"{self.batch_folder(batch_id)}/_SUCCESS")
+
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        """The finished batches in order, optionally only those ``before`` a given one."""
+        begun = sorted(_numbered_folders(self.spark, self.folder, "batch"))
+        return [batch_id for batch_id in begun if (before is None or batch_id < before) and self.has(batch_id)]
 
     def append(self, df: DataFrame, batch_id: int) -> DataFrame:
         """Write a batch unless it is already finished, and return its stored rows."""
-        if self.has(batch_id):
-            return self.read_folders([f"{self.folder}/batch={batch_id}"])
-        return self.replace(df, batch_id)
+        return self.read_folders([self.batch_folder(batch_id)]) if self.has(batch_id) else self.replace(df, batch_id)
 
     def replace(self, df: DataFrame, batch_id: int) -> DataFrame:
         """Write a batch in place of any earlier attempt, and return its stored rows."""
-        return write_table(df.select(self.columns), f"{self.folder}/batch={batch_id}", self.partition_by)
+        return _write(df.select(self.columns), self.batch_folder(batch_id), self.partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those ``before`` a given one."""
-        return self.read_folders([f"{self.folder}/batch={batch_id}" for batch_id in self.batch_ids(before)])
+        return self.read_folders([self.batch_folder(batch_id) for batch_id in self.batch_ids(before)])
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's batch or partition folders."""
         if not folders:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*folders).select(self.columns)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        return reader.parquet(*folders).select(self.columns)
 
 
 class MergedTable:
-    """A table that batches are merged into, kept in hash buckets of its ``keys``.
+    """A table that batches are merged into, kept in hash buckets of its ``keys``, which are never null.
 
     A batch writes new versions of only the buckets it touches, as one batch of a :class:`BatchLog`,
     and the table is the newest version of each bucket. Nothing is overwritten, so a stop at any
-    point leaves the previous state. Choose ``buckets`` once for the table's life.
+    point leaves the previous state. Choose ``buckets`` once for the table's life. It doesn't limit
+    parallelism, since a large bucket is written by many tasks.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], buckets: int = 8):
+        self._spark = spark
         self._log = BatchLog(spark, folder, f"{schema}, bucket int", ["bucket"])
+        self._keys = keys
+        self._buckets = buckets
         self._bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
     def is_due(self, batch_id: int) -> bool:
@@ -93,23 +107,42 @@ class MergedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows now, or as they were ``before`` a given batch."""
-        return self._log.read_folders(list(self._newest_versions(before).values())).drop("bucket")
+        return self._rows_in(list(self._newest_versions(before).values()))
 
     def merge(self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that ``changes`` touch by ``combine(stored rows, changes)``, once per batch.
-
-        ``combine`` must keep at least one row of every key.
-        """
+        """Replace the buckets that ``changes`` touch by ``combine(stored rows, changes)``, once per batch."""
         if not self.is_due(batch_id):
             return
         versions = self._newest_versions()
-        touched = changes.select(self._bucket).distinct().collect() if versions else []
-        stored = self._log.read_folders([versions[bucket] for (bucket,) in touched if bucket in versions]).drop("bucket")
-        self._log.append(combine(stored, changes).withColumn("bucket", self._bucket), batch_id)
+        touched = {bucket for (bucket,) in changes.select(self._bucket).distinct().collect()} if versions else set()
+        replaced = sorted(touched & versions.keys())
+        stored = self._rows_in([versions[bucket] for bucket in replaced])
+        merged = combine(stored, changes).withColumn("bucket", self._bucket)
+        # A row without a key gives a bucket its new version even if nothing is left in it.
+        placeholders = self._spark.range(1, numPartitions=1).select(
+            F.explode(F.lit(replaced).cast("array<int>")).alias("bucket")
+        )
+        self._log.append(merged.unionByName(placeholders, allowMissingColumns=True), batch_id)
+
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
+        return self._log.read_folders(folders).where(F.isnotnull(self._keys[0])).drop("bucket")
 
     def _newest_versions(self, before: int | None = None) -> dict[int, str]:
-        return {
-            int(folder.rpartition("=")[2]): folder
-            for batch_id in self._log.batch_ids(before)
-            for folder in find_paths(self._log.spark, f"{self._log.folder}/batch={batch_id}/bucket=*")
-        }
+        versions = {}
+        for batch_id in reversed(self._log.batch_ids(before)):
+            folder = self._log.batch_folder(batch_id)
+            for bucket in _numbered_folders(self._spark, folder, "bucket"):
+                versions.setdefault(bucket, f"{folder}/bucket={bucket}")
+            if len(versions) == self._buckets:
+                break
+        return versions
+
+
+def _write(df: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.options(**_WRITER_OPTIONS).parquet(folder, mode="overwrite", partitionBy=list(partition_by))
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(df.columns)
+
+
+def _numbered_folders(spark: SparkSession, parent: str, key: str) -> list[int]:
+    return [int(name.removeprefix(f"{key}=")) for name in names_in(spark, parent, f"{key}=*")]

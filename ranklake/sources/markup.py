@@ -6,11 +6,11 @@ doesn't move elements once they are placed and doesn't insert ``html``, ``body``
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from html import unescape
 from html.entities import html5
 from typing import NamedTuple
-from xml.etree.ElementTree import Element, SubElement
+from xml.etree.ElementTree import Element, TreeBuilder
 
 # Element categories of the HTML standard's parsing rules.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,14 +42,17 @@ _END_SHIELDS = {
     "p": _SCOPES | {"button"},
 }
 
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-_TOKEN = re.compile(
-    rf"""(?: <({_RAW_TEXT})(?=[\s/>]){_TAG_BODY}> ((?:[^<]++|<(?!/\1[\s/>]))*+) (?:</[^>]*+>?)?
-           | <(/?)([a-z][^\s/>]*+)({_TAG_BODY})>
-           | <!--(?:-?>|.*?(?:--!?>|\Z)) | <[a-z].* | <(?:[!?]|/(?!\Z))[^>]*+>? | \A )
-         ((?:[^<]++|<(?![a-z!?]|/.))*+)""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
+_MARKUP = re.compile(
+    rf"""<( /[a-z]++>                                                       # the usual end tag
+          | (?i:({_RAW_TEXT})(?=[\s/>]){_ATTRIBUTES}>(?:[^<]++|<(?!/\2[\s/>]))*+)  # a raw-text tag and its text
+          | /?[a-zA-Z]{_ATTRIBUTES}>?                                       # any other tag, even a cut-off one
+          | !--(?:-?>|.*?(?:--!?>|\Z))                                      # a comment
+          | (?:[!?]|/(?!\Z))[^>]*+>?                                        # a doctype or the like
+          )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
+_TAG = re.compile(rf"(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>(.*)", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|\w+[;=]?)", re.ASCII)
 _SPACES = re.compile("[ \t\n\f\r\xa0]+")
@@ -83,94 +86,113 @@ def find_all(scope: Element, location: Sequence[Step]) -> list[Element]:
         for name in classes:
             found = [element for element in found if name in element.get("class", "").split()]
     if len(found) > 1:
-        return list(filter(set(found).__contains__, scope.iter(location[-1].tag)))
+        matches = set(found)
+        return [element for element in scope.iter(location[-1].tag) if element in matches]
     return found
 
 
 def text_of(element: Element) -> str:
     """The element's text with white space collapsed and trimmed. Scripts, styles and comments have none."""
-    return _SPACES.sub(" ", "".join(element.itertext())).strip(" ")
+    text = "".join(element.itertext()) if len(element) else element.text or ""
+    return _SPACES.sub(" ", text).strip(" ")
 
 
 def parse_html(html: str) -> Element:
     """Build the page's tree under an unnamed root element."""
-    tree = _OpenElements()
-    stack, interrupted = tree.elements, tree.interrupted
-    attributes_of = {}
-    for raw_tag, raw_text, slash, tag, attributes, text in _TOKEN.findall(html):
-        if slash:
-            tree.end(tag.lower())
+    pieces = _MARKUP.split(html)
+    markups, texts = ["", *pieces[1::3]], pieces[::3]
+    tags = {markup: _parse_tag(markup) for markup in set(markups)}
+    tree = _Tree()
+    for markup, text in zip(markups, texts):
+        is_end, tag, attributes, raw_text = tags[markup]
+        if is_end:
+            tree.end(tag)
         elif tag:
-            if attributes not in attributes_of:
-                attributes_of[attributes] = _parse_attributes(attributes)
-            tree.start(tag.lower(), attributes_of[attributes])
-        elif raw_tag and raw_tag.lower() not in ("script", "style"):
-            SubElement(stack[-1], raw_tag.lower()).text = unescape(raw_text)
-        if text:
-            if interrupted:
-                tree.resume_formatting()
-            parent, text = stack[-1], unescape(text)
-            if len(parent):
-                parent[-1].tail = (parent[-1].tail or "") + text
-            else:
-                parent.text = (parent.text or "") + text
-    return stack[0]
-
-
-class _OpenElements:
-    """The chain of unclosed elements, and the formatting that an enclosing end tag has ``interrupted``."""
+            tree.start(tag, attributes)
+        if text or raw_text:
+            tree.add_text(raw_text + text)
+    return tree.finish()
+
+
+class _Tree:
+    """A growing tree, with its unclosed elements and the formatting that an enclosing end tag interrupted."""
 
     def __init__(self):
-        self.elements = [Element("")]
-        self.tags = [""]
-        self.interrupted = {}
+        self._builder = TreeBuilder()
+        self._open = [self._builder.start("", {})]
+        self._interrupted = {}
+        self._open_paragraphs = 0
 
     def start(self, tag: str, attributes: dict) -> None:
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-            self.interrupted.pop(tag, None)
+            self._interrupted.pop(tag, None)
         if tag in _BLOCKS:
-            if "p" in self.tags:
-                self._close({"p"}, _END_SHIELDS["p"])
-        elif self.interrupted and tag not in _STRUCTURE:
-            self.resume_formatting()
-        element = Element(tag) if tag == "template" else SubElement(self.elements[-1], tag, attributes)
-        if tag not in _VOID:
-            self.elements.append(element)
-            self.tags.append(tag)
+            if self._open_paragraphs:
+                self._close(("p",), _END_SHIELDS["p"])
+            self._open_paragraphs += tag == "p"
+        elif self._interrupted and tag not in _STRUCTURE:
+            self._resume_formatting()
+        self._open.append(self._builder.start(tag, attributes))
+        if tag in _VOID:
+            self._pop()
 
     def end(self, tag: str) -> None:
-        if tag in self.interrupted:
-            del self.interrupted[tag]
-        elif tag == self.tags[-1]:
-            del self.elements[-1], self.tags[-1]
+        if tag in self._interrupted:
+            del self._interrupted[tag]
+        elif tag == self._open[-1].tag:
+            self._pop()
         elif tag not in ("body", "html"):
-            closed = self._close(_HEADINGS if tag in _HEADINGS else {tag}, _END_SHIELDS.get(tag, _STRUCTURE))
+            closed = self._close(_HEADINGS if tag in _HEADINGS else (tag,), _END_SHIELDS.get(tag, _STRUCTURE))
             if not closed and tag == "p":
-                SubElement(self.elements[-1], tag)
-
-    def resume_formatting(self) -> None:
-        for tag, attributes in self.interrupted.items():
-            self.elements.append(SubElement(self.elements[-1], tag, attributes))
-            self.tags.append(tag)
-        self.interrupted.clear()
-
-    def _close(self, targets: set, shields: set) -> bool:
-        for depth in range(len(self.tags) - 1, 0, -1):
-            if self.tags[depth] in targets:
-                if _SCOPES.isdisjoint(self.tags[depth:]):
-                    inside = self.elements[depth + 1 :]
-                    self.interrupted.update((inner.tag, inner.attrib) for inner in inside if inner.tag in _FORMATTING)
-                del self.elements[depth:], self.tags[depth:]
+                self.start(tag, {})
+                self._pop()
+
+    def add_text(self, text: str) -> None:
+        if self._interrupted:
+            self._resume_formatting()
+        self._builder.data(unescape(text))
+
+    def finish(self) -> Element:
+        while self._open:
+            self._pop()
+        root = self._builder.close()
+        for template in list(root.iter("template")):
+            template.text, template[:] = None, []
+        return root
+
+    def _pop(self) -> Element:
+        tag = self._open.pop().tag
+        self._open_paragraphs -= tag == "p"
+        return self._builder.end(tag)
+
+    def _resume_formatting(self) -> None:
+        self._open += [self._builder.start(tag, attributes) for tag, attributes in self._interrupted.items()]
+        self._interrupted.clear()
+
+    def _close(self, targets: Collection[str], shields: Collection[str]) -> bool:
+        for count, element in enumerate(reversed(self._open), 1):
+            if element.tag in targets:
+                closed = [self._pop() for _ in range(count)][::-1]
+                if not any(inner.tag in _SCOPES for inner in closed):
+                    self._interrupted |= {inner.tag: inner.attrib for inner in closed[1:] if inner.tag in _FORMATTING}
                 return True
-            if self.tags[depth] in shields:
+            if element.tag in shields:
                 break
         return False
 
 
-def _parse_attributes(source: str) -> dict[str, str]:
+def _parse_tag(markup: str) -> tuple[bool, str, dict[str, str], str]:
+    """Whether it is an end tag, its name (empty if it is no tag), its attributes and the raw text it shows."""
+
     def decode(entity: re.Match) -> str:
         # In an attribute only whole entities count, so that "?a=1&copy=2" stays as it is.
         return unescape(entity[0]) if entity[1] in html5 or entity[1][0] == "#" else entity[0]
 
-    return {name.lower(): _ENTITY.sub(decode, "".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(source))}
+    match = _TAG.match(markup)
+    if not match:
+        return False, "", {}, ""
+    slash, tag, source, raw_text = match.groups()
+    first_wins = reversed(_ATTRIBUTE.findall(source))
+    attributes = {name.lower(): _ENTITY.sub(decode, "".join(value)) for name, *value in first_wins}
+    return bool(slash), tag.lower(), attributes, "" if tag.lower() in ("script", "style") else raw_text

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from ranklake.functions import ColumnOrName, as_column
 from ranklake.functions.clock import HOUR, to_instant
+from ranklake.jvm import exists
 from ranklake.operators.batching import split_at, time_cuts
 from ranklake.operators.distribution import spread
-from ranklake.workspace import find_paths
+from ranklake.session import overridden
 
 ALLOWED_DELAY = HOUR
 
@@ -29,7 +30,7 @@ class Feed:
     def deliver(self, rows: DataFrame, name: str) -> None:
         """Add the rows as a named delivery, unless the feed already has it."""
         delivery = f"{self.folder}/{name}"
-        if not find_paths(self.spark, f"{delivery}/_SUCCESS"):
+        if not exists(self.spark, f"{delivery}/_SUCCESS"):
             rows.write.parquet(delivery, mode="overwrite")
 
     def close(self) -> None:
@@ -47,7 +48,7 @@ class Feed:
         allowed_delay: timedelta = ALLOWED_DELAY,
         where: Column | None = None,
     ) -> DataFrame:
-        """The stream of rows that arrived in time and meet ``where``, with ``happened_at`` as watermarked ``event_time``.
+        """The stream of rows that came in time and meet ``where``, with ``happened_at`` watermarked as ``event_time``.
 
         Deliveries must come in order of arrival. Then the watermark drops none of these rows: it is
         the lower of one on event time and one on arrival time, so a producer with a fast clock
@@ -77,20 +78,28 @@ def is_late(happened_at: ColumnOrName, arrived_at: ColumnOrName, allowed_delay:
     return as_column(arrived_at) - as_column(happened_at) > F.lit(allowed_delay)
 
 
-def replay(job: Callable[..., DataFrame], tables: Sequence[tuple[DataFrame, str]], inbox: str, batches: int) -> DataFrame:
+def replay(
+    job: Callable[..., DataFrame], tables: Sequence[tuple[DataFrame, str]], inbox: str, batches: int
+) -> DataFrame:
     """Backfill through a streaming job: deliver each table in the order of its arrival column, and close its feed.
 
     ``job`` gets one feed per table. It is started anew after each of the ``batches`` deliveries, and
     its last result is returned.
     """
+    spark = tables[0][0].sparkSession
     cuts = time_cuts([rows.select(arrival) for rows, arrival in tables], batches)
-    feeds = [Feed(rows.sparkSession, f"{inbox}/feed-{number}", rows.schema.toDDL()) for number, (rows, _) in enumerate(tables)]
-    deliveries = zip(*(split_at(rows, arrival, cuts) for rows, arrival in tables))
-    for number, delivery in enumerate(deliveries):
-        for feed, rows in zip(feeds, delivery):
-            feed.deliver(spread(rows), f"delivery-{number}")
-        if number < len(cuts):
+    feeds = [Feed(spark, f"{inbox}/feed-{number}", rows.schema.toDDL()) for number, (rows, _) in enumerate(tables)]
+
+    def deliver(number: int) -> None:
+        for feed, (rows, arrival) in zip(feeds, tables):
+            feed.deliver(spread(split_at(rows, arrival, cuts)[number], arrival), f"delivery-{number}")
+
+    # More is about to come, so the next start can emit what an extra, empty micro-batch would emit now.
+    with overridden(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        for number in range(len(cuts)):
+            deliver(number)
             job(*feeds)
+    deliver(len(cuts))
     for feed in feeds:
         feed.close()
     return job(*feeds)

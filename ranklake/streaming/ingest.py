@@ -9,6 +9,7 @@ from ranklake.crawl.extraction import BEST_SELLER_LAYOUT, Layout, listings, read
 from ranklake.functions.clock import minute_of
 from ranklake.functions.listing import LISTING_FIELDS
 from ranklake.functions.text import FOOD_KEYWORDS, keyword_label
+from ranklake.history.seen import SeenRows
 from ranklake.history.views import ROW_KEY
 from ranklake.loading.conversion import QUARANTINE_SCHEMA, convert, csv_files, is_readable, store_snapshots, unreadable
 from ranklake.operators.batching import on_days_of
@@ -75,21 +76,20 @@ def load_csv_writes(writes: Feed, out_folder: str) -> DataFrame:
 def ingest_rows(rows: Feed, out_folder: str) -> DataFrame:
     """Append each row once, to ``history`` if it came in time and else to ``late``. Returns both, marked by ``lane``.
 
-    Repeats are found among the stored keys of the same capture days. A watermark would have to drop
-    very late rows, and state without one would grow forever.
+    Repeats are found in a stored record of the rows ``seen``. A watermark would have to drop very
+    late rows, and state without one would grow forever.
     """
     schema = f"{SCHEMAS['listing_rows']}, day date"
-    history, late = (BatchLog(rows.spark, f"{out_folder}/{name}", schema, ["day"]) for name in ("history", "late"))
-
-    def stored_rows(before: int | None = None) -> DataFrame:
-        on_time_rows = history.read(before).withColumn("lane", F.lit("on_time"))
-        return on_time_rows.union(late.read(before).withColumn("lane", F.lit("late")))
+    history = BatchLog(rows.spark, f"{out_folder}/history", schema, ["day"])
+    late = BatchLog(rows.spark, f"{out_folder}/late", schema)
+    seen = SeenRows(rows.spark, f"{out_folder}/seen")
+    came_late = is_late("captured_at", "loaded_at")
 
     def store(arrived: DataFrame, batch_id: int) -> None:
-        known = on_days_of(stored_rows(before=batch_id), arrived)
-        unseen = materialize(arrived.distinct().join(known, ROW_KEY, "left_anti"))
-        history.append(unseen.where(~is_late("captured_at", "loaded_at")), batch_id)
-        late.append(unseen.where(is_late("captured_at", "loaded_at")), batch_id)
+        unseen = seen.admit(arrived, batch_id).withColumn("day", F.col("captured_at").cast("date"))
+        history.append(unseen.where(~came_late), batch_id)
+        late.append(unseen.where(came_late), batch_id)
 
-    for_each_batch(rows.rows().withColumn("day", F.col("captured_at").cast("date")), store, f"{out_folder}/checkpoint")
-    return stored_rows().select(*ROW_KEY, "lane", *LISTING_FIELDS)
+    for_each_batch(rows.rows(), store, f"{out_folder}/checkpoint", prepare=lambda batch: batch.distinct())
+    lane = F.when(came_late, "late").otherwise("on_time")
+    return history.read().union(late.read()).select(*ROW_KEY, lane.alias("lane"), *LISTING_FIELDS)

@@ -6,15 +6,17 @@ don't depend on where batches are cut.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.crawl.resolution import resolve, unknown_groups
 from ranklake.crawl.serving import CAPTURE_WAIT, with_first_page
+from ranklake.functions import ColumnOrName
 from ranklake.functions.clock import from_instant, seconds_between
 from ranklake.functions.listing import amount, rank_number
 from ranklake.functions.naming import SHOP, Shop
-from ranklake.history.views import LISTED_PRODUCT, has_name
+from ranklake.history.seen import with_bits
+from ranklake.history.views import CAPTURE, LISTED_PRODUCT, has_name, series_span
 from ranklake.operators.batching import on_days_of
 from ranklake.operators.series import with_neighbours
 from ranklake.sinks.tables import BatchLog, MergedTable
@@ -22,26 +24,42 @@ from ranklake.sources.tables import SCHEMAS
 from ranklake.streaming.feeds import Feed
 from ranklake.streaming.running import append_to_table, for_each_batch
 
-_ROW_KEY = ["dataset", "event_time", "row_index"]
-_PRODUCT_SCHEMA = "dataset string, name string, captured_at timestamp_ntz"
-_CHANGE_SCHEMA = f"{_PRODUCT_SCHEMA}, previous_at timestamp_ntz, old_amount bigint, new_amount bigint, change_rate double"
+_PRICE_SCHEMA = "dataset string, name string, captured_at timestamp_ntz, sale_amount bigint"
+_CHANGE_SCHEMA = """
+    dataset string, name string, captured_at timestamp_ntz, previous_at timestamp_ntz,
+    old_amount bigint, new_amount bigint, change_rate double
+"""
+_CAPTURE_SCHEMA = "url string, page_id bigint, captured_at timestamp_ntz, day date"
 _OUTCOME_SCHEMA = "request_id bigint, url string, status string, page_id bigint, wait_seconds bigint"
 
 
+def settled_rows(rows: Feed, *columns: ColumnOrName, where: Column | None = None) -> DataFrame:
+    """The stream of rows that arrived in time, each once, released when no earlier row can still come.
+
+    Each has its key, its ``event_time`` and the given columns. State is kept per block of at most 64
+    rows, and copies fall together before the shuffle. ``dropDuplicates`` would keep an entry per row
+    and send every copy of a row to the same task.
+    """
+    return (
+        with_bits(rows.timed_rows("captured_at", "loaded_at", where=where))
+        .groupBy("dataset", "event_time", "block")
+        .agg(F.collect_set(F.struct("row_index", *columns)).alias("rows"))
+        .withColumn("captured_at", from_instant("event_time"))
+        .select(*CAPTURE, "event_time", F.inline("rows"))
+    )
+
+
 def window_figures(rows: Feed, out_folder: str, length: str = "24 hours", slide: str = "6 hours") -> DataFrame:
     """Append each list's volume and price figures per sliding window to ``windows``, once the window is final."""
-    price = F.col("sale_amount")
     figures = (
-        rows.timed_rows("captured_at", "loaded_at")
-        .select(*_ROW_KEY, amount("sale_price").alias("sale_amount"))
-        .dropDuplicates(_ROW_KEY)
+        settled_rows(rows, amount("sale_price").alias("price"))
         .groupBy("dataset", F.window("event_time", length, slide))
         .agg(
             F.count("*").alias("row_count"),
-            F.count(price).alias("priced_rows"),
-            F.min(price).alias("min_price"),
-            F.avg(price).alias("mean_price"),
-            F.max(price).alias("max_price"),
+            F.count("price").alias("priced_rows"),
+            F.min("price").alias("min_price"),
+            F.avg("price").alias("mean_price"),
+            F.max("price").alias("max_price"),
         )
         .withColumn("window", from_instant("window.start"))
         .withColumnRenamed("window", "window_start")
@@ -52,9 +70,7 @@ def window_figures(rows: Feed, out_folder: str, length: str = "24 hours", slide:
 def chart_sessions(rows: Feed, out_folder: str, gap: str = "36 hours") -> DataFrame:
     """Append each product's spell on any list to ``sessions``, once it has gone unseen for longer than ``gap``."""
     sessions = (
-        rows.timed_rows("captured_at", "loaded_at", where=has_name())
-        .select(*_ROW_KEY, "captured_at", "name", rank_number("rank").alias("rank_no"))
-        .dropDuplicates(_ROW_KEY)
+        settled_rows(rows, "name", rank_number("rank").alias("rank_no"), where=has_name())
         .groupBy("name", F.session_window("event_time", gap))
         .agg(
             F.min("captured_at").alias("first_seen"),
@@ -70,41 +86,48 @@ def chart_sessions(rows: Feed, out_folder: str, gap: str = "36 hours") -> DataFr
 def price_changes(rows: Feed, out_folder: str, buckets: int = 8) -> DataFrame:
     """Append an event to ``changes`` whenever a product's sale amount on a list differs from its one before.
 
-    An aggregation keeps each sighting until no earlier one can still come, so batches leave it in
-    capture order. Each is then compared with the ``last_prices`` table that the batches before left.
+    Rows settle in capture order, so a batch's sightings continue the ``last_prices`` that earlier batches left.
     """
     changes = BatchLog(rows.spark, f"{out_folder}/changes", _CHANGE_SCHEMA)
-    last_prices = MergedTable(
-        rows.spark, f"{out_folder}/last_prices", f"{_PRODUCT_SCHEMA}, new_amount bigint", LISTED_PRODUCT, buckets
-    )
+    last_prices = MergedTable(rows.spark, f"{out_folder}/last_prices", _PRICE_SCHEMA, LISTED_PRODUCT, buckets)
 
-    def latest(stored: DataFrame, priced: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(priced)
-            .groupBy(LISTED_PRODUCT)
-            .agg(F.max("captured_at").alias("captured_at"), F.max_by("new_amount", "captured_at").alias("new_amount"))
-        )
-
-    def compare(settled: DataFrame, batch_id: int) -> None:
-        priced = settled.dropna(subset=["new_amount"])
+    def compare(priced: DataFrame, batch_id: int) -> None:
         series = last_prices.read(before=batch_id).unionByName(priced)
-        old, new = F.col("previous.new_amount"), F.col("new_amount")
-        events = (
-            with_neighbours(series, LISTED_PRODUCT, "captured_at", ["new_amount"])
-            .where(old != new)
-            .withColumns({"previous_at": F.col("previous.captured_at"), "old_amount": old, "change_rate": (new - old) / old})
+        changes.append(_changed_prices(series, series_span(priced)), batch_id)
+        last_prices.merge(priced, batch_id, _latest_prices)
+
+    settled = settled_rows(rows, "name", amount("sale_price").alias("sale_amount"), where=has_name())
+    for_each_batch(settled, compare, f"{out_folder}/checkpoint", prepare=_priced_sightings)
+    return changes.read()
+
+
+def _priced_sightings(settled: DataFrame) -> DataFrame:
+    first_rows = settled.groupBy(*CAPTURE, "name").agg(F.min_by("sale_amount", "row_index").alias("sale_amount"))
+    return first_rows.where(F.isnotnull("sale_amount"))
+
+
+def _changed_prices(series: DataFrame, span: timedelta | None) -> DataFrame:
+    old, new = F.col("previous.sale_amount"), F.col("sale_amount")
+    return (
+        with_neighbours(series, LISTED_PRODUCT, "captured_at", ["sale_amount"], span)
+        .where(old != new)
+        .select(
+            *LISTED_PRODUCT,
+            "captured_at",
+            F.col("previous.captured_at").alias("previous_at"),
+            old.alias("old_amount"),
+            new.alias("new_amount"),
+            ((new - old) / old).alias("change_rate"),
         )
-        changes.append(events, batch_id)
-        last_prices.merge(priced, batch_id, latest)
-
-    settled_sightings = (
-        rows.timed_rows("captured_at", "loaded_at", where=has_name())
-        .groupBy(*LISTED_PRODUCT, "event_time")
-        .agg(F.min_by(amount("sale_price"), "row_index").alias("new_amount"))
-        .select(*LISTED_PRODUCT, from_instant("event_time").alias("captured_at"), "new_amount")
     )
-    for_each_batch(settled_sightings, compare, f"{out_folder}/checkpoint")
-    return changes.read()
+
+
+def _latest_prices(stored: DataFrame, priced: DataFrame) -> DataFrame:
+    return (
+        stored.unionByName(priced)
+        .groupBy(LISTED_PRODUCT)
+        .agg(F.max("captured_at").alias("captured_at"), F.max_by("sale_amount", "captured_at").alias("sale_amount"))
+    )
 
 
 def request_fulfilment(
@@ -117,27 +140,29 @@ def request_fulfilment(
     for groups that the tree lacks go to ``unknown_groups``.
     """
     spark = requests.spark
-    capture_schema = "url string, page_id bigint, captured_at timestamp_ntz, day date"
-    captures = BatchLog(spark, f"{out_folder}/captures", capture_schema, ["day"])
+    captures = BatchLog(spark, f"{out_folder}/captures", _CAPTURE_SCHEMA)
     outcomes = BatchLog(spark, f"{out_folder}/outcomes", _OUTCOME_SCHEMA)
     errors = BatchLog(spark, f"{out_folder}/unknown_groups", SCHEMAS["crawl_requests"])
     deadline = F.col("requested_at") + F.lit(wait)
+    days_waited = F.explode(F.sequence(F.col("requested_at").cast("date"), deadline.cast("date"))).alias("day")
+    outcome = {
+        "status": F.when(F.isnull("page_id"), "timed_out").otherwise("served"),
+        "wait_seconds": seconds_between("requested_at", "captured_at"),
+    }
 
     def settle(due: DataFrame, batch_id: int) -> None:
-        new_captures = due.dropna(subset=["page_id"]).withColumn("day", F.col("captured_at").cast("date"))
+        new_captures = due.where(F.isnotnull("page_id")).withColumn("day", F.col("captured_at").cast("date"))
         captures.append(new_captures, batch_id)
-        resolved = resolve(due.dropna(subset=["request_id"]).select(errors.columns), groups, shop)
+        resolved = resolve(due.where(F.isnotnull("request_id")).select(errors.columns), groups, shop)
         errors.append(unknown_groups(resolved), batch_id)
-
-        days = due.select(F.explode(F.sequence(F.col("requested_at").cast("date"), deadline.cast("date"))).alias("day"))
-        matched = with_first_page(resolved.dropna(subset=["url"]), on_days_of(captures.read(), days), wait)
-        status = F.when(F.isnull("page_id"), "timed_out").otherwise("served")
-        waited = seconds_between("requested_at", "captured_at")
-        outcomes.append(matched.withColumns({"status": status, "wait_seconds": waited}), batch_id)
+        candidates = on_days_of(captures.read(), due.select(days_waited))
+        matched = with_first_page(resolved.where(F.isnotnull("url")), candidates, wait)
+        outcomes.append(matched.withColumns(outcome), batch_id)
 
     arrivals = requests.timed_rows(deadline, deadline, timedelta(0)).unionByName(
         pages.timed_rows("captured_at", "received_at").select("url", "page_id", "captured_at", "event_time"),
         allowMissingColumns=True,
     )
+    # The aggregation drops copies, and holds each request and page back until the watermark has passed it.
     for_each_batch(arrivals.groupBy(arrivals.columns).count(), settle, f"{out_folder}/checkpoint")
     return outcomes.read()

@@ -26,15 +26,21 @@ def append_to_table(stream: DataFrame, table: str, checkpoint: str) -> DataFrame
     return spark.read.schema(stream.schema).parquet(table)
 
 
-def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def for_each_batch(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
     """Call ``handle(rows, batch_id)`` for each new micro-batch with rows. After a stop it may get a batch again.
 
-    The rows are stored first, so ``handle`` may read them often without running the stream's operators again.
+    The rows pass through ``prepare``, if given, and are then stored, so ``handle`` may read them
+    often without running the stream's operators again.
     """
     spark = stream.sparkSession
 
     def handle_stored(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch, reader=spark)
+        rows = materialize(prepare(batch) if prepare else batch, reader=spark)
         if not rows.isEmpty():
             handle(rows, batch_id)
 

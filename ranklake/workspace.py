@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ranklake.jvm import make_temporary_folder, qualified
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -24,17 +26,12 @@ def shared_root(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     """The URI of a job's output: the ``chosen`` folder, or else a new one under the shared root."""
-    filesystem, path = _locate(spark, chosen or f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
-    return filesystem.makeQualified(path).toString()
+    return qualified(spark, chosen or f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new shared folder that goes away when the application ends."""
-    folder = output_folder(spark, None, "scratch")
-    filesystem, path = _locate(spark, folder)
-    filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
-    return folder
+    return make_temporary_folder(spark, shared_root(spark))
 
 
 def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -46,14 +43,3 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     table = f"{scratch_folder(df.sparkSession)}/table"
     df.write.parquet(table)
     return (reader or df.sparkSession).read.schema(df.schema).parquet(table)
-
-
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The URIs that match a Hadoop glob. Meant for markers and partition folders, not for data files."""
-    filesystem, path = _locate(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
-
-
-def _locate(spark: SparkSession, uri: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
