@@ -1,42 +1,57 @@
-"""The command line: ``python -m ranklake <job> <data_dir> [options]``."""
+"""The command line: ``python -m ranklake <job> <input folder> [options]``."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from ranklake.functions.naming import Shop
 from ranklake.plans import all_jobs
 from ranklake.session import build_session
 
+
+class _StoreShop(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None):
+        setattr(namespace, self.dest, Shop(*values))
+
+
 # How a job's keyword parameters become options, by annotation. Others are for Python callers only.
 _OPTION_STYLES = {
     int: {"type": int},
     bool: {"action": "store_true"},
-    datetime: {"type": datetime.fromisoformat},
+    str: {},
     str | None: {},
     Sequence[str]: {"nargs": "+"},
+    datetime: {"type": datetime.fromisoformat},
+    datetime | None: {"type": datetime.fromisoformat},
+    Shop: {"action": _StoreShop, "nargs": 2, "metavar": ("BASE_URL", "PREFIX")},
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="ranklake", description="Run a job on best-seller list data.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in all_jobs().items():
         summary = inspect.getdoc(job)
-        command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
-        command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
-        command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet table instead of showing it")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            if parameter.annotation in _OPTION_STYLES:
-                option = f"--{parameter.name.replace('_', '-')}"
-                style = _OPTION_STYLES[parameter.annotation]
-                command.add_argument(option, default=parameter.default, help="default: %(default)s", **style)
+        _add_arguments(commands.add_parser(name, help=summary.replace("%", "%%"), description=summary), job)
     return parser
 
 
+def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
+    command.set_defaults(job=job)
+    _, source, *options = inspect.signature(job).parameters.values()
+    command.add_argument(source.name, help="the folder that holds the job's input")
+    command.add_argument("--save", metavar="FOLDER", help="write the result as a Parquet table instead of showing it")
+    for option in options:
+        if option.annotation in _OPTION_STYLES:
+            flag, style = f"--{option.name.replace('_', '-')}", _OPTION_STYLES[option.annotation]
+            command.add_argument(flag, default=option.default, help="default: %(default)s", **style)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

@@ -27,25 +27,41 @@ def find_renames(rows: DataFrame, threshold: float = 0.7) -> DataFrame:
     changed = transitions(rows, capture_timeline(rows)).where(F.col("presence") != "kept")
     sets = with_ids(changed.select(*CAPTURE, F.isnull("before").alias("is_new"), "name", terms("name").alias("terms")))
 
-    keyed = subset_keys(spread(sets.drop("id")), threshold)
-    first_of_size = keyed.groupBy(*CAPTURE, (~F.col("is_new")).alias("is_new"), "subset", F.col("size").alias("other_size"))
-    matches = (
-        keyed.join(first_of_size.agg(F.min("name").alias("partner")).hint("shuffle_hash"), [*CAPTURE, "is_new", "subset"])
-        .withColumn("similarity", overlap_ratio(F.col("shared"), F.col("size"), F.col("other_size")))
-        .where(F.col("similarity") >= threshold)
-        .select(*CAPTURE, "is_new", "name", "partner", "similarity")
-    )
+    matches = _short_matches(sets, threshold)
     long_sets = long_sets_and_partners(sets, threshold)
     if long_sets is not None:
         matches = matches.unionByName(_long_matches(long_sets, threshold))
 
-    best = top_per_group(matches, [*CAPTURE, "name"], [F.desc("similarity"), "partner"], 1)
-    old, new = (F.when(F.col("is_new"), F.col(a)).otherwise(F.col(b)) for a, b in (("partner", "name"), ("name", "partner")))
-    votes = best.groupBy(*CAPTURE, old.alias("old_name"), new.alias("new_name"), "similarity").count()
-    return votes.where(F.col("count") == 2).drop("count")
+    is_new, name, partner = F.col("is_new"), F.col("name"), F.col("partner")
+    old_name, new_name = F.when(is_new, partner).otherwise(name), F.when(is_new, name).otherwise(partner)
+    return (
+        top_per_group(matches, [*CAPTURE, "name"], [F.desc("similarity"), "partner"], 1)
+        .groupBy(*CAPTURE, old_name.alias("old_name"), new_name.alias("new_name"), "similarity")
+        .agg((F.count("*") == 2).alias("is_mutual"))
+        .where("is_mutual")
+        .drop("is_mutual")
+    )
+
+
+def _short_matches(sets: DataFrame, threshold: float) -> DataFrame:
+    """For each short name, partners on the other side of its comparison, among which is its best short one."""
+    all_keys = subset_keys(sets.drop("id"), threshold).withColumn("hash", F.xxhash64(*CAPTURE, "subset"))
+    # Few subsets occur on both sides. Finding those by hash first keeps the texts of the others out of the shuffle.
+    hashes = all_keys.groupBy("hash").agg((F.min("is_new") != F.max("is_new")).alias("on_both_sides"))
+    keyed = materialize(all_keys.join(materialize(hashes.where("on_both_sides")), "hash", "left_semi"))
+    partners = keyed.groupBy(
+        *CAPTURE, (~F.col("is_new")).alias("is_new"), "subset", F.col("size").alias("other_size")
+    ).agg(F.min("name").alias("partner"))
+    return (
+        keyed.join(partners, [*CAPTURE, "is_new", "subset"])
+        .withColumn("similarity", overlap_ratio(F.col("shared"), F.col("size"), F.col("other_size")))
+        .where(F.col("similarity") >= threshold)
+        .select(*CAPTURE, "is_new", "name", "partner", "similarity")
+    )
 
 
 def _long_matches(sets: DataFrame, threshold: float) -> DataFrame:
+    """All similar old and new names of a comparison of which at least one is long, each way round."""
     keys = rare_term_keys(sets, threshold, CAPTURE).join(sets.select("id", "is_new"), "id")
     bucket = [*CAPTURE, "term"]
     old, new = (keys.where(F.col("is_new") == is_new).select(*bucket, "id", "size") for is_new in (False, True))
@@ -95,7 +111,7 @@ def _short_links(sets: DataFrame, threshold: float) -> DataFrame:
         .where(F.col("members") > 1)
     )
     return (
-        keyed.join(materialize(hubs).hint("shuffle_hash"), "subset")
+        keyed.join(materialize(hubs), "subset")
         .where(overlap_ratio(F.col("shared"), F.col("size"), F.col("hub.size")) >= threshold)
         .select(F.col("id").alias("node"), F.col("hub.id").alias("other"))
     )
@@ -118,10 +134,10 @@ def _connect_long_sets(members: DataFrame, short_links: DataFrame, sets: DataFra
 
     keys = materialize(relabel(keys.select("term", "id", "size", F.col("id").alias("component")), first_labels))
     outsiders = keys.join(relabel(hubs.toDF("term", "component"), first_labels), ["term", "component"], "left_anti")
-    candidates = tiled_join(
-        materialize(outsiders), keys.toDF("term", "other_id", "other_size", "other_component"), ["term"]
-    ).where(
-        (F.col("component") != F.col("other_component")) & could_be_long_pair(F.col("size"), F.col("other_size"), threshold)
+    candidates = (
+        tiled_join(materialize(outsiders), keys.toDF("term", "other_id", "other_size", "other_component"), ["term"])
+        .where(F.col("component") != F.col("other_component"))
+        .where(could_be_long_pair(F.col("size"), F.col("other_size"), threshold))
     )
     bridges = as_links(candidates)
     for end in bridges.columns:
@@ -140,9 +156,9 @@ def find_cheaper(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     def undercut(keyed: DataFrame, *kinds: str) -> DataFrame:
         cheapest = keyed.groupBy("key", *kinds).agg(F.min(F.struct("price", "id", *kinds)).alias("other"))
-        return keyed.join(cheapest.select("key", "other").hint("shuffle_hash"), "key").where(
-            F.col("other.price") < F.col("price")
-        )
+        # Spark underestimates exploded rows, and must not broadcast them.
+        offered = keyed.join(cheapest.select("key", "other").hint("merge"), "key")
+        return offered.where(F.col("other.price") < F.col("price"))
 
     similarity = overlap_ratio(F.col("shared"), F.col("size"), F.col("other.size"))
     candidates = (

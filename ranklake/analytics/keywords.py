@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,10 @@ from ranklake.workspace import materialize
 
 WHOLE_RULE = "(any)"
 
+_PICK_SCHEMA = pa.schema(
+    {"pick_no": pa.int32(), "term": pa.string(), "gained_names": pa.int64(), "still_missed": pa.int64()}
+)
+
 
 def verdicts(votes: DataFrame) -> DataFrame:
     """Each product's ``verdict``: 1 if most of its votes say food, 0 if most say not. A tie gives no row."""
@@ -66,7 +71,7 @@ def food_shares(rows: DataFrame, keywords: Sequence[str] = FOOD_KEYWORDS) -> Dat
 
 
 def audit_rule(votes: DataFrame, keywords: Sequence[str] = FOOD_KEYWORDS) -> DataFrame:
-    """The confusion matrix, precision and recall of each keyword and of the whole rule, in one pass over the verdicts."""
+    """The confusion matrix, precision and recall of each keyword and of the whole rule, in one pass."""
     rules = {keyword: F.col("name").contains(keyword) for keyword in keywords}
     rules[WHOLE_RULE] = contains_any("name", keywords)
     is_food = F.col("verdict") == 1
@@ -107,31 +112,30 @@ def propose_keywords(
     A term is reliable if it is in ``min_names`` names with a verdict and ``min_food_percent`` of those are food.
     """
     is_missed = (F.col("verdict") == 1) & ~contains_any("name", keywords)
-    uses = materialize(
-        verdicts(votes).select("name", "verdict", is_missed.alias("is_missed"), F.explode_outer(terms("name")).alias("term"))
-    )
-    reliable = (
+    judged = materialize(verdicts(votes).withColumns({"is_missed": is_missed, "terms": terms("name")}))
+    uses = judged.withColumn("term", F.explode("terms"))
+    reliable = materialize(
         uses.groupBy("term")
         .agg(F.count("*").alias("names"), F.sum("verdict").alias("food"))
         .where((F.col("names") >= min_names) & (100 * F.col("food") >= min_food_percent * F.col("names")))
     )
-    missed = uses.where("is_missed")
-    still_missed = missed.select("name").distinct().count()
+    # Missed names with the same reliable terms are interchangeable, so each pick scans only their combinations.
     coverable = materialize(
-        missed.join(materialize(reliable), "term", "left_semi")
+        uses.where("is_missed")
+        .join(reliable, "term", "left_semi")
         .groupBy("name")
         .agg(F.sort_array(F.collect_list("term")).alias("terms"))
         .groupBy("terms")
-        .count()
+        .agg(F.count("*").alias("names"))
     )
 
-    picks = []
-    while len(picks) < max_picks:
-        gains = coverable.select(F.explode("terms").alias("term"), "count").groupBy("term").agg(F.sum("count").alias("gain"))
+    picks, still_missed = [], judged.where("is_missed").count()
+    for pick_no in range(1, max_picks + 1):
+        gains = coverable.withColumn("term", F.explode("terms")).groupBy("term").agg(F.sum("names").alias("gain"))
         best = gains.orderBy(F.desc("gain"), "term").first()
         if best is None:
             break
         still_missed -= best.gain
-        picks.append((len(picks) + 1, best.term, best.gain, still_missed))
+        picks.append({"pick_no": pick_no, "term": best.term, "gained_names": best.gain, "still_missed": still_missed})
         coverable = coverable.where(~F.array_contains("terms", best.term))
-    return votes.sparkSession.createDataFrame(picks, "pick_no int, term string, gained_names bigint, still_missed bigint")
+    return votes.sparkSession.createDataFrame(pa.Table.from_pylist(picks, _PICK_SCHEMA))

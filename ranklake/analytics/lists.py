@@ -11,6 +11,7 @@ from ranklake.functions.naming import SHOP, Shop
 from ranklake.history.views import LISTED_PRODUCT, distinct_rows, has_name, sightings
 from ranklake.operators.asof import as_of_join
 from ranklake.operators.distribution import is_small
+from ranklake.operators.series import slice_span
 from ranklake.workspace import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -22,18 +23,17 @@ def attribute_overall(rows: DataFrame, within: timedelta = DAY, shop: Shop = SHO
     Ties go to the lowest ``row_index``, then the lowest dataset.
     """
     is_overall = F.col("dataset") == shop.overall_dataset
+    shown = ["dataset", "captured_at", "rank", "sale_price"]
     overall = materialize(sightings(rows.where(is_overall)))
     # The tie rule already prefers a capture's first row of a name, so these need no reducing to sightings.
     elsewhere = (
         rows.where(~is_overall)
         .join(materialize(overall.select("name").distinct()), "name", "left_semi")
-        .select("name", "row_index", "dataset", "captured_at", "rank", "sale_price")
+        .select("name", "row_index", *shown)
     )
-    return as_of_join(overall, elsewhere.distinct(), ["name"], "captured_at", "captured_at", within).select(
-        "captured_at",
-        "row_index",
-        "name",
-        *(F.col(f"match.{field}").alias(f"category_{field}") for field in ("dataset", "captured_at", "rank", "sale_price")),
+    span = slice_span(rows.select("captured_at").distinct(), [], "captured_at")
+    return as_of_join(overall, elsewhere, ["name"], "captured_at", "captured_at", within, span).select(
+        "captured_at", "row_index", "name", *(F.col(f"match.{field}").alias(f"category_{field}") for field in shown)
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ranklake.analytics.ranks import day_over_day
 from ranklake.crawl.taxonomy import dataset_groups
-from ranklake.functions.listing import discount_rate
+from ranklake.functions.listing import discount_rate, exact_product
 from ranklake.functions.naming import SHOP, Shop
 from ranklake.functions.text import words
 from ranklake.history.views import (
@@ -83,10 +83,10 @@ def daily_bars(rows: DataFrame) -> DataFrame:
 
 
 def new_lows(rows: DataFrame, days: int = 7, min_history: int = 3, max_percent: int = 95) -> DataFrame:
-    """The sightings that cost at most ``max_percent`` of the product's lowest price on that list in the past ``days``."""
-    priced = materialize(sightings(rows, "sale_amount").dropna(subset=["sale_amount"]).drop("row_index"))
+    """The sightings that cost at most ``max_percent`` of the product's low on that list in the past ``days``."""
+    priced = sightings(rows, "sale_amount").where(F.isnotnull("sale_amount"))
     return (
-        with_trailing_low(priced, LISTED_PRODUCT, "captured_at", "sale_amount", days)
+        with_trailing_low(priced, LISTED_PRODUCT, "captured_at", "sale_amount", days, series_span(rows))
         .withColumnsRenamed({"trailing_low": "previous_low", "trailing_count": "history_count"})
         .where(F.col("history_count") >= min_history)
         .where(100 * F.col("sale_amount") <= max_percent * F.col("previous_low"))
@@ -95,7 +95,7 @@ def new_lows(rows: DataFrame, days: int = 7, min_history: int = 3, max_percent:
 
 
 def inflated_discounts(rows: DataFrame, min_percent: int = 110) -> DataFrame:
-    """The sightings whose discount grew although the sale price didn't fall, as the original rose to ``min_percent``."""
+    """The sightings whose discount grew without a lower sale price, as the original rose to ``min_percent``."""
     amounts = ["original_amount", "sale_amount"]
     offers = sightings(rows, *amounts).where(F.col("sale_amount") <= F.col("original_amount"))
     old_original, old_sale = (F.col(f"previous.{amount}") for amount in amounts)
@@ -118,11 +118,6 @@ def inflated_discounts(rows: DataFrame, min_percent: int = 110) -> DataFrame:
     )
 
 
-def exact_product(amount: Column, other_amount: Column) -> Column:
-    """The product of two amounts without overflow, for comparing ratios exactly."""
-    return amount.cast("decimal(12)") * other_amount.cast("decimal(12)")
-
-
 def outliers(rows: DataFrame, factor: int = 3, min_rows: int = 5) -> DataFrame:
     """The rows whose sale amount is off their product's median by ``factor`` or more, in either direction."""
     frequencies = materialize(histogram(priced_rows(rows), ["name"], "sale_amount"))
@@ -132,7 +127,8 @@ def outliers(rows: DataFrame, factor: int = 3, min_rows: int = 5) -> DataFrame:
     # Prices are judged in the histogram, so that only the few odd ones are looked up among the rows.
     odd_prices = materialize(
         frequencies.join(usual, "name")
-        .select("name", price, median.alias("median_amount"), (price / median).alias("ratio"), direction.alias("direction"))
+        .withColumns({"ratio": price / median, "direction": direction})
+        .select("name", "sale_amount", median.alias("median_amount"), "ratio", "direction")
         .dropna(subset=["direction"])
     )
     return with_numbers(rows).join(odd_prices, ["name", "sale_amount"]).select(*ROW_KEY, *odd_prices.columns).distinct()
@@ -197,7 +193,8 @@ def chained_index(rows: DataFrame, max_factor: int = 3) -> DataFrame:
     by_day = Window.partitionBy("dataset").orderBy("day")
     closings = closing_captures(rows).withColumn("previous_at", F.lag("captured_at").over(by_day))
     priced = sightings(rows.join(closings, CAPTURE), "sale_amount", "previous_at").dropna(subset=["sale_amount"])
-    before = F.lag(F.struct("captured_at", "sale_amount")).over(Window.partitionBy(LISTED_PRODUCT).orderBy("captured_at"))
+    by_close = Window.partitionBy(LISTED_PRODUCT).orderBy("captured_at")
+    before = F.lag(F.struct("captured_at", "sale_amount")).over(by_close)
     earlier, later = F.col("before.sale_amount"), F.col("sale_amount")
     links = (
         priced.withColumn("before", before)

@@ -47,7 +47,7 @@ def daily_and_weekly_products(sketches: DataFrame) -> DataFrame:
 
 
 def weekly_price_quantiles(rows: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Sale amounts within ``rank_error`` of each of the :data:`QUANTILES`, per week, for each list and in all (null)."""
+    """Sale amounts within ``rank_error`` of the :data:`QUANTILES`, per week, for each list and in all (null)."""
     estimates = F.percentile_approx("sale_amount", list(QUANTILES.values()), int(1 / rank_error))
     return (
         distinct_rows(rows, "week_start", "sale_amount")
@@ -73,10 +73,12 @@ def frequent_terms(rows: DataFrame, min_share: float = 0.003, error: float = 0.0
             if len(summary) > counters:
                 summary -= summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > 0]
+        # The exact total travels with the counters, under a null term.
         yield pd.DataFrame({"term": [*summary.index, None], "rows": [*summary, total]})
 
     names = distinct_rows(rows.where(has_name()), "name").groupBy("name").agg(F.count("*").alias("rows"))
     uses = names.select(F.explode(terms("name")).alias("term"), "rows")
-    merged = materialize(uses.mapInPandas(summarize, "term string, rows bigint").groupBy("term").agg(F.sum("rows").alias("estimated_rows")))
+    summaries = uses.mapInPandas(summarize, "term string, rows bigint")
+    merged = materialize(summaries.groupBy("term").agg(F.sum("rows").alias("estimated_rows")))
     total = merged.where(F.isnull("term")).select("estimated_rows").scalar()
     return merged.where(F.isnotnull("term") & (F.col("estimated_rows") >= (min_share - error) * total))

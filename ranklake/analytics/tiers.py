@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranklake.analytics.prices import exact_product
+from ranklake.functions.listing import exact_product
 from ranklake.history.views import LISTED_PRODUCT, latest_prices
 from ranklake.operators.medians import histogram, with_positions
 from ranklake.workspace import materialize
@@ -20,42 +20,56 @@ def find_tiers(rows: DataFrame, max_iterations: int = 10) -> DataFrame:
     frequencies = materialize(histogram(latest_prices(rows, LISTED_PRODUCT), ["dataset"], "price"))
     prices = materialize(with_positions(frequencies, ["dataset"], "price"))
 
-    def centres_at(located: DataFrame) -> DataFrame:
-        """Turn the ``targets`` positions on each histogram row into each list's ``centres``."""
-        picks = (
-            F.max(F.when(F.col("targets")[tier - 1].between(F.col("first_position"), F.col("last_position")), F.col("price")))
-            for tier in TIERS
-        )
-        return materialize(located.groupBy("dataset", "old_centres").agg(F.array(*picks).alias("centres")))
-
-    def median_position(tier: int) -> Column:
-        first, last = (F.when(F.col("tier") == tier, F.col(end)) for end in ("first_position", "last_position"))
-        return F.floor((F.min(first) + F.max(last)) / 2)
+    nearest_tier = _nearest_tier()
+    median_positions = F.array(*map(_median_position, TIERS))
+    prices_at_targets = F.array(*map(_price_at_target, TIERS))
+    # An empty tier has no median, and keeps its centre.
+    new_centres = F.zip_with(prices_at_targets, "old_centres", lambda new, old: F.coalesce(new, old))
 
-    start = F.array(*(F.ceil((2 * tier - 1) * F.col("value_count") / (2 * len(TIERS))) for tier in TIERS))
-    centres = centres_at(prices.withColumns({"targets": start, "old_centres": F.lit(None).cast("array<bigint>")}))
-    nearest, targets = _nearest_tier(), F.array(*map(median_position, TIERS)).alias("targets")
+    start = prices.withColumn("targets", F.array(*map(_start_position, TIERS)))
+    centres = materialize(start.groupBy("dataset").agg(prices_at_targets.alias("centres")))
     for _ in range(max_iterations):
-        medians = (
+        targets = (
             prices.join(centres, "dataset")
-            .withColumn("tier", nearest)
+            .withColumn("tier", nearest_tier)
             .groupBy("dataset", F.col("centres").alias("old_centres"))
-            .agg(targets)
-        )
-        centres = centres_at(prices.join(medians, "dataset")).withColumn(
-            "centres", F.zip_with("centres", "old_centres", lambda new, old: F.coalesce(new, old))
+            .agg(median_positions.alias("targets"))
         )
+        moved = prices.join(targets, "dataset").groupBy("dataset", "old_centres").agg(new_centres.alias("centres"))
+        centres = materialize(moved)
         if centres.where(F.col("centres") != F.col("old_centres")).isEmpty():
             break
 
     return (
         prices.join(centres, "dataset")
-        .withColumn("tier", nearest)
+        .withColumn("tier", nearest_tier)
         .groupBy("dataset", "tier", F.element_at("centres", F.col("tier")).alias("centre"))
-        .agg(F.sum("frequency").alias("product_count"), F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+        .agg(
+            F.sum("frequency").alias("product_count"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+        )
     )
 
 
+def _start_position(tier: int) -> Column:
+    """The middle of the tier's equal share of the list's prices."""
+    return F.ceil((2 * tier - 1) * F.col("value_count") / (2 * len(TIERS)))
+
+
+def _median_position(tier: int) -> Column:
+    """An aggregate: the position of the lower median of the tier's members."""
+    is_member = F.col("tier") == tier
+    first, last = F.min(F.when(is_member, F.col("first_position"))), F.max(F.when(is_member, F.col("last_position")))
+    return F.floor((first + last) / 2)
+
+
+def _price_at_target(tier: int) -> Column:
+    """An aggregate: the price at the tier's position in ``targets``."""
+    is_here = F.col("targets")[tier - 1].between(F.col("first_position"), F.col("last_position"))
+    return F.max(F.when(is_here, F.col("price")))
+
+
 def _nearest_tier() -> Column:
     """The tier whose centre is nearest to the price by ratio, the lowest on a tie."""
 

@@ -4,25 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranklake.functions.clock import week_of
-from ranklake.functions.text import terms, words
+from ranklake.functions.text import brand, terms, words
 from ranklake.history.views import distinct_rows
 from ranklake.operators.ranking import top_per_group
 from ranklake.workspace import materialize
 
 
 def leading_brands(rows: DataFrame, size: int = 5) -> DataFrame:
-    """Each list's largest brands per week, with the Herfindahl ``concentration`` over all its brands.
-
-    A name's brand is its first word that isn't a ``[badge]``.
-    """
+    """Each list's largest brands per week, with the Herfindahl ``concentration`` over all its brands."""
     chart = ["dataset", "week_start"]
-    brand = F.explode(F.slice(F.filter("words", lambda word: ~word.startswith("[")), 1, 1))
     brands = materialize(
         distinct_rows(rows, "week_start", "name")
         .groupBy(*chart, "name")
         .count()
-        .withColumn("words", words("name"))
-        .withColumn("brand", brand)
+        .withColumn("brand", brand(words("name")))
+        .where(F.isnotnull("brand"))
         .groupBy(*chart, "brand")
         .agg(F.sum("count").alias("row_count"))
     )

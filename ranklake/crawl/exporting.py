@@ -16,7 +16,7 @@ from ranklake.crawl.resolution import resolve, unknown_groups
 from ranklake.crawl.serving import request_outcomes, with_first_page
 from ranklake.functions.clock import local_time
 from ranklake.functions.listing import LISTING_FIELDS
-from ranklake.functions.naming import SHOP, Shop, snapshot_path, storable
+from ranklake.functions.naming import SHOP, Shop, file_stem, snapshot_path, storable
 from ranklake.functions.text import FOOD_KEYWORDS, keyword_label
 from ranklake.lake.migration import listing_records
 from ranklake.loading.full import load_folder
@@ -45,7 +45,7 @@ def label_pages(
     keywords: Sequence[str] = FOOD_KEYWORDS,
     layout: Layout = BEST_SELLER_LAYOUT,
 ) -> DataFrame:
-    """Write the products in all pages' first ``slots`` slots, with a keyword ``label``, to ``listings``. Returns them."""
+    """Write to ``listings``, and return, the products in all pages' first ``slots`` slots with a keyword ``label``."""
     parsed = materialize(extraction.read_items(pages.select("page_id", "url", "captured_at", "html"), layout, slots))
     log_rejects(parsed, out_folder, slots)
     labelled = extraction.listings(parsed, "url", "captured_at").select(
@@ -69,6 +69,20 @@ def export_overall_pages(
     return extraction.listings(parsed).select("page_id", "slot", "row_index", *LISTING_FIELDS)
 
 
+def export_saved_pages(files: DataFrame, export_folder: str, layout: Layout = BEST_SELLER_LAYOUT) -> DataFrame:
+    """Export each HTML file (``file_name``, ``content``) that has records as ``<stem>.*``, and return its listings.
+
+    The stem also serves as the ``page_id``.
+    """
+    html = F.make_valid_utf8(F.col("content").cast("string"))
+    pages = files.select(file_stem("file_name").alias("page_id"), html.alias("html"))
+    parsed = materialize(extraction.read_items(pages, layout))
+    log_rejects(parsed, f"{export_folder}/log")
+    lists = parsed.select(storable("page_id").alias("stem"), extraction.export_records().alias("records"))
+    export_lists(lists.where(F.size("records") > 0), export_folder)
+    return extraction.listings(parsed)
+
+
 def export_requested_lists(
     requests: DataFrame,
     groups: DataFrame,
@@ -113,7 +127,8 @@ def crawl_to_snapshot(
     Returns the stored records of the datasets that these requests exported.
     """
     outcomes = export_requested_lists(requests, groups, pages, export_folder, shop, layout)
-    load_folder(requests.sparkSession, export_folder, lake, run_time, shop.prefix, text_columns=LISTING_FIELDS)
+    quarantine = f"{export_folder}/log/quarantine"
+    load_folder(pages.sparkSession, export_folder, lake, run_time, shop.prefix, quarantine, text_columns=LISTING_FIELDS)
 
     root, time = F.lit(shop.prefix), local_time(run_time)
     exported = outcomes.where("is_current").select(

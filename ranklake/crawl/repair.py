@@ -45,7 +45,8 @@ def recover_fields(
     )
     locations = write_table(confirmed, f"{out_folder}/locations")
     on_page = readings.select("page_id", "lost", "location").distinct().join(locations, ["lost", "location"])
-    chosen = top_per_group(on_page, ["page_id", "lost"], [F.desc("agreements"), F.desc("agreement_rate"), "location"], 1)
+    by_evidence = [F.desc("agreements"), F.desc("agreement_rate"), "location"]
+    chosen = top_per_group(on_page, ["page_id", "lost"], by_evidence, 1)
     recovered = readings.join(chosen.drop("position"), ["page_id", "lost", "location"])
     best = top_per_group(recovered, ["page_id", "slot", "field"], [F.col("lost") != WHOLE_LIST], 1)
     return best.select("page_id", "slot", "field", "value", "location", "agreement_rate")
@@ -53,33 +54,36 @@ def recover_fields(
 
 def _lost_parts(layout: Layout, min_found_share: float = 0.1) -> Column:
     """The fields that hardly any of a page's items have, and the whole list if that goes for all fields."""
-    lost_fields = F.array_compact(
-        F.array(
-            *(
-                F.when(F.size(F.array_compact(f"items.{field}")) <= min_found_share * F.size("items"), field)
-                for field in layout.fields
-            )
-        )
-    )
-    return F.when(F.size(lost_fields) == len(layout.fields), F.array_append(lost_fields, WHOLE_LIST)).otherwise(lost_fields)
+
+    def is_lost(field: str) -> Column:
+        return F.size(F.array_compact(f"items.{field}")) <= min_found_share * F.size("items")
+
+    lost_fields = F.array_compact(F.array(*(F.when(is_lost(field), field) for field in layout.fields)))
+    all_are_lost = F.size(lost_fields) == len(layout.fields)
+    return F.when(all_are_lost, F.array_append(lost_fields, WHOLE_LIST)).otherwise(lost_fields)
 
 
 def _readings(damaged: DataFrame, layout: Layout) -> DataFrame:
     """What each ``lost`` part of each page would read as at every possible ``location``."""
 
-    def read(html: str | None, lost_parts: list[str]) -> dict:
-        page, readings = parse_html(html or ""), []
-        if WHOLE_LIST in lost_parts:
-            for location, items in _possible_lists(page, layout.item_tag):
-                for slot, item in enumerate(items[:TOP_SLOTS], 1):
-                    values = {name: field_value(item, field) for name, field in layout.fields.items()}
-                    readings += [(WHOLE_LIST, location, slot, field, values["name"], value) for field, value in values.items()]
-        lost_fields = [field for field in lost_parts if field != WHOLE_LIST]
+    def from_other_lists(page: Element) -> Iterator[tuple]:
+        for location, items in _possible_lists(page, layout.item_tag):
+            for slot, item in enumerate(items[:TOP_SLOTS], 1):
+                values = {name: field_value(item, field) for name, field in layout.fields.items()}
+                for field, value in values.items():
+                    yield WHOLE_LIST, location, slot, field, values["name"], value
+
+    def from_other_elements(page: Element, field: str) -> Iterator[tuple]:
         for slot, item in enumerate(find_items(page, layout)[:TOP_SLOTS], 1):
             name = field_value(item, layout.fields["name"])
-            for field, (location, text) in product(lost_fields, _possible_fields(item).items()):
-                readings.append((field, location, slot, field, name, text))
-        return {"readings": [reading for reading in readings if reading[-1]]}
+            for location, text in _possible_fields(item).items():
+                yield field, location, slot, field, name, text
+
+    def read(html: str | None, lost_parts: list[str]) -> dict:
+        page, readings = parse_html(html or ""), []
+        for part in lost_parts:
+            readings += from_other_lists(page) if part == WHOLE_LIST else from_other_elements(page, part)
+        return {"readings": [(*where, value) for *where, value in readings if value]}
 
     inputs = ["html", "lost_parts"]
     searched = map_rows(spread(damaged), read, inputs, f"readings array<{_READING}>", drop=inputs)
@@ -119,11 +123,14 @@ def _score(readings: DataFrame, parsed: DataFrame, layout: Layout) -> DataFrame:
     A rank is expected in the same slot, a name anywhere, and any other field with the same name.
     """
     field = F.col("field")
-    subject = F.when(field == "rank", F.col("slot").cast("string")).when(field == "name", F.col("value")).otherwise(F.col("name"))
-    shown = F.explode(F.create_map(*(part for name in layout.fields for part in (F.lit(name), F.col(name)))))
+    subject = (
+        F.when(field == "rank", F.col("slot").cast("string"))
+        .when(field == "name", F.col("value"))
+        .otherwise(F.col("name"))
+    )
     facts = materialize(
         parsed.select("captured_at", F.inline("items"))
-        .select("captured_at", "slot", "name", shown.alias("field", "value"))
+        .unpivot(["captured_at", "slot", "name"], list(layout.fields), "field", "value")
         .where(F.col("value") != "")
         .groupBy("field", subject.alias("subject"), "value")
         .agg(F.min("captured_at").alias("confirmed_from"))

@@ -82,7 +82,7 @@ def resolve_loosely(requests: DataFrame, groups: DataFrame) -> DataFrame:
         .groupBy("group_name", "sub_group_key")
         .agg(F.min_by("sub", F.struct("preference", "position")).alias("sub"))
     )
-    matched_by = F.when(F.col("preference") == 0, "key").when(F.col("preference") == 1, "display_name").otherwise("none")
+    matched_by = F.when(F.isnull("preference"), "none").when(F.col("preference") == 0, "key").otherwise("display_name")
     return (
         requests.select(
             "request_id", loose_key("group_name").alias("group_key"), loose_key("sub_group_name").alias("sub_group_key")

@@ -12,11 +12,14 @@ from ranklake.workspace import materialize
 
 CAPTURE_WAIT = timedelta(minutes=10)
 
+# A busy URL's requests and pages are matched this much at a time.
+_SLICE = timedelta(minutes=5)
+
 
 def with_first_page(requests: DataFrame, pages: DataFrame, wait: timedelta = CAPTURE_WAIT) -> DataFrame:
-    """Add ``page_id`` and ``captured_at`` of the first page of each request's ``url`` captured within ``wait`` after it."""
+    """Add ``page_id`` and ``captured_at`` of the first capture of each request's ``url`` within ``wait`` after it."""
     captures = pages.select("url", "page_id", "captured_at")
-    matched = as_of_join(requests, captures, ["url"], "requested_at", "captured_at", wait, forward=True)
+    matched = as_of_join(requests, captures, ["url"], "requested_at", "captured_at", wait, _SLICE, forward=True)
     return matched.select(*requests.columns, "match.*")
 
 

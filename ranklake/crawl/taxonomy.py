@@ -81,7 +81,8 @@ def classify_pages(pages: DataFrame, groups: DataFrame, shop: Shop = SHOP) -> Da
 
     Where groups share a code, one that holds the subgroup wins, then the lowest name.
     """
-    entries = flatten(groups).withColumns({code: F.col(code).cast("string") for code in ("group_code", "sub_group_code")})
+    codes_as_text = {code: F.col(code).cast("string") for code in ("group_code", "sub_group_code")}
+    entries = flatten(groups).withColumns(codes_as_text)
     by_group = entries.groupBy("group_code").agg(F.min("group_name").alias("group_name"))
     by_sub_group = entries.groupBy("group_code", "sub_group_code").agg(
         F.min(F.struct("group_name", "position", "sub_group_name")).alias("sub")

@@ -32,5 +32,10 @@ def discount_rate(original: ColumnOrName, sale: ColumnOrName) -> Column:
     return (as_column(original) - as_column(sale)) / as_column(original)
 
 
+def exact_product(one_amount: Column, other_amount: Column) -> Column:
+    """The product of two amounts without overflow, for comparing ratios exactly."""
+    return one_amount.cast("decimal(12)") * other_amount.cast("decimal(12)")
+
+
 def _positive_number(text: Column, max_digits: int, data_type: str) -> Column:
     return F.when(text.rlike(rf"\A(?!0+\z)[0-9]{{1,{max_digits}}}\z"), text.try_cast(data_type))

@@ -1,11 +1,10 @@
 """Normalization, word splitting and keyword matching of product and category names."""
 
 import operator
-import unicodedata
 from collections.abc import Sequence
 from functools import reduce
+from typing import Literal
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,14 +26,14 @@ def keyword_label(name: ColumnOrName, keywords: Sequence[str] = FOOD_KEYWORDS) -
     return contains_any(name, keywords).cast("long")
 
 
-def normalize(text: ColumnOrName, form: str) -> Column:
-    """Unicode normalization, which Spark lacks. It runs in Python, so apply it to distinct values."""
+def normalize(text: ColumnOrName, form: Literal["NFC", "NFKC"]) -> Column:
+    """Unicode normalization. Spark has no function for it, but ships the ICU library, which this calls in the JVM.
 
-    @F.arrow_udf("string")
-    def normalized(values: pa.Array) -> pa.Array:
-        return pa.array([value and unicodedata.normalize(form, value) for value in values.to_pylist()], pa.string())
-
-    return normalized(text)
+    Catalyst takes such a call for non-deterministic. So filter before it, and select it before joining on it.
+    """
+    text = as_column(text)
+    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(form == "NFKC"))
+    return F.when(text.isNotNull(), composed)
 
 
 def loose_key(text: ColumnOrName) -> Column:
@@ -47,6 +46,11 @@ def words(name: ColumnOrName) -> Column:
     return F.array_remove(F.split(F.lower(normalize(name, "NFKC")), r"\s+"), "")
 
 
+def brand(name_words: ColumnOrName) -> Column:
+    """The first of a name's :func:`words` that isn't a ``[badge]``. Null if there is none."""
+    return F.get(F.filter(name_words, lambda word: ~word.startswith("[")), 0)
+
+
 def terms(name: ColumnOrName) -> Column:
     """The distinct :func:`words`, sorted."""
     return F.sort_array(F.array_distinct(words(name)))

@@ -102,7 +102,7 @@ def find_gaps(rows: DataFrame, factor: int = 2) -> DataFrame:
 
 
 def coverage(rows: DataFrame, groups: DataFrame, stale_after: timedelta = 48 * HOUR, shop: Shop = SHOP) -> DataFrame:
-    """Per dataset of the tree or the history: whether the tree has it, and whether it is fresh, stale or never crawled."""
+    """Per dataset of the tree or the history: whether it is ``in_tree``, and fresh, stale or never crawled."""
     crawled = materialize(
         rows.groupBy("dataset").agg(
             F.count_distinct("captured_at").alias("capture_count"), F.max("captured_at").alias("last_captured_at")

@@ -26,6 +26,19 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in matches]
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new name on the same file system."""
+    filesystem, located = _locate(spark, path)
+    if not filesystem.rename(located, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make the folder and its parents, unless they exist."""
+    filesystem, located = _locate(spark, folder)
+    filesystem.mkdirs(located)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new, unique name in ``parent``, which is removed when the application ends."""
     filesystem, located = _locate(spark, f"{parent}/scratch-{uuid.uuid4().hex}")

@@ -43,7 +43,8 @@ def compare_with_copies(files: DataFrame, differences_folder: str) -> DataFrame:
         key, F.col("columns.name").alias("column_names"), obstacle.alias("obstacle")
     )
     comparable = pairs.where(F.isnull("obstacle")).drop("obstacle")
-    tallies = materialize(tally_rows(*(side.select(key, F.explode("rows").alias("cells")) for side in (originals, copies))))
+    each_row = F.explode("rows").alias("cells")
+    tallies = materialize(tally_rows(originals.select(key, each_row), copies.select(key, each_row)))
     write_table(comparable.join(differing_rows(tallies, "snapshot", "copy"), key), differences_folder)
     report = comparison_report(pairs, tallies, [key])
     return report.withColumnsRenamed({"only_left": "only_in_snapshot", "only_right": "only_in_copy"})
@@ -51,10 +52,11 @@ def compare_with_copies(files: DataFrame, differences_folder: str) -> DataFrame:
 
 def _in_column_order(files: DataFrame) -> DataFrame:
     """Parse files and sort their columns, and so each row's cells, by name."""
-    order = F.sort_array(F.transform("columns", lambda column, place: F.struct(column.alias("column"), place.alias("place"))))
+    placed = F.transform("columns", lambda column, place: F.struct(column.alias("column"), place.alias("place")))
     cells_in_order = F.transform("rows", lambda row: F.transform("order.place", lambda place: F.get(row, place)))
     return materialize(
         parse_parquet(files, with_rows=True)
-        .withColumn("order", order)
-        .select(*files.drop("content").columns, "status", F.col("order.column").alias("columns"), cells_in_order.alias("rows"))
+        .withColumn("order", F.sort_array(placed))
+        .withColumns({"columns": F.col("order.column"), "rows": cells_in_order})
+        .select(*files.drop("content").columns, "status", "columns", "rows")
     )

@@ -15,7 +15,7 @@ from ranklake.workspace import materialize
 
 
 def plain_number(text: Column) -> Column:
-    """The shortest text of a floating-point number without its exponent: ``1.5e+10`` is ``15000000000``. NaN is null."""
+    """A floating-point number's text without an exponent: ``1.5e+10`` is ``15000000000``. NaN is null."""
     sign, lead, fraction, exponent = (
         F.regexp_extract(text, r"\A(-?)([0-9])\.?([0-9]*)e\+?(-?[0-9]+)\z", group) for group in range(1, 5)
     )

@@ -1,6 +1,6 @@
 """Finding a lake's snapshots and following each dataset through time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ranklake.functions.clock import DAY
@@ -35,9 +35,9 @@ def readable_snapshots(files: DataFrame, with_rows: bool = False) -> DataFrame:
 
 
 def schema_changes(files: DataFrame) -> DataFrame:
-    """One row per column that was ``added``, ``removed`` or ``retyped`` since the dataset's previous readable snapshot."""
+    """One row per column ``added``, ``removed`` or ``retyped`` since the dataset's previous readable snapshot."""
 
-    def type_in(columns: str):
+    def type_in(columns: str) -> Column:
         data_type = F.get(F.filter(columns, lambda column: column["name"] == F.col("column_name")), 0)["data_type"]
         return F.when(~data_type.isin(*ARROW_TYPES), "other").otherwise(data_type)
 
@@ -69,5 +69,6 @@ def in_force_by_day(files: DataFrame) -> DataFrame:
     return (
         daily.withColumn("last_day", last_day)
         .withColumn("age_days", F.explode(F.sequence(F.lit(0), F.datediff("last_day", "day"))))
-        .select(*SERIES, F.date_add("day", "age_days").alias("day"), "file_path", "snapshot_at", "row_count", "age_days")
+        .withColumn("day", F.date_add("day", "age_days"))
+        .select(*SERIES, "day", "file_path", "snapshot_at", "row_count", "age_days")
     )

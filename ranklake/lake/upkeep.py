@@ -57,7 +57,9 @@ def restore(spark: SparkSession, compacted_folder: str) -> DataFrame:
 
     def rebuild(arrow_schema: bytes, rows: list[list[str | None]] | None) -> dict:
         schema = pa.ipc.read_schema(pa.py_buffer(arrow_schema))
-        columns = [cells_from_text([row[place] for row in rows or []], field.type) for place, field in enumerate(schema)]
+        columns = [
+            cells_from_text([row[place] for row in rows or []], field.type) for place, field in enumerate(schema)
+        ]
         return {"content": parquet_bytes(pa.Table.from_arrays(columns, schema=schema))}
 
     rows_per_file = (
@@ -91,7 +93,8 @@ def retention_plan(files: DataFrame, keep_all_for: timedelta = 7 * DAY) -> DataF
         located.select("file_path", "snapshot_at", F.zeroifnull(F.octet_length("content")).cast("long").alias("size"))
         .join(daily.select("file_path", F.lit(True).alias("last_of_day")), "file_path", "left")
         .withColumn("action", action)
-        .select("file_path", "action", F.when(F.col("action") == "expire", F.col("size")).otherwise(0).alias("freed_bytes"))
+        .withColumn("freed_bytes", F.when(F.col("action") == "expire", F.col("size")).otherwise(0))
+        .select("file_path", "action", "freed_bytes")
     )
 
 

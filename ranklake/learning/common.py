@@ -1,13 +1,14 @@
-"""What the models share: features of a name, and the report on held-out data."""
+"""What the models share: features of a name, saving, and the report on held-out data."""
 
 import logging
+from datetime import UTC, datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.functions.text import terms
-from ranklake.operators.distribution import spread
 from ranklake.sinks.tables import write_table
 from ranklake.workspace import materialize
 
@@ -24,7 +25,7 @@ def with_tokens(names: DataFrame) -> DataFrame:
         return F.transform("terms", lambda term: F.concat(F.lit(" "), F.substring(term, -length, length)))
 
     tokens = F.array_distinct(F.concat("terms", endings(1), endings(2)))
-    return materialize(spread(names).withColumn("terms", terms("name")).withColumn("tokens", tokens))
+    return materialize(names.withColumn("terms", terms("name")).withColumn("tokens", tokens))
 
 
 def token_features(buckets: int) -> HashingTF:
@@ -32,6 +33,14 @@ def token_features(buckets: int) -> HashingTF:
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True)
 
 
+def save_model(model: PipelineModel, out_folder: str) -> str:
+    """Save the model in a new folder under ``models``, next to those of earlier runs, and return that folder."""
+    folder = f"{out_folder}/models/{datetime.now(UTC):%Y%m%dT%H%M%S}-{model.uid}"
+    model.save(folder)
+    logger.info("Saved the model to %s", folder)
+    return folder
+
+
 def report(figures: DataFrame, out_folder: str) -> None:
     """Write one row of held-out figures to the ``report`` table and to the log."""
     logger.info("Held-out figures: %s", write_table(figures, f"{out_folder}/report").first().asDict())

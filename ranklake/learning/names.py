@@ -14,30 +14,33 @@ from ranklake.analytics.keywords import verdicts
 from ranklake.crawl.taxonomy import dataset_groups
 from ranklake.functions.clock import local_time
 from ranklake.history.views import LISTED_PRODUCT, has_name, priced_rows
-from ranklake.learning.common import report, token_features, with_tokens
+from ranklake.learning.common import report, save_model, token_features, with_tokens
 from ranklake.operators.distribution import broadcast_if_small
 from ranklake.operators.medians import histogram, medians
 from ranklake.sinks.tables import empty_table
 from ranklake.workspace import materialize
 
 
-def classify_food(votes: DataFrame, rows: DataFrame, cutoff: datetime, out_folder: str, buckets: int = 2**16) -> DataFrame:
+def classify_food(
+    votes: DataFrame, rows: DataFrame, cutoff: datetime, out_folder: str, buckets: int = 2**16
+) -> DataFrame:
     """Give every product in either table a ``food_probability`` and ``label``, learned from votes before ``cutoff``.
 
-    The logistic regression is saved to ``model`` and applied as loaded from there. ``report`` has its
+    The logistic regression is saved in ``models`` and applied as loaded from there. ``report`` has its
     accuracy on the products that were first voted on later. With nothing to learn from, all get 0.5.
     """
     is_early = F.col("labelled_at") < local_time(cutoff)
     names = rows.select("name").union(votes.select("name")).where(has_name()).distinct()
-    training = with_tokens(votes.where(is_early & has_name() & F.col("is_food").isin(0, 1)).groupBy("name", "is_food").count())
+    early_votes = votes.where(is_early & has_name() & F.col("is_food").isin(0, 1))
+    training = with_tokens(early_votes.groupBy("name", "is_food").count())
     if training.isEmpty():
         scored = names.withColumn("food_probability", F.lit(0.5))
     else:
         regression = LogisticRegression(
             labelCol="is_food", weightCol="count", family="binomial", regParam=0.002, standardization=False, maxIter=20
         )
-        Pipeline(stages=[token_features(buckets), regression]).fit(training).write().overwrite().save(f"{out_folder}/model")
-        predictions = PipelineModel.load(f"{out_folder}/model").transform(with_tokens(names))
+        model = Pipeline(stages=[token_features(buckets), regression]).fit(training)
+        predictions = PipelineModel.load(save_model(model, out_folder)).transform(with_tokens(names))
         scored = predictions.select("name", vector_to_array(F.col("probability"))[1].alias("food_probability"))
 
     labelled = materialize(scored.withColumn("label", (F.col("food_probability") >= 0.5).cast("int")))
@@ -46,7 +49,9 @@ def classify_food(votes: DataFrame, rows: DataFrame, cutoff: datetime, out_folde
     return labelled
 
 
-def classify_groups(rows: DataFrame, groups: DataFrame, cutoff: datetime, out_folder: str, buckets: int = 2**15) -> DataFrame:
+def classify_groups(
+    rows: DataFrame, groups: DataFrame, cutoff: datetime, out_folder: str, buckets: int = 2**15
+) -> DataFrame:
     """Predict the category group of each product that lists before ``cutoff`` didn't place in exactly one.
 
     Naive Bayes learns from the others in a single pass. ``report`` has its accuracy on the later entrants.
@@ -73,10 +78,12 @@ def classify_groups(rows: DataFrame, groups: DataFrame, cutoff: datetime, out_fo
 
     indexer = StringIndexer(inputCol="known_group", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=indexer.labelsArray[0])
-    model = Pipeline(stages=[token_features(buckets), NaiveBayes(smoothing=0.01), decoder]).fit(indexer.transform(training))
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+    stages = [token_features(buckets), NaiveBayes(smoothing=0.01), decoder]
+    model = Pipeline(stages=stages).fit(indexer.transform(training))
     predicted = materialize(
-        model.transform(products.where(F.isnull("known_group"))).select("name", "predicted_group", confidence, "held_out_group")
+        model.transform(products.where(F.isnull("known_group")))
+        .withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
+        .select("name", "predicted_group", "confidence", "held_out_group")
     )
     is_right = F.col("predicted_group") == F.col("held_out_group")
     report(_accuracy(predicted.dropna(subset=["held_out_group"]), is_right), out_folder)
@@ -92,9 +99,8 @@ def estimate_prices(rows: DataFrame, cutoff: datetime, out_folder: str, buckets:
     dated = priced_rows(rows).withColumn("is_early", F.col("captured_at") < local_time(cutoff))
     keys = ["name", "is_early"]
     prices = medians(materialize(histogram(dated, keys, "sale_amount")), keys, "sale_amount")
-    products = with_tokens(
-        prices.groupBy("name").agg(F.max("is_early").alias("is_early"), F.max_by("lower_median", "is_early").alias("price"))
-    )
+    early_price_if_any = F.max_by("lower_median", "is_early").alias("price")
+    products = with_tokens(prices.groupBy("name").agg(F.max("is_early").alias("is_early"), early_price_if_any))
     training = products.where("is_early").withColumn("label", F.log("price"))
     usual = medians(histogram(training, ["is_early"], "price"), ["is_early"], "price").first()
     if usual is None:

@@ -24,13 +24,12 @@ def closing_positions(rows: DataFrame) -> DataFrame:
     and ``next_rank``. No other column uses anything captured after the sighting.
     """
     day = F.col("captured_at").cast("date").alias("day")
-    close = F.max(F.struct("captured_at", "row_index"))
     next_day = Window.partitionBy("dataset").orderBy(F.unix_date("day")).rangeBetween(1, 1)
     closings = materialize(
         rows.groupBy(CAPTURE)
-        .agg(F.max("row_index").alias("row_index"))
+        .agg(F.greatest(F.max("row_index") + 1.0, F.lit(1)).alias("list_size"))
         .groupBy("dataset", day)
-        .agg(close["captured_at"].alias("captured_at"), F.greatest(close["row_index"] + 1.0, F.lit(1)).alias("list_size"))
+        .agg(F.max("captured_at").alias("captured_at"), F.max_by("list_size", "captured_at").alias("list_size"))
         .withColumn("next_close_at", F.max("captured_at").over(next_day))
     )
     seen = sightings(rows.join(closings, CAPTURE), "day", "rank_no", "list_size", "next_close_at")
@@ -71,7 +70,8 @@ def forecast_ranks(rows: DataFrame, cutoff: datetime, out_folder: str) -> DataFr
         "to_mean": move_to("mean_rank"),
     }
     positions = _with_features(closing_positions(rows).dropna(subset=["rank_no"]), features)
-    training = positions.where(_outcome_known_by(cutoff) & F.isnotnull("next_rank")).withColumn("label", move_to("next_rank"))
+    is_known = _outcome_known_by(cutoff) & F.isnotnull("next_rank")
+    training = positions.where(is_known).withColumn("label", move_to("next_rank"))
     scored = positions.where(F.col("captured_at") >= local_time(cutoff))
     if training.isEmpty():
         scored = scored.withColumn("prediction", F.lit(0.0))
@@ -117,8 +117,8 @@ def predict_dropouts(rows: DataFrame, cutoff: datetime, out_folder: str) -> Data
 
     held_out = scored.dropna(subset=["next_close_at"])
     area = BinaryClassificationEvaluator(rawPredictionCol="dropout_probability").evaluate(held_out)
-    has_both_outcomes = F.min("label") < F.max("label")
-    report(held_out.agg(F.count("*").alias("test_rows"), F.when(has_both_outcomes, area).alias("area_under_curve")), out_folder)
+    area_if_defined = F.when(F.min("label") < F.max("label"), area)
+    report(held_out.agg(F.count("*").alias("test_rows"), area_if_defined.alias("area_under_curve")), out_folder)
     return scored.select("dataset", "day", "name", "row_index", "dropout_probability")
 
 

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranklake.functions.text import terms
-from ranklake.history.views import has_name
+from ranklake.functions.naming import SHOP, Shop
+from ranklake.functions.text import brand, words
+from ranklake.history.views import LISTED_PRODUCT, has_name
 from ranklake.operators.ranking import top_per_group
 from ranklake.sinks.tables import write_table
 from ranklake.workspace import materialize
@@ -30,19 +31,23 @@ def discover_themes(
     iterations: int = 15,
     buckets: int = 2**15,
     seed: int = 7,
+    shop: Shop = SHOP,
 ) -> DataFrame:
     """Write each product's ``theme`` to ``assignments``, and return the ``keywords`` that best mark each theme.
 
-    Only words made of letters count, which leaves out sizes, model codes and badges; a name without
-    any has no theme. A keyword's ``coverage`` is the share of the theme's products that have it, and
-    its ``exclusivity`` the share of its own products that are in the theme. Their product ranks it.
+    Only words made of letters count, and not the brand. That leaves out sizes, model codes and badges,
+    and a name without other words has no theme. A keyword's ``coverage`` is the share of the theme's
+    products that have it, and its ``exclusivity`` the share of its own products that are in the theme.
+    Their product ranks it. ``nearest_list`` is the category list that shows most of a theme's products;
+    where its ``nearest_list_share`` of them is low, the tree may lack a subgroup.
     """
+    listed = materialize(rows.where(has_name()).select(LISTED_PRODUCT).distinct())
+    descriptive = F.array_except("words", F.array(brand("words")))
     products = materialize(
-        rows.where(has_name())
-        .select("name")
+        listed.select("name")
         .distinct()
-        .withColumn("words", terms("name"))
-        .withColumn("words", F.filter("words", lambda word: word.rlike(r"\A\p{L}+\z")))
+        .withColumn("words", words("name"))
+        .withColumn("words", F.filter(descriptive, lambda word: word.rlike(r"\A\p{L}+\z")))
         .withColumn("buckets", F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(buckets))))
     ).where(F.size("words") > 0)
 
@@ -55,7 +60,7 @@ def discover_themes(
         return pa.array(_memberships(names, log_weights).argmax(axis=1), pa.int32())
 
     assigned = products.select("name", "words", likeliest_theme("buckets").alias("theme"))
-    return _describe(write_table(assigned, f"{out_folder}/assignments"), keywords)
+    return _describe(write_table(assigned, f"{out_folder}/assignments"), listed, keywords, shop)
 
 
 def _memberships(names: pa.ListArray, log_weights: np.ndarray) -> np.ndarray:
@@ -88,16 +93,30 @@ def _refit(products: DataFrame, log_weights: np.ndarray) -> np.ndarray:
     return refitted
 
 
-def _describe(assigned: DataFrame, keywords: int) -> DataFrame:
-    uses = materialize(assigned.select("theme", F.explode("words").alias("keyword")).groupBy("theme", "keyword").count())
+def _describe(assigned: DataFrame, listed: DataFrame, keywords: int, shop: Shop) -> DataFrame:
+    uses = materialize(assigned.withColumn("keyword", F.explode("words")).groupBy("theme", "keyword").count())
     everywhere = uses.groupBy("keyword").agg(F.sum("count").alias("all_uses"))
     candidates = uses.join(everywhere, "keyword").withColumn("exclusivity", F.col("count") / F.col("all_uses"))
     best = top_per_group(candidates, ["theme"], [(F.col("count") * F.col("exclusivity")).desc(), "keyword"], keywords)
-    return best.join(assigned.groupBy("theme").agg(F.count("*").alias("product_count")), "theme").select(
-        "theme",
-        "product_count",
-        "position",
-        "keyword",
-        (F.col("count") / F.col("product_count")).alias("coverage"),
-        "exclusivity",
+
+    shown = (
+        assigned.join(listed.where(F.col("dataset") != shop.overall_dataset), "name")
+        .groupBy("theme", F.col("dataset").alias("nearest_list"))
+        .agg(F.count("*").alias("shown"))
+    )
+    nearest = top_per_group(shown, ["theme"], [F.desc("shown"), "nearest_list"], 1).drop("position")
+    sizes = assigned.groupBy("theme").agg(F.count("*").alias("product_count"))
+    return (
+        best.join(sizes, "theme")
+        .join(nearest, "theme", "left")
+        .select(
+            "theme",
+            "position",
+            "keyword",
+            (F.col("count") / F.col("product_count")).alias("coverage"),
+            "exclusivity",
+            "product_count",
+            "nearest_list",
+            (F.zeroifnull("shown") / F.col("product_count")).alias("nearest_list_share"),
+        )
     )

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from ranklake.functions import ColumnOrName
 from ranklake.functions.clock import local_time
-from ranklake.functions.naming import SHOP, copy_path, snapshot_path, storable
-from ranklake.loading.conversion import convert, csv_files, is_readable, store_snapshots, unreadable
+from ranklake.functions.naming import copy_path, snapshot_path, storable
+from ranklake.loading.conversion import convert, is_readable, store_snapshots, unreadable
 from ranklake.sinks.files import write_files
 from ranklake.sinks.tables import write_table
-from ranklake.sources.files import list_files, with_content
+from ranklake.sources.files import read_folder, with_content
 from ranklake.sources.parquet_files import ARROW_TYPES, parse_parquet
 from ranklake.workspace import materialize
 
@@ -52,14 +52,15 @@ def load_folder(
     folder: str,
     lake: str,
     run_time: datetime,
-    root: str = SHOP.prefix,
+    root: str,
+    quarantine: str,
     text_columns: Sequence[str] = (),
     with_copies: bool = False,
 ) -> DataFrame:
-    """Run :func:`load_files` on the CSV files that lie directly in ``folder``. Its ``log`` folder gets the quarantine."""
-    listed = list_files(spark, folder).withColumn("file_name", F.substr("file_path", F.lit(2)))
-    files = with_content(csv_files(listed), folder).drop("file_path")
-    return load_files(files, lake, run_time, F.lit(root), f"{folder}/log/quarantine", text_columns, with_copies)
+    """Run :func:`load_files` on the CSV files that lie directly in ``folder``."""
+    logger.info("Loading %s as of %s", folder, run_time)
+    files = read_folder(spark, folder, "csv")
+    return load_files(files, lake, run_time, F.lit(root), quarantine, text_columns, with_copies)
 
 
 def stored_cells(stored: DataFrame, lake: str, keys: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.functions.listing import LISTING_FIELDS
@@ -49,11 +49,13 @@ def label_json_listings(files: DataFrame, out_folder: str, keywords: Sequence[st
 
     Unreadable files go to ``quarantine``. Returns the labelled records.
     """
+
+    def with_label(record: Column) -> Column:
+        return record.withField("label", keyword_label(record["name"], keywords))
+
     parsed = materialize(parse_json(files, LISTING_FIELDS))
     write_table(unreadable(parsed), f"{out_folder}/quarantine")
-    labelled = parsed.where(is_readable()).withColumn(
-        "records", F.transform("records", lambda record: record.withField("label", keyword_label(record["name"], keywords)))
-    )
+    labelled = parsed.where(is_readable()).withColumn("records", F.transform("records", with_label))
     stem = F.concat_ws("/", storable("folder"), storable(file_stem("file_name")))
     export_lists(labelled.withColumn("stem", stem), f"{out_folder}/labelled", formats=("json",))
     records = labelled.select("folder", "file_name", F.posexplode("records").alias("record_no", "record"))

@@ -29,7 +29,7 @@ _LEDGER_SCHEMA = (
 
 
 class Visibility(NamedTuple):
-    """``runs`` with their ``run_no`` in the folder, and the CSV ``versions`` seen by runs ``first_run`` to ``last_run``."""
+    """``runs`` with their ``run_no`` in the folder, and CSV ``versions`` seen from ``first_run`` to ``last_run``."""
 
     runs: DataFrame
     versions: DataFrame

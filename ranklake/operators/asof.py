@@ -16,6 +16,7 @@ def as_of_join(
     left_time: str,
     right_time: str,
     tolerance: timedelta,
+    span: timedelta | None,
     forward: bool = False,
 ) -> DataFrame:
     """Add to each left row its ``match``: the nearest right row with the same keys, as a struct, or null.
@@ -23,34 +24,39 @@ def as_of_join(
     The match lies up to ``tolerance`` before the left time, or after it if ``forward``, both ends
     included. Ties go to the lowest values of the right row's columns, in their order.
 
-    No pairs are formed. Both sides are sorted together within slices of time as long as the
-    tolerance, and each slice also gets the one row of its neighbour that can still be a match.
+    No pairs are formed: both sides are sorted together, and each left row takes the last right row
+    that passed by. A key's rows are sorted in slices of ``span``, or as a whole if that is None.
     """
-    width = tolerance // MICROSECOND
+    # On this axis a match always lies at or above the left row, so the nearest is a running minimum.
     sign = 1 if forward else -1
-    slice_number = F.call_function("div", F.col("_at") - F.pmod("_at", F.lit(width + 1)), F.lit(width + 1))
+    offer = F.struct("_at", F.struct(*right.drop(*keys).columns).alias("row"))
     offers = (
         right.dropna(subset=list(keys))
         .withColumn("_at", sign * epoch_micros(right_time))
-        .select(
-            *keys,
-            "_at",
-            slice_number.alias("_slice"),
-            F.struct("_at", F.struct(*right.drop(*keys).columns).alias("row")).alias("_offer"),
-        )
+        .groupBy(*keys, "_at")
+        .agg(F.min(offer).alias("_offer"))
     )
-    from_next_slice = offers.groupBy(*keys, (F.col("_slice") - 1).alias("_slice")).agg(
-        F.min("_at").alias("_at"), F.min("_offer").alias("_offer")
-    )
-    events = (
-        left.withColumn("_at", sign * epoch_micros(left_time))
-        .withColumn("_slice", slice_number)
-        .unionByName(offers.unionByName(from_next_slice), allowMissingColumns=True)
-    )
-    nearest = F.min("_offer").over(Window.partitionBy(*keys, "_slice").orderBy(F.desc("_at")))
-    in_reach = F.col("_nearest._at") - F.col("_at") <= width
+    events = left.withColumn("_at", sign * epoch_micros(left_time)).unionByName(offers, allowMissingColumns=True)
+    together = Window.partitionBy(*keys)
+    if span is not None:
+        events, together = _in_slices(events, keys, span), Window.partitionBy(*keys, "_slice")
+
+    in_reach = F.col("_nearest._at") - F.col("_at") <= tolerance // MICROSECOND
     return (
-        events.withColumn("_nearest", nearest)
+        events.withColumn("_nearest", F.min("_offer").over(together.orderBy(F.desc("_at"))))
         .where(F.isnull("_offer"))
         .select(*left.columns, F.when(in_reach, F.col("_nearest.row")).alias("match"))
     )
+
+
+def _in_slices(events: DataFrame, keys: Sequence[str], span: timedelta) -> DataFrame:
+    """Give each event its ``_slice``, and open each slice with a copy of the nearest offer beyond it."""
+    sliced = events.withColumn("_slice", F.call_function("div", F.col("_at"), F.lit(span // MICROSECOND)))
+    beyond = Window.partitionBy(*keys).orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    carried_over = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.max("_at").alias("_at"), F.min("_offer").alias("_offer"))
+        .withColumn("_offer", F.min("_offer").over(beyond))
+        .where(F.isnotnull("_offer"))
+    )
+    return sliced.unionByName(carried_over, allowMissingColumns=True)

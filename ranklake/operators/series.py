@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranklake.functions import ColumnOrName
-from ranklake.functions.clock import DAY, SECOND, time_slice
+from ranklake.functions.clock import DAY, HOUR, SECOND, time_slice
 from ranklake.session import MAX_GROUP_ROWS
 from ranklake.workspace import materialize
 
@@ -107,34 +107,44 @@ def with_run_numbers(
     return counted.withColumnRenamed("running_total", "run_no").drop("grand_total")
 
 
-def with_trailing_low(df: DataFrame, keys: Sequence[str], time: str, value: str, days: int) -> DataFrame:
+def with_trailing_low(
+    df: DataFrame, keys: Sequence[str], time: str, value: str, days: int, span: timedelta | None
+) -> DataFrame:
     """Give each point the ``trailing_low`` and ``trailing_count`` of the values up to ``days`` times 24 hours older.
 
-    A sliding frame would cost its width for every row. Here the range is split into the rest of its
-    first day, the whole days in between and the start of its last day, and each is a running
-    aggregate within one day. Times must be distinct within a series.
+    A sliding frame would cost its width for every row. Here a point's range is split into the end of
+    its first slice, any whole slices in between, and the start of the point's own slice. Each point
+    is copied to where it drops out of range, which makes both ends running aggregates within one
+    slice. Times must be distinct within a series, and values never null.
     """
-    points = df.select(*keys, time, value, F.col(time).cast("date").alias("_day"))
-    daily = points.groupBy(*keys, "_day").agg(
-        F.min(value).alias("_low"), F.count("*").alias("_count"), F.max(time).alias(time)
-    )
-    first_day = points.select(
-        *keys,
-        F.date_add("_day", days).alias("_day"),
-        (F.col(time) + F.lit(days * DAY)).alias(time),
+    reach = days * DAY
+    points = df.select(*keys, time, value)
+    # Slices must divide the range evenly.
+    span = reach if span is None else DAY if span >= DAY else HOUR
+    if span < reach:
+        points = materialize(points)
+
+    itself = F.struct(time, value, F.lit(None).alias("_low"), F.lit(0).alias("_count"))
+    expiry = F.struct(
+        (F.col(time) + F.lit(reach)).alias(time),
+        F.lit(None).alias(value),
         F.col(value).alias("_low"),
         F.lit(1).alias("_count"),
     )
-    events = points.unionByName(first_day, allowMissingColumns=True)
-    if days > 1:
-        between = Window.partitionBy(*keys).orderBy(F.unix_date("_day")).rangeBetween(1 - days, -1)
-        whole_days = daily.withColumns({"_low": F.min("_low").over(between), "_count": F.sum("_count").over(between)})
-        events = events.unionByName(whole_days, allowMissingColumns=True)
-
-    in_day = Window.partitionBy(*keys, "_day")
-    same_day = in_day.orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
-    still_in_range = in_day.orderBy(F.desc(time))
-    low = F.least(F.min(value).over(same_day), F.min("_low").over(still_in_range))
-    count = F.count(value).over(same_day) + F.coalesce(F.sum("_count").over(still_in_range), F.lit(0))
+    events = points.select(*keys, F.inline(F.array(itself, expiry))).withColumn("_slice", time_slice(time, span))
+    if span < reach:
+        between = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(1 - reach // span, -1)
+        whole_slices = (
+            points.groupBy(*keys, time_slice(time, span).alias("_slice"))
+            .agg(F.min(value).alias("_low"), F.count("*").alias("_count"), F.max(time).alias(time))
+            .withColumns({"_low": F.min("_low").over(between), "_count": F.sum("_count").over(between)})
+        )
+        events = events.unionByName(whole_slices, allowMissingColumns=True)
+
+    in_slice = Window.partitionBy(*keys, "_slice")
+    earlier = in_slice.orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    unexpired = in_slice.orderBy(F.desc(time))
+    low = F.least(F.min(value).over(earlier), F.min("_low").over(unexpired))
+    count = F.count(value).over(earlier) + F.sum("_count").over(unexpired)
     trailing = events.select(*keys, time, value, low.alias("trailing_low"), count.alias("trailing_count"))
     return trailing.where(F.isnotnull(value))

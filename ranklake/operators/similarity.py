@@ -10,6 +10,7 @@ by their rarest terms, which is exact, or by min-hashes where an approximate sea
 Every function takes a DataFrame with a sorted, distinct, non-empty ``terms`` array.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -36,14 +37,15 @@ def subset_keys(sets: DataFrame, threshold: float) -> DataFrame:
 
     ``size`` is the number of terms in the set and ``shared`` that in the subset.
     """
+    masks_by_size = [
+        [mask for mask in range(2**size) if mask.bit_count() / size >= threshold] for size in range(1, SHORT_SIZE + 1)
+    ]
+    masks = F.from_json(F.lit(json.dumps(masks_by_size)), "array<array<int>>")
     members = ", ".join(f"IF(getbit(_mask, {place}) = 1, terms[{place}], NULL)" for place in range(SHORT_SIZE))
     return (
         sets.withColumn("size", F.size("terms"))
-        .where(F.col("size") <= SHORT_SIZE)
-        .withColumn("_mask", F.explode(F.expr("sequence(1, shiftleft(1, size) - 1)")))
-        .withColumn("shared", F.bit_count("_mask"))
-        .where(F.col("shared") / F.col("size") >= threshold)
-        .withColumn("subset", F.expr(f"concat_ws(' ', {members})"))
+        .withColumn("_mask", F.explode(F.get(masks, F.col("size") - 1)))
+        .withColumns({"shared": F.bit_count("_mask"), "subset": F.expr(f"concat_ws(' ', {members})")})
         .drop("terms", "_mask")
     )
 
@@ -56,7 +58,7 @@ def long_sets_and_partners(sets: DataFrame, threshold: float) -> DataFrame | Non
 
 
 def rare_term_keys(sets: DataFrame, threshold: float, scope: Sequence[str] = ()) -> DataFrame:
-    """Key each set, which has an ``id``, by as many of its rarest terms as guarantees that similar sets share a ``term``.
+    """Key each set, which has an ``id``, by enough of its rarest terms that similar sets must share such a ``term``.
 
     This is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006), applied within ``scope``.
     ``typicality`` is the mean frequency of the set's terms.
@@ -64,7 +66,10 @@ def rare_term_keys(sets: DataFrame, threshold: float, scope: Sequence[str] = ())
     members = sets.select(*scope, "id", F.explode("terms").alias("term"))
     frequencies = materialize(members.groupBy(*scope, "term").agg(F.count("*").alias("frequency")))
     size = F.size("by_rarity")
-    prefix = F.filter("by_rarity", lambda entry, place: ((size - place) / size >= threshold) & (entry["frequency"] > 1))
+
+    def can_be_first_shared(entry: Column, place: Column) -> Column:
+        return ((size - place) / size >= threshold) & (entry["frequency"] > 1)
+
     return materialize(
         members.join(frequencies, [*scope, "term"])
         .groupBy(*scope, "id")
@@ -72,7 +77,8 @@ def rare_term_keys(sets: DataFrame, threshold: float, scope: Sequence[str] = ())
             F.sort_array(F.collect_list(F.struct("frequency", "term"))).alias("by_rarity"),
             F.avg("frequency").alias("typicality"),
         )
-        .select(*scope, "id", "typicality", size.alias("size"), F.explode(prefix["term"]).alias("term"))
+        .withColumn("term", F.explode(F.filter("by_rarity", can_be_first_shared)["term"]))
+        .select(*scope, "id", "typicality", size.alias("size"), "term")
     )
 
 

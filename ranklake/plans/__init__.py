@@ -1,7 +1,7 @@
 """Ready-to-run jobs.
 
-Each public function in this package's modules takes a session and the folder that holds the input
-tables, and returns its result as a DataFrame. Jobs that write also take ``out_dir``; without it
+Each public function in this package's modules takes a session and the folder that holds its
+input, and returns its result as a DataFrame. Jobs that write also take ``out_dir``; without it
 they write to a new folder under ``spark.checkpoint.dir``.
 
 ``sql/`` states many of the results once more, in plain DuckDB SQL that the tests compare them with.
@@ -16,8 +16,8 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-# Jobs never read the clock, so that a rerun gives the same result. These are the defaults of their
-# ``run_time`` (a load's one clock reading) and ``cutoff`` (where the past ends and new data begins).
+# Jobs on tables take their times as options, so that a rerun gives the same result. These are the defaults
+# of ``run_time`` (a load's one clock reading) and ``cutoff`` (where the past ends and new data begins).
 RUN_TIME = datetime(2025, 1, 13, 3, 4, 59)
 CUTOFF = datetime(2025, 1, 6)
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ranklake.crawl import exporting, resolution, serving, taxonomy
+from ranklake.functions.naming import SHOP, Shop
 from ranklake.plans import RUN_TIME
 from ranklake.sources.tables import read_table
 from ranklake.sources.taxonomy_yaml import read_taxonomy_yaml
@@ -12,62 +13,75 @@ from ranklake.workspace import output_folder
 
 
 def category_crawl_to_snapshot(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    lake: str | None = None,
+    run_time: datetime = RUN_TIME,
+    tree_file: str | None = None,
+    shop: Shop = SHOP,
 ) -> DataFrame:
     """Run the main flow: resolve requests, export their pages, and load the exports into one minute's snapshot."""
     out = output_folder(spark, out_dir, "crawl")
-    return exporting.crawl_to_snapshot(*_crawl_tables(spark, data_dir), f"{out}/exports", f"{out}/lake", run_time)
+    requests, groups, pages = _crawl_tables(spark, data_dir, tree_file)
+    return exporting.crawl_to_snapshot(requests, groups, pages, f"{out}/exports", lake or f"{out}/lake", run_time, shop)
 
 
-def category_list_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def category_list_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tree_file: str | None = None, shop: Shop = SHOP
+) -> DataFrame:
     """Export the latest usable page of each requested category, and report what became of every request."""
     out = output_folder(spark, out_dir, "category-export")
-    return exporting.export_requested_lists(*_crawl_tables(spark, data_dir), out)
+    requests, groups, pages = _crawl_tables(spark, data_dir, tree_file)
+    return exporting.export_requested_lists(requests, groups, pages, out, shop)
 
 
-def crawl_retry_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_retry_worklist(spark: SparkSession, data_dir: str, shop: Shop = SHOP) -> DataFrame:
     """List each URL that still has to be fetched, so that a stopped or blocked crawl can go on."""
-    return serving.retry_worklist(_resolved(spark, data_dir), read_table(spark, data_dir, "listing_pages"))
+    return serving.retry_worklist(_resolved(spark, data_dir, shop), read_table(spark, data_dir, "listing_pages"))
 
 
-def request_resolution(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def request_resolution(spark: SparkSession, data_dir: str, strict: bool = False, shop: Shop = SHOP) -> DataFrame:
     """Give each request its category codes, list URL and dataset name. In strict mode unknown groups fail the job."""
     columns = ["request_id", "status", "group_code", "sub_group_code", "url", "dataset"]
-    return _resolved(spark, data_dir, strict).select(columns)
+    return _resolved(spark, data_dir, shop, strict).select(columns)
 
 
 def display_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescue requests that use a Korean menu name, or stray case or spaces, by finding the tree's own keys."""
-    requests, groups, _ = _crawl_tables(spark, data_dir)
-    return resolution.resolve_loosely(requests.distinct(), groups)
+    requests = read_table(spark, data_dir, "crawl_requests").distinct()
+    return resolution.resolve_loosely(requests, _tree(spark, data_dir))
 
 
-def dataset_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_name_collisions(spark: SparkSession, data_dir: str, shop: Shop = SHOP) -> DataFrame:
     """Find differently spelled requests whose exports would overwrite each other."""
-    return resolution.name_collisions(_resolved(spark, data_dir))
+    return resolution.name_collisions(_resolved(spark, data_dir, shop))
 
 
-def page_category_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_category_lookup(spark: SparkSession, data_dir: str, shop: Shop = SHOP) -> DataFrame:
     """Name the list and category of each captured page from its URL alone."""
-    _, groups, pages = _crawl_tables(spark, data_dir)
-    return taxonomy.classify_pages(pages, groups)
+    return taxonomy.classify_pages(read_table(spark, data_dir, "listing_pages"), _tree(spark, data_dir), shop)
 
 
 def taxonomy_flatten(spark: SparkSession, data_dir: str, tree_file: str | None = None) -> DataFrame:
     """Flatten the category tree, from its table or from a YAML file, into a dimension to join with."""
-    groups = read_taxonomy_yaml(spark, tree_file) if tree_file else read_table(spark, data_dir, "category_groups")
-    return taxonomy.flatten(groups)
+    return taxonomy.flatten(_tree(spark, data_dir, tree_file))
 
 
-def taxonomy_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxonomy_validation(spark: SparkSession, data_dir: str, tree_file: str | None = None) -> DataFrame:
     """Find tree entries with missing, shared or clashing names and codes before they misdirect a crawl."""
-    return taxonomy.find_problems(read_table(spark, data_dir, "category_groups"))
+    return taxonomy.find_problems(_tree(spark, data_dir, tree_file))
+
+
+def _tree(spark: SparkSession, data_dir: str, tree_file: str | None = None) -> DataFrame:
+    return read_taxonomy_yaml(spark, tree_file) if tree_file else read_table(spark, data_dir, "category_groups")
 
 
-def _crawl_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("crawl_requests", "category_groups", "listing_pages")]
+def _crawl_tables(spark: SparkSession, data_dir: str, tree_file: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    requests, pages = read_table(spark, data_dir, "crawl_requests"), read_table(spark, data_dir, "listing_pages")
+    return requests, _tree(spark, data_dir, tree_file), pages
 
 
-def _resolved(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    requests, groups, _ = _crawl_tables(spark, data_dir)
-    return resolution.resolve(requests.distinct(), groups, strict=strict)
+def _resolved(spark: SparkSession, data_dir: str, shop: Shop, strict: bool = False) -> DataFrame:
+    requests = read_table(spark, data_dir, "crawl_requests").distinct()
+    return resolution.resolve(requests, _tree(spark, data_dir), shop, strict)

@@ -101,7 +101,8 @@ def keyword_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resolve(read_table(spark, data_dir, "crawl_requests").distinct(), read_table(spark, data_dir, "category_groups"))
+    requests = read_table(spark, data_dir, "crawl_requests").distinct()
+    return resolve(requests, read_table(spark, data_dir, "category_groups"))
 
 
 def _items(spark: SparkSession, data_dir: str, *fields: str, slots: int | None = None) -> DataFrame:

@@ -37,7 +37,8 @@ def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the pages as HTML files and read each non-empty one back whole, showing its length and checksum."""
     folder = scratch_folder(spark)
     unpack_pages(read_table(spark, data_dir, "listing_pages"), folder)
-    return read_html_folder(spark, folder).select("page_id", F.length("html").alias("chars"), F.md5("html").alias("md5"))
+    pages = read_html_folder(spark, folder)
+    return pages.select("page_id", F.length("html").alias("chars"), F.md5("html").alias("md5"))
 
 
 def scan_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,15 +58,16 @@ def list_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every readable CSV file, and show each column's inferred type and its number of values."""
     parsed = parse_csv(spread(csv_files(read_table(spark, data_dir, "export_files"))))
-    return parsed.select("file_id", F.posexplode(typed_columns()).alias("column_no", "column")).select(
-        "file_id", "column_no", "column.name", "column.data_type", F.size(F.array_compact("column.cells")).alias("value_count")
-    )
+    columns = parsed.select("file_id", F.posexplode(typed_columns()).alias("column_no", "column"))
+    value_count = F.size(F.array_compact("column.cells"))
+    return columns.select("file_id", "column_no", "column.name", "column.data_type", value_count.alias("value_count"))
 
 
 def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the listing records of every readable JSON file."""
     parsed = parse_json(spread(json_files(read_table(spark, data_dir, "export_files"))), LISTING_FIELDS)
-    return parsed.select("file_id", F.posexplode("records").alias("record_no", "record")).select("file_id", "record_no", "record.*")
+    records = parsed.select("file_id", F.posexplode("records").alias("record_no", "record"))
+    return records.select("file_id", "record_no", "record.*")
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,11 +117,16 @@ def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every readable CSV file to Parquet with its own schema, and describe the result."""
     converted = convert(spread(csv_files(read_table(spark, data_dir, "export_files")))).where(is_readable())
     return parse_parquet(converted.select("file_id", "content")).select(
-        "file_id", "row_count", F.col("columns.name").alias("column_names"), F.col("columns.data_type").alias("data_types")
+        "file_id",
+        "row_count",
+        F.col("columns.name").alias("column_names"),
+        F.col("columns.data_type").alias("data_types"),
     )
 
 
-def sink_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def sink_snapshot(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Store each folder's current CSV files under one load minute, and find them again by listing the lake."""
     out = output_folder(spark, out_dir, "snapshots")
     files = spread(current_files(csv_files(read_table(spark, data_dir, "export_files"))))
@@ -144,7 +151,8 @@ def snapshot_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each capture in the history the path at which a load in its minute would store it."""
     captures = read_table(spark, data_dir, "listing_rows").select("dataset", "captured_at").distinct()
-    return captures.withColumn("snapshot_path", naming.snapshot_path(F.lit(naming.SHOP.prefix), "captured_at", "dataset"))
+    path = naming.snapshot_path(F.lit(naming.SHOP.prefix), "captured_at", "dataset")
+    return captures.withColumn("snapshot_path", path)
 
 
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

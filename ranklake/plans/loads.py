@@ -49,7 +49,7 @@ def snapshot_load_replay(spark: SparkSession, data_dir: str, out_dir: str | None
 def resumable_incremental_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Load only what is new or changed at each run. Progress is saved after every batch of runs, so a stop costs little."""
+    """Load only what is new or changed at each run, stopping and resuming from the ledger after each batch of runs."""
     out = output_folder(spark, out_dir, "incremental-load")
     load_runs, writes = _runs_and_writes(spark, data_dir)
     for cut in time_cuts([load_runs.select("started_at")], batches):

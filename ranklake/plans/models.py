@@ -10,7 +10,9 @@ from ranklake.sources.tables import read_table
 from ranklake.workspace import output_folder
 
 
-def food_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
+def food_classifier(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Learn the food label from people's votes and give it to every product, in place of the keyword rule."""
     votes, rows = read_table(spark, data_dir, "name_labels"), read_table(spark, data_dir, "listing_rows")
     return names.classify_food(votes, rows, cutoff, output_folder(spark, out_dir, "food-classifier"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ranklake.crawl import exporting, monitoring, repair
 from ranklake.crawl.extraction import TOP_SLOTS, Field, Layout, read_items
+from ranklake.functions.naming import SHOP, Shop
 from ranklake.functions.text import FOOD_KEYWORDS
 from ranklake.sources.archives import unpack_pages
 from ranklake.sources.files import read_html_folder
@@ -32,10 +33,10 @@ def pages_to_labelled_listings(
     return exporting.label_pages(read_table(spark, data_dir, "listing_pages"), out, slots, keywords)
 
 
-def overall_list_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def overall_list_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, shop: Shop = SHOP) -> DataFrame:
     """Export every capture of the overall list as JSON, CSV and Parquet, for tools outside Spark."""
     out = output_folder(spark, out_dir, "overall-export")
-    return exporting.export_overall_pages(read_table(spark, data_dir, "listing_pages"), out)
+    return exporting.export_overall_pages(read_table(spark, data_dir, "listing_pages"), out, shop)
 
 
 def html_folder_item_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from ranklake.streaming.feeds import replay
 from ranklake.workspace import output_folder
 
 
-def stream_page_extraction(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_page_extraction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Extract and label listings as captured pages arrive, instead of crawling once per run."""
     pages = read_table(spark, data_dir, "listing_pages")
     return _backfill(ingest.extract_pages, out_dir, batches, (pages, "received_at"))
@@ -23,7 +25,9 @@ def stream_csv_loader(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _backfill(ingest.load_csv_writes, out_dir, batches, (writes, "written_at"))
 
 
-def stream_listing_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_listing_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Append arriving rows to the history exactly once, and send late ones to a side table."""
     return _backfill(ingest.ingest_rows, out_dir, batches, _arriving_rows(spark, data_dir))
 
@@ -38,7 +42,9 @@ def stream_price_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     return _backfill(monitors.price_changes, out_dir, batches, _arriving_rows(spark, data_dir))
 
 
-def stream_chart_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_chart_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Follow each product's spells on the best-seller lists, closing one after 36 hours unseen."""
     return _backfill(monitors.chart_sessions, out_dir, batches, _arriving_rows(spark, data_dir))
 
@@ -57,6 +63,8 @@ def _arriving_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     return read_table(spark, data_dir, "listing_rows"), "loaded_at"
 
 
-def _backfill(job: Callable[..., DataFrame], out_dir: str | None, batches: int, *tables: tuple[DataFrame, str]) -> DataFrame:
+def _backfill(
+    job: Callable[..., DataFrame], out_dir: str | None, batches: int, *tables: tuple[DataFrame, str]
+) -> DataFrame:
     out = output_folder(tables[0][0].sparkSession, out_dir, "stream")
     return replay(partial(job, out_folder=out), tables, f"{out}/inbox", batches)

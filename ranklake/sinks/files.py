@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from ranklake.jvm import make_folder
 from ranklake.operators.per_row import map_rows
 from ranklake.sources.files import Folder
 
@@ -21,7 +22,7 @@ def write_files(files: DataFrame, root: str) -> None:
     A file is written under a hidden name and then renamed, so readers never see half of it and a
     repeated task does no harm. Paths must be distinct. Null content writes nothing.
     """
-    folder = Folder(root)
+    folder = Folder(files.sparkSession, root)
 
     def write(file_path: str, content: bytes) -> dict:
         if not file_path.startswith("/") or ".." in file_path.split("/"):
@@ -35,8 +36,7 @@ def write_files(files: DataFrame, root: str) -> None:
         filesystem.move(unfinished, target)
         return {"size_bytes": len(content)}
 
-    filesystem, base = Folder(root).locate("")
-    filesystem.create_dir(base)
+    make_folder(files.sparkSession, root)
     columns = ["file_path", "content"]
     written = map_rows(files.select(columns).dropna(subset=["content"]), write, columns, "size_bytes bigint", columns)
     written.write.format("noop").mode("append").save()

@@ -78,8 +78,8 @@ def parse_csv(files: DataFrame) -> DataFrame:
         "short_records": F.size(F.filter(records, lambda record: F.size(record) < width)).cast("long"),
         "missing_cells": F.size(records).cast("long") * width - F.size(F.array_compact(F.flatten(records))),
     }
-    readable = F.col("status") == "ok"
-    return judged.drop("_body", "_lines").withColumns({name: F.when(readable, value) for name, value in summary.items()})
+    if_readable = {name: F.when(F.col("status") == "ok", value) for name, value in summary.items()}
+    return judged.drop("_body", "_lines").withColumns(if_readable)
 
 
 def explode_records(parsed: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ Spark's file sources pass over empty files and names such as ``_draft.csv`` or `
 A loader must load those and an audit must report them, so this listing hides nothing.
 """
 
+import posixpath
 import re
 from collections.abc import Iterator
 from itertools import batched
@@ -14,6 +15,8 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranklake.functions.naming import has_extension
+from ranklake.jvm import qualified
 from ranklake.operators.per_row import map_rows
 
 _ENTRY_SCHEMA = "file_path string, is_folder boolean"
@@ -22,8 +25,8 @@ _ENTRY_SCHEMA = "file_path string, is_folder boolean"
 class Folder:
     """A Hadoop folder URI for use inside tasks. Paths within it start with a slash."""
 
-    def __init__(self, uri: str):
-        self._uri = uri
+    def __init__(self, spark: SparkSession, path: str):
+        self._uri = qualified(spark, path)
         self._opened = None
 
     def locate(self, path: str) -> tuple[FileSystem, str]:
@@ -33,7 +36,7 @@ class Folder:
             scheme = {"": "file", "s3a": "s3"}.get(scheme, scheme)
             self._opened = FileSystem.from_uri(f"{scheme}://{host}{quote(base)}")
         filesystem, base = self._opened
-        return filesystem, base.rstrip("/") + path
+        return filesystem, base.rstrip("/") + path or "/"
 
 
 def list_files(spark: SparkSession, root: str, levels: int = 1, recursive: bool = False) -> DataFrame:
@@ -44,13 +47,14 @@ def list_files(spark: SparkSession, root: str, levels: int = 1, recursive: bool
     cores = spark.sparkContext.defaultParallelism
     entries = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"), F.lit(True).alias("is_folder"))
     for level in range(1, levels + 1):
-        entries = _open_folders(entries, Folder(root), recursive and level == levels).repartition(cores, "file_path")
+        opened = _open_folders(entries, Folder(spark, root), recursive and level == levels)
+        entries = opened.repartition(cores, "file_path")
     return entries.where(~F.col("is_folder")).select("file_path")
 
 
 def with_content(files: DataFrame, root: str, path: str = "file_path") -> DataFrame:
     """Add each file's bytes as ``content``. It is null if the path is null, gone or forbidden."""
-    folder = Folder(root)
+    folder = Folder(files.sparkSession, root)
 
     def read(file_path: str | None) -> dict:
         if file_path is None:
@@ -65,6 +69,13 @@ def with_content(files: DataFrame, root: str, path: str = "file_path") -> DataFr
     return map_rows(files, read, [path], "content binary")
 
 
+def read_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """The ``folder`` name, ``file_name`` and ``content`` of each file that ``*.<extension>`` finds in a folder."""
+    listed = list_files(spark, folder).withColumn("file_name", F.substr("file_path", F.lit(2)))
+    files = with_content(listed.where(has_extension("file_name", extension)), folder)
+    return files.select(F.lit(posixpath.basename(qualified(spark, folder))).alias("folder"), "file_name", "content")
+
+
 def read_html_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read each ``<page_id>.html`` file of a folder whole, as ``page_id`` and ``html``. Other files are ignored."""
     page_id = F.regexp_extract("_metadata.file_name", r"\A(-?[0-9]+)\.html\z", 1).try_cast("long")
@@ -81,8 +92,9 @@ def _open_folders(entries: DataFrame, root: Folder, recursive: bool) -> DataFram
         if not entry["is_folder"]:
             return [entry]
         filesystem, location = root.locate(entry["file_path"])
+        known = len(location.rstrip("/"))
         return [
-            {"file_path": entry["file_path"] + info.path[len(location) :], "is_folder": info.type == FileType.Directory}
+            {"file_path": entry["file_path"] + info.path[known:], "is_folder": info.type == FileType.Directory}
             for info in filesystem.get_file_info(FileSelector(location, recursive=recursive))
         ]
 

@@ -69,7 +69,7 @@ def cells_from_text(cells: list[str | None], data_type: pa.DataType) -> pa.Array
     if text_type != pa.string():
         decode = json.JSONDecoder(object_hook=lambda item: bytes.fromhex(item[""]) if "" in item else item).decode
         cells = [cell and _with_tuples(decode(cell)) for cell in cells]
-    return pa.array(cells, text_type).cast(_stand_in(data_type, False)).cast(data_type)
+    return _with_nulls_inside(pa.array(cells, text_type)).cast(_stand_in(data_type, False)).cast(data_type)
 
 
 def _describe(footer: pq.FileMetaData, table: pa.Table) -> dict:
@@ -114,6 +114,18 @@ def _stand_in(data_type: pa.DataType, as_text: bool) -> pa.DataType:
     return data_type
 
 
+def _with_nulls_inside(array: pa.Array) -> pa.Array:
+    """Arrow fills the fields of a null struct with empty strings, which no cast to a number accepts."""
+    if pa.types.is_struct(array.type):
+        fields = [_with_nulls_inside(field) for field in array.flatten()]
+        return pa.StructArray.from_arrays(fields, fields=list(array.type), mask=array.is_null())
+    if pa.types.is_map(array.type):
+        return pa.MapArray.from_arrays(array.offsets, array.keys, _with_nulls_inside(array.items), mask=array.is_null())
+    if pa.types.is_list(array.type):
+        return pa.ListArray.from_arrays(array.offsets, _with_nulls_inside(array.values), mask=array.is_null())
+    return array
+
+
 def _with_tuples(value: object) -> object:
     """Arrow takes the entries of a map only as tuples."""
     if isinstance(value, dict):

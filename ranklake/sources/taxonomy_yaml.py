@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.operators.per_row import map_rows
+from ranklake.sinks.tables import check_replaceable
 from ranklake.sources.tables import SCHEMAS
 
 
@@ -39,6 +40,7 @@ def write_taxonomy_yaml(groups: DataFrame, folder: str) -> None:
         group = {"groupCode": code, "displayName": display_name, "subGroups": listed}
         return {"value": yaml.safe_dump({name: group}, allow_unicode=True, sort_keys=False)}
 
+    check_replaceable(groups.sparkSession, folder)
     columns = ["group_name", "group_code", "display_name", "sub_groups"]
     map_rows(groups.select(columns), entry, columns, "value string", columns).write.mode("overwrite").text(folder)
 
@@ -50,14 +52,16 @@ def _groups(section: object) -> list[tuple]:
     for name, entry in section.items():
         if isinstance(entry, dict) and "groupCode" in entry:
             listed = entry.get("subGroups")
-            sub_groups = listed and [
-                sub and (_text(sub.get("name")), sub.get("subGroupCode"), _text(sub.get("displayName"))) for sub in listed
-            ]
+            sub_groups = listed and [_sub_group(sub) if sub else None for sub in listed]
             groups.append((str(name), entry["groupCode"], _text(entry.get("displayName")), sub_groups))
         else:
             groups += _groups(entry)
     return groups
 
 
+def _sub_group(entry: dict) -> tuple:
+    return _text(entry.get("name")), entry.get("subGroupCode"), _text(entry.get("displayName"))
+
+
 def _text(value: object) -> str | None:
     return None if value is None else str(value)

@@ -1,22 +1,22 @@
 """Feeds: folders into which producers drop Parquet files, and the event time of their rows."""
 
+import uuid
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.functions import ColumnOrName, as_column
-from ranklake.functions.clock import HOUR, to_instant
-from ranklake.jvm import exists
+from ranklake.functions.clock import HOUR, local_time, to_instant
+from ranklake.jvm import exists, rename
 from ranklake.operators.batching import split_at, time_cuts
 from ranklake.operators.distribution import spread
 from ranklake.session import overridden
 
 ALLOWED_DELAY = HOUR
 
-# The event time of a feed's end mark: the year 9000, in seconds since 1970.
-_END_OF_TIME = 221_845_392_000
+_END_OF_TIME = datetime(9000, 1, 1)
 
 
 class Feed:
@@ -28,18 +28,27 @@ class Feed:
         self.schema = schema
 
     def deliver(self, rows: DataFrame, name: str) -> None:
-        """Add the rows as a named delivery, unless the feed already has it."""
-        delivery = f"{self.folder}/{name}"
-        if not exists(self.spark, f"{delivery}/_SUCCESS"):
-            rows.write.parquet(delivery, mode="overwrite")
+        """Add the rows as a named delivery, unless the feed already has it. Streams see it only once it is whole."""
+        delivery, hidden = f"{self.folder}/{name}", f"{self.folder}/_incoming-{uuid.uuid4().hex}"
+        if not exists(self.spark, delivery):
+            rows.write.parquet(hidden)
+            rename(self.spark, hidden, delivery)
+
+    def heartbeat(self, time: datetime) -> None:
+        """Declare that all rows which arrived up to ``time`` are delivered, so that jobs can settle older results.
+
+        A job on several feeds moves on only in a run in which each has news, so idle producers should send this.
+        """
+        mark = self.spark.range(1, numPartitions=1).select(local_time(time).alias("heartbeat"))
+        self.deliver(mark, f"heartbeat-{uuid.uuid4().hex}")
 
     def close(self) -> None:
-        """Mark that nothing more will arrive, which lets jobs settle the results they still hold back."""
-        self.deliver(self.spark.range(1, numPartitions=1).select(F.lit(True).alias("end_of_feed")), "end")
+        """Declare that nothing more will arrive, which lets jobs settle all the results they still hold back."""
+        self.heartbeat(_END_OF_TIME)
 
     def rows(self) -> DataFrame:
         """The stream of all delivered rows."""
-        return self._read().where(F.isnull("end_of_feed")).drop("end_of_feed")
+        return self._read().where(F.isnull("heartbeat")).drop("heartbeat")
 
     def timed_rows(
         self,
@@ -53,23 +62,26 @@ class Feed:
         Deliveries must come in order of arrival. Then the watermark drops none of these rows: it is
         the lower of one on event time and one on arrival time, so a producer with a fast clock
         can't push it past rows that are still due. Filter only through ``where``, since a later
-        filter could be pushed down and hide the end mark.
+        filter could be pushed down and hide the heartbeats from the watermark.
         """
+        event_time = F.col("event_time")
+        delay = f"{int(allowed_delay.total_seconds()) + 1} seconds"
 
         def watermarked(stream: DataFrame, time: ColumnOrName) -> DataFrame:
-            event_time = F.when(F.col("end_of_feed"), end_of_time).otherwise(to_instant(time))
-            delay = f"{int(allowed_delay.total_seconds()) + 1} seconds"
-            return stream.withColumn("event_time", event_time).withWatermark("event_time", delay).drop("end_of_feed")
+            timed = stream.withColumn("event_time", to_instant(F.coalesce("heartbeat", time)))
+            return timed.withWatermark("event_time", delay)
 
-        end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME))
-        wanted = ~is_late(happened_at, arrived_at, allowed_delay) & (F.lit(True) if where is None else where)
         stream = self._read()
-        rows = watermarked(stream.where(wanted | F.col("end_of_feed")), happened_at)
-        arrival_clock = watermarked(stream, arrived_at).where(F.col("event_time") > end_of_time).select("event_time")
-        return rows.where(F.col("event_time") < end_of_time).unionByName(arrival_clock, allowMissingColumns=True)
+        wanted = ~is_late(happened_at, arrived_at, allowed_delay) & (F.lit(True) if where is None else where)
+        # Both filters name the event time, which keeps Spark from applying them before the watermark.
+        is_row = ~event_time.eqNullSafe(to_instant("heartbeat"))
+        never = event_time > to_instant(local_time(_END_OF_TIME))
+        rows = watermarked(stream.where(wanted | F.isnotnull("heartbeat")), happened_at).where(is_row)
+        arrival_clock = watermarked(stream, arrived_at).where(never).select("event_time")
+        return rows.drop("heartbeat").unionByName(arrival_clock, allowMissingColumns=True)
 
     def _read(self) -> DataFrame:
-        reader = self.spark.readStream.schema(f"{self.schema}, end_of_feed boolean")
+        reader = self.spark.readStream.schema(f"{self.schema}, heartbeat timestamp_ntz")
         return reader.parquet(self.folder, recursiveFileLookup=True)
 
 

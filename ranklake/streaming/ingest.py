@@ -18,7 +18,6 @@ from ranklake.sinks.tables import BatchLog
 from ranklake.sources.tables import SCHEMAS
 from ranklake.streaming.feeds import Feed, is_late
 from ranklake.streaming.running import for_each_batch
-from ranklake.workspace import materialize
 
 _LISTING_SCHEMA = (
     "page_id bigint, row_index int, url string, captured_minute timestamp_ntz, rank string, name string, "

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ranklake.jvm import qualified
 from ranklake.session import overridden
 from ranklake.workspace import materialize
 
@@ -17,6 +18,12 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a mounted folder, Spark's usual checkpoint manager starts several processes for every rename.
+_MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def append_to_table(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
@@ -49,6 +56,8 @@ def for_each_batch(
 
 def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     defaults = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if qualified(spark, checkpoint).startswith("file:"):
+        defaults |= _MOUNTED_FOLDER_DEFAULTS
     with overridden(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:

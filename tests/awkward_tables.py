@@ -14,7 +14,8 @@ from datetime import date, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.helpers import item_html, page_html, parquet_file
+from ranklake.sources.tables import SCHEMAS
+from tests.helpers import arrow_table, item_html, page_html, parquet_file
 
 START = datetime(2025, 3, 1, 2, 30)
 CUTOFF = datetime(2025, 3, 10)
@@ -22,29 +23,9 @@ TICK, MINUTE, HOUR, DAY = timedelta(microseconds=1), timedelta(minutes=1), timed
 BASE_URL = "https://shop.example/best"
 FIELDS = ["rank", "name", "original_price", "sale_price"]
 
-_TEXT, _TIME, _LONG = pa.string(), pa.timestamp("us"), pa.int64()
-_SUB_GROUP = pa.struct({"name": _TEXT, "sub_group_code": _LONG, "display_name": _TEXT})
-COLUMNS = {
-    "category_groups": {"group_name": _TEXT, "group_code": _LONG, "display_name": _TEXT, "sub_groups": pa.list_(_SUB_GROUP)},
-    "crawl_requests": {"request_id": _LONG, "requested_at": _TIME, "group_name": _TEXT, "sub_group_name": _TEXT},
-    "listing_pages": {"page_id": _LONG, "url": _TEXT, "captured_at": _TIME, "received_at": _TIME, "html": _TEXT},
-    "export_files": {"file_id": _LONG, "folder": _TEXT, "file_name": _TEXT, "written_at": _TIME, "content": pa.binary()},
-    "load_runs": {"run_id": _LONG, "folder": _TEXT, "started_at": _TIME},
-    "lake_files": {"file_path": _TEXT, "content": pa.binary()},
-    "listing_rows": {
-        "dataset": _TEXT,
-        "captured_at": _TIME,
-        "row_index": pa.int32(),
-        **dict.fromkeys(FIELDS, _TEXT),
-        "loaded_at": _TIME,
-    },
-    "label_keywords": {"keyword_set": _TEXT, "keyword": _TEXT},
-    "name_labels": {"label_id": _LONG, "name": _TEXT, "is_food": pa.int32(), "labelled_at": _TIME},
-    "pages": {"page_id": _LONG, "url": _TEXT, "html": _TEXT},
-}
-
+FRUITS = [("pear", 11, "배"), ("pear", 12, "돌배"), ("a/b", 13, "pear"), ("a_b", 0, None), (None, 14, "무명")]
 GROUPS = [
-    ("fruit", 1, "과일", [("pear", 11, "배"), ("pear", 12, "돌배"), ("a/b", 13, "pear"), ("a_b", 0, None), (None, 14, "무명")]),
+    ("fruit", 1, "과일", FRUITS),
     ("fruit_box", 2, "fruit", [("pear", 11, " 배 "), ("", None, ""), None, ("", 21, "빈칸")]),
     ("Fruit", 1, "과일", [("plum", 15, "자두"), ("pear", 11, None)]),
     ("home:deco", 3, None, []),
@@ -58,21 +39,51 @@ ODD_NAMES = [
     "rice 1kg", "1KG\tRice", unicodedata.normalize("NFD", "햅쌀 1kg"), "햅쌀 1kg", "물 1,500ml x0", "물 0.007kg 007개", '""',
 ]
 WORDS = "햅쌀 우유 김치 두부 비누 수건 국산 [특가] 대용량 500g 1.5L x6 3팩 Acme 한빛".split()
-RANKS = [*map(str, range(1, 16)), "007", "200", "201", "0", "000", "AD", "", None, "1\n", "٣", "999999999", "1000000000"]
+RANKS = [
+    *map(str, range(1, 16)), "007", "200", "201", "0", "000", "AD", "", None, "1\n", "٣", "999999999", "1000000000",
+]
 PRICES = ["1,000", "1000", "950", "800", "1,100", "1,210", "3,000", "333", "999,999,999,999"]
 BAD_PRICES = [None, "", "N/A", "0", "9,900원", " 900", "1,000,000,000,000", ","]
+ODD_CSV = [
+    None,
+    b"",
+    b"\xef\xbb\xbf\r\n\n",
+    b"a,b",
+    b"a,a\n1,2\n",
+    b'a,b\n1,"open\n',
+    b'a,b\n1,"x"y\n',
+    b"a,b\n1,2,3\n",
+    b"\xff\xfe\xff",
+    b'\n\na,"b\r\nc",\r\n\r\n+1,1e3\n-02,.5,TRUE\n3,"N/A",false',
+    b'n,big,d,e\n1,1234567890123456789,2025-01-01\n,1., x \n""\n',
+    "sale_price,rank,name,original_price,memo\n900,007,쌀,N/A,x\n".encode("cp949"),
+    b"name,rank\nnull,1\n",
+]
+ODD_JSON = [
+    None,
+    b"",
+    b"[]",
+    b"[1]",
+    b'{"rank": "1"}',
+    b'[{"rank": "1"}] x',
+    b'[{"rank": NaN}]',
+    b'[{"name": "cut',
+    b"\xff",
+    b'\xef\xbb\xbf[{"rank": 1, "name": null, "x": [1]}, {"rank": 1.50, "sale_price": true, "name": "\\uc300"}]',
+]
 
 
 def write(folder, tables):
-    for name, columns in COLUMNS.items():
-        rows = [dict(zip(columns, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(tables.get(name, []), name), folder / f"{name}.parquet")
 
 
 def invent(seed):
     rng = random.Random(seed)
     names = _names(rng)
-    menus = '<nav><ul><li><a href="/a?x=1&amp;y=2"> A &amp; B </a><li>none<li><a>bare</a></ul></nav><nav><ul>' + "<li><a href>z</a>" * 5
+    menus = '<nav><ul><li><a href="/a?x=1&amp;y=2"> A &amp; B </a><li>none<li><a>bare</a></ul></nav>'
+    menus += "<nav><ul>" + "<li><a href>z</a>" * 5
+    votes = [1] * 9 + [0, None]
     keywords = [("food", "쌀"), ("food", "햅쌀"), ("food", "쌀"), ("food", ""), (None, "빵"), ("odd", None)]
     return {
         "category_groups": GROUPS,
@@ -81,7 +92,7 @@ def invent(seed):
         "lake_files": _lake_files(rng),
         "listing_rows": _listing_rows(rng, names),
         "label_keywords": keywords + [("odd", keyword) for keyword in ("😀", "～", " ", "[특", "1.5", "%", "Rice")],
-        "name_labels": [(number, rng.choice(names), rng.choice([1] * 9 + [0, None]), _moment(rng)) for number in range(150)],
+        "name_labels": [(number, rng.choice(names), rng.choice(votes), _moment(rng)) for number in range(150)],
         "pages": [(1, "a", menus), (2, None, None), (3, "b", "<nav><ul><li><a href='/cut'>cu"), (4, "c", "<p>no menu")],
     }
 
@@ -123,38 +134,34 @@ def _record(rng):
 
 
 def _requests_and_pages(rng):
-    groups = ["fruit"] * 6 + ["fruit_box", "Fruit", "home:deco", "tools", " FRUIT ", unicodedata.normalize("NFD", "과일"), "", None]
+    decomposed = unicodedata.normalize("NFD", "과일")
+    groups = ["fruit"] * 6 + ["fruit_box", "Fruit", "home:deco", "tools", " FRUIT ", decomposed, "", None]
     sub_groups = ["pear", "pear", "a/b", "a_b", "a|b", "box_pear", "배", "무명", "", None, "긴" * 200, "x+y %41"]
     queries = ["groupCode=1"] * 5 + ["groupCode=1&subGroupCode=11"] * 3 + [
         "groupCode=1&subGroupCode=13", "groupCode=2&subGroupCode=11", "groupCode=3", "groupCode=-4", "groupCode=01",
-        "subGroupCode=15&groupCode=1#top", "subGroupCode=11", "groupCode=&groupCode=1", "x=?&groupCode=1&subGroupCode=0",
+        "subGroupCode=15&groupCode=1#top", "subGroupCode=11", "groupCode=&groupCode=1",
+        "x=?&groupCode=1&subGroupCode=0",
     ]
-    urls = [BASE_URL] * 2 + [f"{BASE_URL}?{query}" for query in queries] + [None, f"{BASE_URL}/", f"{BASE_URL}#?groupCode=1"]
+    urls = [BASE_URL] * 2 + [f"{BASE_URL}?{query}" for query in queries]
+    urls += [None, f"{BASE_URL}/", f"{BASE_URL}#?groupCode=1"]
 
     def moment():
         near_midnight = rng.choice([timedelta(0), -2 * HOUR - 35 * MINUTE])
-        return START + rng.randrange(6, 10) * DAY + near_midnight + rng.choice([0, 5, 10]) * MINUTE + rng.choice([0, 0, 1]) * TICK
+        day = START + rng.randrange(6, 10) * DAY
+        return day + near_midnight + rng.choice([0, 5, 10]) * MINUTE + rng.choice([0, 0, 1]) * TICK
 
     requests = [(number, moment(), rng.choice(groups), rng.choice(sub_groups)) for number in range(150)]
     pages = []
     for number in range(-1, 90):
         html = page_html(*(item_html(*_record(rng)) for _ in range(rng.choice([0, 1, 3, 6, 6, 6, 6, 6, 203]))))
-        html = rng.choice([html] * 6 + [html.replace("</p>", "").replace("</li>", ""), html.partition("9,900")[0], "<p>busy", "", None])
+        unclosed, cut_off = html.replace("</p>", "").replace("</li>", ""), html.partition("9,900")[0]
+        html = rng.choice([html] * 6 + [unclosed, cut_off, "<p>busy", "", None])
         captured_at = moment()
         pages.append((number, rng.choice(urls), captured_at, captured_at + _delay(rng), html))
     return {"crawl_requests": requests + requests[:10], "listing_pages": pages}
 
 
 def _exports_and_runs(rng):
-    odd_csv = [
-        None, b"", b"\xef\xbb\xbf\r\n\n", b"a,b", b"a,a\n1,2\n", b'a,b\n1,"open\n', b'a,b\n1,"x"y\n', b"a,b\n1,2,3\n", b"\xff\xfe\xff",
-        b'\n\na,"b\r\nc",\r\n\r\n+1,1e3\n-02,.5,TRUE\n3,"N/A",false', b'n,big,d,e\n1,1234567890123456789,2025-01-01\n,1., x \n""\n',
-        "sale_price,rank,name,original_price,memo\n900,007,쌀,N/A,x\n".encode("cp949"), b"name,rank\nnull,1\n",
-    ]
-    odd_json = [
-        None, b"", b"[]", b"[1]", b'{"rank": "1"}', b'[{"rank": "1"}] x', b'[{"rank": NaN}]', b'[{"name": "cut', b"\xff",
-        b'\xef\xbb\xbf[{"rank": 1, "name": null, "x": [1]}, {"rank": 1.50, "sale_price": true, "name": "\\uc300"}]',
-    ]
     folders = ["hot"] * 4 + ["한 글", "a/b", "..", ""]
     stems = ["shop_all"] * 3 + ["_draft", "v1.2", "쌀 a+b 50%", "긴" * 100, ".hidden", "old/shop_all", "../out"]
 
@@ -166,13 +173,14 @@ def _exports_and_runs(rng):
         records = [[value or "N/A" for value in _record(rng)] for _ in range(rng.randrange(4))]
         text = io.StringIO()
         csv.writer(text).writerows([["", *FIELDS], *([index, *record] for index, record in enumerate(records))])
-        as_json = json.dumps([dict(zip(FIELDS, record)) for record in records + records[: rng.choice([0, 0, 1])]]).encode()
+        surplus = records[: rng.choice([0, 0, 1])]
+        as_json = json.dumps([dict(zip(FIELDS, record)) for record in records + surplus]).encode()
         folder, stem, written_at = rng.choice(folders), rng.choice(stems), moment()
-        as_csv = rng.choice([text.getvalue().encode("utf-8-sig"), rng.choice(odd_csv)])
+        as_csv = rng.choice([text.getvalue().encode("utf-8-sig"), rng.choice(ODD_CSV)])
         writes.append((folder, stem + rng.choice([".csv"] * 9 + [".CSV"]), written_at, as_csv))
-        writes.append((folder, f"{stem}.json", written_at, rng.choice([as_json, as_json, rng.choice(odd_json)])))
-    writes += [("hot", f"odd{number}.csv", moment(), content) for number, content in enumerate(odd_csv)]
-    writes += [("hot", f"odd{number + 3}.json", moment(), content) for number, content in enumerate(odd_json)]
+        writes.append((folder, f"{stem}.json", written_at, rng.choice([as_json, as_json, rng.choice(ODD_JSON)])))
+    writes += [("hot", f"odd{number}.csv", moment(), content) for number, content in enumerate(ODD_CSV)]
+    writes += [("hot", f"odd{number + 3}.json", moment(), content) for number, content in enumerate(ODD_JSON)]
     writes += [(folder, name, moment(), content) for folder, name, _, content in rng.sample(writes, 40)]
     rng.shuffle(writes)
     runs = [(number, rng.choice([*folders, "unknown"]), moment()) for number in range(50)] + [(50, "hot", START)]
@@ -181,14 +189,15 @@ def _exports_and_runs(rng):
 
 def _lake_files(rng):
     names, prices = ["쌀", None, "쌀"], ["9,900", "", "9,900"]
-    listing = {"Unnamed: 0": [0, 1, 2], "rank": [1, 2, 1], "name": names, "original_price": prices, "sale_price": prices}
+    listing = {"Unnamed: 0": [0, 1, 2], **dict(zip(FIELDS, ([1, 2, 1], names, prices, prices)))}
+    doubles = [1.25e11, -1.5e-7, 12345678901.5]
     tables = [
         listing,
         dict(reversed(listing.items())),
         {column: values[::-1] for column, values in listing.items()},
         {column: values + values[:1] for column, values in listing.items()},
         {column: pa.array(values).slice(0, 0) for column, values in listing.items()},
-        {"name": names, "rank": [1.0, None, 2.5], "sale_price": [1.25e11, -1.5e-7, 12345678901.5], "original_price": [7, 8, None]},
+        {"name": names, "rank": [1.0, None, 2.5], "sale_price": doubles, "original_price": [7, 8, None]},
         {"flag": [True, None], "day": [date(2025, 1, 2), None], "tags": [["a", None], None], "raw": [b"\xff", b""]},
         {"flag": pa.array([1, 0], pa.int32()), "day": [START, None], "point": [{"x": 1, "y": 0.5}, None]},
     ]
@@ -201,13 +210,15 @@ def _lake_files(rng):
     files = {}
     for _ in range(130):
         minute = START + rng.randrange(12) * DAY + rng.choice([0, 1, 2, 600]) * MINUTE
-        stem = f"/{rng.choice(['shop'] * 4 + ['test'])}/{minute:%Y/%m/%d/%H/%M}/{rng.choice(['shop_all'] * 4 + ['_a.b_1', '쌀 +%=:'])}"
+        root, dataset = rng.choice(["shop"] * 4 + ["test"]), rng.choice(["shop_all"] * 4 + ["_a.b_1", "쌀 +%=:"])
+        stem = f"/{root}/{minute:%Y/%m/%d/%H/%M}/{dataset}"
         files[f"{stem}.snappy.parquet"] = content()
         if rng.random() < 0.4:
             files[f"/verify{stem}_1.snappy.parquet"] = content()
     strays = [
-        "/shop/2025/02/30/00/00/a.snappy.parquet", "/shop/2025/03/01/24/00/a.snappy.parquet", "/shop/2025/3/01/00/00/a.snappy.parquet",
-        "/shop/2025/03/01/00/00/.snappy.parquet", "/shop/2025/03/01/00/00/_SUCCESS", "/shop/a.snappy.parquet._COPYING_",
+        "/shop/2025/02/30/00/00/a.snappy.parquet", "/shop/2025/03/01/24/00/a.snappy.parquet",
+        "/shop/2025/3/01/00/00/a.snappy.parquet", "/shop/2025/03/01/00/00/.snappy.parquet",
+        "/shop/2025/03/01/00/00/_SUCCESS", "/shop/a.snappy.parquet._COPYING_",
         "/verify/shop/2025/04/01/00/00/a_1.snappy.parquet", "/verify/shop/2025/13/01/00/00/a_1.snappy.parquet",
         "/top", "top", "/../up", "", f"/shop/2025/03/02/00/00/{'긴' * 100}.snappy.parquet",
     ]

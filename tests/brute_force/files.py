@@ -63,7 +63,8 @@ def read_json(content):
         return None
     if not isinstance(items, list) or not all(isinstance(item, dict) for item in items):
         return None
-    return [tuple({True: "true", False: "false"}.get(value, value) for value in map(item.get, FIELDS)) for item in items]
+    words = {True: "true", False: "false"}
+    return [tuple(words.get(value, value) for value in map(item.get, FIELDS)) for item in items]
 
 
 def listing_records(table):
@@ -86,7 +87,8 @@ def typed_columns(table):
 @cache
 def writes(tables, extension):
     """The writes of one kind of file in order, each with its ``stem``."""
-    named = ((write, re.fullmatch(rf"([^./][^/]*)\.{extension}", write.file_name)) for write in tables.rows("export_files"))
+    pattern = re.compile(rf"([^./][^/]*)\.{extension}")
+    named = ((write, pattern.fullmatch(write.file_name)) for write in tables.rows("export_files"))
     chosen = [SimpleNamespace(**vars(write), stem=match[1]) for write, match in named if match]
     return sorted(chosen, key=lambda write: (write.written_at, write.file_id))
 
@@ -110,7 +112,8 @@ def csv_file_validation(tables):
     for write in writes(tables, "csv"):
         table, details = read_csv(write.content), [None] * 5
         if table.ok:
-            details = write.content.startswith(b"\xef\xbb\xbf"), table.header, len(table.records), table.short, table.missing
+            has_bom = write.content.startswith(b"\xef\xbb\xbf")
+            details = has_bom, table.header, len(table.records), table.short, table.missing
         yield write.file_id, table.status, *details
 
 
@@ -119,7 +122,7 @@ def csv_folder_to_snapshot(tables):
     for file, table in readable(current(tables, "csv").values()):
         for column_no, (name, data_type, cells) in enumerate(typed_columns(table)):
             for record_no, cell in enumerate(cells):
-                values = (cast(cell) if kind == data_type and cell is not None else None for kind, cast in CASTS.items())
+                values = (cast(cell) if cell and kind == data_type else None for kind, cast in CASTS.items())
                 yield file.folder, file.stem, record_no, column_no, name, data_type, *values
 
 
@@ -157,7 +160,8 @@ def export_twin_reconciliation(tables):
 
 def compare(left, right):
     left, right = Counter(left), Counter(right)
-    return "equal" if left == right else "different", (left & right).total(), (left - right).total(), (right - left).total()
+    status = "equal" if left == right else "different"
+    return status, (left & right).total(), (left - right).total(), (right - left).total()
 
 
 @expected_rows
@@ -223,7 +227,8 @@ def scan_json_records(tables):
 
 @expected_rows
 def file_stem(tables):
-    return [(file.file_id, posixpath.splitext(posixpath.basename(file.file_name))[0]) for file in tables.rows("export_files")]
+    for file in tables.rows("export_files"):
+        yield file.file_id, posixpath.splitext(posixpath.basename(file.file_name))[0]
 
 
 @expected_rows

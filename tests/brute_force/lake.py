@@ -40,10 +40,13 @@ def files(tables):
     return opened
 
 
+def readable_snapshots(tables):
+    """The readable snapshots, in order."""
+    return sorted((file for file in files(tables) if file.at and file.footer), key=lambda file: file.at)
+
+
 def series(tables):
-    """The readable snapshots of each root and dataset, in order."""
-    snapshots = sorted((file for file in files(tables) if file.at and file.footer), key=lambda file: file.at)
-    return grouped(snapshots, lambda file: (file.root, file.dataset))
+    return grouped(readable_snapshots(tables), lambda file: (file.root, file.dataset))
 
 
 @expected_rows
@@ -79,7 +82,8 @@ def verification_copy_diff(tables):
         elif set(original.table.schema) != set(copy.table.schema):
             yield path, "schema_differs", None, None, None
         else:
-            yield path, *compare(*([repr(sorted(row.items())) for row in file.table.to_pylist()] for file in (original, copy)))
+            sides = ([repr(sorted(row.items())) for row in file.table.to_pylist()] for file in (original, copy))
+            yield path, *compare(*sides)
 
 
 @expected_rows
@@ -92,14 +96,18 @@ def lake_listing_migration(tables):
     for file in files(tables):
         if file.at and file.footer and set(FIELDS) <= set(file.table.column_names):
             for record_no, row in enumerate(file.table.to_pylist()):
-                yield file.root, file.at, file.dataset, record_no, row.get("Unnamed: 0"), *(as_text(row[f]) for f in FIELDS)
+                texts = (as_text(row[field]) for field in FIELDS)
+                yield file.root, file.at, file.dataset, record_no, row.get("Unnamed: 0"), *texts
 
 
 @expected_rows
 def lake_schema_drift(tables):
+    def types(file):
+        return {field.name: TYPE_WORDS.get(field.type, "other") for field in file.table.schema}
+
     for key, snapshots in series(tables).items():
         for pair in pairwise(snapshots):
-            old, new = ({field.name: TYPE_WORDS.get(field.type, "other") for field in file.table.schema} for file in pair)
+            old, new = map(types, pair)
             for name in old.keys() | new.keys():
                 change = "added" if name not in old else "removed" if name not in new else "retyped"
                 if old.get(name) != new.get(name):
@@ -111,7 +119,8 @@ def lake_daily_compaction(tables):
     for key, snapshots in series(tables).items():
         repeats = {later.at for earlier, later in pairwise(snapshots) if later.table.equals(earlier.table)}
         for day, of_day in grouped(snapshots, lambda file: file.at.date()).items():
-            before, after = [len(file.table) for file in of_day], [len(file.table) for file in of_day if file.at not in repeats]
+            before = [len(file.table) for file in of_day]
+            after = [len(file.table) for file in of_day if file.at not in repeats]
             yield *key, day, len(before), sum(before), len(after), sum(after)
 
 
@@ -137,4 +146,5 @@ def lake_as_of(tables):
     for key, snapshots in usable.items():
         for day in range(min(days, default=0), max(days, default=-1) + 1):
             for file in [file for file in snapshots if file.at.toordinal() <= day][-1:]:
-                yield *key, datetime.fromordinal(day).date(), file.file_path, file.at, len(file.table), day - file.at.toordinal()
+                age = day - file.at.toordinal()
+                yield *key, datetime.fromordinal(day).date(), file.file_path, file.at, len(file.table), age

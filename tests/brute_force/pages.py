@@ -65,16 +65,18 @@ def price(item, kind):
     return text(next((span for span in spans if {"text", "text__value"} <= set(span.get("class", "").split())), None))
 
 
+def record(item):
+    rank, name = text(item.find(".//a/div[1]/span")), text(item.find(".//a/div[2]/p"))
+    return rank, name, price(item, "original"), price(item, "seller")
+
+
 @cache
 def pages(tables):
     """Each page with its ``items`` and its ``kept`` ones, as tuples of slot, rank, name and both prices."""
     parsed = []
     for page in tables.rows("listing_pages"):
         root = parse(page.html)
-        items = [
-            (slot, text(li.find(".//a/div[1]/span")), text(li.find(".//a/div[2]/p")), price(li, "original"), price(li, "seller"))
-            for slot, li in slots(root, ".//div[@id='container']/div[2]/ul")
-        ]
+        items = [(slot, *record(item)) for slot, item in slots(root, ".//div[@id='container']/div[2]/ul")]
         kept = [filled(item) for item in items[:200] if None not in item[:3]]
         has_container = root.find(".//div[@id='container']") is not None
         parsed.append(SimpleNamespace(**vars(page), items=items, kept=kept, has_container=has_container))
@@ -93,7 +95,8 @@ def requests(tables):
     served = []
     for request_id, *_, url, dataset in as_tuples(tables.sql(sql_statements()["request_resolution"])):
         at = times[request_id]
-        page = next((page for page in by_url[url] if url and at <= page.captured_at <= at + timedelta(seconds=600)), None)
+        in_time = (page for page in by_url[url] if url and at <= page.captured_at <= at + timedelta(seconds=600))
+        page = next(in_time, None)
         served.append(SimpleNamespace(request_id=request_id, at=at, url=url, dataset=dataset, page=page))
     return sorted(served, key=lambda request: (request.at, request.request_id))
 
@@ -120,7 +123,8 @@ def pages_to_labelled_listings(tables):
 @expected_rows
 def stream_page_extraction(tables):
     for page, index, _, *fields in kept_slots(tables):
-        yield page.page_id, index, page.url, page.captured_at.replace(second=0, microsecond=0), *fields, food_label(fields[1])
+        minute = page.captured_at.replace(second=0, microsecond=0)
+        yield page.page_id, index, page.url, minute, *fields, food_label(fields[1])
 
 
 @expected_rows
@@ -161,7 +165,8 @@ def layout_drift_alerts(tables):
     for place, field in enumerate(FIELDS, 1):
         found = Counter(day for day, item in dated if item[place] is not None)
         for day in items:
-            found_before, items_before = (sum(counts[day - timedelta(back)] for back in range(1, 8)) for counts in (found, items))
+            week = [day - timedelta(back) for back in range(1, 8)]
+            found_before, items_before = (sum(counts[earlier] for earlier in week) for counts in (found, items))
             baseline = found_before / items_before if items_before else None
             alert = 5 * found[day] * items_before < 4 * found_before * items[day]
             yield day, field, items[day], found[day], found[day] / items[day], baseline, alert

@@ -65,15 +65,16 @@ def similar_names(names, threshold):
     similar = {}
     for name in names:
         shared = Counter(other for term in terms(name) for _, other in having[term])
-        size = len(terms(name))
-        similar[name] = [other for other, count in shared.items() if count / (size + len(terms(other)) - count) >= threshold]
+        enough = (other for other, count in shared.items() if count / len(terms(name)) >= threshold)
+        similar[name] = [other for other in enough if similarity(name, other) >= threshold]
     return similar
 
 
 @expected_rows
 def unit_prices(tables):
+    size_pattern = re.compile(r"([0-9]{1,6}(?:\.[0-9]{1,3})?)(g|kg|ml|l)")
     for name, price in latest_prices(rows(tables)).items():
-        sizes = (re.fullmatch(r"([0-9]{1,6}(?:\.[0-9]{1,3})?)(g|kg|ml|l)", word.replace(",", "")) for word in words(name))
+        sizes = (size_pattern.fullmatch(word.replace(",", "")) for word in words(name))
         packs = (re.fullmatch("x([0-9]{1,3})|([0-9]{1,3})(?:개|팩|박스|세트)", word) for word in words(name))
         size, count = next(filter(None, sizes), None), next((int(pack[1] or pack[2]) for pack in packs if pack), 1)
         if size and (total := float(Fraction(size[1]) * count * (1000 if size[2] in ("kg", "l") else 1))):
@@ -97,7 +98,7 @@ def trending_terms(tables):
     for week, now in counts.items():
         before = counts.get(week - timedelta(7))
         if before is not None:
-            growth = {term: (count + 1) / (before[term] + 1) for term, count in now.items() if 5 <= count > before[term]}
+            growth = {term: (now[term] + 1) / (before[term] + 1) for term in now if 5 <= now[term] > before[term]}
             for position, term in enumerate(sorted(growth, key=lambda term: (-growth[term], -now[term], term))[:20], 1):
                 yield week, position, term, now[term], before[term], growth[term]
 
@@ -120,7 +121,8 @@ def rename_detection(tables):
 
 @expected_rows
 def product_identity_clusters(tables):
-    by_age = dict.fromkeys(name for _, name in sorted({(row.captured_at, row.name) for row in rows(tables) if terms(row.name)}))
+    seen = sorted({(row.captured_at, row.name) for row in rows(tables) if terms(row.name)})
+    by_age = dict.fromkeys(name for _, name in seen)
     unvisited = similar_names(by_age, 0.8)
     for eldest in by_age:
         members, frontier = [], [eldest]

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from ranklake.plans import CUTOFF
-from ranklake.session import build_session
+from ranklake.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session, overridden
 from tests import awkward_tables
 from tests.helpers import Tables
 
@@ -12,13 +12,14 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help="run whole jobs on these tables: awkward, empty, or a folder in TEST_DATA_DIR (may be repeated)",
+        help="the tables for whole jobs: awkward (default), empty, or a folder in TEST_DATA_DIR; may be repeated",
     )
+    parser.addoption("--sample", default="sf0.01", help="the folder in TEST_DATA_DIR that the models are scored on")
 
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        chosen = metafunc.config.getoption("tables", None) or ["awkward", "sf0.01"]
+        chosen = metafunc.config.getoption("tables", None) or ["awkward"]
         metafunc.parametrize("tables", chosen, indirect=True, scope="session")
 
 
@@ -27,6 +28,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "3",
         # A zone with daylight saving time, so that any use of it on wall-clock times shows.
         "spark.sql.session.timeZone": "America/New_York",
@@ -38,21 +40,34 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def nothing_fits(spark):
+    """Limits under which small tables are handled as huge ones are: sliced, shuffled and never broadcast."""
+    settings = {
+        MAX_BROADCAST_BYTES.key: "0",
+        MAX_GROUP_ROWS.key: "4",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
-def sample():
+def sample(request):
     """The shop's tables at a size that the models can learn from."""
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), CUTOFF)
+    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("sample", "sf0.01")), CUTOFF)
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory):
+def awkward(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     awkward_tables.write(folder, awkward_tables.invent(seed=1))
     return Tables(str(folder), awkward_tables.CUTOFF)
 
 
 @pytest.fixture(scope="session")
-def empty(tmp_path_factory):
+def empty(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     awkward_tables.write(folder, {})
     return Tables(str(folder), CUTOFF)

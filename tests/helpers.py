@@ -2,15 +2,22 @@
 
 import inspect
 import io
+import itertools
 import math
 from collections import defaultdict
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ranklake.plans import all_jobs
 from ranklake.sources.tables import SCHEMAS
@@ -40,6 +47,37 @@ class Tables:
         return [SimpleNamespace(**row) for row in pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()]
 
 
+def arrow_table(rows, schema):
+    """An Arrow table of tuples, with a schema in DDL or that of the input table of this name."""
+    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark, rows, schema):
+    """Like :func:`arrow_table`, as a DataFrame."""
+    return spark.createDataFrame(arrow_table(rows, schema), SCHEMAS.get(schema, schema))
+
+
+def evaluate(spark, function, values, data_type="string"):
+    """What a column function gives for each of the values."""
+    results = frame(spark, enumerate(values), f"place int, value {data_type}").select("place", function(F.col("value")))
+    return [result for _, result in sorted(as_tuples(results))]
+
+
+@contextmanager
+def stopped_at(owner, name, call=1):
+    """Expect the code in the block to be stopped on its way into the given call of a function or method."""
+    real, calls = getattr(owner, name), itertools.count(1)
+
+    def stop_once(*arguments, **options):
+        if next(calls) == call:
+            raise InterruptedError("stopped by the test")
+        return real(*arguments, **options)
+
+    with mock.patch.object(owner, name, stop_once), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def as_tuples(result):
     """The rows of a DataFrame or an Arrow table as plain tuples."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
@@ -82,11 +120,25 @@ def files_under(folder):
     return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def write_tree(folder, files):
+    """The inverse of :func:`files_under`. Returns the folder's name."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def stored(folder, *columns):
+    """Some columns of a written Parquet table, read without Spark, as sorted tuples."""
+    return sorted(as_tuples(pq.read_table(folder, columns=list(columns))), key=repr)
+
+
 def item_html(rank="1", name="햅쌀 10kg", original_price="39,900", sale_price="29,900"):
     """One list item in the shop's markup. None leaves a field's element out."""
 
     def price(kind, text):
-        return "" if text is None else f'<div class="box__price-{kind}"><span class="text text__value">{text}</span></div>'
+        element = f'<div class="box__price-{kind}"><span class="text text__value">{text}</span></div>'
+        return "" if text is None else element
 
     rank_element = "" if rank is None else f"<span>{rank}</span>"
     name_element = "" if name is None else f"<p>{name}</p>"
@@ -96,4 +148,5 @@ def item_html(rank="1", name="햅쌀 10kg", original_price="39,900", sale_price=
 
 def page_html(*items):
     """A page in the shop's markup, with a menu before the list."""
-    return f'<html><body><div id="container"><div><ul><li>menu</li></ul></div><div><ul>{"".join(items)}</ul></div></div>'
+    menu = "<div><ul><li>menu</li></ul></div>"
+    return f'<html><body><div id="container">{menu}<div><ul>{"".join(items)}</ul></div></div>'

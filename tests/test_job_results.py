@@ -13,12 +13,35 @@ BRUTE_FORCE = {
     for name, function in vars(module).items()
     if getattr(function, "gives_expected_rows", False)
 }
+MAIN_FLOWS = [
+    "pages_to_labelled_listings",
+    "category_crawl_to_snapshot",
+    "csv_folder_to_snapshot",
+    "food_label_export",
+    "parquet_lake_inspection",
+    "rank_movement",
+]
+# One or more jobs for each choice of plan that depends on a measured size.
+SIZE_DEPENDENT = [
+    "request_resolution",
+    "rank_movement",
+    "list_stability",
+    "top_ten_streaks",
+    "new_low_price_alerts",
+    "overall_list_attribution",
+    "price_history_versions",
+    "food_label_propagation",
+]
 
 
 def column_types(table):
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
 
+def expected_rows(tables, job):
+    return as_tuples(tables.sql(STATEMENTS[job])) if job in STATEMENTS else BRUTE_FORCE[job](tables)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_sql(spark, tables, job):
     result, expected = tables.run(spark, job).toArrow(), tables.sql(STATEMENTS[job])
@@ -31,6 +54,17 @@ def test_job_matches_brute_force(spark, tables, job):
     assert_same_rows(tables.run(spark, job), BRUTE_FORCE[job](tables))
 
 
+@pytest.mark.parametrize("job", MAIN_FLOWS)
+def test_main_flow_is_right_on_the_sample_tables(spark, sample, job):
+    assert_same_rows(sample.run(spark, job), expected_rows(sample, job))
+
+
+@pytest.mark.usefixtures("nothing_fits")
+@pytest.mark.parametrize("job", SIZE_DEPENDENT)
+def test_the_plan_for_huge_tables_gives_the_same_result(spark, awkward, job):
+    assert_same_rows(awkward.run(spark, job), expected_rows(awkward, job))
+
+
 @pytest.mark.parametrize("job", ["sink_json_records", "sink_csv_bom", "sink_parquet_snappy"])
 def test_written_history_reads_back_unchanged(spark, tables, job):
     expected = tables.sql(
@@ -41,7 +75,7 @@ def test_written_history_reads_back_unchanged(spark, tables, job):
 
 
 def test_tree_reads_back_unchanged_from_yaml(spark, tables):
-    assert_same_rows(tables.run(spark, "scan_taxonomy"), as_tuples(tables.sql(STATEMENTS["taxonomy_flatten"])))
+    assert_same_rows(tables.run(spark, "scan_taxonomy"), expected_rows(tables, "taxonomy_flatten"))
 
 
 def test_lake_scan_has_every_row_and_its_nulls(spark, tables):
