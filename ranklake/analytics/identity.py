@@ -1,15 +1,16 @@
 """Which names are the same or a comparable product, judged by the terms they share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.analytics.ranks import transitions
 from ranklake.functions.text import terms
 from ranklake.history.views import CAPTURE, capture_timeline, latest_prices
 from ranklake.operators.components import connected_components, relabel
-from ranklake.operators.distribution import spread, tiled_join
+from ranklake.operators.distribution import broadcast_if_small, compute_once, shuffled, spread, tiled_join
 from ranklake.operators.ranking import top_per_group
 from ranklake.operators.similarity import (
+    as_sets,
     could_be_long_pair,
     long_sets_and_partners,
     minhash_keys,
@@ -17,7 +18,6 @@ from ranklake.operators.similarity import (
     rare_term_keys,
     subset_keys,
     verify_pairs,
-    with_ids,
 )
 from ranklake.workspace import materialize
 
@@ -25,7 +25,8 @@ from ranklake.workspace import materialize
 def find_renames(rows: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Pair a name that left a list with one that entered it at the same capture, if each is the other's best match."""
     changed = transitions(rows, capture_timeline(rows)).where(F.col("presence") != "kept")
-    sets = with_ids(changed.select(*CAPTURE, F.isnull("before").alias("is_new"), "name", terms("name").alias("terms")))
+    sides = changed.select(*CAPTURE, F.isnull("before").alias("is_new"), "name", terms("name").alias("terms"))
+    sets = _narrow_to_other_side(as_sets(sides), threshold)
 
     matches = _short_matches(sets, threshold)
     long_sets = long_sets_and_partners(sets, threshold)
@@ -43,17 +44,44 @@ def find_renames(rows: DataFrame, threshold: float = 0.7) -> DataFrame:
     )
 
 
+def _narrow_to_other_side(sets: DataFrame, threshold: float, words: int = 32) -> DataFrame:
+    """Drop the terms that the other side of a comparison can't have, and the names left with too few to match.
+
+    Each side's terms are hashed into a Bloom filter of 64-bit ``words``, which is small whatever the capture's size.
+    """
+
+    def word_of(term: Column) -> Column:
+        return F.pmod(F.shiftright(F.hash(term), 6), F.lit(words))
+
+    def bit_of(term: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(term), F.lit(64)))
+
+    def may_be_shared(term: Column) -> Column:
+        return F.get("other_side", word_of(term)).bitwiseAND(bit_of(term)) != 0
+
+    bloom_filter = F.array(*(F.expr(f"bit_or(IF(word = {word}, bit, 0))") for word in range(words)))
+    other_sides = (
+        sets.withColumn("term", F.explode("terms"))
+        .withColumns({"word": word_of(F.col("term")), "bit": bit_of(F.col("term"))})
+        .groupBy(*CAPTURE, (~F.col("is_new")).alias("is_new"))
+        .agg(bloom_filter.alias("other_side"))
+    )
+    return materialize(
+        sets.join(materialize(other_sides), [*CAPTURE, "is_new"])
+        .transform(compute_once, terms=F.filter("terms", may_be_shared))
+        .where(F.size("terms") / F.col("size") >= threshold)
+        .drop("other_side")
+    )
+
+
 def _short_matches(sets: DataFrame, threshold: float) -> DataFrame:
     """For each short name, partners on the other side of its comparison, among which is its best short one."""
-    all_keys = subset_keys(sets.drop("id"), threshold).withColumn("hash", F.xxhash64(*CAPTURE, "subset"))
-    # Few subsets occur on both sides. Finding those by hash first keeps the texts of the others out of the shuffle.
-    hashes = all_keys.groupBy("hash").agg((F.min("is_new") != F.max("is_new")).alias("on_both_sides"))
-    keyed = materialize(all_keys.join(materialize(hashes.where("on_both_sides")), "hash", "left_semi"))
+    keyed = subset_keys(sets.drop("id"), threshold)
     partners = keyed.groupBy(
         *CAPTURE, (~F.col("is_new")).alias("is_new"), "subset", F.col("size").alias("other_size")
     ).agg(F.min("name").alias("partner"))
     return (
-        keyed.join(partners, [*CAPTURE, "is_new", "subset"])
+        keyed.join(shuffled(partners), [*CAPTURE, "is_new", "subset"])
         .withColumn("similarity", overlap_ratio(F.col("shared"), F.col("size"), F.col("other_size")))
         .where(F.col("similarity") >= threshold)
         .select(*CAPTURE, "is_new", "name", "partner", "similarity")
@@ -81,7 +109,7 @@ def _long_matches(sets: DataFrame, threshold: float) -> DataFrame:
 def cluster_names(rows: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Group names that chains of similar names connect, and call each group by its earliest ``product_name``."""
     first_seen = rows.groupBy("name").agg(F.min("captured_at").alias("first_seen"))
-    sets = with_ids(first_seen.withColumn("terms", terms("name")))
+    sets = as_sets(first_seen.withColumn("terms", terms("name")))
 
     links = _short_links(sets, threshold)
     long_sets = long_sets_and_partners(sets, threshold)
@@ -104,14 +132,14 @@ def _short_links(sets: DataFrame, threshold: float) -> DataFrame:
     If two sets are similar through a subset, both are at least as similar to the smallest set that
     has this subset. So linking to that hub is enough.
     """
-    keyed = subset_keys(spread(sets.select("id", "terms")), threshold)
+    keyed = subset_keys(spread(sets.select("id", "terms", "size"), "id"), threshold)
     hubs = (
         keyed.groupBy("subset")
         .agg(F.min(F.struct("size", "id")).alias("hub"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
     return (
-        keyed.join(materialize(hubs), "subset")
+        keyed.join(broadcast_if_small(materialize(hubs)), "subset")
         .where(overlap_ratio(F.col("shared"), F.col("size"), F.col("hub.size")) >= threshold)
         .select(F.col("id").alias("node"), F.col("hub.id").alias("other"))
     )
@@ -151,31 +179,31 @@ def find_cheaper(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
     If anyone under a key undercuts a product, the cheapest there does, so that is the only one to
     try. Between short names this finds the best alternative for certain, and for long ones very likely.
     """
-    sets = with_ids(latest_prices(rows).withColumn("terms", terms("name")))
-    offers = spread(sets.drop("name"))
-
-    def undercut(keyed: DataFrame, *kinds: str) -> DataFrame:
-        cheapest = keyed.groupBy("key", *kinds).agg(F.min(F.struct("price", "id", *kinds)).alias("other"))
-        # Spark underestimates exploded rows, and must not broadcast them.
-        offered = keyed.join(cheapest.select("key", "other").hint("merge"), "key")
-        return offered.where(F.col("other.price") < F.col("price"))
-
-    similarity = overlap_ratio(F.col("shared"), F.col("size"), F.col("other.size"))
-    candidates = (
-        undercut(subset_keys(offers, threshold).withColumn("key", F.xxhash64("subset")), "size")
-        .where(similarity >= threshold)
-        .groupBy("id")
-        .agg(F.min(F.struct(-similarity, "other"))["other"]["id"].alias("other_id"))
+    # Ids rise with the price, so the lowest id under a key is its cheapest product.
+    catalog = materialize(latest_prices(rows))
+    sets = as_sets(catalog.orderBy("price", "name").withColumn("terms", terms("name")))
+    offers = spread(sets.drop("name"), "id")
+
+    def undercut(keyed: DataFrame, *kinds: Column) -> DataFrame:
+        cheapest = keyed.groupBy("key", *kinds).agg(F.min("id").alias("other_id"), F.min("price").alias("other_price"))
+        return keyed.join(shuffled(cheapest), "key").where(F.col("other_price") < F.col("price"))
+
+    by_subset = subset_keys(offers, threshold).withColumn("key", F.xxhash64("subset"))
+    matches = (
+        undercut(by_subset, F.col("size").alias("other_size"))
+        .withColumn("similarity", overlap_ratio(F.col("shared"), F.col("size"), F.col("other_size")))
+        .where(F.col("similarity") >= threshold)
     )
+    candidates = top_per_group(matches, ["id"], [F.desc("similarity"), "other_id"], 1).select("id", "other_id")
     long_sets = long_sets_and_partners(offers, threshold)
     if long_sets is not None:
-        candidates = candidates.union(undercut(minhash_keys(long_sets)).select("id", "other.id"))
+        candidates = candidates.union(undercut(minhash_keys(long_sets)).select("id", "other_id"))
 
+    verified = verify_pairs(candidates, sets, threshold)
     products = sets.select("id", "name", "price")
-    alternatives = (
-        verify_pairs(candidates, sets, threshold)
+    return (
+        top_per_group(verified, ["id"], [F.desc("similarity"), "other_id"], 1)
         .join(products, "id")
         .join(products.toDF("other_id", "alternative_name", "alternative_price"), "other_id")
+        .select("name", "price", "alternative_name", "alternative_price", "similarity")
     )
-    best = top_per_group(alternatives, ["name"], [F.desc("similarity"), "alternative_price", "alternative_name"], 1)
-    return best.select("name", "price", "alternative_name", "alternative_price", "similarity")

@@ -10,7 +10,7 @@ from ranklake.functions.clock import DAY
 from ranklake.functions.naming import SHOP, Shop
 from ranklake.history.views import LISTED_PRODUCT, distinct_rows, has_name, sightings
 from ranklake.operators.asof import as_of_join
-from ranklake.operators.distribution import is_small
+from ranklake.operators.distribution import broadcast_if_small, is_small, shuffled
 from ranklake.operators.series import slice_span
 from ranklake.workspace import materialize
 
@@ -61,7 +61,7 @@ def overlaps(rows: DataFrame, tile_lists: int = 256) -> DataFrame:
         .groupBy("dataset_a", "dataset_b")
         .agg(F.sum("count").alias("shared_products"))
     )
-    sizes = listed.groupBy("dataset").count()
+    sizes = broadcast_if_small(listed.groupBy("dataset").count())
     both, a, b = F.col("shared_products"), F.col("products_a"), F.col("products_b")
     return (
         shared.join(sizes.toDF("dataset_a", "products_a"), "dataset_a")
@@ -118,11 +118,11 @@ def _alternate_means(links: DataFrame, start: float, to_product: Column, to_list
     links = links.repartition("name").sortWithinPartitions("name").persist()
     try:
         values = links.select("dataset").distinct().withColumn("list_value", F.lit(start))
-        join_strategy = "broadcast" if is_small(values) else "merge"
+        as_join_side = F.broadcast if is_small(values) else shuffled
         product_value = F.avg(to_product).over(Window.partitionBy("name"))
         for iteration in range(1, iterations + 1):
             values = (
-                links.join(values.hint(join_strategy), "dataset")
+                links.join(as_join_side(values), "dataset")
                 .withColumn("product_value", product_value)
                 .groupBy("dataset")
                 .agg(F.avg(to_list).alias("list_value"))

@@ -63,9 +63,10 @@ def storable(name: ColumnOrName) -> Column:
 
 def partition_name(name: ColumnOrName) -> Column:
     """Like :func:`storable`, for a ``key=value`` folder: short, and without characters that Spark would escape."""
-    plain = F.substring(F.regexp_replace(name, r"[^\p{L}\p{N}_. -]", "_"), 1, 50)
-    is_unchanged = (plain == as_column(name)) & (plain != "")
-    return F.when(is_unchanged, plain).otherwise(F.concat(plain, F.lit("~"), F.md5(name)))
+    name, allowed = as_column(name), r"\p{L}\p{N}_. -"
+    hint = F.regexp_replace(F.substring(name, 1, 50), f"[^{allowed}]", "_")
+    fits = name.rlike(rf"\A[{allowed}]++\z") & (F.octet_length(name) <= _MAX_NAME_BYTES)
+    return F.when(fits, name).otherwise(F.concat(hint, F.lit("~"), F.md5(name)))
 
 
 def has_extension(file_name: ColumnOrName, extension: str) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.functions.listing import INDEX_COLUMN, LISTING_FIELDS
-from ranklake.functions.naming import partition_name
 from ranklake.lake.snapshots import SNAPSHOT, with_snapshot_fields
 from ranklake.operators.compare import check_row_counts
 from ranklake.sinks.tables import write_table
@@ -52,10 +51,11 @@ def listing_records(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def migrate_listings(files: DataFrame, out_folder: str) -> DataFrame:
-    """Write the rows of all readable listing snapshots to ``listings``, partitioned by ``day`` and ``list``.
+    """Write the rows of all readable listing snapshots to ``listings``, and return that table.
 
-    ``list`` is the dataset's name made fit for a folder. Every other file is listed in ``skipped``
-    with the reason. The job fails if a snapshot's rows aren't all in the table. Returns the table.
+    It has a folder per ``day``, and its files are sorted by ``dataset``. Readers can so skip by both,
+    without the small files of a folder per dataset and day. Every other file is listed in ``skipped``
+    with the reason. The job fails if a snapshot's rows aren't all in the table.
     """
     is_snapshot = F.isnotnull("snapshot_at")
     located = with_snapshot_fields(files).withColumn("content", F.when(is_snapshot, F.col("content")))
@@ -67,8 +67,8 @@ def migrate_listings(files: DataFrame, out_folder: str) -> DataFrame:
     parsed = materialize(parse_parquet(located, with_rows=True).withColumn("reason", reason))
     write_table(parsed.select("file_path", "reason").dropna(subset=["reason"]), f"{out_folder}/skipped")
 
-    snapshots = parsed.where(F.isnull("reason")).withColumn("list", partition_name("dataset"))
-    records = listing_records(snapshots, ["root", "snapshot_at", "dataset", "day", "list"])
-    table = write_table(records, f"{out_folder}/listings", ["day", "list"])
+    snapshots = parsed.where(F.isnull("reason"))
+    records = listing_records(snapshots, ["root", "snapshot_at", "dataset", "day"])
+    table = write_table(records, f"{out_folder}/listings", ["day"], ["dataset", "root", "snapshot_at", "record_no"])
     check_row_counts(table, snapshots, SNAPSHOT)
     return table

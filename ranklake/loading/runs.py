@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ranklake.functions.clock import HOUR, local_time, minute_of, run_stamp, time_slice
 from ranklake.functions.naming import SHOP, file_stem, snapshot_path
 from ranklake.loading.conversion import QUARANTINE_SCHEMA, convert, csv_files, is_readable, store_snapshots, unreadable
-from ranklake.operators.distribution import explode_range, spread
+from ranklake.operators.distribution import explode_range, shuffled, spread
 from ranklake.operators.ranking import last_per_group
 from ranklake.operators.series import with_neighbours, with_running_total
 from ranklake.sinks.tables import BatchLog, write_table
@@ -62,7 +62,8 @@ def visibility(runs: DataFrame, writes: DataFrame) -> Visibility:
 
 def files_seen(seen: Visibility) -> DataFrame:
     """One row per run and file version that it sees."""
-    return explode_range(seen.versions, "first_run", "last_run", "run_no").join(seen.runs, ["folder", "run_no"])
+    per_run = explode_range(seen.versions, "first_run", "last_run", "run_no")
+    return per_run.join(shuffled(seen.runs), ["folder", "run_no"])
 
 
 def plan_loads(runs: DataFrame, writes: DataFrame, root: str = SHOP.prefix) -> DataFrame:

@@ -14,8 +14,16 @@ def is_small(df: DataFrame) -> bool:
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark ``df`` for a broadcast join if it is measured to be small. A larger one is joined by shuffle."""
-    return F.broadcast(df) if is_small(df) else df
+    """Mark ``df`` for a broadcast join if it is measured to be small, and otherwise for a :func:`shuffled` one."""
+    return F.broadcast(df) if is_small(df) else shuffled(df)
+
+
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark ``df`` for a join that broadcasts neither side.
+
+    Spark takes exploded rows to be as few as those they came from, and would broadcast them on that guess.
+    """
+    return df.hint("merge")
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -64,4 +72,4 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: in
         *right.columns, F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias("_tile")
     )
     cores = left.sparkSession.sparkContext.defaultParallelism
-    return cut.repartition(cores, *keys, "_tile").hint("shuffle_hash").join(copied, [*keys, "_tile"]).drop("_tile")
+    return cut.repartition(cores, *keys, "_tile").join(shuffled(copied), [*keys, "_tile"]).drop("_tile")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ranklake.functions import ColumnOrName
 from ranklake.functions.clock import DAY, HOUR, SECOND, time_slice
+from ranklake.operators.distribution import shuffled
 from ranklake.session import MAX_GROUP_ROWS
 from ranklake.workspace import materialize
 
@@ -84,7 +85,7 @@ def with_running_total(
     )
     so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.join(blocks.hint("merge"), [*keys, "_block"])
+        rows.join(shuffled(blocks), [*keys, "_block"])
         .withColumn("running_total", F.col("_before") + F.sum(value).over(so_far))
         .drop("_block", "_before")
     )

@@ -7,7 +7,9 @@ representative per size answers for all members and no pairs are formed.
 
 Sets over :data:`SHORT_SIZE` terms have too many subsets. They and their possible partners are keyed
 by their rarest terms, which is exact, or by min-hashes where an approximate search will do.
-Every function takes a DataFrame with a sorted, distinct, non-empty ``terms`` array.
+
+Sets are DataFrames with a sorted, distinct, non-empty ``terms`` array and the set's ``size``. The
+array may leave out terms that no partner has, which changes no similarity and saves keys.
 """
 
 import json
@@ -16,45 +18,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranklake.functions import ColumnOrName
+from ranklake.operators.distribution import shuffled
 from ranklake.workspace import materialize
 
 SHORT_SIZE = 12
 
 
-def jaccard(terms: ColumnOrName, other_terms: ColumnOrName) -> Column:
-    """The number of shared terms over the number in the union."""
-    return overlap_ratio(F.size(F.array_intersect(terms, other_terms)), F.size(terms), F.size(other_terms))
-
-
 def overlap_ratio(shared: Column, size: Column, other_size: Column) -> Column:
     """The similarity of two sets of these sizes if they share just ``shared`` terms. Sharing more only raises it."""
     return shared / (size + other_size - shared)
 
 
 def subset_keys(sets: DataFrame, threshold: float) -> DataFrame:
-    """Replace the ``terms`` of each short set by every ``subset`` large enough for the threshold.
-
-    ``size`` is the number of terms in the set and ``shared`` that in the subset.
-    """
+    """Replace the ``terms`` of each short set by every ``subset`` whose ``shared`` terms could reach the threshold."""
     masks_by_size = [
         [mask for mask in range(2**size) if mask.bit_count() / size >= threshold] for size in range(1, SHORT_SIZE + 1)
     ]
     masks = F.from_json(F.lit(json.dumps(masks_by_size)), "array<array<int>>")
     members = ", ".join(f"IF(getbit(_mask, {place}) = 1, terms[{place}], NULL)" for place in range(SHORT_SIZE))
     return (
-        sets.withColumn("size", F.size("terms"))
-        .withColumn("_mask", F.explode(F.get(masks, F.col("size") - 1)))
-        .withColumns({"shared": F.bit_count("_mask"), "subset": F.expr(f"concat_ws(' ', {members})")})
+        sets.where(F.col("size") <= SHORT_SIZE)
+        .withColumn("_mask", F.explode(F.get(masks, F.size("terms") - 1)))
+        .withColumn("shared", F.bit_count("_mask"))
+        .where(F.col("shared") / F.col("size") >= threshold)
+        .withColumn("subset", F.expr(f"concat_ws(' ', {members})"))
         .drop("terms", "_mask")
     )
 
 
 def long_sets_and_partners(sets: DataFrame, threshold: float) -> DataFrame | None:
     """The long sets and all sets large enough to be similar to one of them. None if no set is long."""
-    size = F.size("terms")
+    size = F.col("size")
     shortest_long = sets.where(size > SHORT_SIZE).agg(F.min(size)).first()[0]
-    return None if shortest_long is None else sets.where(size / shortest_long >= threshold)
+    return None if shortest_long is None else materialize(sets.where(size / shortest_long >= threshold))
 
 
 def rare_term_keys(sets: DataFrame, threshold: float, scope: Sequence[str] = ()) -> DataFrame:
@@ -63,22 +59,21 @@ def rare_term_keys(sets: DataFrame, threshold: float, scope: Sequence[str] = ())
     This is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006), applied within ``scope``.
     ``typicality`` is the mean frequency of the set's terms.
     """
-    members = sets.select(*scope, "id", F.explode("terms").alias("term"))
+    members = sets.select(*scope, "id", "size", F.explode("terms").alias("term"))
     frequencies = materialize(members.groupBy(*scope, "term").agg(F.count("*").alias("frequency")))
-    size = F.size("by_rarity")
 
     def can_be_first_shared(entry: Column, place: Column) -> Column:
-        return ((size - place) / size >= threshold) & (entry["frequency"] > 1)
+        return ((F.size("by_rarity") - place) / F.col("size") >= threshold) & (entry["frequency"] > 1)
 
     return materialize(
-        members.join(frequencies, [*scope, "term"])
-        .groupBy(*scope, "id")
+        members.join(shuffled(frequencies), [*scope, "term"])
+        .groupBy(*scope, "id", "size")
         .agg(
             F.sort_array(F.collect_list(F.struct("frequency", "term"))).alias("by_rarity"),
             F.avg("frequency").alias("typicality"),
         )
         .withColumn("term", F.explode(F.filter("by_rarity", can_be_first_shared)["term"]))
-        .select(*scope, "id", "typicality", size.alias("size"), "term")
+        .select(*scope, "id", "typicality", "size", "term")
     )
 
 
@@ -108,17 +103,19 @@ def minhash_keys(sets: DataFrame, trees: int = 32, depths: Sequence[int] = (1, 2
 
 def verify_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The distinct ``(id, other_id)`` candidates that reach the threshold, with their exact ``similarity``."""
-    terms = sets.select("id", "terms")
+    members = sets.select("id", "terms", "size")
+    similarity = overlap_ratio(F.size(F.array_intersect("terms", "other_terms")), F.col("size"), F.col("other_size"))
     return (
         pairs.select("id", "other_id")
         .distinct()
-        .join(terms, "id")
-        .join(terms.toDF("other_id", "other_terms"), "other_id")
-        .select("id", "other_id", jaccard("terms", "other_terms").alias("similarity"))
+        .join(members, "id")
+        .join(members.toDF("other_id", "other_terms", "other_size"), "other_id")
+        .select("id", "other_id", similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
-def with_ids(sets: DataFrame) -> DataFrame:
-    """Store the non-empty sets, each with a unique ``id`` that is cheaper to shuffle than its name."""
-    return materialize(sets.withColumn("id", F.monotonically_increasing_id()).where(F.size("terms") > 0))
+def as_sets(df: DataFrame) -> DataFrame:
+    """Store the rows that have ``terms``, with their ``size`` and an ``id`` that rises in the rows' order."""
+    numbered = df.withColumns({"id": F.monotonically_increasing_id(), "size": F.size("terms")})
+    return materialize(numbered.where(F.col("size") > 0))

@@ -23,7 +23,7 @@ def verification_copy_diff(spark: SparkSession, data_dir: str, out_dir: str | No
 def lake_listing_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move all listing snapshots into one table of fixed types that can be read by day and dataset."""
     out = output_folder(spark, out_dir, "lake-migration")
-    return migration.migrate_listings(_folder_tree(spark, data_dir), out).drop("day", "list")
+    return migration.migrate_listings(_folder_tree(spark, data_dir), out).drop("day")
 
 
 def lake_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

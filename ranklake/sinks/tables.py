@@ -15,13 +15,14 @@ _WRITER_OPTIONS = {
 }
 
 
-def write_table(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(df: DataFrame, folder: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
     """Write a Snappy Parquet table to ``folder``, in place of an earlier one, and return what it now holds.
 
     A partitioned table is rebalanced first: small partitions become one file and large ones are split.
+    ``sort_by`` orders each file, so that readers skip row groups by columns with too many values for folders.
     """
     check_replaceable(df.sparkSession, folder)
-    return _write(df, folder, partition_by)
+    return _write(df, folder, partition_by, sort_by)
 
 
 def check_replaceable(spark: SparkSession, folder: str) -> None:
@@ -138,8 +139,10 @@ class MergedTable:
         return versions
 
 
-def _write(df: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
+def _write(df: DataFrame, folder: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
     rows = df.hint("rebalance", *partition_by) if partition_by else df
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     rows.write.options(**_WRITER_OPTIONS).parquet(folder, mode="overwrite", partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(folder).select(df.columns)
 

@@ -12,7 +12,7 @@ from ranklake.functions.naming import storable
 from ranklake.operators.distribution import spread
 from ranklake.operators.ranking import last_per_group
 from ranklake.sinks.files import write_files
-from ranklake.sources.files import list_files, with_content
+from ranklake.sources.files import list_files, share_out, with_content
 
 
 def current_files(writes: DataFrame) -> DataFrame:
@@ -42,15 +42,14 @@ def unpack_lake(files: DataFrame, root: str) -> DataFrame:
 
 def find_unpacked(inventory: DataFrame, root: str, levels: int, recursive: bool = False) -> DataFrame:
     """List the tree under ``root`` and give each inventory row the path that it was ``found_at``, or null."""
-    listed = list_files(inventory.sparkSession, root, levels, recursive).toDF("found_at")
+    listed = list_files(inventory.sparkSession, root, levels, recursive).withColumnRenamed("file_path", "found_at")
     return inventory.join(listed, F.col("stored_at") == F.col("found_at"), "left")
 
 
 def read_unpacked(inventory: DataFrame, root: str, levels: int, recursive: bool = False) -> DataFrame:
     """Give each inventory row the ``content`` of its file under ``root``, or null if there is none."""
-    found = find_unpacked(inventory, root, levels, recursive)
-    shared_out = found.repartition(inventory.sparkSession.sparkContext.defaultParallelism, "stored_at")
-    return with_content(shared_out, root, "found_at").drop("stored_at", "found_at")
+    found = share_out(find_unpacked(inventory, root, levels, recursive), "stored_at")
+    return with_content(found, root, "found_at").drop("stored_at", "found_at")
 
 
 def _unpack(files: DataFrame, root: str) -> DataFrame:

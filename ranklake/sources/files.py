@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.functions.naming import has_extension
-from ranklake.jvm import qualified
+from ranklake.jvm import qualified, split_bytes
 from ranklake.operators.per_row import map_rows
+from ranklake.workspace import materialize
 
-_ENTRY_SCHEMA = "file_path string, is_folder boolean"
+_ENTRY_SCHEMA = "file_path string, file_size bigint, is_folder boolean"
+# Opening a file takes about as long as reading this many bytes.
+_OPEN_COST = 64 * 1024
 
 
 class Folder:
@@ -40,16 +43,24 @@ class Folder:
 
 
 def list_files(spark: SparkSession, root: str, levels: int = 1, recursive: bool = False) -> DataFrame:
-    """The ``file_path`` of each file in the first ``levels`` levels of ``root``, and in all below if ``recursive``.
+    """``file_path`` and ``file_size`` of the files in the first ``levels`` of ``root``, and below if ``recursive``.
 
-    The folders found on one level are shared out among tasks to list the next.
+    The folders found on one level are shared out among tasks to list the next. The listing is
+    stored, so that all later steps see the same files and Spark knows how many there are.
     """
-    cores = spark.sparkContext.defaultParallelism
-    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"), F.lit(True).alias("is_folder"))
-    for level in range(1, levels + 1):
-        opened = _open_folders(entries, Folder(spark, root), recursive and level == levels)
-        entries = opened.repartition(cores, "file_path")
-    return entries.where(~F.col("is_folder")).select("file_path")
+    folder = Folder(spark, root)
+    entries = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "0L AS file_size", "true AS is_folder")
+    for _ in range(levels - 1):
+        entries = _open_folders(entries, folder, False).repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return materialize(_open_folders(entries, folder, recursive).where(~F.col("is_folder")).drop("is_folder"))
+
+
+def share_out(listed: DataFrame, path: str = "file_path") -> DataFrame:
+    """Partition listed files so that every core has work and no task reads much more than a split's worth."""
+    spark = listed.sparkSession
+    work = listed.agg(F.sum(F.col("file_size") + _OPEN_COST)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, work // split_bytes(spark))
+    return listed.drop("file_size").repartition(tasks, path)
 
 
 def with_content(files: DataFrame, root: str, path: str = "file_path") -> DataFrame:
@@ -72,7 +83,7 @@ def with_content(files: DataFrame, root: str, path: str = "file_path") -> DataFr
 def read_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """The ``folder`` name, ``file_name`` and ``content`` of each file that ``*.<extension>`` finds in a folder."""
     listed = list_files(spark, folder).withColumn("file_name", F.substr("file_path", F.lit(2)))
-    files = with_content(listed.where(has_extension("file_name", extension)), folder)
+    files = with_content(share_out(listed.where(has_extension("file_name", extension))), folder)
     return files.select(F.lit(posixpath.basename(qualified(spark, folder))).alias("folder"), "file_name", "content")
 
 
@@ -94,7 +105,11 @@ def _open_folders(entries: DataFrame, root: Folder, recursive: bool) -> DataFram
         filesystem, location = root.locate(entry["file_path"])
         known = len(location.rstrip("/"))
         return [
-            {"file_path": entry["file_path"] + info.path[known:], "is_folder": info.type == FileType.Directory}
+            {
+                "file_path": entry["file_path"] + info.path[known:],
+                "file_size": info.size or 0,
+                "is_folder": info.type == FileType.Directory,
+            }
             for info in filesystem.get_file_info(FileSelector(location, recursive=recursive))
         ]
 

@@ -29,13 +29,15 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
         # A zone with daylight saving time, so that any use of it on wall-clock times shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    session = build_session("local[4]", settings)
+    # Four cores, and a second attempt for a task that fails.
+    session = build_session("local[4,2]", settings)
     yield session
     session.stop()
 

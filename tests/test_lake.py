@@ -47,7 +47,9 @@ def test_migration_accounts_for_every_file(spark, awkward, tmp_path):
     listings = {file.file_path for file in lake.readable_snapshots(awkward) if "rank" in file.table.column_names}
     assert skipped.keys() == {file.file_path for file in lake.files(awkward)} - listings
     assert set(skipped.values()) == {"not_a_snapshot", "missing", "empty", "corrupt", "other_schema"}
-    assert list(tmp_path.glob("listings/day=2025-03-*/list=shop_all/*.snappy.parquet"))
+    written = tmp_path.glob("listings/day=2025-03-*/*.snappy.parquet")
+    datasets = [pq.ParquetFile(file).read()["dataset"].to_pylist() for file in written]
+    assert len(datasets) > 1 and all(in_file == sorted(in_file) for in_file in datasets)
 
 
 def test_retention_expires_nothing_more_on_its_own_copy_and_never_leaves_expired_files(spark, tmp_path):
