@@ -100,6 +100,38 @@ def resolve_loosely(requests: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def suggest_groups(requests: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per requested group that the tree lacks: its ``request_count``, and as ``suggestion`` a group one typo away.
+
+    A typo adds, drops or replaces a character, or swaps two neighbours. Such names become equal once
+    at most one character is dropped from each, so they are joined on those variants instead of
+    trying every group. Among several groups the lowest name wins.
+    """
+
+    def with_variants(names: DataFrame, name: str) -> DataFrame:
+        places = names.withColumn(f"{name}_place", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
+        return places.withColumn("variant", F.xxhash64(F.overlay(name, F.lit(""), f"{name}_place", 1)))
+
+    unknown = (
+        requests.where(F.isnotnull("group_name"))
+        .groupBy("group_name")
+        .agg(F.count("*").alias("request_count"))
+        .join(groups, "group_name", "left_anti")
+    )
+    known = with_variants(groups.select(F.col("group_name").alias("suggestion")), "suggestion")
+    longest = groups.agg(F.max(F.length("group_name"))).scalar()
+    place = F.col("group_name_place")
+    swapped = F.overlay("group_name", F.reverse(F.substr("group_name", place, F.lit(2))), place)
+    suggestions = (
+        with_variants(unknown.where(F.length("group_name") <= longest + 1), "group_name")
+        .join(broadcast_if_small(known), "variant")
+        .where((F.levenshtein("group_name", "suggestion", 1) == 1) | (swapped == F.col("suggestion")))
+        .groupBy("group_name")
+        .agg(F.min("suggestion").alias("suggestion"))
+    )
+    return unknown.join(suggestions, "group_name", "left")
+
+
 def name_collisions(resolved: DataFrame) -> DataFrame:
     """The datasets that several spellings of a category share, so that their exports overwrite each other."""
     spellings = (

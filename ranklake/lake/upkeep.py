@@ -3,7 +3,7 @@
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.functions.clock import DAY
@@ -16,7 +16,7 @@ from ranklake.operators.series import with_run_numbers
 from ranklake.sinks.files import parquet_bytes
 from ranklake.sinks.tables import write_table
 from ranklake.sources.archives import unpack_lake
-from ranklake.sources.parquet_files import cells_from_text
+from ranklake.sources.parquet_files import cells_from_text, parse_parquet
 from ranklake.workspace import materialize
 
 _COMPACTED_ROWS = "root string, dataset string, snapshot_at timestamp_ntz, day date, record_no int, cells array<string>"
@@ -29,8 +29,7 @@ def compact(files: DataFrame, out_folder: str) -> DataFrame:
     snapshot's schema and, as ``kept_at``, the minute of the snapshot that stands for it. The job fails
     if a kept row wasn't written. Returns the snapshots and rows per dataset and day, before and after.
     """
-    fingerprint = F.sha2(F.to_json(F.struct("columns", "rows")), 256)
-    snapshots = materialize(readable_snapshots(files, with_rows=True).withColumn("fingerprint", fingerprint))
+    snapshots = materialize(readable_snapshots(files, with_rows=True).withColumn("fingerprint", _fingerprint()))
     described = snapshots.select("file_path", *SNAPSHOT, "day", "row_count", "columns", "arrow_schema", "fingerprint")
 
     repeats = F.col("previous.fingerprint") == F.col("fingerprint")
@@ -73,6 +72,22 @@ def restore(spark: SparkSession, compacted_folder: str) -> DataFrame:
     return map_rows(snapshots.select("file_path", *inputs), rebuild, inputs, "content binary", drop=inputs)
 
 
+def check_restorable(files: DataFrame, compacted_folder: str) -> DataFrame:
+    """Per readable snapshot among ``files``: its ``row_count``, and whether :func:`restore` gives it back the same."""
+    restored = parse_parquet(restore(files.sparkSession, compacted_folder), with_rows=True)
+    return (
+        readable_snapshots(files, with_rows=True)
+        .select("file_path", "row_count", _fingerprint().alias("original"))
+        .join(restored.select("file_path", _fingerprint().alias("restored")), "file_path", "left")
+        .select("file_path", "row_count", F.col("original").eqNullSafe(F.col("restored")).alias("is_restorable"))
+    )
+
+
+def _fingerprint() -> Column:
+    """A digest of a parsed file's column names, types and rows, all in order."""
+    return F.sha2(F.to_json(F.struct("columns", "rows")), 256)
+
+
 def retention_plan(files: DataFrame, keep_all_for: timedelta = 7 * DAY) -> DataFrame:
     """Give each file an ``action`` and the ``freed_bytes`` of carrying it out.
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranklake.functions.clock import HOUR, local_time, minute_of, run_stamp, time_slice
+from ranklake.functions.clock import HOUR, local_time, minute_of, run_stamp, seconds_between, time_slice
 from ranklake.functions.naming import SHOP, file_stem, snapshot_path
 from ranklake.loading.conversion import QUARANTINE_SCHEMA, convert, csv_files, is_readable, store_snapshots, unreadable
 from ranklake.operators.distribution import explode_range, shuffled, spread
@@ -80,6 +80,41 @@ def plan_loads(runs: DataFrame, writes: DataFrame, root: str = SHOP.prefix) -> D
     )
 
 
+def load_lags(runs: DataFrame, writes: DataFrame) -> DataFrame:
+    """Per write of a CSV file, its ``status`` and, if a run saw it, the first such ``run_id`` and the ``lag_seconds``.
+
+    The status is ``seen``, ``waiting`` for the next run, or ``overwritten`` before any run, which loses that export.
+    """
+    seen = visibility(runs, writes)
+    described = csv_files(writes).drop("content")
+    first_runs = seen.versions.withColumnRenamed("first_run", "run_no").join(seen.runs, ["folder", "run_no"])
+    current = last_per_group(described, _FILE, ["written_at", "file_id"]).withColumn("is_current", F.lit(True))
+    status = F.when(F.isnotnull("run_id"), "seen").when(F.col("is_current"), "waiting").otherwise("overwritten")
+    return (
+        described.join(first_runs.select("file_id", "run_id", "started_at"), "file_id", "left")
+        .join(current.select("file_id", "is_current"), "file_id", "left")
+        .withColumns({"status": status, "lag_seconds": seconds_between("written_at", "started_at")})
+        .select("file_id", *_FILE, "status", "run_id", "lag_seconds")
+    )
+
+
+def path_conflicts(runs: DataFrame, writes: DataFrame, root: str = SHOP.prefix) -> DataFrame:
+    """The snapshot paths that runs on several folders aim at, and the ``last_run_id``, whose file would stay."""
+    path = snapshot_path(F.lit(root), "started_at", file_stem("file_name"))
+    return (
+        files_seen(visibility(runs, writes))
+        .groupBy(path.alias("snapshot_path"), "folder")
+        .agg(F.count("*").alias("runs"), F.max(F.struct("started_at", "run_id")).alias("last"))
+        .groupBy("snapshot_path")
+        .agg(
+            F.count("*").alias("folder_count"),
+            F.sum("runs").alias("run_count"),
+            F.max("last")["run_id"].alias("last_run_id"),
+        )
+        .where(F.col("folder_count") > 1)
+    )
+
+
 def replay_full_loads(
     runs: DataFrame, writes: DataFrame, lake: str, quarantine: str, root: str = SHOP.prefix
 ) -> DataFrame:

@@ -53,6 +53,12 @@ def display_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution.resolve_loosely(requests, _tree(spark, data_dir))
 
 
+def group_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the group names that requests fail on, each with the group it was probably meant to be."""
+    requests = read_table(spark, data_dir, "crawl_requests").distinct()
+    return resolution.suggest_groups(requests, _tree(spark, data_dir))
+
+
 def dataset_name_collisions(spark: SparkSession, data_dir: str, shop: Shop = SHOP) -> DataFrame:
     """Find differently spelled requests whose exports would overwrite each other."""
     return resolution.name_collisions(_resolved(spark, data_dir, shop))

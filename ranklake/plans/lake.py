@@ -41,6 +41,14 @@ def lake_daily_compaction(spark: SparkSession, data_dir: str, out_dir: str | Non
     return upkeep.compact(_files(spark, data_dir), output_folder(spark, out_dir, "lake-compaction"))
 
 
+def lake_restore_check(spark: SparkSession, data_dir: str, compacted_dir: str | None = None) -> DataFrame:
+    """Prove that each snapshot can be rebuilt from a compacted lake, or a new compaction, before anyone deletes it."""
+    if compacted_dir is None:
+        compacted_dir = scratch_folder(spark)
+        lake_daily_compaction(spark, data_dir, compacted_dir)
+    return upkeep.check_restorable(_files(spark, data_dir), compacted_dir)
+
+
 def lake_retention(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Make a thinned-out copy of the lake: all of the last week, and one snapshot a day before that."""
     return upkeep.thin_out(_files(spark, data_dir), output_folder(spark, out_dir, "lake-retention"))

@@ -62,6 +62,16 @@ def csv_file_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.plan_loads(*_runs_and_writes(spark, data_dir))
 
 
+def export_load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long each CSV export waited for a loader run, and which were overwritten before any saw them."""
+    return runs.load_lags(*_runs_and_writes(spark, data_dir))
+
+
+def snapshot_path_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the snapshots that loads of different folders in one minute would overwrite for each other."""
+    return runs.path_conflicts(*_runs_and_writes(spark, data_dir))
+
+
 def csv_file_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every written CSV file before a load trips over it, and quarantine the unreadable ones."""
     parsed = parse_csv(spread(csv_files(read_table(spark, data_dir, "export_files"))))

@@ -38,6 +38,10 @@ verdicts AS (
     FROM name_labels WHERE name <> '' AND is_food IN (0, 1)
     GROUP BY name HAVING avg(is_food) <> 0.5
 ),
+csv_writes AS (
+    SELECT *, lead(written_at) OVER (PARTITION BY folder, file_name ORDER BY written_at, file_id) AS replaced_at
+    FROM export_files WHERE regexp_full_match(file_name, '[^./][^/]*\.csv')
+),
 tree_entries AS (
     SELECT group_name, group_code, (place - 1)::INTEGER AS position, sub.name AS sub_group_name,
            sub.sub_group_code, sub.display_name

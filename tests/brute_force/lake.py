@@ -124,6 +124,11 @@ def lake_daily_compaction(tables):
             yield *key, day, len(before), sum(before), len(after), sum(after)
 
 
+@expected_rows
+def lake_restore_check(tables):
+    return [(file.file_path, len(file.table), True) for file in readable_snapshots(tables)]
+
+
 @expected_rows
 def lake_retention(tables):
     latest = max((file.at for file in files(tables) if file.at), default=None)

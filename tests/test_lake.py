@@ -10,10 +10,10 @@ import pytest
 
 from ranklake.lake.audit import compare_with_copies
 from ranklake.lake.snapshots import read_lake
-from ranklake.lake.upkeep import restore, retention_plan, thin_out
+from ranklake.lake.upkeep import check_restorable, compact, restore, retention_plan, thin_out
 from ranklake.sources.parquet_files import cells_from_text, cells_to_text
 from tests.brute_force import lake
-from tests.helpers import as_tuples, files_under, frame, parquet_file, stored
+from tests.helpers import as_tuples, assert_same_rows, files_under, frame, parquet_file, stored
 
 
 @pytest.mark.parametrize(
@@ -41,6 +41,16 @@ def test_every_readable_snapshot_can_be_restored_after_compaction(spark, tables,
     assert restored == {snapshot.file_path: snapshot.table for snapshot in lake.readable_snapshots(tables)}
 
 
+def test_a_snapshot_that_changed_or_came_after_compaction_is_not_restorable(spark, tmp_path):
+    def lake_of(**values):
+        files = [(f"/r/2025/01/01/00/00/{name}.snappy.parquet", parquet_file({"v": values[name]})) for name in values]
+        return frame(spark, files, "lake_files")
+
+    compact(lake_of(same=[1], retyped=[1, 2]), str(tmp_path))
+    checked = check_restorable(lake_of(same=[1], retyped=[1.0, 2.0], new=[1, 2, 3]), str(tmp_path))
+    assert_same_rows(checked.drop("file_path"), [(1, True), (2, False), (3, False)])
+
+
 def test_migration_accounts_for_every_file(spark, awkward, tmp_path):
     awkward.run(spark, "lake_listing_migration", out_dir=str(tmp_path))
     skipped = dict(stored(tmp_path / "skipped", "file_path", "reason"))

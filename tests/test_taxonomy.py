@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from ranklake.crawl.resolution import UnknownGroupError, resolve
+from ranklake.crawl.resolution import UnknownGroupError, resolve, suggest_groups
 from ranklake.crawl.taxonomy import flatten
 from ranklake.functions.naming import Shop
 from ranklake.sources.taxonomy_yaml import read_taxonomy_yaml
@@ -61,6 +61,13 @@ def test_requests_resolve_for_any_shop(spark, groups):
     assert_same_rows(resolved.select("status", "url", "dataset"), expected.values())
 
 
+def test_a_group_is_suggested_for_exactly_one_typo(spark, groups):
+    expected = dict.fromkeys(["tool", "toools", "fools", "tolos", "otols", "toosl"], "tools")
+    expected |= dict.fromkeys(["too", "oolst", "", "과수원"])
+    requests = requests_for(spark, *((name, None) for name in [*expected, "tools", None]))
+    assert_same_rows(suggest_groups(requests, groups).drop("request_count"), expected.items())
+
+
 def test_strict_mode_fails_and_names_the_unknown_groups(spark, groups):
     requests = requests_for(spark, ("tools", "x"), ("toys", None), ("toys", "y"), (None, None))
     with pytest.raises(UnknownGroupError, match="Unknown groups: None, 'toys'$"):
