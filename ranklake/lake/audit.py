@@ -6,22 +6,27 @@ from pyspark.sql import functions as F
 from ranklake.functions.naming import original_of_copy
 from ranklake.operators.compare import comparison_report, differing_rows, tally_rows
 from ranklake.sinks.tables import write_table
-from ranklake.sources.parquet_files import parse_parquet
+from ranklake.sources.parquet_files import parse_parquet, parse_parquet_in_parts
 from ranklake.workspace import materialize
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Per file: whether all its rows can be read and match the footer's count, and what the footer states."""
-    return parse_parquet(files).select(
-        "file_path",
-        "status",
-        "size_bytes",
-        "row_count",
-        "column_count",
-        "row_group_count",
-        "codec",
-        F.col("columns.name").alias("column_names"),
-        "null_cells",
+def inspect_files(listed: DataFrame, root: str, path: str = "file_path") -> DataFrame:
+    """Per file of a listing: whether all its rows can be read and match the footer's count, and what that states.
+
+    A file is read at its ``path`` under ``root``, a large one by several tasks.
+    """
+    parts = parse_parquet_in_parts(listed.withColumn("size_bytes", F.col("file_size")), root, path)
+    problem = F.min(F.when(F.col("status") != "ok", F.col("status")))
+    is_complete = F.sum("rows_read") == F.max("row_count")
+    details = {
+        **{stated: F.max(stated) for stated in ("row_count", "column_count", "row_group_count", "codec")},
+        "column_names": F.max("columns.name"),
+        "null_cells": F.sum("null_cells"),
+    }
+    return parts.groupBy("file_path").agg(
+        F.coalesce(problem, F.when(is_complete, "ok").otherwise("corrupt")).alias("status"),
+        F.max("size_bytes").alias("size_bytes"),
+        *(F.when(problem.isNull() & is_complete, value).alias(name) for name, value in details.items()),
     )
 
 

@@ -16,7 +16,8 @@ from ranklake.operators.series import with_run_numbers
 from ranklake.sinks.files import parquet_bytes
 from ranklake.sinks.tables import write_table
 from ranklake.sources.archives import unpack_lake
-from ranklake.sources.parquet_files import cells_from_text, parse_parquet
+from ranklake.sources.cell_text import cells_from_text
+from ranklake.sources.parquet_files import parse_parquet
 from ranklake.workspace import materialize
 
 _COMPACTED_ROWS = "root string, dataset string, snapshot_at timestamp_ntz, day date, record_no int, cells array<string>"

@@ -1,31 +1,25 @@
-"""Which version of which file each loader run sees, and the loads that follow from that.
+"""Which version of which file each loader run sees, and the full loads that follow from that.
 
 A run sees, for each file of its folder, the last write at or before its start. Joining runs and
 writes by folder would pair every run with every write. Instead each folder's runs are numbered,
 and each write learns the range of run numbers that see it.
 """
 
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranklake.functions.clock import HOUR, local_time, minute_of, run_stamp, seconds_between, time_slice
+from ranklake.functions.clock import HOUR, run_stamp, seconds_between, time_slice
 from ranklake.functions.naming import SHOP, file_stem, snapshot_path
-from ranklake.loading.conversion import QUARANTINE_SCHEMA, convert, csv_files, is_readable, store_snapshots, unreadable
+from ranklake.loading.conversion import convert, csv_files, is_readable, store_snapshots, unreadable
 from ranklake.operators.distribution import explode_range, shuffled, spread
 from ranklake.operators.ranking import last_per_group
 from ranklake.operators.series import with_neighbours, with_running_total
-from ranklake.sinks.tables import BatchLog, write_table
+from ranklake.sinks.tables import write_table
 from ranklake.workspace import materialize
 
-_FILE = ["folder", "file_name"]
-_RECEIPT_SCHEMA = "run_id bigint, file_id bigint, folder string, dataset string, status string, record_count bigint"
-_LEDGER_SCHEMA = (
-    "run_id bigint, folder string, loaded_files bigint, unchanged_files bigint, rejected_files bigint, "
-    "loaded_records bigint"
-)
+FILE = ["folder", "file_name"]
 
 
 class Visibility(NamedTuple):
@@ -34,6 +28,11 @@ class Visibility(NamedTuple):
     runs: DataFrame
     versions: DataFrame
 
+    def first_runs(self) -> DataFrame:
+        """For each version's ``file_id``, the ``run_id`` and ``started_at`` of the first run that sees it."""
+        met = self.versions.withColumnRenamed("first_run", "run_no").join(self.runs, ["folder", "run_no"])
+        return met.select("file_id", "run_id", "started_at")
+
 
 def visibility(runs: DataFrame, writes: DataFrame) -> Visibility:
     """Number the runs and find the range of them that sees each write. Writes that no run sees are left out."""
@@ -49,7 +48,7 @@ def visibility(runs: DataFrame, writes: DataFrame) -> Visibility:
         "run_id", "folder", F.col("at").alias("started_at"), F.col("runs_so_far").alias("run_no")
     )
     versions = (
-        with_neighbours(counted.where(F.col("is_run") == 0), _FILE, "at", ["file_id", "runs_so_far"], HOUR)
+        with_neighbours(counted.where(F.col("is_run") == 0), FILE, "at", ["file_id", "runs_so_far"], HOUR)
         .select(
             *described.columns,
             (F.col("runs_so_far") + 1).alias("first_run"),
@@ -85,16 +84,14 @@ def load_lags(runs: DataFrame, writes: DataFrame) -> DataFrame:
 
     The status is ``seen``, ``waiting`` for the next run, or ``overwritten`` before any run, which loses that export.
     """
-    seen = visibility(runs, writes)
     described = csv_files(writes).drop("content")
-    first_runs = seen.versions.withColumnRenamed("first_run", "run_no").join(seen.runs, ["folder", "run_no"])
-    current = last_per_group(described, _FILE, ["written_at", "file_id"]).withColumn("is_current", F.lit(True))
+    current = last_per_group(described, FILE, ["written_at", "file_id"]).withColumn("is_current", F.lit(True))
     status = F.when(F.isnotnull("run_id"), "seen").when(F.col("is_current"), "waiting").otherwise("overwritten")
     return (
-        described.join(first_runs.select("file_id", "run_id", "started_at"), "file_id", "left")
+        described.join(visibility(runs, writes).first_runs(), "file_id", "left")
         .join(current.select("file_id", "is_current"), "file_id", "left")
         .withColumns({"status": status, "lag_seconds": seconds_between("written_at", "started_at")})
-        .select("file_id", *_FILE, "status", "run_id", "lag_seconds")
+        .select("file_id", *FILE, "status", "run_id", "lag_seconds")
     )
 
 
@@ -137,62 +134,3 @@ def replay_full_loads(
     to_store = snapshots.select("file_id", "started_at").join(converted, "file_id")
     store_snapshots(spread(to_store), lake, F.lit(root), "started_at")
     return snapshots.drop("started_at")
-
-
-def load_changes(runs: DataFrame, writes: DataFrame, out_folder: str, until: datetime | None = None) -> DataFrame:
-    """Carry out the runs that the ledger lacks, up to ``until``, loading only new or changed files. Returns the ledger.
-
-    Each export folder has its own root in ``lake``. Snapshots, ``quarantine`` and ``receipts`` (one
-    row per file handled) are written first and the ``ledger`` of runs last, so after a stop the
-    same call repeats only the unfinished runs and writes the same files again.
-    """
-    spark = runs.sparkSession
-    ledger = BatchLog(spark, f"{out_folder}/ledger", _LEDGER_SCHEMA)
-    seen = visibility(runs, writes.withColumn("digest", F.sha2("content", 256)))
-    due = seen.runs if until is None else seen.runs.where(F.col("started_at") <= local_time(until))
-    pending = materialize(due.join(ledger.read(), "run_id", "left_anti"))
-    if pending.isEmpty():
-        return ledger.read()
-
-    changes = materialize(_changes(seen.versions))
-    to_load = changes.join(pending, ["folder", "run_no"]).select("file_id", "run_id", "started_at")
-    converted = materialize(convert(spread(csv_files(writes).join(to_load, "file_id"))))
-    loaded = converted.where(is_readable()).withColumn("minute", minute_of("started_at"))
-    last_of_minute = last_per_group(loaded.drop("content"), ["folder", "dataset", "minute"], ["started_at", "run_id"])
-    store_snapshots(loaded.join(last_of_minute, "file_id", "left_semi"), f"{out_folder}/lake", "folder", "minute")
-
-    batch_id = len(ledger.batch_ids())
-    BatchLog(spark, f"{out_folder}/quarantine", QUARANTINE_SCHEMA).replace(unreadable(converted), batch_id)
-    BatchLog(spark, f"{out_folder}/receipts", _RECEIPT_SCHEMA).replace(converted, batch_id)
-    ledger.append(_run_totals(pending, changes, converted), batch_id)
-    return ledger.read()
-
-
-def _changes(versions: DataFrame) -> DataFrame:
-    """The versions whose bytes differ from what the run before saw, under the first run that sees them."""
-    is_new = F.isnull("previous")
-    return (
-        with_neighbours(versions, _FILE, "written_at", ["digest"], HOUR)
-        .where(is_new | ~F.col("previous.digest").eqNullSafe(F.col("digest")))
-        .select("file_id", "folder", F.col("first_run").alias("run_no"), is_new.cast("long").alias("new_files"))
-    )
-
-
-def _run_totals(runs: DataFrame, changes: DataFrame, converted: DataFrame) -> DataFrame:
-    """Count each run's files. Files never vanish, so a run sees as many as have been new up to it."""
-    arrivals = changes.groupBy("folder", "run_no").agg(F.sum("new_files").alias("new_files"))
-    events = runs.withColumn("new_files", F.lit(0)).unionByName(arrivals, allowMissingColumns=True)
-    files_so_far = with_running_total(
-        events, ["folder"], ["run_no", F.asc_nulls_first("run_id")], "new_files", block=F.floor(F.sqrt("run_no"))
-    )
-    handled = converted.groupBy("run_id").agg(
-        F.count_if(is_readable()).alias("loaded_files"),
-        F.count_if(~is_readable()).alias("rejected_files"),
-        F.sum("record_count").alias("loaded_records"),
-    )
-    return (
-        files_so_far.dropna(subset=["run_id"])
-        .join(handled, "run_id", "left")
-        .fillna(0)
-        .withColumn("unchanged_files", F.col("running_total") - F.col("loaded_files") - F.col("rejected_files"))
-    )

@@ -12,7 +12,6 @@ from ranklake.functions import clock, naming
 from ranklake.functions.listing import LISTING_FIELDS
 from ranklake.history.handover import exportable_rows
 from ranklake.history.views import distinct_rows
-from ranklake.lake.audit import inspect_files
 from ranklake.lake.snapshots import read_lake, readable_snapshots
 from ranklake.loading.conversion import convert, csv_files, is_readable
 from ranklake.loading.full import load_files
@@ -78,7 +77,7 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_footer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the rows, columns, row groups and codec of every sound Parquet file in the lake."""
-    sound = inspect_files(spread(read_table(spark, data_dir, "lake_files"))).where(is_readable())
+    sound = parse_parquet(spread(read_table(spark, data_dir, "lake_files"))).where(is_readable())
     return sound.select("file_path", "row_count", "column_count", "row_group_count", "codec")
 
 

@@ -9,10 +9,10 @@ from ranklake.crawl.exporting import export_saved_pages
 from ranklake.functions.naming import SHOP
 from ranklake.functions.text import FOOD_KEYWORDS
 from ranklake.lake.audit import inspect_files
-from ranklake.lake.snapshots import read_lake
+from ranklake.lake.snapshots import LISTING_LEVELS
 from ranklake.loading.full import load_folder
 from ranklake.loading.listing_files import label_json_listings
-from ranklake.sources.files import read_folder
+from ranklake.sources.files import list_files, read_folder
 from ranklake.workspace import output_folder
 
 
@@ -47,4 +47,4 @@ def load_csv_folder(
 
 def inspect_parquet_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Show the footer of every file in a folder tree, and whether all its rows can be read."""
-    return inspect_files(read_lake(spark, folder))
+    return inspect_files(list_files(spark, folder, LISTING_LEVELS, recursive=True), folder)

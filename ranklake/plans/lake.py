@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ranklake.lake import audit, migration, snapshots, upkeep
 from ranklake.operators.distribution import spread
-from ranklake.sources.archives import read_unpacked, unpack_lake
+from ranklake.sources.archives import find_unpacked, read_unpacked, unpack_lake
 from ranklake.sources.tables import read_table
 from ranklake.workspace import output_folder, scratch_folder
 
 
 def parquet_lake_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every file in the lake's folder tree in full and show its footer, to find damage before readers do."""
-    return audit.inspect_files(_folder_tree(spark, data_dir))
+    lake, inventory = _folder_tree(spark, data_dir)
+    found = find_unpacked(inventory, lake, snapshots.LISTING_LEVELS, recursive=True)
+    return audit.inspect_files(found, lake, "found_at")
 
 
 def verification_copy_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -23,7 +25,9 @@ def verification_copy_diff(spark: SparkSession, data_dir: str, out_dir: str | No
 def lake_listing_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move all listing snapshots into one table of fixed types that can be read by day and dataset."""
     out = output_folder(spark, out_dir, "lake-migration")
-    return migration.migrate_listings(_folder_tree(spark, data_dir), out).drop("day")
+    lake, inventory = _folder_tree(spark, data_dir)
+    files = read_unpacked(inventory, lake, snapshots.LISTING_LEVELS, recursive=True)
+    return migration.migrate_listings(files, out).drop("day")
 
 
 def lake_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +62,6 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "lake_files"))
 
 
-def _folder_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def _folder_tree(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     lake = scratch_folder(spark)
-    inventory = unpack_lake(read_table(spark, data_dir, "lake_files"), lake)
-    return read_unpacked(inventory, lake, snapshots.LISTING_LEVELS, recursive=True)
+    return lake, unpack_lake(read_table(spark, data_dir, "lake_files"), lake)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.functions.text import FOOD_KEYWORDS
-from ranklake.loading import full, listing_files, runs
+from ranklake.loading import full, incremental, listing_files, runs
 from ranklake.loading.conversion import csv_files, is_readable, unreadable
 from ranklake.operators.batching import time_cuts
 from ranklake.operators.distribution import spread
@@ -53,8 +53,8 @@ def resumable_incremental_load(
     out = output_folder(spark, out_dir, "incremental-load")
     load_runs, writes = _runs_and_writes(spark, data_dir)
     for cut in time_cuts([load_runs.select("started_at")], batches):
-        runs.load_changes(load_runs, writes, out, until=cut)
-    return runs.load_changes(load_runs, writes, out)
+        incremental.load_changes(load_runs, writes, out, until=cut)
+    return incremental.load_changes(load_runs, writes, out)
 
 
 def csv_file_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def find_unpacked(inventory: DataFrame, root: str, levels: int, recursive: bool
 
 def read_unpacked(inventory: DataFrame, root: str, levels: int, recursive: bool = False) -> DataFrame:
     """Give each inventory row the ``content`` of its file under ``root``, or null if there is none."""
-    found = share_out(find_unpacked(inventory, root, levels, recursive), "stored_at")
+    found = share_out(find_unpacked(inventory, root, levels, recursive))
     return with_content(found, root, "found_at").drop("stored_at", "found_at")
 
 

@@ -7,6 +7,7 @@ A loader must load those and an audit must report them, so this listing hides no
 import posixpath
 import re
 from collections.abc import Iterator
+from contextlib import AbstractContextManager, nullcontext
 from itertools import batched
 from urllib.parse import quote
 
@@ -41,6 +42,16 @@ class Folder:
         filesystem, base = self._opened
         return filesystem, base.rstrip("/") + path or "/"
 
+    def open(self, path: str | None) -> AbstractContextManager[pa.NativeFile | None]:
+        """The file for reading in a ``with`` block, or None if the path is null, gone or forbidden."""
+        if path is None:
+            return nullcontext()
+        filesystem, location = self.locate(path)
+        try:
+            return filesystem.open_input_file(location)
+        except (FileNotFoundError, PermissionError):
+            return nullcontext()
+
 
 def list_files(spark: SparkSession, root: str, levels: int = 1, recursive: bool = False) -> DataFrame:
     """``file_path`` and ``file_size`` of the files in the first ``levels`` of ``root``, and below if ``recursive``.
@@ -55,12 +66,12 @@ def list_files(spark: SparkSession, root: str, levels: int = 1, recursive: bool
     return materialize(_open_folders(entries, folder, recursive).where(~F.col("is_folder")).drop("is_folder"))
 
 
-def share_out(listed: DataFrame, path: str = "file_path") -> DataFrame:
+def share_out(listed: DataFrame) -> DataFrame:
     """Partition listed files so that every core has work and no task reads much more than a split's worth."""
     spark = listed.sparkSession
     work = listed.agg(F.sum(F.col("file_size") + _OPEN_COST)).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, work // split_bytes(spark))
-    return listed.drop("file_size").repartition(tasks, path)
+    return listed.drop("file_size").repartition(tasks)
 
 
 def with_content(files: DataFrame, root: str, path: str = "file_path") -> DataFrame:
@@ -68,14 +79,8 @@ def with_content(files: DataFrame, root: str, path: str = "file_path") -> DataFr
     folder = Folder(files.sparkSession, root)
 
     def read(file_path: str | None) -> dict:
-        if file_path is None:
-            return {}
-        filesystem, location = folder.locate(file_path)
-        try:
-            with filesystem.open_input_file(location) as stream:
-                return {"content": stream.read()}
-        except (FileNotFoundError, PermissionError):
-            return {}
+        with folder.open(file_path) as source:
+            return {} if source is None else {"content": source.read()}
 
     return map_rows(files, read, [path], "content binary")
 

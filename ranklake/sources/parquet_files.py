@@ -4,22 +4,24 @@ Spark's Parquet source needs one schema for all files and shows no footers. Here
 file inside a task and hands its rows to Spark as arrays of text, which fit one table whatever their types.
 """
 
-import json
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ranklake.jvm import split_bytes
 from ranklake.operators.per_row import map_rows
+from ranklake.sources.cell_text import cells_to_text
+from ranklake.sources.files import Folder, share_out
 
 ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string()}
 
 _TYPE_NAMES = {"int64": "bigint", "bool": "boolean", "large_string": "string", "string_view": "string"}
-_DESCRIPTION = (
-    "status string, size_bytes bigint, row_count bigint, column_count int, row_group_count int, codec string, "
-    "columns array<struct<name: string, data_type: string>>, null_cells bigint"
-)
+_DESCRIPTION = """
+    status string, row_count bigint, column_count int, row_group_count int, codec string,
+    columns array<struct<name: string, data_type: string>>, rows_read bigint, null_cells bigint
+"""
 
 
 def parse_parquet(files: DataFrame, with_rows: bool = False) -> DataFrame:
@@ -27,59 +29,71 @@ def parse_parquet(files: DataFrame, with_rows: bool = False) -> DataFrame:
 
     ``status`` is ``missing``, ``empty``, ``corrupt`` (also if fewer or more rows come out than the footer
     states) or ``ok``. Sound files have ``row_count``, ``column_count`` (leaves), ``row_group_count``,
-    ``codec``, their top-level ``columns`` and ``null_cells``. ``with_rows`` adds the text of all ``rows``,
-    and the ``arrow_schema`` with which :func:`cells_from_text` restores them.
+    ``codec``, their top-level ``columns``, ``rows_read`` and ``null_cells``. ``with_rows`` adds the text
+    of all ``rows``, and the ``arrow_schema`` by which they can be restored.
     """
 
     def read(content: bytes | None) -> dict:
         if content is None:
             return {"status": "missing"}
-        try:
-            file = pq.ParquetFile(pa.BufferReader(content), page_checksum_verification=True)
-            table = file.read(use_threads=False)
-            table.validate(full=True)
-        except MemoryError:
-            raise
-        except (pa.ArrowException, OSError, ValueError):
-            table = None
-        if table is None or table.num_rows != file.metadata.num_rows:
-            return {"status": "corrupt" if content else "empty", "size_bytes": len(content)}
-        description = {"status": "ok", "size_bytes": len(content), **_describe(file.metadata, table)}
-        if with_rows:
-            description["rows"] = _text_rows(table)
-            description["arrow_schema"] = table.schema.remove_metadata().serialize().to_pybytes()
-        return description
+        found = _read_part(pa.BufferReader(content), 0, 1, with_rows)
+        return found if found.get("rows_read") == found.get("row_count") else {"status": "corrupt"}
 
     schema = _DESCRIPTION + (", rows array<array<string>>, arrow_schema binary" if with_rows else "")
     return map_rows(files, read, ["content"], schema, drop=["content"])
 
 
-def cells_to_text(cells: pa.ChunkedArray) -> pa.ChunkedArray:
-    """Text for a column's cells that is equal exactly if the values are. Nested and binary values become JSON."""
-    text = cells.cast(_stand_in(cells.type, False)).cast(_stand_in(cells.type, True))
-    if text.type == pa.string():
-        return text
-    encode = json.JSONEncoder(ensure_ascii=False, default=lambda binary: {"": binary.hex()}).encode
-    return pa.chunked_array([[None if cell is None else encode(cell) for cell in text.to_pylist()]], pa.string())
-
-
-def cells_from_text(cells: list[str | None], data_type: pa.DataType) -> pa.Array:
-    """The inverse of :func:`cells_to_text`."""
-    text_type = _stand_in(data_type, True)
-    if text_type != pa.string():
-        decode = json.JSONDecoder(object_hook=lambda item: bytes.fromhex(item[""]) if "" in item else item).decode
-        cells = [cell and _with_tuples(decode(cell)) for cell in cells]
-    return _with_nulls_inside(pa.array(cells, text_type)).cast(_stand_in(data_type, False)).cast(data_type)
+def parse_parquet_in_parts(listed: DataFrame, root: str, path: str = "file_path") -> DataFrame:
+    """Like :func:`parse_parquet`, for listed files of any size, with one row for each part of a file.
 
-
-def _describe(footer: pq.FileMetaData, table: pa.Table) -> dict:
+    A file has a part for every split's worth of its ``file_size``, and the parts share out its row
+    groups. ``status``, ``rows_read`` and ``null_cells`` are those of the part, for the caller to combine.
+    """
+    folder = Folder(listed.sparkSession, root)
+
+    def read(file_path: str | None, part: int, parts: int) -> dict:
+        with folder.open(file_path) as source:
+            if source is None:
+                return {"status": "missing"}
+            return _read_part(source if parts > 1 else pa.BufferReader(source.read()), part, parts, with_rows=False)
+
+    parts = F.greatest(F.ceil(F.col("file_size") / split_bytes(listed.sparkSession)), F.lit(1))
+    pieces = (
+        listed.withColumn("parts", parts)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("file_size", F.ceil(F.col("file_size") / F.col("parts")))
+    )
+    return map_rows(share_out(pieces), read, [path, "part", "parts"], _DESCRIPTION, drop=["part", "parts"])
+
+
+def _read_part(source: pa.NativeFile, part: int, parts: int, with_rows: bool) -> dict:
+    """Read the footer and every ``parts``-th row group, one at a time."""
+    rows_read, null_cells, rows = 0, 0, []
+    try:
+        file = pq.ParquetFile(source, page_checksum_verification=True)
+        footer, schema = file.metadata, file.schema_arrow
+        for group in range(part, footer.num_row_groups, parts):
+            table = file.read_row_group(group, use_threads=False)
+            table.validate(full=True)
+            rows_read += table.num_rows
+            null_cells += sum(column.null_count for column in table.columns)
+            rows += _text_rows(table) if with_rows else []
+    except (pa.ArrowException, OSError, ValueError) as error:
+        # Trouble with the machine or the file system says nothing about the file, so the task is tried again.
+        if isinstance(error, MemoryError) or getattr(error, "errno", None):
+            raise
+        return {"status": "corrupt" if source.size() else "empty"}
     return {
+        "status": "ok",
         "row_count": footer.num_rows,
         "column_count": footer.num_columns,
         "row_group_count": footer.num_row_groups,
-        "codec": footer.row_group(0).column(0).compression if footer.num_rows and footer.num_columns else None,
-        "columns": [(field.name, _type_name(field.type)) for field in table.schema],
-        "null_cells": sum(column.null_count for column in table.columns),
+        "codec": footer.row_group(0).column(0).compression if rows_read and footer.num_columns else None,
+        "columns": [(field.name, _type_name(field.type)) for field in schema],
+        "rows_read": rows_read,
+        "null_cells": null_cells,
+        "rows": rows,
+        "arrow_schema": schema.remove_metadata().serialize().to_pybytes(),
     }
 
 
@@ -91,43 +105,3 @@ def _type_name(data_type: pa.DataType) -> str:
 def _text_rows(table: pa.Table) -> list[list[str | None]]:
     columns = [cells_to_text(column).to_numpy() for column in table.columns]
     return np.column_stack(columns).tolist() if columns else []
-
-
-def _stand_in(data_type: pa.DataType, as_text: bool) -> pa.DataType:
-    """The same nesting with times as plain counts, or with all leaves but binary ones ``as_text``."""
-    if isinstance(data_type, pa.BaseExtensionType):
-        return _stand_in(data_type.storage_type, as_text)
-    if pa.types.is_dictionary(data_type):
-        return _stand_in(data_type.value_type, as_text)
-    if pa.types.is_struct(data_type):
-        return pa.struct([(field.name, _stand_in(field.type, as_text)) for field in data_type])
-    if pa.types.is_map(data_type):
-        return pa.map_(_stand_in(data_type.key_type, as_text), _stand_in(data_type.item_type, as_text))
-    if pa.types.is_nested(data_type):
-        return pa.list_(_stand_in(data_type.value_type, as_text))
-    if "binary" in str(data_type):
-        return pa.binary()
-    if as_text:
-        return pa.string()
-    if pa.types.is_time(data_type) or pa.types.is_duration(data_type):
-        return pa.int32() if data_type.bit_width == 32 else pa.int64()
-    return data_type
-
-
-def _with_nulls_inside(array: pa.Array) -> pa.Array:
-    """Arrow fills the fields of a null struct with empty strings, which no cast to a number accepts."""
-    if pa.types.is_struct(array.type):
-        fields = [_with_nulls_inside(field) for field in array.flatten()]
-        return pa.StructArray.from_arrays(fields, fields=list(array.type), mask=array.is_null())
-    if pa.types.is_map(array.type):
-        return pa.MapArray.from_arrays(array.offsets, array.keys, _with_nulls_inside(array.items), mask=array.is_null())
-    if pa.types.is_list(array.type):
-        return pa.ListArray.from_arrays(array.offsets, _with_nulls_inside(array.values), mask=array.is_null())
-    return array
-
-
-def _with_tuples(value: object) -> object:
-    """Arrow takes the entries of a map only as tuples."""
-    if isinstance(value, dict):
-        return {key: _with_tuples(item) for key, item in value.items()}
-    return tuple(map(_with_tuples, value)) if isinstance(value, list) else value

@@ -12,7 +12,7 @@ from ranklake.functions.clock import HOUR, local_time, to_instant
 from ranklake.jvm import exists, rename
 from ranklake.operators.batching import split_at, time_cuts
 from ranklake.operators.distribution import spread
-from ranklake.session import overridden
+from ranklake.streaming.running import more_to_come
 
 ALLOWED_DELAY = HOUR
 
@@ -106,8 +106,7 @@ def replay(
         for feed, (rows, arrival) in zip(feeds, tables):
             feed.deliver(spread(split_at(rows, arrival, cuts)[number], arrival), f"delivery-{number}")
 
-    # More is about to come, so the next start can emit what an extra, empty micro-batch would emit now.
-    with overridden(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+    with more_to_come():
         for number in range(len(cuts)):
             deliver(number)
             job(*feeds)

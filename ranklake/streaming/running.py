@@ -1,6 +1,9 @@
 """Running a stream over what is available, from and to its checkpoint."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,6 +28,9 @@ _MOUNTED_FOLDER_DEFAULTS = {
     ),
 }
 
+_emits_at_end = ContextVar("emits_at_end", default=True)
+_starting = Lock()
+
 
 def append_to_table(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Append the stream's new rows to a Parquet table exactly once, and return the table."""
@@ -54,12 +60,29 @@ def for_each_batch(
     _run(spark, stream.writeStream.foreachBatch(handle_stored), checkpoint)
 
 
+@contextmanager
+def more_to_come() -> Iterator[None]:
+    """Let the streams in a ``with`` block skip their closing micro-batch without data.
+
+    What it would have emitted then comes with their next start.
+    """
+    token = _emits_at_end.set(False)
+    try:
+        yield
+    finally:
+        _emits_at_end.reset(token)
+
+
 def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     defaults = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     if qualified(spark, checkpoint).startswith("file:"):
         defaults |= _MOUNTED_FOLDER_DEFAULTS
-    with overridden(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    # A query copies the session's settings when it starts, so they are changed only for that moment.
+    with _starting:
+        settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(_emits_at_end.get())
+        with overridden(spark, settings):
+            query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -9,7 +9,9 @@ import pytest
 from ranklake.__main__ import build_parser, main
 from ranklake.functions.naming import Shop
 from ranklake.plans import all_jobs
-from tests.helpers import files_under, item_html, page_html, parquet_file, stored, write_tree
+from ranklake.plans.folders import inspect_parquet_folder
+from ranklake.session import overridden
+from tests.helpers import assert_same_rows, files_under, item_html, page_html, parquet_file, stored, write_tree
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -77,6 +79,18 @@ def test_every_file_of_a_tree_is_inspected_whatever_its_name(tmp_path):
     ]
 
 
+def test_a_large_file_is_inspected_in_parts_and_damage_in_any_part_counts(spark, tmp_path):
+    values = [None if number % 10 == 0 else f"value {number}" for number in range(5000)]
+    sound = parquet_file({"a": values}, row_group_size=700, write_page_checksum=True)
+    damaged = sound[: len(sound) // 2] + bytes(50) + sound[len(sound) // 2 + 50 :]
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        report = inspect_parquet_folder(spark, write_tree(tmp_path, {"sound": sound, "damaged": damaged}))
+    assert_same_rows(
+        report.select("file_path", "status", "size_bytes", "row_count", "null_cells"),
+        [("/sound", "ok", len(sound), 5000, 500), ("/damaged", "corrupt", len(sound), None, None)],
+    )
+
+
 def test_every_job_is_a_documented_command():
     parser = build_parser()
     assert all(name in parser.format_help() for name in all_jobs())

@@ -11,7 +11,7 @@ import pytest
 from ranklake.lake.audit import compare_with_copies
 from ranklake.lake.snapshots import read_lake
 from ranklake.lake.upkeep import check_restorable, compact, restore, retention_plan, thin_out
-from ranklake.sources.parquet_files import cells_from_text, cells_to_text
+from ranklake.sources.cell_text import cells_from_text, cells_to_text
 from tests.brute_force import lake
 from tests.helpers import as_tuples, assert_same_rows, files_under, frame, parquet_file, stored
 

@@ -6,7 +6,8 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from ranklake.loading.runs import load_changes, replay_full_loads
+from ranklake.loading.incremental import load_changes
+from ranklake.loading.runs import replay_full_loads
 from ranklake.sinks.tables import BatchLog
 from tests.helpers import assert_same_rows, files_under, frame, stopped_at, stored
 
@@ -56,7 +57,8 @@ def test_an_incremental_load_resumes_with_only_the_remaining_work(runs_and_write
     assert_same_rows(ledger, [(1, "f", 2, 0, 0, 2), (2, "f", 1, 0, 1, 1), (3, "f", 0, 2, 0, 0), (4, "f", 1, 1, 0, 1)])
     assert values_by_minute(hour) == {"00/a": [3], "00/b": [2], "02/b": [6]}
     assert (hour / "00/b.snappy.parquet").stat().st_mtime_ns == first_written
-    assert stored(tmp_path / "receipts", "file_id") == [(1,), (2,), (3,), (4,), (6,)]
+    actions = ["loaded", "loaded", "loaded", "rejected", "unchanged", "loaded"]
+    assert stored(tmp_path / "receipts", "file_id", "action") == list(enumerate(actions, 1))
     assert stored(tmp_path / "quarantine", "file_id", "content") == [(4, b'v\n"cut')]
 
 
