@@ -7,7 +7,7 @@ from ranklake.functions.clock import DAY
 from ranklake.functions.naming import snapshot_fields
 from ranklake.operators.ranking import last_per_group
 from ranklake.operators.series import with_neighbours
-from ranklake.sources.files import list_files, share_out, with_content
+from ranklake.sources.files import list_files, read_listed
 from ranklake.sources.parquet_files import ARROW_TYPES, parse_parquet
 from ranklake.workspace import materialize
 
@@ -20,7 +20,7 @@ LISTING_LEVELS = 5
 
 def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     """The ``file_path`` and ``content`` of every file in a lake's folder tree."""
-    return with_content(share_out(list_files(spark, lake, LISTING_LEVELS, recursive=True)), lake)
+    return read_listed(list_files(spark, lake, LISTING_LEVELS, recursive=True), lake)
 
 
 def with_snapshot_fields(files: DataFrame) -> DataFrame:

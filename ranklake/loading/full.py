@@ -4,47 +4,38 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.functions import ColumnOrName
 from ranklake.functions.clock import local_time
-from ranklake.functions.naming import copy_path, snapshot_path, storable
-from ranklake.loading.conversion import convert, is_readable, store_snapshots, unreadable
+from ranklake.functions.naming import copy_path, file_stem, snapshot_path, storable
+from ranklake.loading.conversion import convert, is_readable, unreadable
+from ranklake.loading.large_files import load_chunks, split_csv
+from ranklake.session import MAX_CSV_BYTES
 from ranklake.sinks.files import write_files
 from ranklake.sinks.tables import write_table
-from ranklake.sources.files import read_folder, with_content
+from ranklake.sources.files import list_folder, read_listed, with_content
 from ranklake.sources.parquet_files import ARROW_TYPES, parse_parquet
 from ranklake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+_OUTCOME_SCHEMA = """
+    folder string, file_name string, dataset string, paths array<string>,
+    status string, column_count int, record_count bigint, missing_cells bigint
+"""
+
 
 def load_files(
-    files: DataFrame,
-    lake: str,
-    run_time: datetime,
-    root: ColumnOrName,
-    quarantine: str,
-    text_columns: Sequence[str] = (),
-    with_copies: bool = False,
+    files: DataFrame, lake: str, run_time: datetime, root: ColumnOrName, quarantine: str, with_copies: bool = False
 ) -> DataFrame:
     """Store CSV files (``file_name``, ``content``) in the lake under their ``root`` and the minute of ``run_time``.
 
     Unreadable files go to the ``quarantine`` table. ``with_copies`` also writes a verification copy of
     each snapshot. Returns the stored files, each with its ``file_path`` in the lake.
     """
-    converted = materialize(convert(files, text_columns))
-    rejected_count = write_table(unreadable(converted), quarantine).count()
-    if rejected_count:
-        logger.warning("%d CSV files are unreadable; see %s", rejected_count, quarantine)
-
-    stored = converted.where(is_readable())
-    time = local_time(run_time)
-    store_snapshots(stored, lake, root, time)
-    if with_copies:
-        write_files(stored.withColumn("file_path", copy_path(storable(root), time, storable("dataset"))), lake)
-    return stored.withColumn("file_path", snapshot_path(storable(root), time, storable("dataset"))).drop("content")
+    return _store(convert(files.withColumn("paths", _paths(root, run_time, with_copies))), lake, quarantine)
 
 
 def load_folder(
@@ -57,10 +48,40 @@ def load_folder(
     text_columns: Sequence[str] = (),
     with_copies: bool = False,
 ) -> DataFrame:
-    """Run :func:`load_files` on the CSV files that lie directly in ``folder``."""
+    """Like :func:`load_files`, for the CSV files that lie directly in ``folder``, whatever their size.
+
+    All ordinary files are converted in one job. Each large one is a job of its own, and its snapshot
+    is a folder of Parquet parts. The ``text_columns`` are stored as strings whatever they hold.
+    """
     logger.info("Loading %s as of %s", folder, run_time)
-    files = read_folder(spark, folder, "csv")
-    return load_files(files, lake, run_time, F.lit(root), quarantine, text_columns, with_copies)
+    listed = list_folder(spark, folder, "csv").withColumn("paths", _paths(F.lit(root), run_time, with_copies))
+    is_large = F.col("file_size") > MAX_CSV_BYTES.of(spark)
+    converted = convert(read_listed(listed.where(~is_large), folder), text_columns)
+
+    outcomes = []
+    for file in listed.where(is_large).withColumn("dataset", file_stem("file_name")).toLocalIterator():
+        chunks = split_csv(spark, folder, file.file_path, file.file_size)
+        outcome = load_chunks(chunks, [lake + path for path in file.paths], text_columns)
+        outcomes.append((file.folder, file.file_name, file.dataset, file.paths, *outcome))
+    if outcomes:
+        converted = converted.unionByName(spark.createDataFrame(outcomes, _OUTCOME_SCHEMA), allowMissingColumns=True)
+    return _store(converted, lake, quarantine)
+
+
+def _paths(root: ColumnOrName, run_time: datetime, with_copies: bool) -> Column:
+    """Where in the lake a file goes: its snapshot path, and then that of its copy if it gets one."""
+    place = storable(root), local_time(run_time), storable(file_stem("file_name"))
+    return F.array(snapshot_path(*place), copy_path(*place)) if with_copies else F.array(snapshot_path(*place))
+
+
+def _store(converted: DataFrame, lake: str, quarantine: str) -> DataFrame:
+    converted = materialize(converted)
+    rejected_count = write_table(unreadable(converted), quarantine).count()
+    if rejected_count:
+        logger.warning("%d CSV files are unreadable; see %s", rejected_count, quarantine)
+    stored = converted.where(is_readable())
+    write_files(stored.withColumn("file_path", F.explode("paths")), lake)
+    return stored.withColumn("file_path", F.col("paths")[0]).drop("paths", "content")
 
 
 def stored_cells(stored: DataFrame, lake: str, keys: Sequence[str]) -> DataFrame:

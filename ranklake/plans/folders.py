@@ -12,20 +12,21 @@ from ranklake.lake.audit import inspect_files
 from ranklake.lake.snapshots import LISTING_LEVELS
 from ranklake.loading.full import load_folder
 from ranklake.loading.listing_files import label_json_listings
-from ranklake.sources.files import list_files, read_folder
+from ranklake.sources.files import list_files, list_folder, read_listed
 from ranklake.workspace import output_folder
 
 
 def export_html_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Export the top products of each saved HTML page as JSON, CSV and Parquet files of the same name."""
-    return export_saved_pages(read_folder(spark, folder, "html"), output_folder(spark, out_dir, "exports"))
+    files = read_listed(list_folder(spark, folder, "html"), folder)
+    return export_saved_pages(files, output_folder(spark, out_dir, "exports"))
 
 
 def label_json_folder(
     spark: SparkSession, folder: str, out_dir: str | None = None, keywords: Sequence[str] = FOOD_KEYWORDS
 ) -> DataFrame:
     """Write each exported JSON file of a folder again, with a keyword label on every product."""
-    files = read_folder(spark, folder, "json")
+    files = read_listed(list_folder(spark, folder, "json"), folder)
     return label_json_listings(files, output_folder(spark, out_dir, "labels"), keywords)
 
 

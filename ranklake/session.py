@@ -29,6 +29,8 @@ class Limit(NamedTuple):
 MAX_BROADCAST_BYTES = Limit("spark.ranklake.maxBroadcastBytes", 32 * 1024 * 1024)
 # Above this many rows a group is ordered in slices by several tasks instead of by one.
 MAX_GROUP_ROWS = Limit("spark.ranklake.maxGroupRows", 20_000)
+# Above this size a CSV file in a folder is loaded in chunks by several tasks, and stored as a folder of parts.
+MAX_CSV_BYTES = Limit("spark.ranklake.maxCsvBytes", 8 * 1024 * 1024)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

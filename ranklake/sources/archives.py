@@ -12,7 +12,7 @@ from ranklake.functions.naming import storable
 from ranklake.operators.distribution import spread
 from ranklake.operators.ranking import last_per_group
 from ranklake.sinks.files import write_files
-from ranklake.sources.files import list_files, share_out, with_content
+from ranklake.sources.files import list_files, read_listed
 
 
 def current_files(writes: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ def find_unpacked(inventory: DataFrame, root: str, levels: int, recursive: bool
 
 def read_unpacked(inventory: DataFrame, root: str, levels: int, recursive: bool = False) -> DataFrame:
     """Give each inventory row the ``content`` of its file under ``root``, or null if there is none."""
-    found = share_out(find_unpacked(inventory, root, levels, recursive))
-    return with_content(found, root, "found_at").drop("stored_at", "found_at")
+    found = find_unpacked(inventory, root, levels, recursive)
+    return read_listed(found, root, "found_at").drop("stored_at", "found_at")
 
 
 def _unpack(files: DataFrame, root: str) -> DataFrame:

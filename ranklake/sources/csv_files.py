@@ -4,7 +4,8 @@ Spark's CSV source applies one schema to all files, matches columns by position
 quoting. Here every file is judged, split and typed by itself, within its row and without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,33 +97,41 @@ def explode_records(parsed: DataFrame, keep: Sequence[str], fields: Sequence[str
     )
 
 
-def typed_columns(text_columns: Sequence[str] = ()) -> Column:
-    """The columns of a parsed file, each as ``name``, ``data_type`` and the text of its ``cells``.
+def column_name(header_field: Column, place: Column) -> Column:
+    """The header field, or a name made of its place if it is empty."""
+    return F.when(header_field == "", F.concat(F.lit("Unnamed: "), place)).otherwise(header_field)
+
+
+def column_type(name: Column, for_all_cells: Callable[[Callable], Column], text_columns: Sequence[str]) -> Column:
+    """The narrowest of bigint (no cell missing), double, boolean and string that holds every cell of a column.
 
-    The type is the narrowest of bigint (no cell missing), double, boolean and string that holds
-    every cell. The ``text_columns`` stay strings whatever they hold.
+    ``for_all_cells`` tells whether a test holds for them all. The ``text_columns`` stay strings whatever they hold.
     """
 
-    def column(name: Column, number: Column) -> Column:
-        return F.struct(
-            F.when(name == "", F.concat(F.lit("Unnamed: "), number)).otherwise(name).alias("name"),
-            F.transform("records", lambda record: F.get(record, number)).alias("cells"),
-        )
+    def all_match(pattern: str, if_missing: bool) -> Column:
+        return for_all_cells(lambda cell: F.coalesce(cell.rlike(pattern), F.lit(if_missing)))
 
-    def typed(untyped: Column) -> Column:
-        def all_match(pattern: str, if_missing: bool) -> Column:
-            return F.forall(untyped["cells"], lambda cell: F.coalesce(cell.rlike(pattern), F.lit(if_missing)))
+    return (
+        F.when(name.isin(*text_columns), "string")
+        .when(all_match(_WHOLE_NUMBER, False), "bigint")
+        .when(all_match(_DECIMAL_NUMBER, True), "double")
+        .when(all_match(_TRUTH_VALUE, True), "boolean")
+        .otherwise("string")
+    )
 
-        data_type = (
-            F.when(untyped["name"].isin(*text_columns), "string")
-            .when(all_match(_WHOLE_NUMBER, False), "bigint")
-            .when(all_match(_DECIMAL_NUMBER, True), "double")
-            .when(all_match(_TRUTH_VALUE, True), "boolean")
-            .otherwise("string")
-        )
-        return untyped.withField("data_type", data_type)
 
-    return F.transform(F.transform("header", column), typed)
+def typed_columns(text_columns: Sequence[str] = ()) -> Column:
+    """The columns of a parsed file, each as ``name``, the text of its ``cells`` and its ``data_type``."""
+
+    def untyped(header_field: Column, place: Column) -> Column:
+        cells = F.transform("records", lambda record: F.get(record, place))
+        return F.struct(column_name(header_field, place).alias("name"), cells.alias("cells"))
+
+    def typed(column: Column) -> Column:
+        data_type = column_type(column["name"], partial(F.forall, column["cells"]), text_columns)
+        return column.withField("data_type", data_type)
+
+    return F.transform(F.transform("header", untyped), typed)
 
 
 def recode_to_utf8(files: DataFrame, fallback: str) -> DataFrame:

@@ -85,11 +85,16 @@ def with_content(files: DataFrame, root: str, path: str = "file_path") -> DataFr
     return map_rows(files, read, [path], "content binary")
 
 
-def read_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The ``folder`` name, ``file_name`` and ``content`` of each file that ``*.<extension>`` finds in a folder."""
-    listed = list_files(spark, folder).withColumn("file_name", F.substr("file_path", F.lit(2)))
-    files = with_content(share_out(listed.where(has_extension("file_name", extension))), folder)
-    return files.select(F.lit(posixpath.basename(qualified(spark, folder))).alias("folder"), "file_name", "content")
+def list_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """List the files that ``*.<extension>`` finds in a folder, also by ``folder`` name and ``file_name``."""
+    folder_name = posixpath.basename(qualified(spark, folder))
+    names = {"folder": F.lit(folder_name), "file_name": F.substr("file_path", F.lit(2))}
+    return list_files(spark, folder).withColumns(names).where(has_extension("file_name", extension))
+
+
+def read_listed(listed: DataFrame, root: str, path: str = "file_path") -> DataFrame:
+    """Replace the ``file_size`` in a listing by each file's ``content``."""
+    return with_content(share_out(listed), root, path)
 
 
 def read_html_folder(spark: SparkSession, folder: str) -> DataFrame:

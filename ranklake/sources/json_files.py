@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame
 from ranklake.operators.per_row import map_rows
 
 
+class _Number(str):
+    """A JSON number as it was written."""
+
+
 def parse_json(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Read the ``content`` of each file, adding ``status`` and, if that is ``ok``, its ``records``.
 
@@ -21,28 +25,26 @@ def parse_json(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
 
     def read(content: bytes | None) -> dict:
-        status, objects = _decode(content)
-        if objects is None:
-            return {"status": status, "content": content}
-        return {"status": status, "records": [tuple(_as_text(item.get(field)) for field in fields) for item in objects]}
+        status, records = _decode(content, fields)
+        return {"status": status, "records": records, "content": content if records is None else None}
 
     record = ", ".join(f"`{field}`: string" for field in fields)
     schema = f"content binary, status string, records array<struct<{record}>>"
     return map_rows(files, read, ["content"], schema, drop=["content"])
 
 
-def _decode(content: bytes | None) -> tuple[str, list[dict] | None]:
+def _decode(content: bytes | None, fields: Sequence[str]) -> tuple[str, list[tuple] | None]:
     if content is None:
         return "no_content", None
     try:
-        document = json.loads(content.decode("utf-8-sig"), parse_int=str, parse_float=str, parse_constant=_reject)
+        items = json.loads(content.decode("utf-8-sig"), parse_int=_Number, parse_float=_Number, parse_constant=_reject)
+        if not isinstance(items, list) or not all(isinstance(item, dict) for item in items):
+            return "not_an_array_of_objects", None
+        return "ok", [tuple(_as_text(item.get(field)) for field in fields) for item in items]
     except UnicodeDecodeError:
         return "not_utf8", None
     except (ValueError, RecursionError):
         return "not_json", None
-    if isinstance(document, list) and all(isinstance(item, dict) for item in document):
-        return "ok", document
-    return "not_an_array_of_objects", None
 
 
 def _reject(constant: str) -> None:
@@ -52,6 +54,13 @@ def _reject(constant: str) -> None:
 def _as_text(value: object) -> bytes | None:
     if value is None:
         return None
-    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
     # JSON can spell half a surrogate pair, which UTF-8 can't hold.
-    return text.encode(errors="replace")
+    return (value if isinstance(value, str) else _as_json(value)).encode(errors="replace")
+
+
+def _as_json(value: object) -> str:
+    if isinstance(value, list):
+        return f"[{','.join(map(_as_json, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_as_json(key)}:{_as_json(item)}" for key, item in value.items()) + "}"
+    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)

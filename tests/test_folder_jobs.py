@@ -2,15 +2,17 @@
 
 import io
 import json
+from datetime import datetime
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from ranklake.__main__ import build_parser, main
 from ranklake.functions.naming import Shop
 from ranklake.plans import all_jobs
-from ranklake.plans.folders import inspect_parquet_folder
-from ranklake.session import overridden
+from ranklake.plans.folders import inspect_parquet_folder, load_csv_folder
+from ranklake.session import MAX_CSV_BYTES, overridden
 from tests.helpers import assert_same_rows, files_under, item_html, page_html, parquet_file, stored, write_tree
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -46,6 +48,23 @@ def test_csv_files_are_stored_as_pandas_reads_them(tmp_path):
     ]
 
 
+def test_large_files_are_loaded_in_chunks_with_the_same_result(spark, tmp_path):
+    records = [f'{number},"line\n""{"쌀" * (number % 90)}"",\n",{number},True' for number in range(300)]
+    text = "\r\n".join(["﻿\n,\"a.b\nc\",n,N", *records, "+300,N/A,.5"])
+    files = {"large.csv": text.encode(), "stray.csv": ('a\n1"\n' + "2\n" * 3000).encode(), "small.csv": b"a\n1"}
+    folder = write_tree(tmp_path / "in", files)
+
+    def load(out):
+        loaded = load_csv_folder(spark, folder, out_dir=str(out), run_time=datetime(2025, 1, 1)).collect()
+        snapshots = {file: pq.read_table(f"{out}/lake{file.file_path}") for file in loaded}
+        return snapshots, stored(out / "quarantine", "file_name", "status")
+
+    with overridden(spark, {MAX_CSV_BYTES.key: "200"}):
+        in_chunks = load(tmp_path / "chunks")
+    assert in_chunks == load(tmp_path / "whole")
+    assert (tmp_path / "chunks/lake/shop/2025/01/01/00/00/large.snappy.parquet").is_dir()
+
+
 def test_an_empty_folder_loads_nothing(tmp_path):
     (tmp_path / "in").mkdir()
     main(["load_csv_folder", str(tmp_path / "in"), "--out-dir", str(tmp_path)])
