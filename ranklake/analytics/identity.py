@@ -12,6 +12,7 @@ from ranklake.operators.ranking import top_per_group
 from ranklake.operators.similarity import (
     as_sets,
     could_be_long_pair,
+    is_long,
     long_sets_and_partners,
     minhash_keys,
     overlap_ratio,
@@ -89,7 +90,7 @@ def _short_matches(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _long_matches(sets: DataFrame, threshold: float) -> DataFrame:
-    """All similar old and new names of a comparison of which at least one is long, each way round."""
+    """All similar old and new names of a comparison of which at least one is long, in both directions."""
     keys = rare_term_keys(sets, threshold, CAPTURE).join(sets.select("id", "is_new"), "id")
     bucket = [*CAPTURE, "term"]
     old, new = (keys.where(F.col("is_new") == is_new).select(*bucket, "id", "size") for is_new in (False, True))
@@ -176,34 +177,37 @@ def _connect_long_sets(members: DataFrame, short_links: DataFrame, sets: DataFra
 def find_cheaper(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
     """For each product that has one, the most similarly named product with a strictly lower latest price.
 
-    If anyone under a key undercuts a product, the cheapest there does, so that is the only one to
-    try. Between short names this finds the best alternative for certain, and for long ones very likely.
+    Between short names this finds the best alternative for certain, and for long ones very likely.
     """
-    # Ids rise with the price, so the lowest id under a key is its cheapest product.
-    catalog = materialize(latest_prices(rows))
-    sets = as_sets(catalog.orderBy("price", "name").withColumn("terms", terms("name")))
+    sets = as_sets(materialize(latest_prices(rows)).orderBy("price", "name").withColumn("terms", terms("name")))
     offers = spread(sets.drop("name"), "id")
 
-    def undercut(keyed: DataFrame, *kinds: Column) -> DataFrame:
-        cheapest = keyed.groupBy("key", *kinds).agg(F.min("id").alias("other_id"), F.min("price").alias("other_price"))
-        return keyed.join(shuffled(cheapest), "key").where(F.col("other_price") < F.col("price"))
-
     by_subset = subset_keys(offers, threshold).withColumn("key", F.xxhash64("subset"))
     matches = (
-        undercut(by_subset, F.col("size").alias("other_size"))
+        _undercut(by_subset, F.col("size").alias("other_size"))
         .withColumn("similarity", overlap_ratio(F.col("shared"), F.col("size"), F.col("other_size")))
         .where(F.col("similarity") >= threshold)
     )
-    candidates = top_per_group(matches, ["id"], [F.desc("similarity"), "other_id"], 1).select("id", "other_id")
+    best_first = [F.desc("similarity"), "other_id"]
+    candidates = top_per_group(matches, ["id"], best_first, 1).select("id", "other_id")
     long_sets = long_sets_and_partners(offers, threshold)
     if long_sets is not None:
-        candidates = candidates.union(undercut(minhash_keys(long_sets)).select("id", "other_id"))
+        probable = _undercut(minhash_keys(long_sets), is_long().alias("other_is_long"))
+        candidates = candidates.union(probable.where(is_long() | F.col("other_is_long")).select("id", "other_id"))
 
-    verified = verify_pairs(candidates, sets, threshold)
     products = sets.select("id", "name", "price")
     return (
-        top_per_group(verified, ["id"], [F.desc("similarity"), "other_id"], 1)
+        top_per_group(verify_pairs(candidates, sets, threshold), ["id"], best_first, 1)
         .join(products, "id")
         .join(products.toDF("other_id", "alternative_name", "alternative_price"), "other_id")
         .select("name", "price", "alternative_name", "alternative_price", "similarity")
     )
+
+
+def _undercut(keyed: DataFrame, kind: Column) -> DataFrame:
+    """Match each keyed product with the cheapest of every ``kind`` under its ``key``, if that one costs less.
+
+    If anyone there undercuts the product, the cheapest does, so no other needs trying. Ids must rise with the price.
+    """
+    cheapest = keyed.groupBy("key", kind).agg(F.min("id").alias("other_id"), F.min("price").alias("other_price"))
+    return keyed.join(shuffled(cheapest), "key").where(F.col("other_price") < F.col("price"))

@@ -9,8 +9,9 @@ from ranklake.analytics.keywords import verdicts
 from ranklake.functions.clock import DAY
 from ranklake.functions.naming import SHOP, Shop
 from ranklake.history.views import LISTED_PRODUCT, distinct_rows, has_name, sightings
+from ranklake.jvm import input_bytes
 from ranklake.operators.asof import as_of_join
-from ranklake.operators.distribution import broadcast_if_small, is_small, shuffled
+from ranklake.operators.distribution import broadcast_if_small, is_small, shuffled, task_count
 from ranklake.operators.series import slice_span
 from ranklake.workspace import materialize
 
@@ -44,10 +45,9 @@ def overlaps(rows: DataFrame, tile_lists: int = 256) -> DataFrame:
     once. A product on very many lists is cut into tiles of about ``tile_lists``, which tasks share.
     """
     listed = materialize(rows.where(has_name()).select(LISTED_PRODUCT).distinct())
-    reach = listed.groupBy("name").count().where(F.col("count") > 1)
     tiles = (
-        listed.join(reach, "name")
-        .groupBy("name", F.pmod(F.xxhash64("dataset"), F.ceil(F.col("count") / tile_lists)))
+        listed.join(_on_several_lists(listed), "name")
+        .groupBy("name", F.pmod(F.xxhash64("dataset"), F.ceil(F.col("list_count") / tile_lists)))
         .agg(F.sort_array(F.collect_list("dataset")).alias("lists"))
         .select("name", "lists")
     )
@@ -83,10 +83,10 @@ def popularity(rows: DataFrame, iterations: int = 10, shop: Shop = SHOP) -> Data
         .agg(F.avg(F.log("rank_no")).alias("log_rank"))
         .dropna(subset=["log_rank"])
     )
-    bridges = ranked.join(ranked.groupBy("name").count().where(F.col("count") > 1), "name", "left_semi")
+    bridges = ranked.join(_on_several_lists(ranked), "name", "left_semi")
     shifted = F.col("log_rank") + F.col("list_value")
     offset = F.when(F.col("dataset") == shop.overall_dataset, 0.0).otherwise(F.col("product_value") - F.col("log_rank"))
-    offsets = _alternate_means(bridges, 0.0, shifted, offset, iterations)
+    offsets = _alternate_means(bridges.withColumn("weight", F.lit(1)), 0.0, shifted, offset, iterations)
     return (
         ranked.join(offsets, "dataset", "left")
         .fillna(0.0, ["list_value"])
@@ -99,8 +99,16 @@ def propagate_verdicts(rows: DataFrame, votes: DataFrame, iterations: int = 10,
     """Each product's ``food_score``: its verdict, or else what the category lists that show it suggest."""
     listed = rows.where(has_name() & (F.col("dataset") != shop.overall_dataset)).select(LISTED_PRODUCT).distinct()
     links = materialize(listed.join(verdicts(votes), "name", "left"))
+    shared = _on_several_lists(links)
+    # Most products are on one list only. Those with the same verdict score alike, so one stands for them all.
+    stand_ins = (
+        links.join(shared, "name", "left_anti")
+        .groupBy("dataset", "verdict")
+        .agg(F.min("name").alias("name"), F.count("*").alias("weight"))
+    )
+    weighted = stand_ins.unionByName(links.join(shared, "name", "left_semi").withColumn("weight", F.lit(1)))
     belief = F.coalesce("verdict", "list_value")
-    scores = _alternate_means(links, 0.5, belief, F.col("product_value"), iterations)
+    scores = _alternate_means(weighted, 0.5, belief, F.col("product_value"), iterations)
     return (
         links.join(scores, "dataset")
         .groupBy("name")
@@ -108,14 +116,21 @@ def propagate_verdicts(rows: DataFrame, votes: DataFrame, iterations: int = 10,
     )
 
 
+def _on_several_lists(links: DataFrame) -> DataFrame:
+    """From distinct pairs of list and product, each ``name`` whose ``list_count`` is above 1."""
+    return links.groupBy("name").agg(F.count("*").alias("list_count")).where(F.col("list_count") > 1)
+
+
 def _alternate_means(links: DataFrame, start: float, to_product: Column, to_list: Column, iterations: int) -> DataFrame:
     """Each list's ``list_value`` after passing means back and forth over distinct ``(dataset, name)`` links.
 
     In each iteration a product's ``product_value`` is the mean of ``to_product`` over its links, and
-    then a list's value is the mean of ``to_list``. The links are partitioned by product once (it has
-    at most one per list), so while the lists' values fit a broadcast, only those move.
+    then a list's value is the mean of ``to_list`` by ``weight``. The links are partitioned by product
+    once (it has at most one per list), so while the lists' values fit a broadcast, only those move.
     """
-    links = links.repartition("name").sortWithinPartitions("name").persist()
+    stored = materialize(links)
+    partitions = task_count(links.sparkSession, input_bytes(stored))
+    links = stored.repartition(partitions, "name").sortWithinPartitions("name").persist()
     try:
         values = links.select("dataset").distinct().withColumn("list_value", F.lit(start))
         as_join_side = F.broadcast if is_small(values) else shuffled
@@ -125,7 +140,7 @@ def _alternate_means(links: DataFrame, start: float, to_product: Column, to_list
                 links.join(as_join_side(values), "dataset")
                 .withColumn("product_value", product_value)
                 .groupBy("dataset")
-                .agg(F.avg(to_list).alias("list_value"))
+                .agg((F.sum(to_list * F.col("weight")) / F.sum("weight")).alias("list_value"))
             )
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 values = materialize(values)

@@ -9,12 +9,22 @@ from ranklake.crawl.taxonomy import tree_datasets
 from ranklake.functions.clock import HOUR, seconds_between
 from ranklake.functions.listing import ABSENT_PRICE, LISTING_FIELDS, discount_rate
 from ranklake.functions.naming import SHOP, Shop
+from ranklake.history.seen import BLOCK, count_rows, with_bits
 from ranklake.history.views import CAPTURE, ROW_KEY, capture_timeline, has_name, with_numbers
 from ranklake.operators.medians import histogram, medians
 from ranklake.sinks.tables import write_table
 from ranklake.workspace import materialize
 
 _TYPED_COLUMNS = [*ROW_KEY, "name", "rank_no", "original_amount", "sale_amount", "discount_rate"]
+_CAPTURE_COUNTS = [
+    "row_count",
+    "repeated_rows",
+    "invalid_ranks",
+    "missing_ranks",
+    "shared_ranks",
+    "repeated_names",
+    "unpriced_rows",
+]
 
 
 def typed_rows(rows: DataFrame) -> DataFrame:
@@ -46,34 +56,27 @@ def write_typed_rows(rows: DataFrame, out_folder: str) -> DataFrame:
 
 def grade_captures(rows: DataFrame) -> DataFrame:
     """Per capture: its doubled, lost and unusable records, and whether it has under half its dataset's median size."""
-    distinct = (
-        with_numbers(rows)
-        .groupBy(*ROW_KEY, "rank_no", "name", F.isnull("sale_amount").alias("unpriced"))
-        .agg(F.count("*").alias("copies"))
+    rows = with_bits(with_numbers(rows))
+    in_several_rows = (F.min("row_index") < F.max("row_index")).cast("int")
+    per_block = rows.groupBy(BLOCK).agg(
+        count_rows().alias("row_count"),
+        (F.count("*") - count_rows()).alias("repeated_rows"),
+        count_rows(F.isnull("rank_no")).alias("invalid_ranks"),
+        count_rows(F.isnull("sale_amount")).alias("unpriced_rows"),
     )
-    # One pass counts the rows of each rank and, as separate groups, those of each name.
-    by_rank, by_name = [*CAPTURE, "rank_no"], [*CAPTURE, "name"]
-    counted = distinct.groupingSets([by_rank, by_name], *by_rank, "name").agg(
-        (F.grouping("name") == 1).alias("is_rank"),
-        F.count("*").alias("rows"),
-        F.sum("copies").alias("copies"),
-        F.count_if("unpriced").alias("unpriced"),
+    of_ranks = (
+        rows.where(F.isnotnull("rank_no"))
+        .groupBy(*CAPTURE, "rank_no")
+        .agg(in_several_rows.alias("is_shared"))
+        .groupBy(CAPTURE)
+        .agg((F.max("rank_no") - F.count("*")).alias("missing_ranks"), F.sum("is_shared").alias("shared_ranks"))
     )
-
-    def total(count: Column) -> Column:
-        return F.sum(F.when(F.col("is_rank"), count))
-
-    rows_of_value = F.col("rows")
+    per_name = rows.where(has_name()).groupBy(*CAPTURE, "name").agg(in_several_rows.alias("repeated_names"))
     captures = materialize(
-        counted.groupBy(CAPTURE).agg(
-            total(rows_of_value).alias("row_count"),
-            total(F.col("copies") - rows_of_value).alias("repeated_rows"),
-            total(F.when(F.isnull("rank_no"), rows_of_value).otherwise(0)).alias("invalid_ranks"),
-            (F.zeroifnull(F.max("rank_no")) - F.count("rank_no")).alias("missing_ranks"),
-            F.count_if(F.isnotnull("rank_no") & (rows_of_value > 1)).alias("shared_ranks"),
-            F.count_if(has_name() & (rows_of_value > 1)).alias("repeated_names"),
-            total(F.col("unpriced")).alias("unpriced_rows"),
-        )
+        per_block.unionByName(of_ranks, allowMissingColumns=True)
+        .unionByName(per_name, allowMissingColumns=True)
+        .groupBy(CAPTURE)
+        .agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in _CAPTURE_COUNTS))
     )
     usual = medians(histogram(captures, ["dataset"], "row_count"), ["dataset"], "row_count")
     return captures.join(usual, "dataset").select(

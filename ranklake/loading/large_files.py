@@ -44,7 +44,8 @@ def split_csv(spark: SparkSession, folder: str, file_path: str, file_size: int)
         with root.open(file_path) as source:
             return source.read_at(end - start, start)
 
-    def survey(start: int) -> dict:
+    def count_quotes(start: int) -> dict:
+        """A stretch's ``quotes``, and where its first record ends after an even and an odd number of earlier ones."""
         data = read(start, min(start + chunk_bytes, file_size))
         before_header = 0 if start else len(data) - len(data.lstrip(f"{BYTE_ORDER_MARK}\r\n".encode()))
         quotes, breaks = (np.flatnonzero(np.frombuffer(data, np.uint8) == ord(mark)) for mark in '"\n')
@@ -61,7 +62,7 @@ def split_csv(spark: SparkSession, folder: str, file_path: str, file_size: int)
     quotes_before = F.sum("quotes").over(in_order) - F.col("quotes")
     starts = spark.range(0, file_size, chunk_bytes).toDF("start")
     chunks = (
-        map_rows(starts, survey, ["start"], "quotes bigint, cuts array<bigint>")
+        map_rows(starts, count_quotes, ["start"], "quotes bigint, cuts array<bigint>")
         .select(F.get("cuts", (quotes_before % 2).cast("int")).alias("start"))
         .where(F.isnotnull("start"))
         .union(spark.range(file_size, file_size + 1))

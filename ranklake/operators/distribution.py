@@ -1,6 +1,6 @@
 """Decisions about broadcasts and parallelism that rest on measured sizes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.jvm import input_bytes, split_bytes
@@ -26,6 +26,11 @@ def shuffled(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
+def task_count(spark: SparkSession, work_bytes: int) -> int:
+    """Enough tasks that every core has work and none gets much more than a split's worth."""
+    return max(spark.sparkContext.defaultParallelism, work_bytes // split_bytes(spark))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a small input before costly per-row work, keeping rows of equal ``keys`` together.
 

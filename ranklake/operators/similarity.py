@@ -24,6 +24,11 @@ from ranklake.workspace import materialize
 SHORT_SIZE = 12
 
 
+def is_long() -> Column:
+    """Whether a set has too many terms to be keyed by its subsets."""
+    return F.col("size") > SHORT_SIZE
+
+
 def overlap_ratio(shared: Column, size: Column, other_size: Column) -> Column:
     """The similarity of two sets of these sizes if they share just ``shared`` terms. Sharing more only raises it."""
     return shared / (size + other_size - shared)
@@ -37,7 +42,7 @@ def subset_keys(sets: DataFrame, threshold: float) -> DataFrame:
     masks = F.from_json(F.lit(json.dumps(masks_by_size)), "array<array<int>>")
     members = ", ".join(f"IF(getbit(_mask, {place}) = 1, terms[{place}], NULL)" for place in range(SHORT_SIZE))
     return (
-        sets.where(F.col("size") <= SHORT_SIZE)
+        sets.where(~is_long())
         .withColumn("_mask", F.explode(F.get(masks, F.size("terms") - 1)))
         .withColumn("shared", F.bit_count("_mask"))
         .where(F.col("shared") / F.col("size") >= threshold)
@@ -49,7 +54,7 @@ def subset_keys(sets: DataFrame, threshold: float) -> DataFrame:
 def long_sets_and_partners(sets: DataFrame, threshold: float) -> DataFrame | None:
     """The long sets and all sets large enough to be similar to one of them. None if no set is long."""
     size = F.col("size")
-    shortest_long = sets.where(size > SHORT_SIZE).agg(F.min(size)).first()[0]
+    shortest_long = sets.where(is_long()).agg(F.min(size)).first()[0]
     return None if shortest_long is None else materialize(sets.where(size / shortest_long >= threshold))
 
 
@@ -84,21 +89,23 @@ def could_be_long_pair(size: Column, other_size: Column, threshold: float) -> Co
 
 
 def minhash_keys(sets: DataFrame, trees: int = 32, depths: Sequence[int] = (1, 2, 3, 4, 6, 9)) -> DataFrame:
-    """Replace ``terms`` by each ``key`` of an LSH forest (Bawa, Condie and Ganesan, WWW 2005).
+    """Replace ``terms`` by each ``key`` of an LSH forest (Bawa, Condie and Ganesan, WWW 2005) that a long set has.
 
-    Two sets share a key of depth d with the probability similarity ** d, so deep keys single out
-    close partners and shallow ones still find distant ones.
+    Each tree orders the terms at random, and a key of depth d stands for the first d. Two sets share
+    it with a probability of about similarity ** d, so deep keys single out close partners and
+    shallow ones still find distant ones.
     """
 
-    def minhash(level: Column) -> Column:
-        return F.array_min(F.transform("terms", lambda term: F.xxhash64("_tree", level, term)))
+    def keyed(some_sets: DataFrame) -> DataFrame:
+        return (
+            some_sets.withColumn("_tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
+            .withColumn("_path", F.sort_array(F.transform("terms", lambda term: F.xxhash64("_tree", term))))
+            .withColumn("key", F.explode(F.array(*(F.xxhash64(F.slice("_path", 1, depth)) for depth in depths))))
+            .drop("terms", "_tree", "_path")
+        )
 
-    return (
-        sets.withColumn("_tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
-        .withColumn("_path", F.transform(F.sequence(F.lit(1), F.lit(max(depths))), minhash))
-        .withColumn("key", F.explode(F.array(*(F.xxhash64(F.slice("_path", 1, depth)) for depth in depths))))
-        .drop("terms", "_tree", "_path")
-    )
+    keys_of_long_sets = materialize(keyed(sets.where(is_long())).select("key").distinct())
+    return materialize(keyed(sets).join(keys_of_long_sets, "key", "left_semi"))
 
 
 def verify_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -108,8 +115,8 @@ def verify_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     return (
         pairs.select("id", "other_id")
         .distinct()
-        .join(members, "id")
-        .join(members.toDF("other_id", "other_terms", "other_size"), "other_id")
+        .join(shuffled(members), "id")
+        .join(shuffled(members.toDF("other_id", "other_terms", "other_size")), "other_id")
         .select("id", "other_id", similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.functions.naming import has_extension
-from ranklake.jvm import qualified, split_bytes
+from ranklake.jvm import qualified
+from ranklake.operators.distribution import task_count
 from ranklake.operators.per_row import map_rows
 from ranklake.workspace import materialize
 
@@ -67,11 +68,9 @@ def list_files(spark: SparkSession, root: str, levels: int = 1, recursive: bool
 
 
 def share_out(listed: DataFrame) -> DataFrame:
-    """Partition listed files so that every core has work and no task reads much more than a split's worth."""
-    spark = listed.sparkSession
+    """Partition listed files by the work of reading them, which their ``file_size`` tells. That column goes."""
     work = listed.agg(F.sum(F.col("file_size") + _OPEN_COST)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, work // split_bytes(spark))
-    return listed.drop("file_size").repartition(tasks)
+    return listed.drop("file_size").repartition(task_count(listed.sparkSession, work))
 
 
 def with_content(files: DataFrame, root: str, path: str = "file_path") -> DataFrame:

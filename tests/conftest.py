@@ -14,6 +14,7 @@ def pytest_addoption(parser):
         action="append",
         help="the tables for whole jobs: awkward (default), empty, or a folder in TEST_DATA_DIR; may be repeated",
     )
+    parser.addoption("--seed", type=int, default=1, help="the seed from which the awkward tables are made")
     parser.addoption("--sample", default="sf0.01", help="the folder in TEST_DATA_DIR that the models are scored on")
 
 
@@ -62,9 +63,9 @@ def sample(request):
 
 
 @pytest.fixture(scope="session")
-def awkward(spark, tmp_path_factory):
+def awkward(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
-    awkward_tables.write(folder, awkward_tables.invent(seed=1))
+    awkward_tables.write(folder, awkward_tables.invent(request.config.getoption("seed", 1)))
     return Tables(str(folder), awkward_tables.CUTOFF)
 
 

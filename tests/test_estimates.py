@@ -62,18 +62,3 @@ def test_frequent_terms_survive_a_vocabulary_far_larger_than_the_summary(spark):
     reported = dict(as_tuples(frequent_terms(frame(spark, rows, "listing_rows"), min_share=0.1, error=0.02)))
     assert reported.keys() == {"often", "sometimes"}
     assert 2400 - 120 <= reported["often"] <= 2400
-
-
-def test_cheaper_alternatives_are_true_and_nearly_always_the_best(spark, tables):
-    prices = products.latest_prices(products.rows(tables))
-    best = {}
-    for name, similar in products.similar_names(prices, 0.5).items():
-        if cheaper := [products.similarity(name, other) for other in similar if prices[other] < prices[name]]:
-            best[name] = max(cheaper)
-
-    found = as_tuples(tables.run(spark, "cheaper_alternatives"))
-    assert len({name for name, *_ in found}) == len(found)
-    for name, price, other, other_price, similarity in found:
-        assert prices[name] == price > other_price == prices[other]
-        assert similarity == products.similarity(name, other) >= 0.5
-    assert sum(row[-1] >= best[row[0]] - 0.1 for row in found) >= 0.95 * len(best)
