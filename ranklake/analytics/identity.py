@@ -1,20 +1,15 @@
-"""Which names are the same or a comparable product, judged by the terms they share."""
+"""Giving products the id that the shop doesn't show, by connecting the names that edits produce."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranklake.analytics.ranks import transitions
 from ranklake.functions.text import terms
-from ranklake.history.views import CAPTURE, capture_timeline, latest_prices
 from ranklake.operators.components import connected_components, relabel
-from ranklake.operators.distribution import broadcast_if_small, compute_once, shuffled, spread, tiled_join
-from ranklake.operators.ranking import top_per_group
+from ranklake.operators.distribution import broadcast_if_small, spread
 from ranklake.operators.similarity import (
     as_sets,
-    could_be_long_pair,
-    is_long,
+    long_candidates,
     long_sets_and_partners,
-    minhash_keys,
     overlap_ratio,
     rare_term_keys,
     subset_keys,
@@ -23,90 +18,6 @@ from ranklake.operators.similarity import (
 from ranklake.workspace import materialize
 
 
-def find_renames(rows: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Pair a name that left a list with one that entered it at the same capture, if each is the other's best match."""
-    changed = transitions(rows, capture_timeline(rows)).where(F.col("presence") != "kept")
-    sides = changed.select(*CAPTURE, F.isnull("before").alias("is_new"), "name", terms("name").alias("terms"))
-    sets = _narrow_to_other_side(as_sets(sides), threshold)
-
-    matches = _short_matches(sets, threshold)
-    long_sets = long_sets_and_partners(sets, threshold)
-    if long_sets is not None:
-        matches = matches.unionByName(_long_matches(long_sets, threshold))
-
-    is_new, name, partner = F.col("is_new"), F.col("name"), F.col("partner")
-    old_name, new_name = F.when(is_new, partner).otherwise(name), F.when(is_new, name).otherwise(partner)
-    return (
-        top_per_group(matches, [*CAPTURE, "name"], [F.desc("similarity"), "partner"], 1)
-        .groupBy(*CAPTURE, old_name.alias("old_name"), new_name.alias("new_name"), "similarity")
-        .agg((F.count("*") == 2).alias("is_mutual"))
-        .where("is_mutual")
-        .drop("is_mutual")
-    )
-
-
-def _narrow_to_other_side(sets: DataFrame, threshold: float, words: int = 32) -> DataFrame:
-    """Drop the terms that the other side of a comparison can't have, and the names left with too few to match.
-
-    Each side's terms are hashed into a Bloom filter of 64-bit ``words``, which is small whatever the capture's size.
-    """
-
-    def word_of(term: Column) -> Column:
-        return F.pmod(F.shiftright(F.hash(term), 6), F.lit(words))
-
-    def bit_of(term: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(term), F.lit(64)))
-
-    def may_be_shared(term: Column) -> Column:
-        return F.get("other_side", word_of(term)).bitwiseAND(bit_of(term)) != 0
-
-    bloom_filter = F.array(*(F.expr(f"bit_or(IF(word = {word}, bit, 0))") for word in range(words)))
-    other_sides = (
-        sets.withColumn("term", F.explode("terms"))
-        .withColumns({"word": word_of(F.col("term")), "bit": bit_of(F.col("term"))})
-        .groupBy(*CAPTURE, (~F.col("is_new")).alias("is_new"))
-        .agg(bloom_filter.alias("other_side"))
-    )
-    return materialize(
-        sets.join(materialize(other_sides), [*CAPTURE, "is_new"])
-        .transform(compute_once, terms=F.filter("terms", may_be_shared))
-        .where(F.size("terms") / F.col("size") >= threshold)
-        .drop("other_side")
-    )
-
-
-def _short_matches(sets: DataFrame, threshold: float) -> DataFrame:
-    """For each short name, partners on the other side of its comparison, among which is its best short one."""
-    keyed = subset_keys(sets.drop("id"), threshold)
-    partners = keyed.groupBy(
-        *CAPTURE, (~F.col("is_new")).alias("is_new"), "subset", F.col("size").alias("other_size")
-    ).agg(F.min("name").alias("partner"))
-    return (
-        keyed.join(shuffled(partners), [*CAPTURE, "is_new", "subset"])
-        .withColumn("similarity", overlap_ratio(F.col("shared"), F.col("size"), F.col("other_size")))
-        .where(F.col("similarity") >= threshold)
-        .select(*CAPTURE, "is_new", "name", "partner", "similarity")
-    )
-
-
-def _long_matches(sets: DataFrame, threshold: float) -> DataFrame:
-    """All similar old and new names of a comparison of which at least one is long, in both directions."""
-    keys = rare_term_keys(sets, threshold, CAPTURE).join(sets.select("id", "is_new"), "id")
-    bucket = [*CAPTURE, "term"]
-    old, new = (keys.where(F.col("is_new") == is_new).select(*bucket, "id", "size") for is_new in (False, True))
-    candidates = tiled_join(old, new.toDF(*bucket, "other_id", "other_size"), bucket).where(
-        could_be_long_pair(F.col("size"), F.col("other_size"), threshold)
-    )
-    both_ways = F.stack(F.lit(2), "id", "other_id", "other_id", "id").alias("id", "other_id")
-    return (
-        verify_pairs(candidates, sets, threshold)
-        .select(both_ways, "similarity")
-        .join(sets, "id")
-        .join(sets.select(F.col("id").alias("other_id"), F.col("name").alias("partner")), "other_id")
-        .select(*CAPTURE, "is_new", "name", "partner", "similarity")
-    )
-
-
 def cluster_names(rows: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Group names that chains of similar names connect, and call each group by its earliest ``product_name``."""
     first_seen = rows.groupBy("name").agg(F.min("captured_at").alias("first_seen"))
@@ -161,53 +72,10 @@ def _connect_long_sets(members: DataFrame, short_links: DataFrame, sets: DataFra
     hubs = materialize(keys.groupBy("term").agg(F.max(F.struct("typicality", "id"))["id"].alias("other_id")))
     first_labels = materialize(connected_components(short_links.union(as_links(keys.join(hubs, "term")))))
 
-    keys = materialize(relabel(keys.select("term", "id", "size", F.col("id").alias("component")), first_labels))
+    keys = materialize(relabel(keys.withColumn("component", F.col("id")), first_labels))
     outsiders = keys.join(relabel(hubs.toDF("term", "component"), first_labels), ["term", "component"], "left_anti")
-    candidates = (
-        tiled_join(materialize(outsiders), keys.toDF("term", "other_id", "other_size", "other_component"), ["term"])
-        .where(F.col("component") != F.col("other_component"))
-        .where(could_be_long_pair(F.col("size"), F.col("other_size"), threshold))
-    )
-    bridges = as_links(candidates)
+    candidates = long_candidates(materialize(outsiders), keys, threshold)
+    bridges = as_links(candidates.where(F.col("component") != F.col("other_component")))
     for end in bridges.columns:
         bridges = relabel(bridges, first_labels, end)
     return relabel(relabel(members, first_labels), connected_components(bridges))
-
-
-def find_cheaper(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """For each product that has one, the most similarly named product with a strictly lower latest price.
-
-    Between short names this finds the best alternative for certain, and for long ones very likely.
-    """
-    sets = as_sets(materialize(latest_prices(rows)).orderBy("price", "name").withColumn("terms", terms("name")))
-    offers = spread(sets.drop("name"), "id")
-
-    by_subset = subset_keys(offers, threshold).withColumn("key", F.xxhash64("subset"))
-    matches = (
-        _undercut(by_subset, F.col("size").alias("other_size"))
-        .withColumn("similarity", overlap_ratio(F.col("shared"), F.col("size"), F.col("other_size")))
-        .where(F.col("similarity") >= threshold)
-    )
-    best_first = [F.desc("similarity"), "other_id"]
-    candidates = top_per_group(matches, ["id"], best_first, 1).select("id", "other_id")
-    long_sets = long_sets_and_partners(offers, threshold)
-    if long_sets is not None:
-        probable = _undercut(minhash_keys(long_sets), is_long().alias("other_is_long"))
-        candidates = candidates.union(probable.where(is_long() | F.col("other_is_long")).select("id", "other_id"))
-
-    products = sets.select("id", "name", "price")
-    return (
-        top_per_group(verify_pairs(candidates, sets, threshold), ["id"], best_first, 1)
-        .join(products, "id")
-        .join(products.toDF("other_id", "alternative_name", "alternative_price"), "other_id")
-        .select("name", "price", "alternative_name", "alternative_price", "similarity")
-    )
-
-
-def _undercut(keyed: DataFrame, kind: Column) -> DataFrame:
-    """Match each keyed product with the cheapest of every ``kind`` under its ``key``, if that one costs less.
-
-    If anyone there undercuts the product, the cheapest does, so no other needs trying. Ids must rise with the price.
-    """
-    cheapest = keyed.groupBy("key", kind).agg(F.min("id").alias("other_id"), F.min("price").alias("other_price"))
-    return keyed.join(shuffled(cheapest), "key").where(F.col("other_price") < F.col("price"))

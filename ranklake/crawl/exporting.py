@@ -19,11 +19,11 @@ from ranklake.functions.listing import LISTING_FIELDS
 from ranklake.functions.naming import SHOP, Shop, file_stem, snapshot_path, storable
 from ranklake.functions.text import FOOD_KEYWORDS, keyword_label
 from ranklake.lake.migration import listing_records
-from ranklake.loading.full import load_folder
+from ranklake.loading.full import load_files
 from ranklake.operators.distribution import spread
 from ranklake.sinks.exports import export_lists
 from ranklake.sinks.tables import write_table
-from ranklake.sources.files import with_content
+from ranklake.sources.files import list_folder, read_listed, with_content
 from ranklake.sources.parquet_files import parse_parquet
 from ranklake.workspace import materialize
 
@@ -127,10 +127,10 @@ def crawl_to_snapshot(
     Returns the stored records of the datasets that these requests exported.
     """
     outcomes = export_requested_lists(requests, groups, pages, export_folder, shop, layout)
-    quarantine = f"{export_folder}/log/quarantine"
-    load_folder(pages.sparkSession, export_folder, lake, run_time, shop.prefix, quarantine, text_columns=LISTING_FIELDS)
-
     root, time = F.lit(shop.prefix), local_time(run_time)
+    files = read_listed(list_folder(pages.sparkSession, export_folder, "csv"), export_folder)
+    load_files(files, lake, run_time, root, f"{export_folder}/log/quarantine", text_columns=LISTING_FIELDS)
+
     exported = outcomes.where("is_current").select(
         "dataset", snapshot_path(root, time, storable("dataset")).alias("file_path")
     )

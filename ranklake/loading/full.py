@@ -28,14 +28,22 @@ _OUTCOME_SCHEMA = """
 
 
 def load_files(
-    files: DataFrame, lake: str, run_time: datetime, root: ColumnOrName, quarantine: str, with_copies: bool = False
+    files: DataFrame,
+    lake: str,
+    run_time: datetime,
+    root: ColumnOrName,
+    quarantine: str,
+    text_columns: Sequence[str] = (),
+    with_copies: bool = False,
 ) -> DataFrame:
     """Store CSV files (``file_name``, ``content``) in the lake under their ``root`` and the minute of ``run_time``.
 
-    Unreadable files go to the ``quarantine`` table. ``with_copies`` also writes a verification copy of
-    each snapshot. Returns the stored files, each with its ``file_path`` in the lake.
+    Unreadable files go to the ``quarantine`` table. The ``text_columns`` are stored as strings whatever
+    they hold, and ``with_copies`` also writes a verification copy of each snapshot. Returns the stored
+    files, each with its ``file_path`` in the lake.
     """
-    return _store(convert(files.withColumn("paths", _paths(root, run_time, with_copies))), lake, quarantine)
+    placed = files.withColumn("paths", _paths(root, run_time, with_copies))
+    return _store(convert(placed, text_columns), lake, quarantine)
 
 
 def load_folder(
@@ -51,7 +59,7 @@ def load_folder(
     """Like :func:`load_files`, for the CSV files that lie directly in ``folder``, whatever their size.
 
     All ordinary files are converted in one job. Each large one is a job of its own, and its snapshot
-    is a folder of Parquet parts. The ``text_columns`` are stored as strings whatever they hold.
+    is a folder of Parquet parts.
     """
     logger.info("Loading %s as of %s", folder, run_time)
     listed = list_folder(spark, folder, "csv").withColumn("paths", _paths(F.lit(root), run_time, with_copies))

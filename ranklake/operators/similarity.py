@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranklake.operators.distribution import shuffled
+from ranklake.operators.distribution import shuffled, tiled_join
 from ranklake.workspace import materialize
 
 SHORT_SIZE = 12
@@ -62,30 +62,41 @@ def rare_term_keys(sets: DataFrame, threshold: float, scope: Sequence[str] = ())
     """Key each set, which has an ``id``, by enough of its rarest terms that similar sets must share such a ``term``.
 
     This is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006), applied within ``scope``.
-    ``typicality`` is the mean frequency of the set's terms.
+    ``remaining`` counts the set's terms from this one on, and ``typicality`` is the mean frequency of them all.
     """
     members = sets.select(*scope, "id", "size", F.explode("terms").alias("term"))
     frequencies = materialize(members.groupBy(*scope, "term").agg(F.count("*").alias("frequency")))
-
-    def can_be_first_shared(entry: Column, place: Column) -> Column:
-        return ((F.size("by_rarity") - place) / F.col("size") >= threshold) & (entry["frequency"] > 1)
-
     return materialize(
-        members.join(shuffled(frequencies), [*scope, "term"])
+        members.join(shuffled(frequencies.where(F.col("frequency") > 1)), [*scope, "term"])
         .groupBy(*scope, "id", "size")
         .agg(
-            F.sort_array(F.collect_list(F.struct("frequency", "term"))).alias("by_rarity"),
-            F.avg("frequency").alias("typicality"),
+            F.sort_array(F.collect_list(F.struct("frequency", "term")))["term"].alias("by_rarity"),
+            (F.sum("frequency") / F.col("size")).alias("typicality"),
         )
-        .withColumn("term", F.explode(F.filter("by_rarity", can_be_first_shared)["term"]))
-        .select(*scope, "id", "typicality", "size", "term")
+        .select("*", F.posexplode("by_rarity").alias("place", "term"))
+        .withColumn("remaining", F.size("by_rarity") - F.col("place"))
+        .where(F.col("remaining") / F.col("size") >= threshold)
+        .drop("by_rarity", "place")
     )
 
 
-def could_be_long_pair(size: Column, other_size: Column, threshold: float) -> Column:
-    """Whether sets of these sizes can be similar without :func:`subset_keys` already bringing them together."""
-    larger = F.greatest(size, other_size)
-    return (larger > SHORT_SIZE) & (F.least(size, other_size) / larger >= threshold)
+def long_candidates(keys: DataFrame, other_keys: DataFrame, threshold: float, scope: Sequence[str] = ()) -> DataFrame:
+    """From two selections of :func:`rare_term_keys`, the pairs that could be similar and have a long member.
+
+    The second set's columns get the prefix ``other_``. If two sets are similar, the smaller has enough
+    terms from their first shared one on to match a set of its own size. So a key pairs two sets only if
+    it is such a leading key of one, and names that merely fill in the same template never meet.
+    """
+    bucket, size, other_size = [*scope, "term"], F.col("size"), F.col("other_size")
+    leads = overlap_ratio(F.col("remaining"), size, size) >= threshold
+    accepted = F.explode(F.when(leads, F.lit([True, False])).otherwise(F.lit([True])))
+    others = other_keys.withColumn("leads", leads)
+    others = others.withColumnsRenamed({name: f"other_{name}" for name in others.columns if name not in bucket})
+    return (
+        tiled_join(keys.withColumn("other_leads", accepted), others, [*bucket, "other_leads"])
+        .where(F.greatest(size, other_size) > SHORT_SIZE)
+        .where(overlap_ratio(F.least("remaining", "other_remaining"), size, other_size) >= threshold)
+    )
 
 
 def minhash_keys(sets: DataFrame, trees: int = 32, depths: Sequence[int] = (1, 2, 3, 4, 6, 9)) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ranklake.analytics import identity, keywords, lists, sketches, vocabulary
+from ranklake.analytics import alternatives, identity, keywords, lists, renames, sketches, vocabulary
 from ranklake.sinks.tables import write_table
 from ranklake.sources.tables import read_table
 from ranklake.workspace import output_folder
@@ -59,7 +59,7 @@ def approx_distinct_products(spark: SparkSession, data_dir: str, out_dir: str |
 
 def rename_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell a seller's edit of a name from one product leaving a list and another entering it."""
-    return identity.find_renames(read_table(spark, data_dir, "listing_rows"))
+    return renames.find_renames(read_table(spark, data_dir, "listing_rows"))
 
 
 def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +69,4 @@ def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cheaper_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the whole catalog for each product's most similarly named one that costs less."""
-    return identity.find_cheaper(read_table(spark, data_dir, "listing_rows"))
+    return alternatives.find_cheaper(read_table(spark, data_dir, "listing_rows"))

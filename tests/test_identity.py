@@ -6,10 +6,13 @@ from datetime import datetime
 import pytest
 
 from ranklake.analytics.identity import cluster_names
+from ranklake.analytics.renames import find_renames
 from tests import awkward_tables
 from tests.brute_force import products
 from tests.helpers import Tables, as_tuples, assert_same_rows
 
+TWELVE_WORDS = "a b c d e f g h i j k l"
+
 
 @pytest.fixture(scope="module")
 def edited(spark, tmp_path_factory):
@@ -34,11 +37,30 @@ def test_clusters_are_exact(spark, edited):
     assert_same_rows(edited.run(spark, "product_identity_clusters"), products.product_identity_clusters(edited))
 
 
-@pytest.mark.parametrize("common_words", [9, 20])
-def test_a_crowd_of_near_copies_is_clustered_without_pairing_them(spark, common_words):
-    common = " ".join(f"w{number}" for number in range(common_words))
-    crowd = spark.range(20_000).selectExpr(f"concat('{common} ', id) AS name", "localtimestamp() AS captured_at")
-    assert_same_rows(cluster_names(crowd).drop("name").distinct(), [(f"{common} 0", 20_000)])
+def crowd(spark, template):
+    """20,000 names that put their own number for each # in the template, half of them in each of two captures."""
+    return spark.range(20_000).selectExpr(
+        "'list' AS dataset",
+        "timestamp_ntz'2025-01-01' + id % 2 * INTERVAL 1 DAY AS captured_at",
+        "int(id) AS row_index",
+        "'1' AS rank",
+        f"replace('{template}', '#', string(id)) AS name",
+        "'900' AS original_price",
+        "'900' AS sale_price",
+    )
+
+
+@pytest.mark.parametrize(
+    ("template", "clusters"), [("a b c d e f g h i #", 1), (f"{TWELVE_WORDS} #", 1), (f"{TWELVE_WORDS} # x#", 20_000)]
+)
+def test_a_crowd_of_names_is_clustered_without_pairing_them(spark, template, clusters):
+    assert cluster_names(crowd(spark, template)).select("product_name").distinct().count() == clusters
+
+
+@pytest.mark.parametrize("common", ["a b c d e f", TWELVE_WORDS])
+def test_between_two_crowds_only_the_lowest_names_choose_each_other(spark, common):
+    renames = find_renames(crowd(spark, f"{common} #"))
+    assert_same_rows(renames.select("old_name", "new_name"), [(f"{common} 0", f"{common} 1")])
 
 
 def check_alternatives(spark, tables):
