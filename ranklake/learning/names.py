@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ranklake.analytics.keywords import verdicts
 from ranklake.crawl.taxonomy import dataset_groups
 from ranklake.functions.clock import local_time
+from ranklake.functions.text import terms
 from ranklake.history.views import LISTED_PRODUCT, has_name, priced_rows
 from ranklake.learning.common import report, save_model, token_features, with_tokens
 from ranklake.operators.distribution import broadcast_if_small
@@ -50,35 +51,41 @@ def classify_food(
 
 
 def classify_groups(
-    rows: DataFrame, groups: DataFrame, cutoff: datetime, out_folder: str, buckets: int = 2**15
+    rows: DataFrame, groups: DataFrame, cutoff: datetime, out_folder: str, max_terms: int = 2**16
 ) -> DataFrame:
     """Predict the category group of each product that lists before ``cutoff`` didn't place in exactly one.
 
-    Naive Bayes learns from the others in a single pass. ``report`` has its accuracy on the later entrants.
+    Naive Bayes learns from the others. Related groups differ mostly by their small brands, so terms
+    are looked up in a vocabulary instead of being hashed together with one-off model codes.
+    ``report`` has the accuracy on the later entrants.
     """
 
     def only_group(group: Column) -> Column:
         return F.when(F.min(group) == F.max(group), F.min(group))
 
     is_early = F.col("first_seen") < local_time(cutoff)
-    products = with_tokens(
-        rows.where(has_name())
-        .groupBy(LISTED_PRODUCT)
-        .agg(F.min("captured_at").alias("first_seen"))
-        .join(broadcast_if_small(materialize(dataset_groups(rows, groups))), "dataset", "left")
+    listed = materialize(rows.where(has_name()).groupBy(LISTED_PRODUCT).agg(F.min("captured_at").alias("first_seen")))
+    products = materialize(
+        listed.join(broadcast_if_small(materialize(dataset_groups(listed, groups))), "dataset", "left")
         .groupBy("name")
         .agg(
             only_group(F.when(is_early, F.col("group_name"))).alias("known_group"),
             F.when(~F.bool_or(is_early), only_group(F.col("group_name"))).alias("held_out_group"),
         )
+        # All names share the empty term, so that there is a vocabulary even if they share no other.
+        .withColumn("terms", F.array_append(terms("name"), ""))
     )
     training = products.dropna(subset=["known_group"])
-    if training.isEmpty():
+    training_count = training.count()
+    if training_count == 0:
         return empty_table(rows.sparkSession, "name string, predicted_group string, confidence double")
 
     indexer = StringIndexer(inputCol="known_group", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    decoder = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=indexer.labelsArray[0])
-    stages = [token_features(buckets), NaiveBayes(smoothing=0.01), decoder]
+    stages = [
+        CountVectorizer(inputCol="terms", outputCol="features", minDF=min(2, training_count), vocabSize=max_terms),
+        NaiveBayes(smoothing=0.05),
+        IndexToString(inputCol="prediction", outputCol="predicted_group", labels=indexer.labelsArray[0]),
+    ]
     model = Pipeline(stages=stages).fit(indexer.transform(training))
     predicted = materialize(
         model.transform(products.where(F.isnull("known_group")))

@@ -11,12 +11,12 @@ from ranklake.functions import ColumnOrName, as_column
 from ranklake.functions.clock import HOUR, local_time, to_instant
 from ranklake.jvm import exists, rename
 from ranklake.operators.batching import split_at, time_cuts
-from ranklake.operators.distribution import spread
 from ranklake.streaming.running import more_to_come
 
 ALLOWED_DELAY = HOUR
 
 _END_OF_TIME = datetime(9000, 1, 1)
+_MIN_ROWS_PER_FILE = 32
 
 
 class Feed:
@@ -27,11 +27,11 @@ class Feed:
         self.folder = folder
         self.schema = schema
 
-    def deliver(self, rows: DataFrame, name: str) -> None:
+    def deliver(self, rows: DataFrame, name: str, rows_per_file: int | None = None) -> None:
         """Add the rows as a named delivery, unless the feed already has it. Streams see it only once it is whole."""
         delivery, hidden = f"{self.folder}/{name}", f"{self.folder}/_incoming-{uuid.uuid4().hex}"
         if not exists(self.spark, delivery):
-            rows.write.parquet(hidden)
+            rows.write.option("maxRecordsPerFile", rows_per_file or 0).parquet(hidden)
             rename(self.spark, hidden, delivery)
 
     def heartbeat(self, time: datetime) -> None:
@@ -101,10 +101,13 @@ def replay(
     spark = tables[0][0].sparkSession
     cuts = time_cuts([rows.select(arrival) for rows, arrival in tables], batches)
     feeds = [Feed(spark, f"{inbox}/feed-{number}", rows.schema.toDDL()) for number, (rows, _) in enumerate(tables)]
+    # Small files aren't split for reading, so a delivery is cut into enough of them to give every core work.
+    files = batches * spark.sparkContext.defaultParallelism
+    file_rows = [max(rows.count() // files, _MIN_ROWS_PER_FILE) for rows, _ in tables]
 
     def deliver(number: int) -> None:
-        for feed, (rows, arrival) in zip(feeds, tables):
-            feed.deliver(spread(split_at(rows, arrival, cuts)[number], arrival), f"delivery-{number}")
+        for feed, (rows, arrival), rows_per_file in zip(feeds, tables, file_rows):
+            feed.deliver(split_at(rows, arrival, cuts)[number], f"delivery-{number}", rows_per_file)
 
     with more_to_come():
         for number in range(len(cuts)):

@@ -135,6 +135,29 @@ def test_without_training_names_there_are_no_predictions(spark, awkward, job):
     assert awkward.run(spark, job, cutoff=datetime(2000, 1, 1)).isEmpty()
 
 
+def test_a_single_training_name_is_enough_to_predict_its_group(spark, tmp_path):
+    seen = [("shop_g", datetime(2025, 1, 1), "a"), ("shop_all", datetime(2025, 1, 9), " ")]
+    rows = frame(spark, [(dataset, at, 0, None, name, None, None, at) for dataset, at, name in seen], "listing_rows")
+    groups = frame(spark, [("g", 1, None, None)], "category_groups")
+    assert_same_rows(names.classify_groups(rows, groups, datetime(2025, 1, 6), str(tmp_path)), [(" ", "g", 1.0)])
+
+
+@pytest.mark.parametrize(
+    ("job", "answer"),
+    [
+        ("food_classifier", "food_probability BETWEEN 0 AND 1"),
+        ("category_classifier", "confidence BETWEEN 0 AND 1 AND predicted_group IS NOT NULL"),
+        ("expected_price_of_entrants", "expected_price > 0 AND expected_price < double('inf')"),
+        ("next_day_rank_forecast", "predicted_rank >= 1 AND predicted_rank < double('inf')"),
+        ("dropout_prediction", "dropout_probability BETWEEN 0 AND 1"),
+        ("product_theme_discovery", "coverage BETWEEN 0 AND 1 AND nearest_list_share BETWEEN 0 AND 1"),
+        ("selector_repair", "value != ''"),
+    ],
+)
+def test_every_answer_is_in_range(spark, tables, job, answer):
+    assert tables.run(spark, job).where(f"({answer}) IS NOT TRUE").isEmpty()
+
+
 def test_themes_separate_planted_vocabularies_that_share_brands_and_adjectives(spark, tmp_path):
     rng = random.Random(1)
     kinds = [kind.split() for kind in ("사과 배 감 귤 포도", "연필 공책 자 풀 가위", "냄비 국자 도마 접시 컵")]
