@@ -18,11 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges = []
     links = _simplified(links)
-    for seed in count():
+    for step in count():
         if links.isEmpty():
             break
         both_ways = links.union(links.select("other", "node"))
-        first = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in ("node", "other")))
+        itself, neighbour = (F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("id")) for end in links.columns)
+        # In one step no node may keep its own label. That collapses every star, which other steps only halve.
+        first = neighbour if step == 1 else F.least(itself, neighbour)
         merge = materialize(both_ways.groupBy("node").agg(F.min(first)["id"].alias("component")))
         merges.append(merge)
         links = _simplified(

@@ -10,6 +10,7 @@ from ranklake.crawl.exporting import crawl_to_snapshot, export_overall_pages, la
 from ranklake.functions.listing import LISTING_FIELDS
 from ranklake.functions.naming import SHOP
 from ranklake.history.handover import verify_copies
+from ranklake.sinks.bulk import FORMAT_OPTIONS, write_copy
 from tests.helpers import assert_same_rows, files_under, frame, item_html, page_html, stored
 
 NOON = datetime(2025, 1, 2, 12)
@@ -90,6 +91,14 @@ def test_history_files_lie_by_dataset_and_hold_plain_hangul(spark, awkward, tmp_
     assert "햅쌀" in texts["list=shop_all"]
 
 
+@pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
+def test_any_characters_survive_in_a_copy(spark, tmp_path, file_format):
+    marks = ["", *'\0\t\n\r\x1a\x85\u2028\ufeff "\\,#/=%😀']
+    rows = [(first, first + second, second + "x" + first) for first in marks for second in marks]
+    table = frame(spark, rows, "dataset string, name string, rank string")
+    assert_same_rows(write_copy(table, str(tmp_path), file_format), rows)
+
+
 def test_damage_to_a_copy_of_the_history_is_counted_row_by_row(spark):
     rows = [(dataset, NOON, index, "1", "ab", "N/A", "9", NOON) for dataset in "xy" for index in range(3)]
     changed = ("x", NOON, 0, "1", "a", "bN/A", "9", NOON)

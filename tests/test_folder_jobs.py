@@ -3,6 +3,7 @@
 import io
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -112,6 +113,7 @@ def test_a_large_file_is_inspected_in_parts_and_damage_in_any_part_counts(spark,
 
 def test_every_job_is_a_documented_command():
     parser = build_parser()
-    assert all(name in parser.format_help() for name in all_jobs())
+    usage, catalog = parser.format_help(), (Path(__file__).parents[1] / "docs/jobs.md").read_text("utf-8")
+    assert all(name in usage and f"`{name}`" in catalog for name in all_jobs())
     options = parser.parse_args(["overall_list_export", "tables", "--shop", "https://corner.example/top", "corner"])
     assert options.shop == Shop("https://corner.example/top", "corner")
