@@ -101,13 +101,13 @@ def replay(
     spark = tables[0][0].sparkSession
     cuts = time_cuts([rows.select(arrival) for rows, arrival in tables], batches)
     feeds = [Feed(spark, f"{inbox}/feed-{number}", rows.schema.toDDL()) for number, (rows, _) in enumerate(tables)]
-    # Small files aren't split for reading, so a delivery is cut into enough of them to give every core work.
-    files = batches * spark.sparkContext.defaultParallelism
-    file_rows = [max(rows.count() // files, _MIN_ROWS_PER_FILE) for rows, _ in tables]
 
     def deliver(number: int) -> None:
-        for feed, (rows, arrival), rows_per_file in zip(feeds, tables, file_rows):
-            feed.deliver(split_at(rows, arrival, cuts)[number], f"delivery-{number}", rows_per_file)
+        for feed, (table, arrival) in zip(feeds, tables):
+            rows = split_at(table, arrival, cuts)[number]
+            # Small files aren't split for reading, so a delivery has at least one for every core.
+            share = rows.count() // spark.sparkContext.defaultParallelism + 1
+            feed.deliver(rows, f"delivery-{number}", rows_per_file=max(share, _MIN_ROWS_PER_FILE))
 
     with more_to_come():
         for number in range(len(cuts)):
