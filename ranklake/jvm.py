@@ -39,12 +39,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(located)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a new, unique name in ``parent``, which is removed when the application ends."""
-    filesystem, located = _locate(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
-    filesystem.mkdirs(located)
-    filesystem.deleteOnExit(located)
-    return filesystem.makeQualified(located).toString()
+class TemporaryFolder:
+    """A folder made with a new, unique name in ``parent``. It is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._filesystem, self._path = _locate(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._filesystem.mkdirs(self._path)
+        self._filesystem.deleteOnExit(self._path)
+        self.uri: str = self._filesystem.makeQualified(self._path).toString()
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)
 
 
 def input_bytes(df: DataFrame) -> int:

@@ -6,10 +6,23 @@ costs only the tasks it was running.
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ranklake.jvm import make_temporary_folder, qualified
+from ranklake.jvm import TemporaryFolder, qualified
+from ranklake.session import overridden
+
+# Once a table is written nothing reads the shuffles behind it, and a hot join key is worth an extra shuffle.
+_WHILE_MATERIALIZING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,8 +43,23 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new shared folder that goes away when the application ends."""
-    return make_temporary_folder(spark, shared_root(spark))
+    """Make a new shared folder that goes away with the enclosing :func:`scratch_scope`, or else the application."""
+    folder = TemporaryFolder(spark, shared_root(spark))
+    _scope.get([]).append(folder)
+    return folder.uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[TemporaryFolder]]:
+    """Remove the scratch folders that a ``with`` block makes as soon as it ends. Nothing may read them later."""
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield made
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -41,5 +69,20 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     size to plan joins with.
     """
     table = f"{scratch_folder(df.sparkSession)}/table"
-    df.write.parquet(table)
+    with overridden(df.sparkSession, _WHILE_MATERIALIZING):
+        df.write.parquet(table)
     return (reader or df.sparkSession).read.schema(df.schema).parquet(table)
+
+
+def materialized[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Decorate an operator so that its result is materialized, and the tables it made on the way are removed."""
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with scratch_scope() as made:
+            result = materialize(operator(*args, **kwargs))
+            result_folder = made.pop()
+        _scope.get([]).append(result_folder)
+        return result
+
+    return run
