@@ -9,13 +9,24 @@ from pyspark.sql import functions as F
 
 from ranklake.llm.decontamination import contamination_report
 from ranklake.llm.language_id import train_language_model
+from ranklake.llm.main_text import extract_main_text
+from ranklake.llm.maxscore import quantise, search_top_k
 from ranklake.llm.near_dedup import near_duplicate_classes
 from ranklake.llm.packing import pack_documents
 from ranklake.llm.personal_data import KINDS
+from ranklake.llm.quality import co_train
+from ranklake.llm.quality_features import document_views
 from ranklake.llm.sanitisation import find_personal_data
 from ranklake.llm.substring_dedup import remove_repeated_passages
 from ranklake.llm.tables import read_corpus
 from ranklake.llm.token_attribution import attribute_tokens, sentence_sections
+from ranklake.workspace import materialize
+
+
+def main_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract each page's article with the template deduced for its host."""
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +57,21 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_checksums(pack_documents(read_corpus(spark, data_dir, "documents")))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality by co-trained views, and ``keep`` the good ones that aren't likely to be toxic."""
+    views = materialize(document_views(read_corpus(spark, data_dir, "documents"), ["source", "lang", "n_chars"]))
+    labels = read_corpus(spark, data_dir, "labels")
+    quality, toxic = (co_train(views, labels, target).scores() for target in ("quality", "toxic"))
+    return views.select(
+        "doc_id",
+        quality["combined"].alias("score"),
+        quality["text"].alias("text_score"),
+        quality["metadata"].alias("metadata_score"),
+        toxic["combined"].alias("toxic_score"),
+        ((quality["combined"] >= 0.5) & (toxic["combined"] <= 0.5)).alias("keep"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in ten-word windows of the benchmark, and checksum the items found."""
     report = contamination_report(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
@@ -94,6 +120,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_corpus(spark, data_dir, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 100, find the ten others with the greatest integer inner product."""
+    embeddings = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return search_top_k(quantise(embeddings.where(F.col("vec_id") % 100 == 0).distinct()), quantise(embeddings))
+
+
 def piece_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their token ids in place of the ids."""
     ids_crc32 = F.crc32("token_ids").alias("ids_crc32")

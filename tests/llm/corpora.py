@@ -4,10 +4,13 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from ranklake.llm.tables import SCHEMAS
+
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "block class doc draw edits id_key identity key kind n_hit part place position score shard start term text_key"
@@ -62,3 +65,10 @@ def final_plan(df):
     """The plan with which a DataFrame ran."""
     df.collect()
     return re.split("== Initial Plan ==", df._jdf.queryExecution().executedPlan().toString())[0]
+
+
+def run_sql(corpus_dir, statement):
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{corpus_dir}/{name}.parquet'")
+        return connection.sql(statement).fetchall()
