@@ -41,7 +41,9 @@ def bounded_sample(rows: DataFrame, group: str, size: int) -> DataFrame:
 
 def fit_svm(rows: SparseRows, is_positive: np.ndarray, dimensions: int, cost: float = 1.0) -> np.ndarray:
     """The weights of a machine with squared hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
-    signed = Ragged(rows.values * np.repeat(np.where(is_positive, 1.0, -1.0), rows.indices.lengths), rows.indices.bounds)
+    signed = Ragged(
+        rows.values * np.repeat(np.where(is_positive, 1.0, -1.0), rows.indices.lengths), rows.indices.bounds
+    )
     indices = Ragged(rows.indices.values.astype(np.intp), rows.indices.bounds)
     examples = [(indices.row(row), signed.row(row)) for row in range(len(is_positive))]
     ridge = 0.5 / cost

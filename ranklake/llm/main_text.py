@@ -23,7 +23,8 @@ _FURNITURE_TAGS = frozenset("aside dialog fieldset footer form header menu nav s
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar "
+    "widget".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -34,7 +35,7 @@ _FAINT = 0.05
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
-    """Per row: ``page_id``, ``url`` and the main ``text`` of its ``html``, one block per line with white space collapsed.
+    """Per row: ``page_id``, ``url`` and the main ``text`` of its ``html``, a line per block, single-spaced.
 
     ``templates`` are those of :func:`deduce_templates`, by default from these pages. The HTML is shuffled only if they
     are too large to broadcast.
@@ -131,7 +132,7 @@ class _Page:
         return self._summed(chars)
 
     def _furniture(self) -> list[bool]:
-        """Which boxes call themselves furniture. A wrapper of the headline and most of the text isn't, whatever it says."""
+        """Which boxes call themselves furniture. A wrapper of the headline and most of the text isn't any."""
         chars = [0] * len(self._boxes)
         for block in self._blocks:
             chars[block.box] += block.own_chars * (block.token not in self._fixed and self._tag(block.box) != "h1")
@@ -169,7 +170,7 @@ class _Page:
         return is_set_apart and box.element.tag not in HEADINGS and self._freshness({box.role}) < usual_freshness / 2
 
     def _is_menu_entry(self, block: Block) -> bool:
-        """Whether a block is nothing but links, in a list or box that is nothing but links on the host's other pages."""
+        """Whether a block is nothing but links, in a list or box that holds nothing else on other pages either."""
         slot = self._slots.get(self._boxes[block.box].role)
         return not block.own_chars and self._tag(block.box) in ("", "div", "li") and not (slot and slot["chars"])
 

@@ -20,7 +20,8 @@ from ranklake.operators.ranking import top_per_group
 
 _LONG = np.iinfo(np.int64)
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
-# A shard is searched in segments that grow by this factor, so that the large ones meet a threshold that is high already.
+# A shard is searched in segments that grow by this factor, so that the large ones meet a threshold that is high
+# already.
 _FIRST_SEGMENT, _SEGMENT_GROWTH = 1024, 16
 _FEWEST_QUERIES_PER_TASK = 32
 
@@ -38,15 +39,15 @@ def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 def search_top_k(
     queries: DataFrame, candidates: DataFrame, k: int = 10, skip_own_id: bool = True, task_postings: int = 1 << 20
 ) -> DataFrame:
-    """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to smaller ids.
+    """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and a ``vector`` of type ``map<bigint, bigint>``. A task holds about ``task_postings``
     entries of each, which doesn't change the result.
 
-    Absent terms weigh 0, so vectors may be empty or differ in length, and scores of 0 or less rank like any other.
-    Rows with a null id or vector take no part, and a null weight is 0. A repeated candidate is ranked each time, and
-    queries of one id share one list. Scores beyond a long are computed exactly and reported as its limit.
-    If either table is empty, so is the result.
+    Ties go to smaller ids. Absent terms weigh 0, so vectors may be empty or differ in length, and scores of 0 or less
+    rank like any other. Rows with a null id or vector take no part, and a null weight is 0. A repeated candidate is
+    ranked each time, and queries of one id share one list. Scores beyond a long are computed exactly and reported as
+    its limit. If either table is empty, so is the result.
     """
     queries, candidates = (
         df.select(F.col("vec_id").cast("long"), F.col("vector").cast("map<bigint, bigint>")).dropna()
@@ -56,12 +57,16 @@ def search_top_k(
         df.agg(F.count("*"), F.coalesce(F.sum(F.size("vector") + 1), F.lit(1))).first() for df in (queries, candidates)
     )
     shards = math.ceil(load / task_postings)
-    to_fill_cores = min(queries.sparkSession.sparkContext.defaultParallelism / shards, query_rows / _FEWEST_QUERIES_PER_TASK)
+    to_fill_cores = min(
+        queries.sparkSession.sparkContext.defaultParallelism / shards, query_rows / _FEWEST_QUERIES_PER_TASK
+    )
     blocks = math.ceil(max(query_load / task_postings, to_fill_cores))
 
     def cells(df: DataFrame, own: str, own_count: int, other: str, other_count: int):
         each = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
-        dealt = df.withColumn(own, F.pmod(F.xxhash64("vec_id", F.map_values("vector")), F.lit(own_count))).withColumn(other, each)
+        dealt = df.withColumn(
+            own, F.pmod(F.xxhash64("vec_id", F.map_values("vector")), F.lit(own_count))
+        ).withColumn(other, each)
         dealt = dealt.select((F.col("shard").cast("long") * blocks + F.col("block")).alias("cell"), "vec_id", "vector")
         # The work of a cell is out of all proportion to its bytes, so Spark must not coalesce these partitions.
         return dealt.repartition(min(2 * shards * blocks, 1 << 20), "cell").groupBy("cell")
@@ -69,7 +74,9 @@ def search_top_k(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k, skip_own_id)
 
-    meetings = cells(queries, "block", blocks, "shard", shards).cogroup(cells(candidates, "shard", shards, "block", blocks))
+    meetings = cells(queries, "block", blocks, "shard", shards).cogroup(
+        cells(candidates, "shard", shards, "block", blocks)
+    )
     hits = meetings.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     return top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k).withColumnRenamed("position", "rank")
 
@@ -91,7 +98,9 @@ class Segment:
         terms, weights = _entries(candidates["vector"])
         order = np.argsort(terms.values, kind="stable")
         self._terms, counts = np.unique(terms.values, return_counts=True)
-        self._rows, self._weights = (Ragged.of_lengths(values[order], counts) for values in (terms.owners, weights.values))
+        self._rows, self._weights = (
+            Ragged.of_lengths(values[order], counts) for values in (terms.owners, weights.values)
+        )
         self._opened: dict[int, Postings | None] = {}
 
     def postings(self, term: int) -> Postings | None:

@@ -99,7 +99,9 @@ def _classify(docs: DataFrame, similarity: Similarity, block_bytes: int, tile_lo
     order = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "key")
     classes = rows.groupBy("class").agg(F.min(order).alias("first"), F.count("*").alias("class_size"))
     return look_up(rows, classes, "class").select(
-        "doc_id", "key", F.col("first.doc_id").alias("class_id"), "class_size", (order == F.col("first")).alias("is_first")
+        "doc_id", "key", F.col("first.doc_id").alias("class_id"), "class_size", (
+            order == F.col("first")
+        ).alias("is_first")
     )
 
 
@@ -194,7 +196,9 @@ def _slice_of(key: str, slices: Column) -> Column:
 
 def _home_tiles(members: DataFrame, tile_load: int) -> DataFrame:
     """Put each text in one slice of its largest bucket, and that bucket's pivots in all its slices."""
-    homes = members.groupBy("key").agg(F.max(F.struct("size", "bucket", "pivots")).alias("home")).select("key", "home.*")
+    homes = (
+        members.groupBy("key").agg(F.max(F.struct("size", "bucket", "pivots")).alias("home")).select("key", "home.*")
+    )
     tile = F.xxhash64("bucket", _slice_of("key", F.ceil(F.col("size") / tile_load))).alias("tile")
     return _classed(homes.select(tile, F.explode(F.array_append("pivots", F.col("key"))).alias("key")).distinct())
 

@@ -14,7 +14,9 @@ from ranklake.sources.markup import parse_html
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The elements that browsers lay out as blocks: those that running text is made of, and those that arrange a page.
-PROSE_TAGS = HEADINGS | set("address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary ul".split())
+PROSE_TAGS = HEADINGS | set(
+    "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary ul".split()
+)
 LAYOUT_TAGS = frozenset(
     "article aside center details dialog div fieldset footer form header main menu nav search section "
     "table tbody td tfoot th thead tr".split()
@@ -111,7 +113,9 @@ class Outline:
         if self._texts:
             if text := " ".join("".join(self._texts).split()):
                 role = self.boxes[self._box].role
-                self.blocks.append(Block(self._box, text, _token(f">{text}", role), max(0, len(text) - self._link_chars)))
+                self.blocks.append(
+                    Block(self._box, text, _token(f">{text}", role), max(0, len(text) - self._link_chars))
+                )
                 self.tokens.append((self.blocks[-1].token, role))
             self._texts, self._link_chars = [], 0
 

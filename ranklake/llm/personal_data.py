@@ -53,7 +53,9 @@ KINDS = (
 
 def whole_terms(alternatives: Column) -> Column:
     """A pattern that matches any pattern of an array, but not inside a longer term."""
-    return F.concat(F.lit(f"(?<!{TERM_CHARACTER})(?:"), F.array_join(alternatives, "|"), F.lit(f")(?!{TERM_CHARACTER})"))
+    return F.concat(
+        F.lit(f"(?<!{TERM_CHARACTER})(?:"), F.array_join(alternatives, "|"), F.lit(f")(?!{TERM_CHARACTER})")
+    )
 
 
 def named_entities(names: Sequence[str]) -> Kind:
@@ -71,7 +73,9 @@ def locate(texts: DataFrame, kinds: Sequence[Kind], context: int = 0) -> DataFra
     Spark tells what a pattern matches but not where. So a text is also split at its matches, and a running sum over
     the lengths of gaps and matches gives their places. Only those lengths are shuffled, never the text.
     """
-    found = texts.select(*DOCUMENT_KEY, "text", F.inline(F.array(*map(_matches, kinds)))).where(F.array_contains("valid", True))
+    found = texts.select(*DOCUMENT_KEY, "text", F.inline(F.array(*map(_matches, kinds)))).where(
+        F.array_contains("valid", True)
+    )
     found = found.select(*DOCUMENT_KEY, "kind", "values", "valid", F.split("text", F.col("pattern")).alias("gaps"))
     following = F.slice("gaps", 2, F.size("values")).alias("next")
     each = F.posexplode(F.arrays_zip("values", "valid", "gaps", following)).alias("number", "match")
@@ -91,7 +95,9 @@ def locate(texts: DataFrame, kinds: Sequence[Kind], context: int = 0) -> DataFra
     )
 
     so_far = Window.partitionBy(*DOCUMENT_KEY, "kind").orderBy("number")
-    ends = steps.distinct().withColumns({"end": F.sum("characters").over(so_far), "byte_end": F.sum("bytes").over(so_far)})
+    ends = steps.distinct().withColumns(
+        {"end": F.sum("characters").over(so_far), "byte_end": F.sum("bytes").over(so_far)}
+    )
     return ends.where(F.isnotnull("details")).select(
         *DOCUMENT_KEY,
         "kind",

@@ -75,13 +75,17 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> D
     terms = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
     rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("frequency"), "offset")
     terms = materialize(
-        terms.join(shuffled(index.lexicon), "term", "left").select(*terms.columns, F.rank().over(rarest_first).alias("rank"))
+        terms.join(shuffled(index.lexicon), "term", "left").select(
+            *terms.columns, F.rank().over(rarest_first).alias("rank")
+        )
     )
 
     starts = index.postings.join(broadcast_if_small(terms.where("rank = 1")), "term")
     starts = starts.withColumn("start", F.col("position") - F.col("offset")).where(F.col("start") >= -slop)
     matches = materialize(starts.select(*_MATCH, F.lit(0).alias("distance")).distinct())
-    matches = materialize(_intersect(matches, index, terms.where("rank = 2"), F.least(F.col("length") - 1, F.lit(1)), slop))
+    matches = materialize(
+        _intersect(matches, index, terms.where("rank = 2"), F.least(F.col("length") - 1, F.lit(1)), slop)
+    )
     return _intersect(matches, index, terms.where("rank > 2"), F.col("length") - 2, slop)
 
 

@@ -82,7 +82,9 @@ def co_train(views: DataFrame, labels: DataFrame, target: str, schedule: Schedul
     """
     labelled = _labelled_sample(views, labels, target, schedule.max_labelled)
     held_out = len(labelled) // 4
-    calibration, seed = (labelled[:held_out], labelled[held_out:]) if held_out >= _FEWEST_TO_HOLD_OUT else [labelled] * 2
+    calibration, seed = (
+        labelled[:held_out], labelled[held_out:]
+    ) if held_out >= _FEWEST_TO_HOLD_OUT else [labelled] * 2
     lessons = dict.fromkeys(VIEWS, seed[:0])
     fitted = {view: _fit_view(view, seed, lessons[view], calibration) for view in VIEWS}
 
@@ -115,7 +117,7 @@ def _labelled_sample(views: DataFrame, labels: DataFrame, target: str, size: int
 
 
 def _confident_verdicts(views: DataFrame, fitted: dict[str, View], used: np.ndarray, schedule: Schedule) -> pa.Table:
-    """Each view's most confident verdicts per class on the documents not ``used`` yet, as examples for its ``pupil``."""
+    """Each view's most confident verdicts per class on documents not ``used`` yet, as examples for its ``pupil``."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -97,7 +97,9 @@ def _risks(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
         mentions.join(shuffled(copies), DOCUMENT_KEY)
         .groupBy(_entity().alias("entity"), surroundings.alias("surroundings"))
         .agg(F.sum("copies").alias("copies"))
-        .select("entity", "copies", F.xxhash64("surroundings").alias("context"), _terms_of("surroundings").alias("words"))
+        .select(
+            "entity", "copies", F.xxhash64("surroundings").alias("context"), _terms_of("surroundings").alias("words")
+        )
     )
     near = contexts.select("entity", "copies", "context", F.explode("words").alias("word"))
     pairs = materialize(
@@ -141,7 +143,7 @@ def _revealing_spans(texts: DataFrame, risks: DataFrame, policy: Policy) -> Data
 
 @materialized
 def _edits(docs: DataFrame, policy: Policy) -> DataFrame:
-    """By document key, the ``edits``: its spans in order, each with the byte up to which earlier ones have ``covered``."""
+    """By document key, the ``edits``: its spans in order, each with the bytes that earlier ones ``covered``."""
     texts = docs.select(*document_key(), "text")
     mentions = _mentions(texts, policy)
     masks = mentions.select(*DOCUMENT_KEY, *_SPAN, F.format_string("[%s]", F.upper("kind")).alias("replacement"))

@@ -39,7 +39,8 @@ WITH vectors AS (
     FROM embeddings
     WHERE vec_id IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scored AS (
-    SELECT queries.vec_id AS query_id, vectors.vec_id, list_dot_product(queries.weights, vectors.weights)::BIGINT AS score
+    SELECT queries.vec_id AS query_id, vectors.vec_id,
+        list_dot_product(queries.weights, vectors.weights)::BIGINT AS score
     FROM (SELECT DISTINCT * FROM vectors WHERE vec_id % 100 = 0) AS queries
     JOIN vectors ON vectors.vec_id <> queries.vec_id
 )

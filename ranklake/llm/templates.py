@@ -42,7 +42,9 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     of its boxes and the tokens of its fixed ``texts``. A slot is the text directly in the boxes of one ``role``, with
     its mean ``chars`` per page outside links, and the ``fresh_chars`` that remain if each text counts only once.
     """
-    parsed = map_rows(spread(pages.select(host_of("url"), whole_text("html"))), _count_tokens, ["html"], _TOKENS, ["html"])
+    parsed = map_rows(
+        spread(pages.select(host_of("url"), whole_text("html"))), _count_tokens, ["html"], _TOKENS, ["html"]
+    )
     distinct = materialize(parsed.withColumn("page", F.xxhash64("sequence")).dropDuplicates(["host", "page"]))
     tokens = materialize(
         distinct.select("host", "page", F.inline("tokens"))
@@ -61,7 +63,9 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     # Unrelated parts can share a vector by chance. A class that fails is split by box, and all are checked again.
     whole = _valid_classes(frequent, distinct).select("host", "class", F.lit(True).alias("is_valid"))
     refined = F.when(F.col("is_valid"), F.col("class")).otherwise(F.xxhash64("class", "role"))
-    classes = materialize(_valid_classes(look_up(frequent, whole, ["host", "class"], "left").withColumn("class", refined), distinct))
+    classes = materialize(
+        _valid_classes(look_up(frequent, whole, ["host", "class"], "left").withColumn("class", refined), distinct)
+    )
 
     sizes = ("chars", "fresh_chars")
     texts = tokens.groupBy("host", "role").agg(*(F.sum(size).alias(size) for size in sizes)).where("chars is not null")
@@ -83,9 +87,13 @@ def _valid_classes(tokens: DataFrame, pages: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.when(F.isnotnull("chars"), F.col("token")))).alias("texts"),
     )
     classes = classes.where(F.size("roles") > 0)
-    listed = _per_host(classes, F.struct("class", "roles", "texts"), "classes").withColumn("classes", F.to_json("classes"))
+    listed = _per_host(classes, F.struct("class", "roles", "texts"), "classes").withColumn(
+        "classes", F.to_json("classes")
+    )
     inputs = ["sequence", "classes"]
-    checked = map_rows(look_up(pages.select("host", "sequence"), listed, "host"), _place_classes, inputs, _PLACEMENTS, inputs)
+    checked = map_rows(
+        look_up(pages.select("host", "sequence"), listed, "host"), _place_classes, inputs, _PLACEMENTS, inputs
+    )
     verdicts = (
         checked.select("host", F.inline("placements"))
         .groupBy("host", "class")
@@ -116,8 +124,11 @@ def _place_classes(sequence: bytes, classes: str) -> dict:
         class_of |= dict.fromkeys([*roles, *(~role for role in roles), *described["texts"]], described["class"])
         texts.update(described["texts"])
     tokens = [token for token in np.frombuffer(sequence, "<i8").tolist() if token in class_of]
-    # A fixed text may stand in a box of an inner class, as a notice among paragraphs does, but not outside its own tags.
-    orders = {name: order for name, order in _orders(tokens, class_of).items() if texts.isdisjoint((order[0], order[-1]))}
+    # A fixed text may stand in a box of an inner class, as a notice among paragraphs does, but not outside its own
+    # tags.
+    orders = {
+        name: order for name, order in _orders(tokens, class_of).items() if texts.isdisjoint((order[0], order[-1]))
+    }
 
     parents, within, unfinished = {}, defaultdict(list), [(0, -1)]
     for place, token in enumerate(tokens):
@@ -143,4 +154,6 @@ def _orders(tokens: Sequence[int], class_of: dict[int, int]) -> dict[int, tuple[
     for token in tokens:
         seen[class_of[token]].append(token)
     orders = {name: tuple(dict.fromkeys(own)) for name, own in seen.items()}
-    return {name: order for name, order in orders.items() if tuple(seen[name]) == order * (len(seen[name]) // len(order))}
+    return {
+        name: order for name, order in orders.items() if tuple(seen[name]) == order * (len(seen[name]) // len(order))
+    }

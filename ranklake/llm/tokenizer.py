@@ -31,7 +31,7 @@ _PUNCTUATION = byte_set(b".,;:!?")
 _VISIBLE = byte_set(bytes(range(0x21, 0x7F)))
 
 
-def share_tokenizer(spark: SparkSession, path: str | None = None) -> "Broadcast[ByteTokenizer]":
+def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a tokenizer file to the executors, by default ``DEFAULT_VOCABULARY`` in the folder ``$TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     return spark.sparkContext.broadcast(ByteTokenizer(file.read_text("utf-8")))

@@ -15,7 +15,8 @@ from tests.llm.corpora import assert_same_rows, prose, sample_rows, table
 # Made-up sites. Only the first two say in their markup what their parts are.
 LAYOUTS = {
     "semantic": (
-        "<header><h1>Our site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1><p>{name}</p></header>"
+        "<header><h1>Our site</h1><nav>{menu}</nav></header>"
+        "<main><article><header><h1>{title}</h1><p>{name}</p></header>"
         "{body}<aside>{advert}</aside><footer>{name}</footer></article><section id=comments>{comments}</section></main>"
         "<form><label>Search</label><button>Go</button></form><footer>{teaser}</footer>"
     ),
@@ -24,7 +25,8 @@ LAYOUTS = {
         "<div class=entry>{body}<div class=ad>{teaser}</div></div></div><div id=sidebar>{teaser}</div></div></form>"
     ),
     "opaque": (
-        "<div class=a1>{menu}</div><div class=b2><div class=c3><p>{teaser}</p></div><div class=d4><h1>{title}</h1>{body}"
+        "<div class=a1>{menu}</div><div class=b2><div class=c3><p>{teaser}</p></div>"
+        "<div class=d4><h1>{title}</h1>{body}"
         "<div class=e5>{advert}</div><p>Subscribe to read more stories like this one.</p></div>"
         "<div class=f6><h3>Readers say</h3>{comments}</div></div><div class=g7>All rights reserved.</div>"
     ),
@@ -50,7 +52,9 @@ def page(layout, number):
         advert=prose(draw.randrange(3), 12),
         comments="".join(f"<div class=k><div>{line(3)}</div><p>{line(90)}</p></div>" for _ in range(draw.randrange(6))),
     )
-    return f"https://{layout}.example/{number}", f"<html><title>{title}</title><body>{markup}", "\n".join([title, *paragraphs])
+    return f"https://{layout}.example/{number}", f"<html><title>{title}</title><body>{markup}", "\n".join(
+        [title, *paragraphs]
+    )
 
 
 def pages(spark, rows):
@@ -105,7 +109,12 @@ def test_odd_pages_without_a_template(spark, nothing_fits):
         (1, None, None, ""),
         (2, "", "", ""),
         (None, "not a url", "just  text &amp; &#x1F600;&nbsp;more", "just text & 😀 more"),
-        (3, "//a.example", "<p>one<script>'<p>no'</script> <b>t</b>wo<br>three<p hidden>no<p>cut <a", "one two\nthree\ncut"),
+        (
+            3,
+            "//a.example",
+            "<p>one<script>'<p>no'</script> <b>t</b>wo<br>three<p hidden>no<p>cut <a",
+            "one two\nthree\ncut",
+        ),
         (4, "//b.example", "<div>" * 5000 + "deep", "deep"),
         (5, "//c.example", f"<article><p>{long}</article>", long),
         (6, *page("semantic", 1)),
@@ -121,7 +130,9 @@ def test_an_empty_table(spark):
 
 def test_the_sample_gives_the_text_of_its_article_elements(spark, corpus_dir):
     def article(markup):
-        blocks = re.split("</?(?:h1|p|br)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1].replace("<b>", ""))
+        blocks = re.split(
+            "</?(?:h1|p|br)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1].replace("<b>", "")
+        )
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     rows = sample_rows(corpus_dir, "pages", "page_id", "url", "html")

@@ -29,7 +29,9 @@ def brute_force(wanted, rows, k):
 def sparse_rows(count):
     """Few small weights of both signs, so that many scores tie."""
     draw = random.Random(count)
-    return [(n, {term: draw.randint(-4, 4) for term in draw.sample(range(30), draw.randrange(12))}) for n in range(count)]
+    return [
+        (n, {term: draw.randint(-4, 4) for term in draw.sample(range(30), draw.randrange(12))}) for n in range(count)
+    ]
 
 
 @pytest.mark.parametrize("task_postings", [1 << 20, 200])

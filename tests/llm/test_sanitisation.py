@@ -92,7 +92,9 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
             near += sum(start - 80 <= term.start() < start or end < term.end() <= end + 80 for term in own)
     prior = near / (sum(map(len, terms)) + 1)
     expected = pytest.approx(math.log(40 / 41 / prior) / -math.log(prior))
-    assert dict(disclosure_risks(documents(spark, rows)).collect()) == dict.fromkeys(["kowalczyk", "zyx77", "zyx*"], expected)
+    assert dict(disclosure_risks(documents(spark, rows)).collect()) == dict.fromkeys(
+        ["kowalczyk", "zyx77", "zyx*"], expected
+    )
 
 
 def test_an_empty_table(spark):

@@ -48,7 +48,9 @@ def test_tokens_are_attributed_by_their_character_spans(spark, encode, rule):
     spans = [(None, None), (0, 3), (3, 9), (9, 10), (2, 40), (25, 10**9), (-4, 1), (7, 7), (9, 2)]
     sections = F.array(*(F.struct(F.lit("part"), F.lit(a).cast("long"), F.lit(b).cast("long")) for a, b in spans))
     rows = odd_documents()
-    for (doc_id, text), row in zip(rows, attribute_tokens(documents(spark, rows), sections, rule).collect(), strict=True):
+    for (doc_id, text), row in zip(
+        rows, attribute_tokens(documents(spark, rows), sections, rule).collect(), strict=True
+    ):
         tokens = encode(text).offsets
         assert (row.doc_id, row.n_tokens, row.sections[0].n_tokens) == (doc_id, len(tokens), len(tokens))
         for _, start, end, n_tokens, n_crossing in row.sections:
