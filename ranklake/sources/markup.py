@@ -1,14 +1,16 @@
 """A forgiving HTML reader for one page, and element locations given as data.
 
 It repairs markup as browsers do wherever lists depend on it: void elements, unclosed paragraphs,
-items, cells and links, stray end tags, markup inside scripts and comments, and cut-off pages. It
-doesn't move elements once they are placed and doesn't insert ``html``, ``body`` or ``tbody``.
+items, cells and links, misnested and stray end tags, markup inside scripts and comments, and cut-off
+pages. It doesn't move elements out of tables and doesn't insert ``html``, ``body`` or ``tbody``.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from html import unescape
 from html.entities import html5
+from itertools import pairwise
 from typing import NamedTuple
 from xml.etree.ElementTree import Element, TreeBuilder
 
@@ -27,7 +29,6 @@ _LIST_SCOPES = _STRUCTURE - {"address", "div", "p"}
 
 # For a start tag: the open elements that it ends, and the elements that shield them from it.
 _IMPLIED_ENDS = {
-    "a": ({"a"}, _STRUCTURE),
     "li": ({"li"}, _LIST_SCOPES),
     "option": ({"option"}, _STRUCTURE),
     "tr": ({"tr"}, {"table"}),
@@ -43,9 +44,11 @@ _END_SHIELDS = {
 }
 
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
+_SELF_CLOSED_IN_GRAPHIC = r"(?<=/>)(?:[^<]++|<(?!/?(?:svg|math)\b))*+</"
 _MARKUP = re.compile(
     rf"""<( /[a-z]++>                                                       # the usual end tag
-          | (?i:({_RAW_TEXT})(?=[\s/>]){_ATTRIBUTES}>(?:[^<]++|<(?!/\2[\s/>]))*+)  # a raw-text tag and its text
+          | (?i:({_RAW_TEXT})(?=[\s/>]){_ATTRIBUTES}>(?!{_SELF_CLOSED_IN_GRAPHIC})
+                (?:[^<]++|<(?!/\2[\s/>]))*+)                                # a raw-text tag and its text
           | /?[a-zA-Z]{_ATTRIBUTES}>?                                       # any other tag, even a cut-off one
           | !--(?:-?>|.*?(?:--!?>|\Z))                                      # a comment
           | (?:[!?]|/(?!\Z))[^>]*+>?                                        # a doctype or the like
@@ -108,7 +111,7 @@ def parse_html(html: str) -> Element:
         if is_end:
             tree.end(tag)
         elif tag:
-            tree.start(tag, attributes)
+            tree.start(tag, attributes, markup.endswith("/>"))
         if text or raw_text:
             tree.add_text(raw_text + text)
     return tree.finish()
@@ -121,20 +124,21 @@ class _Tree:
         self._builder = TreeBuilder()
         self._open = [self._builder.start("", {})]
         self._interrupted = {}
-        self._open_paragraphs = 0
+        self._open_count = defaultdict(int)
 
-    def start(self, tag: str, attributes: dict) -> None:
-        if tag in _IMPLIED_ENDS:
+    def start(self, tag: str, attributes: dict, is_self_closed: bool = False) -> None:
+        if tag == "a":
+            self.end(tag)
+        elif tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-            self._interrupted.pop(tag, None)
         if tag in _BLOCKS:
-            if self._open_paragraphs:
+            if self._open_count["p"]:
                 self._close(("p",), _END_SHIELDS["p"])
-            self._open_paragraphs += tag == "p"
         elif self._interrupted and tag not in _STRUCTURE:
             self._resume_formatting()
         self._open.append(self._builder.start(tag, attributes))
-        if tag in _VOID:
+        self._open_count[tag] += 1
+        if tag in _VOID or (is_self_closed and (self._open_count["svg"] or self._open_count["math"])):
             self._pop()
 
     def end(self, tag: str) -> None:
@@ -142,6 +146,8 @@ class _Tree:
             del self._interrupted[tag]
         elif tag == self._open[-1].tag:
             self._pop()
+        elif tag in _FORMATTING:
+            self._end_formatting(tag)
         elif tag not in ("body", "html"):
             closed = self._close(_HEADINGS if tag in _HEADINGS else (tag,), _END_SHIELDS.get(tag, _STRUCTURE))
             if not closed and tag == "p":
@@ -163,23 +169,38 @@ class _Tree:
 
     def _pop(self) -> Element:
         tag = self._open.pop().tag
-        self._open_paragraphs -= tag == "p"
+        self._open_count[tag] -= 1
         return self._builder.end(tag)
 
     def _resume_formatting(self) -> None:
-        self._open += [self._builder.start(tag, attributes) for tag, attributes in self._interrupted.items()]
+        for tag, attributes in self._interrupted.items():
+            self._open.append(self._builder.start(tag, attributes))
+            self._open_count[tag] += 1
         self._interrupted.clear()
 
-    def _close(self, targets: Collection[str], shields: Collection[str]) -> bool:
+    def _end_formatting(self, tag: str) -> None:
+        """Blocks that are open inside the element move out behind it, and keep their content in a copy of it."""
+        closed = self._close((tag,), _SCOPES) if self._open_count[tag] else []
+        for parent, block in pairwise(closed):
+            if block.tag in _STRUCTURE:
+                parent.remove(block)
+        for block in closed:
+            if block.tag in _STRUCTURE:
+                self.start(block.tag, block.attrib)
+                self._builder.start(tag, closed[0].attrib)
+                copy = self._builder.end(tag)
+                copy.text, copy[:] = block.text, block[:]
+
+    def _close(self, targets: Collection[str], shields: Collection[str]) -> list[Element]:
         for count, element in enumerate(reversed(self._open), 1):
             if element.tag in targets:
                 closed = [self._pop() for _ in range(count)][::-1]
                 if not any(inner.tag in _SCOPES for inner in closed):
                     self._interrupted |= {inner.tag: inner.attrib for inner in closed[1:] if inner.tag in _FORMATTING}
-                return True
+                return closed
             if element.tag in shields:
                 break
-        return False
+        return []
 
 
 def _parse_tag(markup: str) -> tuple[bool, str, dict[str, str], str]:

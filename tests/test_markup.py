@@ -1,12 +1,15 @@
 """The HTML reader, against the trees that the HTML standard prescribes. The broken markup is made up for the tests."""
 
 import time
+from datetime import datetime
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ranklake.sources.markup import Step, find_all, parse_html, text_of
+from tests import awkward_tables
+from tests.helpers import Tables, assert_same_rows, item_html, page_html
 
 
 def outline(element):
@@ -24,6 +27,13 @@ def outline(element):
         ("<p>a<div>b</div></p>", "p(a)div(b)p()"),
         ("<p><b>a<p>b", "p(b(a))p(b(b))"),
         ("<a>one<a>two", "a(one)a(two)"),
+        ("<li><a>Home<p>sub</a></li> <li>plain</li>", "li(a(Home)p(a(sub))) li(plain)"),
+        ("<a>1<div>2<p>3</a>4</p>5</div>", "a(1)div(a(2)p(a(3)4)5)"),
+        ("<a>1<div>2<a>3", "a(1)div(a(2)a(3))"),
+        ("<b><table><td>1</b>2", "b(table(td(12)))"),
+        ("<svg><title/></svg><p>a", "svg(title())p(a)"),
+        ("<svg><defs><style/></defs><path/><g/></svg><svg/><p>a", "svg(defs(style())path()g())svg()p(a)"),
+        ("<script/><p>a</script><svg></svg>", "script()svg()"),
         ("<div><img><br/>a</span></div>", "div(img()br()a)"),
         ("<div/>a", "div(a)"),
         ("<span><div>a</span>b</div>", "span(div(ab))"),
@@ -42,6 +52,21 @@ def test_markup_is_repaired_as_in_a_browser(html, tree):
     assert outline(parse_html(html)) == tree
 
 
+def test_misnested_tags_and_graphics_cost_no_items(spark, tmp_path):
+    misnested = item_html("1").replace("</a>", "<p>free shipping</a>")
+    listed, at = page_html(misnested, "\n", item_html("2"), "\n", item_html("3")), datetime(2025, 1, 1)
+    starts = ["", "<svg><title/></svg>", "<svg><defs><style/></defs></svg>"]
+    menu = '<nav><ul><li><a href="/x">Home<p>sub</a></li>\n<li>plain</li></ul></nav>'
+    captures = [(number, None, at, at, start + listed) for number, start in enumerate(starts)]
+    awkward_tables.write(tmp_path, {"listing_pages": captures, "pages": [(1, None, menu)]})
+
+    tables, slots = Tables(str(tmp_path), at), [(page, slot) for page in range(3) for slot in (1, 2, 3)]
+    assert_same_rows(tables.run(spark, "explode_items"), slots)
+    listings = tables.run(spark, "pages_to_labelled_listings").select("page_id", "slot", "rank", "sale_price")
+    assert_same_rows(listings, [(page, slot, str(slot), "29,900") for page, slot in slots])
+    assert_same_rows(tables.run(spark, "custom_selector_extraction"), [(1, 1, "Home", "/x"), (1, 2, None, None)])
+
+
 def test_attributes_are_decoded_and_the_first_of_a_name_wins():
     [link] = parse_html("""<A HREF="?a=1&amp;b=2&copy=3" href=other class='x y' id=z hidden>""")
     assert link.attrib == {"href": "?a=1&b=2&copy=3", "class": "x y", "id": "z", "hidden": ""}
@@ -67,7 +92,7 @@ def test_any_text_can_be_read(pieces):
     assert parse_html("".join(pieces)).tag == ""
 
 
-@pytest.mark.parametrize("piece", ["<div><p>", "<a title='", "<!--", "<script>", "<li><b>x", "<"])
+@pytest.mark.parametrize("piece", ["<div><p>", "<a title='", "<!--", "<script>", "<li><b>x", "<", "<div><a></a>"])
 def test_a_long_run_of_unclosed_markup_is_read_quickly(piece):
     start = time.process_time()
     text_of(parse_html(piece * 20_000))
