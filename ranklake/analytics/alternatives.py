@@ -1,45 +1,24 @@
 """Searching the catalog for similarly named products that cost less."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.functions.text import terms
 from ranklake.history.views import latest_prices
 from ranklake.operators.distribution import shuffled, spread
 from ranklake.operators.ranking import top_per_group
-from ranklake.operators.similarity import (
-    as_sets,
-    is_long,
-    long_sets_and_partners,
-    minhash_keys,
-    overlap_ratio,
-    subset_keys,
-    verify_pairs,
-)
+from ranklake.operators.similarity import as_sets, minhash_keys, verify_pairs
 from ranklake.workspace import materialize
 
 
 def find_cheaper(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
     """For each product that has one, the most similarly named product with a strictly lower latest price.
 
-    Between short names this finds the best alternative for certain, and for long ones very likely.
+    Every alternative is a true one with its exact similarity, and very likely the best or close to it.
     """
     sets = as_sets(materialize(latest_prices(rows)).orderBy("price", "name").withColumn("terms", terms("name")))
-    offers = spread(sets.drop("name"), "id")
-
-    by_subset = subset_keys(offers, threshold).withColumn("key", F.xxhash64("subset"))
-    matches = (
-        _undercut(by_subset, F.col("size").alias("other_size"))
-        .withColumn("similarity", overlap_ratio(F.col("shared"), F.col("size"), F.col("other_size")))
-        .where(F.col("similarity") >= threshold)
-    )
+    candidates = _undercut(minhash_keys(spread(sets.drop("name"), "id")))
     best_first = [F.desc("similarity"), "other_id"]
-    candidates = top_per_group(matches, ["id"], best_first, 1).select("id", "other_id")
-    long_sets = long_sets_and_partners(offers, threshold)
-    if long_sets is not None:
-        probable = _undercut(minhash_keys(long_sets), is_long().alias("other_is_long"))
-        candidates = candidates.union(probable.where(is_long() | F.col("other_is_long")).select("id", "other_id"))
-
     products = sets.select("id", "name", "price")
     return (
         top_per_group(verify_pairs(candidates, sets, threshold), ["id"], best_first, 1)
@@ -49,10 +28,19 @@ def find_cheaper(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
-def _undercut(keyed: DataFrame, kind: Column) -> DataFrame:
-    """Match each keyed product with the cheapest of every ``kind`` under its ``key``, if that one costs less.
+def _undercut(keyed: DataFrame) -> DataFrame:
+    """Match each keyed product with the cheapest under its ``key`` and the cheapest of the shortest, if they cost less.
 
-    If anyone there undercuts the product, the cheapest does, so no other needs trying. Ids must rise with the price.
+    If anyone there undercuts the product, the cheapest does, and the shortest have the least that could differ.
+    Ids must rise with the price.
     """
-    cheapest = keyed.groupBy("key", kind).agg(F.min("id").alias("other_id"), F.min("price").alias("other_price"))
-    return keyed.join(shuffled(cheapest), "key").where(F.col("other_price") < F.col("price"))
+    keyed = materialize(keyed)
+    offer = F.struct(F.col("id").alias("other_id"), F.col("price").alias("other_price"))
+    by_size = keyed.groupBy("key", "size").agg(
+        F.min("id").alias("id"), F.min("price").alias("price"), F.count("*").alias("count")
+    )
+    offers = by_size.groupBy("key").agg(
+        F.sum("count").alias("count"), F.array(F.min(offer), F.min_by(offer, "size")).alias("offers")
+    )
+    shared = offers.where("count > 1").select("key", F.inline(F.array_distinct("offers")))
+    return keyed.join(shuffled(shared), "key").where(F.col("other_price") < F.col("price"))

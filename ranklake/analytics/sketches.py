@@ -19,7 +19,6 @@ def product_sketches(rows: DataFrame, precision: int = 14) -> DataFrame:
     return (
         rows.where(has_name())
         .select("dataset", F.col("captured_at").cast("date").alias("day"), "name")
-        .distinct()
         .groupBy("dataset", "day")
         .agg(F.hll_sketch_agg("name", precision).alias("sketch"))
     )

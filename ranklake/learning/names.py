@@ -3,8 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from ranklake.crawl.taxonomy import dataset_groups
 from ranklake.functions.clock import local_time
 from ranklake.functions.text import terms
 from ranklake.history.views import LISTED_PRODUCT, has_name, priced_rows
+from ranklake.learning.bayes import naive_bayes
 from ranklake.learning.common import report, save_model, token_features, with_tokens
 from ranklake.operators.distribution import broadcast_if_small
 from ranklake.operators.medians import histogram, medians
@@ -50,14 +50,11 @@ def classify_food(
     return labelled
 
 
-def classify_groups(
-    rows: DataFrame, groups: DataFrame, cutoff: datetime, out_folder: str, max_terms: int = 2**16
-) -> DataFrame:
+def classify_groups(rows: DataFrame, groups: DataFrame, cutoff: datetime, out_folder: str) -> DataFrame:
     """Predict the category group of each product that lists before ``cutoff`` didn't place in exactly one.
 
-    Naive Bayes learns from the others. Related groups differ mostly by their small brands, so terms
-    are looked up in a vocabulary instead of being hashed together with one-off model codes.
-    ``report`` has the accuracy on the later entrants.
+    Naive Bayes learns from the others. Related groups differ mostly by their small brands, so every
+    term counts by itself, however rare. ``report`` has the accuracy on the later entrants.
     """
 
     def only_group(group: Column) -> Column:
@@ -72,26 +69,14 @@ def classify_groups(
             only_group(F.when(is_early, F.col("group_name"))).alias("known_group"),
             F.when(~F.bool_or(is_early), only_group(F.col("group_name"))).alias("held_out_group"),
         )
-        # All names share the empty term, so that there is a vocabulary even if they share no other.
-        .withColumn("terms", F.array_append(terms("name"), ""))
+        .withColumn("terms", terms("name"))
     )
-    training = products.dropna(subset=["known_group"])
-    training_count = training.count()
-    if training_count == 0:
+    training = products.dropna(subset=["known_group"]).select("terms", F.col("known_group").alias("label"))
+    if training.isEmpty():
         return empty_table(rows.sparkSession, "name string, predicted_group string, confidence double")
 
-    indexer = StringIndexer(inputCol="known_group", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", minDF=min(2, training_count), vocabSize=max_terms),
-        NaiveBayes(smoothing=0.05),
-        IndexToString(inputCol="prediction", outputCol="predicted_group", labels=indexer.labelsArray[0]),
-    ]
-    model = Pipeline(stages=stages).fit(indexer.transform(training))
-    predicted = materialize(
-        model.transform(products.where(F.isnull("known_group")))
-        .withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
-        .select("name", "predicted_group", "confidence", "held_out_group")
-    )
+    unplaced = products.where(F.isnull("known_group")).select("name", "held_out_group", "terms")
+    predicted = materialize(naive_bayes(training, unplaced).withColumnRenamed("label", "predicted_group"))
     is_right = F.col("predicted_group") == F.col("held_out_group")
     report(_accuracy(predicted.dropna(subset=["held_out_group"]), is_right), out_folder)
     return predicted.drop("held_out_group")

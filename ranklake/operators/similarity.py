@@ -6,7 +6,7 @@ overlap with a partner. Under such a key similarity depends on the sizes alone,
 representative per size answers for all members and no pairs are formed.
 
 Sets over :data:`SHORT_SIZE` terms have too many subsets. They and their possible partners are keyed
-by their rarest terms, which is exact, or by min-hashes where an approximate search will do.
+by their rarest terms, which is exact too. Where an approximate search will do, min-hashes key sets of all sizes.
 
 Sets are DataFrames with a sorted, distinct, non-empty ``terms`` array and the set's ``size``. The
 array may leave out terms that no partner has, which changes no similarity and saves keys.
@@ -99,24 +99,25 @@ def long_candidates(keys: DataFrame, other_keys: DataFrame, threshold: float, sc
     )
 
 
-def minhash_keys(sets: DataFrame, trees: int = 32, depths: Sequence[int] = (1, 2, 3, 4, 6, 9)) -> DataFrame:
-    """Replace ``terms`` by each ``key`` of an LSH forest (Bawa, Condie and Ganesan, WWW 2005) that a long set has.
+def minhash_keys(sets: DataFrame, trees: int = 24, depths: Sequence[int] = (1, 2, 3, 4, 5, 7)) -> DataFrame:
+    """Replace ``terms`` by each ``key`` of an LSH forest (Bawa, Condie and Ganesan, WWW 2005).
 
     Each tree orders the terms at random, and a key of depth d stands for the first d. Two sets share
     it with a probability of about similarity ** d, so deep keys single out close partners and
-    shallow ones still find distant ones.
+    shallow ones still find distant ones. A set of any size has at most one key per tree and depth, and
+    a short one far fewer, since trees that pick the same terms give the same key.
     """
 
-    def keyed(some_sets: DataFrame) -> DataFrame:
-        return (
-            some_sets.withColumn("_tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
-            .withColumn("_path", F.sort_array(F.transform("terms", lambda term: F.xxhash64("_tree", term))))
-            .withColumn("key", F.explode(F.array(*(F.xxhash64(F.slice("_path", 1, depth)) for depth in depths))))
-            .drop("terms", "_tree", "_path")
-        )
+    def keys_of(path: Column) -> Column:
+        return F.transform(F.lit(list(depths)), lambda depth: F.xxhash64(F.sort_array(F.slice(path, 1, depth))))
+
+    def path_in(tree: Column) -> Column:
+        return F.sort_array(
+            F.transform("terms", lambda term: F.struct(F.xxhash64(tree, term), term.alias("term")))
+        )["term"]
 
-    keys_of_long_sets = materialize(keyed(sets.where(is_long())).select("key").distinct())
-    return materialize(keyed(sets).join(keys_of_long_sets, "key", "left_semi"))
+    paths = F.transform(F.sequence(F.lit(1), F.lit(trees)), path_in)
+    return sets.withColumn("key", F.explode(F.array_distinct(F.flatten(F.transform(paths, keys_of))))).drop("terms")
 
 
 def verify_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
