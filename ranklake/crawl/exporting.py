@@ -18,12 +18,12 @@ from ranklake.functions.clock import local_time
 from ranklake.functions.listing import LISTING_FIELDS
 from ranklake.functions.naming import SHOP, Shop, file_stem, snapshot_path, storable
 from ranklake.functions.text import FOOD_KEYWORDS, keyword_label
-from ranklake.lake.migration import listing_records
-from ranklake.loading.full import load_files
-from ranklake.operators.distribution import spread
+from ranklake.lake.migration import LISTING_ROWS, listing_records
+from ranklake.loading.full import load_listed
+from ranklake.operators.distribution import narrowed, spread
 from ranklake.sinks.exports import export_lists
-from ranklake.sinks.tables import write_table
-from ranklake.sources.files import list_folder, read_listed, with_content
+from ranklake.sinks.tables import write_and_count, write_table
+from ranklake.sources.files import list_folder, with_content
 from ranklake.sources.parquet_files import parse_parquet
 from ranklake.workspace import materialize
 
@@ -93,15 +93,18 @@ def export_requested_lists(
 ) -> DataFrame:
     """Export each dataset's last requested page with records as ``<dataset>.*``, and return every request's outcome.
 
-    Only requested pages are parsed. Requests for unknown groups go to ``log/unknown_groups``.
+    Pages are parsed where they are read. Requests for unknown groups go to ``log/unknown_groups``.
     """
     matched = materialize(with_first_page(resolve(requests.distinct(), groups, shop), pages))
-    unknown_count = write_table(unknown_groups(matched), f"{export_folder}/log/unknown_groups").count()
+    unknown_count = write_and_count(unknown_groups(matched), f"{export_folder}/log/unknown_groups")
     if unknown_count:
         logger.error("%d requests name an unknown group; see %s/log/unknown_groups", unknown_count, export_folder)
 
-    requested = pages.select("page_id", "html").join(matched.select("page_id").distinct(), "page_id", "left_semi")
-    parsed = materialize(extraction.read_items(requested, layout))
+    # The tree bounds the URLs, so they can narrow the pages down where the page ids are too many to broadcast.
+    served = matched.where(F.isnotnull("page_id"))
+    page_ids = served.select("page_id").distinct()
+    candidates = narrowed(pages, page_ids, served.select("url").distinct()).select("page_id", "html")
+    parsed = materialize(extraction.read_items(candidates, layout).join(page_ids, "page_id", "left_semi"))
     log_rejects(parsed, f"{export_folder}/log")
 
     outcomes = write_table(request_outcomes(matched, parsed), f"{export_folder}/log/outcomes")
@@ -128,13 +131,15 @@ def crawl_to_snapshot(
     """
     outcomes = export_requested_lists(requests, groups, pages, export_folder, shop, layout)
     root, time = F.lit(shop.prefix), local_time(run_time)
-    files = read_listed(list_folder(pages.sparkSession, export_folder, "csv"), export_folder)
-    load_files(files, lake, run_time, root, f"{export_folder}/log/quarantine", text_columns=LISTING_FIELDS)
-
-    exported = outcomes.where("is_current").select(
-        "dataset", snapshot_path(root, time, storable("dataset")).alias("file_path")
-    )
-    stored = parse_parquet(with_content(spread(exported), lake), with_rows=True)
+    datasets = outcomes.where("is_current").select("dataset")
+    # An export whose name had to be shortened is loaded under its true one.
+    names = datasets.withColumn("file_name", F.concat(storable("dataset"), F.lit(".csv")))
+    listed = list_folder(pages.sparkSession, export_folder, "csv").join(names, "file_name", "left")
+    listed = listed.withColumn("file_name", F.coalesce(F.concat("dataset", F.lit(".csv")), "file_name")).drop("dataset")
+    load_listed(listed, export_folder, lake, run_time, root, f"{export_folder}/log/quarantine", LISTING_FIELDS)
+
+    exported = datasets.withColumn("file_path", snapshot_path(root, time, storable("dataset")))
+    stored = parse_parquet(with_content(spread(exported), lake), LISTING_ROWS)
     return listing_records(stored, ["dataset"]).select(
         "dataset",
         F.col("row_index").cast("int"),

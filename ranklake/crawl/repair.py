@@ -36,9 +36,15 @@ def recover_fields(
     The locations that earlier pages confirm are written to ``locations``, for updating the layout.
     Prices move, so even the right one agrees only in part. A page uses the best confirmed one it has.
     """
-    parsed = materialize(read_items(pages.select("page_id", "captured_at", "html"), layout))
-    damaged = parsed.select("page_id", _lost_parts(layout).alias("lost_parts")).where(F.size("lost_parts") > 0)
-    readings = materialize(_readings(pages.select("page_id", "captured_at", "html").join(damaged, "page_id"), layout))
+    # A damaged page keeps its HTML beside its items, so that it needn't be joined with them again.
+    with_source = pages.select("page_id", "captured_at", "html", F.col("html").alias("source"))
+    judged, is_damaged = read_items(with_source, layout).withColumn(
+        "lost_parts", _lost_parts(layout)
+    ), F.size("lost_parts") > 0
+    judged = materialize(judged.withColumn("html", F.when(is_damaged, F.col("source"))).drop("source"))
+    parsed = judged.drop("html", "lost_parts")
+    damaged = judged.where(is_damaged).select("page_id", "captured_at", "html", "lost_parts")
+    readings = materialize(_readings(damaged, layout))
 
     confirmed = _score(readings, parsed, layout).where(
         (F.col("agreements") >= min_agreements) & (F.col("agreement_rate") >= min_agreement_rate)

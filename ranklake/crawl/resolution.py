@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 
 from ranklake.functions.naming import SHOP, Shop, dataset_name, list_url
 from ranklake.functions.text import loose_key
-from ranklake.operators.distribution import broadcast_if_small
-
-_NAMES_IN_ERROR = 100
+from ranklake.operators.distribution import broadcast_if_small, is_small
+from ranklake.sinks.tables import write_table
+from ranklake.workspace import materialize, output_folder
 
 
 class UnknownGroupError(LookupError):
-    """Requests name groups that the tree lacks. ``names`` has the first of the ``total`` distinct ones."""
+    """Requests name groups that the tree lacks. The Parquet ``table`` has all ``total`` of them.
+
+    So do ``names`` and the message, unless they are measured to be too many to collect.
+    """
 
-    def __init__(self, names: list[str | None], total: int):
-        more = f" and {total - len(names)} more" if total > len(names) else ""
-        super().__init__(f"Unknown groups: {', '.join(map(repr, names))}{more}")
-        self.names = names
-        self.total = total
+    def __init__(self, unknown: DataFrame, table: str):
+        self.table, self.total = table, unknown.count()
+        self.names = [name for (name,) in unknown.orderBy("group_name").collect()] if is_small(unknown) else None
+        listed = "too many to show" if self.names is None else ", ".join(map(repr, self.names))
+        super().__init__(f"The tree lacks {self.total} requested groups; see {table}. Unknown groups: {listed}")
 
 
 def resolve(requests: DataFrame, groups: DataFrame, shop: Shop = SHOP, strict: bool = False) -> DataFrame:
@@ -46,11 +49,9 @@ def resolve(requests: DataFrame, groups: DataFrame, shop: Shop = SHOP, strict: b
             F.when(known, dataset_name("group_name", "sub_group_name", shop)).alias("dataset"),
         )
     )
-    if strict:
-        unknown = unknown_groups(resolved).select("group_name").distinct()
-        names = [name for (name,) in unknown.orderBy("group_name").take(_NAMES_IN_ERROR)]
-        if names:
-            raise UnknownGroupError(names, unknown.count())
+    if strict and not unknown_groups(resolved).isEmpty():
+        table = output_folder(requests.sparkSession, None, "unknown-groups")
+        raise UnknownGroupError(write_table(unknown_groups(resolved).select("group_name").distinct(), table), table)
     return resolved
 
 
@@ -83,14 +84,16 @@ def resolve_loosely(requests: DataFrame, groups: DataFrame) -> DataFrame:
         .agg(F.min_by("sub", F.struct("preference", "position")).alias("sub"))
     )
     matched_by = F.when(F.isnull("preference"), "none").when(F.col("preference") == 0, "key").otherwise("display_name")
-    return (
-        requests.select(
-            "request_id", loose_key("group_name").alias("group_key"), loose_key("sub_group_name").alias("sub_group_key")
-        )
+    # Normalizing is costly, so each spelling is resolved once however many requests use it.
+    spelled = requests.select("request_id", F.struct("group_name", "sub_group_name").alias("spelling"))
+    found = materialize(
+        spelled.select("spelling")
+        .distinct()
+        .withColumns({f"{level}_key": loose_key(f"spelling.{level}_name") for level in ("group", "sub_group")})
         .join(broadcast_if_small(group_choices), "group_key", "left")
         .join(broadcast_if_small(sub_group_choices), ["group_name", "sub_group_key"], "left")
         .select(
-            "request_id",
+            "spelling",
             matched_by.alias("matched_by"),
             "group_name",
             "group_code",
@@ -98,6 +101,7 @@ def resolve_loosely(requests: DataFrame, groups: DataFrame) -> DataFrame:
             "sub.sub_group_code",
         )
     )
+    return spelled.join(broadcast_if_small(found), "spelling").drop("spelling")
 
 
 def suggest_groups(requests: DataFrame, groups: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ranklake.crawl.extraction import BEST_SELLER_LAYOUT, Layout, is_complete, read_items
 from ranklake.operators.asof import as_of_join
+from ranklake.operators.distribution import narrowed
 from ranklake.operators.ranking import last_per_group, top_per_group
 from ranklake.workspace import materialize
 
@@ -43,27 +44,32 @@ def request_outcomes(matched: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def last_successes(pages: DataFrame, layout: Layout = BEST_SELLER_LAYOUT, newest_first: int = 3) -> DataFrame:
-    """Per ``url``, when it last gave a page with a kept slot, as ``last_success_at``.
+def last_successes(
+    pages: DataFrame, urls: DataFrame, layout: Layout = BEST_SELLER_LAYOUT, newest_first: int = 3
+) -> DataFrame:
+    """For each ``url`` of ``urls``, when it last gave a page with a kept slot, as ``last_success_at``.
 
     Parsing is the cost here and most captures succeed. So each URL's newest pages are read first,
-    and all its others only if none of those is usable.
+    and all its others only if none of those is usable. No HTML is shuffled to pick them.
     """
 
-    def successes(chosen: DataFrame) -> DataFrame:
+    def successes(chosen: DataFrame, wanted: DataFrame) -> DataFrame:
         parsed = read_items(chosen.select("url", "captured_at", "html"), layout)
         usable = parsed.where(F.exists("items", is_complete))
-        return materialize(usable.groupBy("url").agg(F.max("captured_at").alias("last_success_at")))
+        latest = usable.groupBy("url").agg(F.max("captured_at").alias("last_success_at"))
+        return materialize(latest.join(wanted, "url", "left_semi"))
 
-    newest = top_per_group(pages.drop("html"), ["url"], [F.desc("captured_at"), "page_id"], newest_first)
-    settled = successes(pages.join(newest, "page_id", "left_semi"))
-    return settled.union(successes(pages.join(settled, "url", "left_anti")))
+    captures = pages.drop("html").join(urls, "url", "left_semi")
+    newest = top_per_group(captures, ["url"], [F.desc("captured_at"), "page_id"], newest_first)
+    settled = successes(narrowed(pages, materialize(newest.select("page_id")), urls), urls)
+    unsettled = urls.join(settled, "url", "left_anti")
+    return settled.union(successes(narrowed(pages, unsettled), unsettled))
 
 
 def retry_worklist(resolved: DataFrame, pages: DataFrame, layout: Layout = BEST_SELLER_LAYOUT) -> DataFrame:
     """The URLs with requests made since their last usable page, and how many captures have failed since."""
     requests = materialize(resolved.select("url", "requested_at").dropna(subset=["url"]))
-    succeeded = last_successes(pages.join(requests.select("url").distinct(), "url", "left_semi"), layout)
+    succeeded = last_successes(pages, materialize(requests.select("url").distinct()), layout)
     waiting = materialize(
         requests.join(succeeded, "url", "left")
         .where(F.isnull("last_success_at") | (F.col("requested_at") > F.col("last_success_at")))

@@ -13,6 +13,7 @@ UNSAFE_CHARACTERS = '<>:"/\\|?*'
 SNAPSHOT_ENDING = ".snappy.parquet"
 COPY_FOLDER = "/verify"
 COPY_ENDING = "_1.snappy.parquet"
+SUPERSEDED_FOLDER = "/superseded"
 
 _MAX_NAME_BYTES = 220
 _MINUTE_FILE = r"/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{2})/([0-9]{2})/([^/]+)"
@@ -95,6 +96,11 @@ def copy_path(root: Column, time: ColumnOrName, dataset: ColumnOrName) -> Column
     return F.concat(F.lit(COPY_FOLDER), minute_folder(root, time), F.lit("/"), dataset, F.lit(COPY_ENDING))
 
 
+def superseded_path(root: Column, time: ColumnOrName, dataset: ColumnOrName, file_id: ColumnOrName) -> Column:
+    """Where a version of a dataset is kept if a later one was loaded in the same minute."""
+    return F.concat(F.lit(SUPERSEDED_FOLDER), snapshot_path(root, time, F.concat_ws("/", file_id, dataset)))
+
+
 def snapshot_fields(path: ColumnOrName) -> dict[str, Column]:
     """``root``, ``snapshot_at`` and ``dataset`` of a snapshot path. For any other path ``snapshot_at`` is null."""
     root, *parts, dataset = (F.regexp_extract(path, _SNAPSHOT, group) for group in range(1, 8))

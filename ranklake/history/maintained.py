@@ -15,14 +15,14 @@ from ranklake.history.views import (
     LISTED_PRODUCT,
     distinct_rows,
     has_name,
-    latest_captures,
     price_with_time,
     series_span,
     sightings,
 )
+from ranklake.operators.distribution import broadcast_if_small
 from ranklake.operators.series import with_run_numbers
 from ranklake.sinks.tables import BatchLog, MergedTable
-from ranklake.workspace import materialize
+from ranklake.workspace import materialize, scratch_scope
 
 _AMOUNTS = ["original_amount", "sale_amount"]
 
@@ -57,21 +57,24 @@ _CATALOG_MERGES = {
 class CurrentLists:
     """What each list shows now: a newer capture replaces the whole list, and an older one is ignored."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
-        self._table = MergedTable(spark, folder, _LIST_SCHEMA, ["dataset"], buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = MergedTable(spark, folder, _LIST_SCHEMA, ["dataset"])
 
+    @scratch_scope()
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Merge in one batch of rows."""
-        self._table.merge(rows, batch_id, self._newest)
+        if not self._table.is_due(batch_id):
+            return
+        arrived = materialize(rows.groupBy("dataset").agg(F.max("captured_at").alias("captured_at")))
+        stored = self._table.read(among=arrived.select("dataset"))
+        latest = arrived.union(stored.select(CAPTURE)).groupBy("dataset").agg(F.max("captured_at").alias("captured_at"))
+        renewed = broadcast_if_small(materialize(latest.join(arrived, CAPTURE, "left_semi")))
+        self._table.merge(stored.union(rows.select(stored.columns)).join(renewed, CAPTURE).distinct(), batch_id)
 
     def read(self) -> DataFrame:
         """The rows of each list's latest capture so far."""
         return self._table.read()
 
-    @staticmethod
-    def _newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return latest_captures(stored.union(arrived.select(stored.columns))).distinct()
-
 
 class ProductCatalog:
     """One entry per product: when it was seen, how often, on how many lists, its best rank and its latest price.
@@ -80,11 +83,12 @@ class ProductCatalog:
     product and list, that no earlier batch had.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, folder: str):
         self._seen = SeenRows(spark, f"{folder}/seen")
         self._listed = BatchLog(spark, f"{folder}/listed", "dataset string, name string")
-        self._entries = MergedTable(spark, f"{folder}/entries", _CATALOG_SCHEMA, ["name"], buckets)
+        self._entries = MergedTable(spark, f"{folder}/entries", _CATALOG_SCHEMA, ["name"])
 
+    @scratch_scope()
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Insert the new products of one batch of rows, and update the known ones."""
         if not self._entries.is_due(batch_id):
@@ -101,10 +105,12 @@ class ProductCatalog:
             )
             .withColumn("latest", price_with_time("last_seen"))
         )
-        listed_before = self._listed.read(before=batch_id)
-        newly_listed = parts.select(LISTED_PRODUCT).distinct().join(listed_before, LISTED_PRODUCT, "left_anti")
-        reach = self._listed.replace(newly_listed, batch_id).withColumn("list_count", F.lit(1))
-        self._entries.merge(parts.unionByName(reach, allowMissingColumns=True), batch_id, self._add_up)
+        listed = parts.select(LISTED_PRODUCT).distinct()
+        listed_before = self._listed.read(before=batch_id).join(broadcast_if_small(listed), LISTED_PRODUCT, "left_semi")
+        reach = self._listed.replace(listed.join(listed_before, LISTED_PRODUCT, "left_anti"), batch_id)
+        stored = self._entries.read(among=parts.select("name"))
+        parts = parts.unionByName(reach.withColumn("list_count", F.lit(1)), allowMissingColumns=True)
+        self._entries.merge(self._add_up(stored, parts), batch_id)
 
     def read(self) -> DataFrame:
         """The catalog as the batches so far leave it."""
@@ -123,34 +129,39 @@ class PriceHistory:
     only the versions that reach past one of its sightings, and rebuilds those from the log.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
-        self._sightings = BatchLog(spark, f"{folder}/sightings", _SIGHTING_SCHEMA)
-        self._versions = MergedTable(spark, f"{folder}/versions", _VERSION_SCHEMA, LISTED_PRODUCT, buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._sightings = BatchLog(spark, f"{folder}/sightings", _SIGHTING_SCHEMA, ["day"])
+        self._versions = MergedTable(spark, f"{folder}/versions", _VERSION_SCHEMA, [*LISTED_PRODUCT, "valid_from"])
 
+    @scratch_scope()
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Extend, split or correct the stored versions by one batch of rows."""
-        if self._versions.is_due(batch_id):
-            arrived = self._sightings.replace(sightings(rows, *_AMOUNTS, "day"), batch_id)
-            self._versions.merge(arrived, batch_id, self._revise)
+        if not self._versions.is_due(batch_id):
+            return
+        arrived = self._sightings.replace(sightings(rows, *_AMOUNTS, "day"), batch_id)
+        if self._sightings.batch_ids(before=batch_id):
+            self._revise(arrived, batch_id)
+        else:
+            self._versions.merge(_join_versions(_as_versions(arrived), series_span(arrived)), batch_id)
 
     def read(self) -> DataFrame:
         """All versions so far. A product's last on each list has no ``valid_to``."""
         return self._versions.read().drop("last_seen")
 
-    def _revise(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        if len(self._sightings.batch_ids()) == 1:
-            return _join_versions(_as_versions(arrived), series_span(arrived))
-
-        earliest = arrived.groupBy(LISTED_PRODUCT).agg(F.min("captured_at").alias("earliest"))
+    def _revise(self, arrived: DataFrame, batch_id: int) -> None:
+        earliest = materialize(arrived.groupBy(LISTED_PRODUCT).agg(F.min("captured_at").alias("earliest")))
+        stored = materialize(self._versions.read(among=earliest.select(LISTED_PRODUCT)))
         disturbed_from = F.when(F.col("last_seen") >= F.col("earliest"), F.col("valid_from"))
         reopened = materialize(
             earliest.join(stored, LISTED_PRODUCT, "left")
             .groupBy(LISTED_PRODUCT)
             .agg(F.min(F.least("earliest", disturbed_from)).alias("reopen_at"))
         )
-        intact = stored.join(reopened, LISTED_PRODUCT, "left").where(
-            F.isnull("reopen_at") | (F.col("valid_from") < F.col("reopen_at"))
+        # The version before the reopened ones keeps its sightings, but may last longer or end sooner.
+        affected = stored.join(reopened, LISTED_PRODUCT).where(
+            F.coalesce("valid_to", "reopen_at") >= F.col("reopen_at")
         )
+        intact = affected.where(F.col("valid_from") < F.col("reopen_at"))
         first_day = reopened.agg(F.min("reopen_at").cast("date")).first()[0]
         logged = self._sightings.read().where(F.col("day") >= first_day)
         # A capture that came in two batches has two logged rows for a name that it shows twice.
@@ -161,7 +172,7 @@ class PriceHistory:
             .agg(*(F.min_by(column, "row_index").alias(column) for column in _AMOUNTS))
         )
         pieces = _as_versions(replayed).unionByName(intact.drop("reopen_at", "valid_to"))
-        return _join_versions(pieces, series_span(logged.select(CAPTURE).union(stored.select("dataset", "valid_from"))))
+        self._versions.merge(_join_versions(pieces, series_span(logged)), batch_id, removed=affected)
 
 
 def _as_versions(seen: DataFrame) -> DataFrame:

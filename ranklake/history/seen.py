@@ -32,7 +32,7 @@ class SeenRows:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "dataset string, captured_at timestamp_ntz, block int, day date, bits bigint"
-        self._log = BatchLog(spark, folder, schema)
+        self._log = BatchLog(spark, folder, schema, ["day"])
 
     def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch, and return its rows without those of earlier batches. Copies within the batch stay."""

@@ -1,6 +1,7 @@
 """The few things that PySpark offers only through its JVM: Hadoop paths and the size of a query's input."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(located).toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """The full URI of a path on the file system that really holds it, behind any mount table. It needn't exist."""
+    filesystem, located = _locate(spark, path)
+    located, below = filesystem.makeQualified(located), ""
+    while not (filesystem.exists(located) or located.isRoot()):
+        located, below = located.getParent(), f"/{located.getName()}{below}"
+    return filesystem.resolvePath(located).toString().removesuffix("/" if below else "") + below
+
+
+def hadoop_settings(spark: SparkSession) -> dict[str, str]:
+    """What the session adds to Hadoop's configuration files, at its start or since."""
+    settings = {key.removeprefix("spark.hadoop."): value for key, value in sorted(spark.conf.getAll.items())[::-1]}
+    return {key: value for key, value in settings.items() if not key.startswith("spark.")}
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, located = _locate(spark, path)
@@ -39,11 +55,27 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(located)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file that :func:`write_text` wrote."""
+    filesystem, located = _locate(spark, path)
+    with closing(filesystem.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears only once it is whole."""
+    unfinished = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
+    filesystem, located = _locate(spark, unfinished)
+    with closing(filesystem.create(located)) as stream:
+        stream.write(bytearray(text.encode()))
+    rename(spark, unfinished, path)
+
+
 class TemporaryFolder:
     """A folder made with a new, unique name in ``parent``. It is removed when the application ends, at the latest."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self._filesystem, self._path = _locate(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "scratch"):
+        self._filesystem, self._path = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self._filesystem.mkdirs(self._path)
         self._filesystem.deleteOnExit(self._path)
         self.uri: str = self._filesystem.makeQualified(self._path).toString()
@@ -66,4 +98,4 @@ def split_bytes(spark: SparkSession) -> int:
 
 def _locate(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

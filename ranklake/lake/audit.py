@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ranklake.functions.naming import original_of_copy
 from ranklake.operators.compare import comparison_report, differing_rows, tally_rows
 from ranklake.sinks.tables import write_table
-from ranklake.sources.parquet_files import parse_parquet, parse_parquet_in_parts
+from ranklake.sources.parquet_files import TEXT_ROWS, parse_parquet, parse_parquet_in_parts
 from ranklake.workspace import materialize
 
 
@@ -60,7 +60,7 @@ def _in_column_order(files: DataFrame) -> DataFrame:
     placed = F.transform("columns", lambda column, place: F.struct(column.alias("column"), place.alias("place")))
     cells_in_order = F.transform("rows", lambda row: F.transform("order.place", lambda place: F.get(row, place)))
     return materialize(
-        parse_parquet(files, with_rows=True)
+        parse_parquet(files, TEXT_ROWS)
         .withColumn("order", F.sort_array(placed))
         .withColumns({"columns": F.col("order.column"), "rows": cells_in_order})
         .select(*files.drop("content").columns, "status", "columns", "rows")

@@ -1,53 +1,49 @@
 """From listing snapshots in bare time folders, with drifting types, to one partitioned table."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.functions.listing import INDEX_COLUMN, LISTING_FIELDS
-from ranklake.lake.snapshots import SNAPSHOT, with_snapshot_fields
+from ranklake.lake.snapshots import SNAPSHOT, readable_snapshots, with_snapshot_fields, with_true_names
 from ranklake.operators.compare import check_row_counts
 from ranklake.sinks.tables import write_table
-from ranklake.sources.parquet_files import parse_parquet
+from ranklake.sources.cell_text import cells_to_text
+from ranklake.sources.parquet_files import RowForm, parse_parquet
 from ranklake.workspace import materialize
 
+_STORED_AS = {"row_index": INDEX_COLUMN} | {field: field for field in LISTING_FIELDS}
 
-def plain_number(text: Column) -> Column:
-    """A floating-point number's text without an exponent: ``1.5e+10`` is ``15000000000``. NaN is null."""
-    sign, lead, fraction, exponent = (
-        F.regexp_extract(text, r"\A(-?)([0-9])\.?([0-9]*)e\+?(-?[0-9]+)\z", group) for group in range(1, 5)
-    )
-    digits, whole_digits = F.concat(lead, fraction), exponent.try_cast("int") + 1
-    unsigned = (
-        F.when(whole_digits <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits))
-        .when(whole_digits >= F.length(digits), F.rpad(digits, whole_digits, "0"))
-        .otherwise(F.overlay(digits, F.lit("."), whole_digits + 1, 0))
-    )
-    return F.when(text.contains("e"), F.concat(sign, unsigned)).when(text == "-0", "0").when(text != "nan", text)
+
+def _plain_text(cells: pa.ChunkedArray) -> pa.Array:
+    """A column as text. Floating-point numbers have no exponent, so ``1.5e+10`` is ``15000000000``, and NaN is null."""
+    text = cells_to_text(cells).combine_chunks()
+    if not pa.types.is_floating(cells.type):
+        return text
+    is_unusual = pc.match_substring_regex(text, "e|nan|^-0$").fill_null(False)
+    plain = [None if number == "nan" else f"{Decimal(number):zf}" for number in text.filter(is_unusual).to_pylist()]
+    return pc.replace_with_mask(text, is_unusual, pa.array(plain, pa.string()))
+
+
+def _listing_rows(table: pa.Table) -> pa.Array:
+    columns = dict(zip(table.column_names[::-1], table.columns[::-1]))
+    absent = pa.nulls(len(table), pa.string())
+    fields = [_plain_text(columns[name]) if name in columns else absent for name in _STORED_AS.values()]
+    return pa.StructArray.from_arrays(fields, list(_STORED_AS))
+
+
+# The index and the four listing fields of a file as text, whatever their order and types. An absent one is null.
+LISTING_ROWS = RowForm(f"struct<{', '.join(f'{name}: string' for name in _STORED_AS)}>", _listing_rows)
 
 
 def listing_records(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per stored row of parsed listing files: ``record_no``, ``row_index`` and the four fields as text."""
-    names = [*LISTING_FIELDS, INDEX_COLUMN]
-    places = F.transform(F.lit(names), lambda name: F.array_position("columns.name", name).cast("int") - 1)
-    floating = F.transform("places", lambda place: F.get("columns.data_type", place).isin("double", "float"))
-
-    def text(index: int) -> Column:
-        cell = F.get("cells", F.col("places")[index])
-        return F.when(F.col("floating")[index], plain_number(cell)).otherwise(cell)
-
-    return (
-        parsed.withColumn("places", places)
-        .withColumn("floating", floating)
-        .select(*keep, "places", "floating", F.posexplode("rows").alias("record_no", "cells"))
-        .select(
-            *keep,
-            "record_no",
-            text(names.index(INDEX_COLUMN)).try_cast("long").alias("row_index"),
-            *(text(index).alias(field) for index, field in enumerate(LISTING_FIELDS)),
-        )
-    )
+    """One row for each of the ``LISTING_ROWS`` of parsed files: ``record_no``, ``row_index`` and the four fields."""
+    records = parsed.select(*keep, F.posexplode("rows").alias("record_no", "record"))
+    return records.select(*keep, "record_no", "record.*").withColumn("row_index", F.col("row_index").try_cast("long"))
 
 
 def migrate_listings(files: DataFrame, out_folder: str) -> DataFrame:
@@ -56,19 +52,22 @@ def migrate_listings(files: DataFrame, out_folder: str) -> DataFrame:
     It has a folder per ``day``, and its files are sorted by ``dataset``. Readers can so skip by both,
     without the small files of a folder per dataset and day. Every other file is listed in ``skipped``
     with the reason. The job fails if a snapshot's rows aren't all in the table.
+
+    The files are read once to be judged and once to be copied, which costs less than storing their rows in between.
     """
     is_snapshot = F.isnotnull("snapshot_at")
+    is_listing = F.size(F.array_except(F.lit(list(LISTING_FIELDS)), "columns.name")) == 0
     located = with_snapshot_fields(files).withColumn("content", F.when(is_snapshot, F.col("content")))
     reason = (
         F.when(~is_snapshot, "not_a_snapshot")
         .when(F.col("status") != "ok", F.col("status"))
-        .when(F.size(F.array_except(F.lit(list(LISTING_FIELDS)), "columns.name")) > 0, "other_schema")
+        .when(~is_listing, "other_schema")
     )
-    parsed = materialize(parse_parquet(located, with_rows=True).withColumn("reason", reason))
-    write_table(parsed.select("file_path", "reason").dropna(subset=["reason"]), f"{out_folder}/skipped")
+    judged = materialize(with_true_names(parse_parquet(located)).withColumn("reason", reason))
+    write_table(judged.select("file_path", "reason").dropna(subset=["reason"]), f"{out_folder}/skipped")
 
-    snapshots = parsed.where(F.isnull("reason"))
+    snapshots = readable_snapshots(files, LISTING_ROWS).where(is_listing)
     records = listing_records(snapshots, ["root", "snapshot_at", "dataset", "day"])
     table = write_table(records, f"{out_folder}/listings", ["day"], ["dataset", "root", "snapshot_at", "record_no"])
-    check_row_counts(table, snapshots, SNAPSHOT)
+    check_row_counts(table, judged.where(F.isnull("reason")), SNAPSHOT)
     return table

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ranklake.functions.clock import DAY
-from ranklake.functions.naming import snapshot_fields
+from ranklake.functions.naming import snapshot_fields, storable
 from ranklake.operators.ranking import last_per_group
 from ranklake.operators.series import with_neighbours
 from ranklake.sources.files import list_files, read_listed
-from ranklake.sources.parquet_files import ARROW_TYPES, parse_parquet
+from ranklake.sources.parquet_files import ARROW_TYPES, RowForm, parse_parquet
 from ranklake.workspace import materialize
 
 SERIES = ["root", "dataset"]
@@ -28,10 +28,19 @@ def with_snapshot_fields(files: DataFrame) -> DataFrame:
     return files.withColumns(snapshot_fields("file_path")).withColumn("day", F.col("snapshot_at").cast("date"))
 
 
-def readable_snapshots(files: DataFrame, with_rows: bool = False) -> DataFrame:
-    """The parsed snapshots that are sound Parquet files. Files at other paths aren't opened."""
+def readable_snapshots(files: DataFrame, rows: RowForm | None = None) -> DataFrame:
+    """The parsed snapshots that are sound Parquet files, under their true names. Files at other paths aren't opened."""
     snapshots = with_snapshot_fields(files).dropna(subset=["snapshot_at"])
-    return parse_parquet(snapshots, with_rows).where(F.col("status") == "ok")
+    return with_true_names(parse_parquet(snapshots, rows).where(F.col("status") == "ok"))
+
+
+def with_true_names(parsed: DataFrame) -> DataFrame:
+    """Replace a ``root`` or ``dataset`` that the path had to shorten by the stored name that it stands for."""
+
+    def true_name(segment: str) -> Column:
+        return F.coalesce(F.get(F.filter("names", lambda name: storable(name) == F.col(segment)), 0), segment)
+
+    return parsed.withColumns({segment: true_name(segment) for segment in SERIES})
 
 
 def schema_changes(files: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from ranklake.sinks.files import parquet_bytes
 from ranklake.sinks.tables import write_table
 from ranklake.sources.archives import unpack_lake
 from ranklake.sources.cell_text import cells_from_text
-from ranklake.sources.parquet_files import parse_parquet
+from ranklake.sources.parquet_files import TEXT_ROWS, parse_parquet
 from ranklake.workspace import materialize
 
 _COMPACTED_ROWS = "root string, dataset string, snapshot_at timestamp_ntz, day date, record_no int, cells array<string>"
@@ -30,7 +30,7 @@ def compact(files: DataFrame, out_folder: str) -> DataFrame:
     snapshot's schema and, as ``kept_at``, the minute of the snapshot that stands for it. The job fails
     if a kept row wasn't written. Returns the snapshots and rows per dataset and day, before and after.
     """
-    snapshots = materialize(readable_snapshots(files, with_rows=True).withColumn("fingerprint", _fingerprint()))
+    snapshots = materialize(readable_snapshots(files, TEXT_ROWS).withColumn("fingerprint", _fingerprint()))
     described = snapshots.select("file_path", *SNAPSHOT, "day", "row_count", "columns", "arrow_schema", "fingerprint")
 
     repeats = F.col("previous.fingerprint") == F.col("fingerprint")
@@ -75,9 +75,9 @@ def restore(spark: SparkSession, compacted_folder: str) -> DataFrame:
 
 def check_restorable(files: DataFrame, compacted_folder: str) -> DataFrame:
     """Per readable snapshot among ``files``: its ``row_count``, and whether :func:`restore` gives it back the same."""
-    restored = parse_parquet(restore(files.sparkSession, compacted_folder), with_rows=True)
+    restored = parse_parquet(restore(files.sparkSession, compacted_folder), TEXT_ROWS)
     return (
-        readable_snapshots(files, with_rows=True)
+        readable_snapshots(files, TEXT_ROWS)
         .select("file_path", "row_count", _fingerprint().alias("original"))
         .join(restored.select("file_path", _fingerprint().alias("restored")), "file_path", "left")
         .select("file_path", "row_count", F.col("original").eqNullSafe(F.col("restored")).alias("is_restorable"))

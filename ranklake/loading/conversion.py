@@ -1,5 +1,6 @@
 """Conversion of CSV files to Parquet, each with its own columns and types. All loaders share it."""
 
+import json
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from ranklake.functions.naming import file_stem, has_extension, snapshot_path, s
 from ranklake.operators.distribution import compute_once
 from ranklake.sinks.files import parquet_bytes, write_files
 from ranklake.sources.csv_files import parse_csv, typed_columns
-from ranklake.sources.parquet_files import ARROW_TYPES
+from ranklake.sources.parquet_files import ARROW_TYPES, NAMES_KEY
 
 QUARANTINE_SCHEMA = "file_id bigint, folder string, file_name string, status string, content binary"
 
@@ -27,16 +28,16 @@ def is_readable() -> Column:
     return F.col("status") == "ok"
 
 
-def convert(files: DataFrame, text_columns: Sequence[str] = ()) -> DataFrame:
+def true_names(root: ColumnOrName) -> Column:
+    """The ``names`` that a file's snapshot keeps: those of its ``root`` and its dataset."""
+    return F.array(root, file_stem("file_name")).alias("names")
+
+
+def convert(files: DataFrame, text_columns: Sequence[str] = (), root: ColumnOrName = "folder") -> DataFrame:
     """Turn the ``content`` of each readable CSV file into a Snappy Parquet file, keeping that of the others.
 
     Adds ``dataset`` (the stem), ``status``, ``record_count``, ``column_count`` and ``missing_cells``.
     """
-
-    @F.arrow_udf("binary")
-    def encode(files_columns: pa.Array) -> pa.Array:
-        return pa.array([_encode(columns) if columns.is_valid else None for columns in files_columns], pa.binary())
-
     return compute_once(parse_csv(files), columns=typed_columns(text_columns)).select(
         *files.drop("content").columns,
         file_stem("file_name").alias("dataset"),
@@ -44,26 +45,43 @@ def convert(files: DataFrame, text_columns: Sequence[str] = ()) -> DataFrame:
         "record_count",
         "column_count",
         "missing_cells",
-        F.coalesce(encode("columns"), "content").alias("content"),
+        F.coalesce(to_parquet("columns", true_names(root)), "content").alias("content"),
     )
 
 
+def to_parquet(columns: ColumnOrName, names: ColumnOrName) -> Column:
+    """A file's ``typed_columns`` as a whole Snappy Parquet file, with its :func:`true_names` in the footer."""
+
+    @F.arrow_udf("binary")
+    def encode(files_columns: pa.Array, files_names: pa.Array) -> pa.Array:
+        return pa.array(map(_encode, files_columns, files_names.to_pylist()), pa.binary())
+
+    return encode(columns, names)
+
+
 def unreadable(parsed: DataFrame) -> DataFrame:
     """The files to quarantine: where each came from, its ``status`` as the reason, and its bytes."""
-    origin = [column for column in ("file_id", "folder", "file_name") if column in parsed.columns]
+    origin = [column for column in ("file_id", "folder", "file_name", "offset") if column in parsed.columns]
     return parsed.where(~is_readable()).select(*origin, "status", "content")
 
 
 def store_snapshots(converted: DataFrame, lake: str, root: ColumnOrName, time: ColumnOrName) -> None:
     """Write converted files to their snapshot paths, replacing only the same dataset of the same minute."""
-    path = snapshot_path(storable(root), time, storable("dataset"))
-    write_files(converted.select(path.alias("file_path"), "content"), lake)
+    write_files(converted.withColumn("file_path", stored_path(root, time)), lake)
+
+
+def stored_path(root: ColumnOrName, time: ColumnOrName) -> Column:
+    """The snapshot path of a converted file, with names shortened as far as a file system needs."""
+    return snapshot_path(storable(root), time, storable("dataset"))
 
 
-def _encode(columns: pa.ListScalar) -> bytes:
+def _encode(columns: pa.ListScalar, names: list[str]) -> bytes | None:
+    if not columns.is_valid:
+        return None
     arrays = []
     for column in columns:
         cells, data_type = column["cells"].values, column["data_type"].as_py()
         unsigned = pc.ascii_ltrim(cells, "+") if data_type == "bigint" else cells
         arrays.append(unsigned.cast(ARROW_TYPES[data_type]))
-    return parquet_bytes(pa.Table.from_arrays(arrays, [column["name"].as_py() for column in columns]))
+    header = [column["name"].as_py() for column in columns]
+    return parquet_bytes(pa.Table.from_arrays(arrays, header, metadata={NAMES_KEY: json.dumps(names)}))

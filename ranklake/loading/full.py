@@ -4,19 +4,19 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.functions import ColumnOrName
 from ranklake.functions.clock import local_time
 from ranklake.functions.naming import copy_path, file_stem, snapshot_path, storable
-from ranklake.loading.conversion import convert, is_readable, unreadable
-from ranklake.loading.large_files import load_chunks, split_csv
+from ranklake.loading.conversion import convert, is_readable, true_names, unreadable
+from ranklake.loading.large_files import load_large_files
 from ranklake.session import MAX_CSV_BYTES
 from ranklake.sinks.files import write_files
-from ranklake.sinks.tables import write_table
-from ranklake.sources.files import list_folder, read_listed, with_content
-from ranklake.sources.parquet_files import ARROW_TYPES, parse_parquet
+from ranklake.sinks.tables import write_and_count
+from ranklake.sources.files import read_listed, with_content
+from ranklake.sources.parquet_files import TEXT_ROWS, parse_parquet, typed_values
 from ranklake.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -43,37 +43,33 @@ def load_files(
     files, each with its ``file_path`` in the lake.
     """
     placed = files.withColumn("paths", _paths(root, run_time, with_copies))
-    return _store(convert(placed, text_columns), lake, quarantine)
+    return _store(convert(placed, text_columns, root), lake, quarantine)
 
 
-def load_folder(
-    spark: SparkSession,
+def load_listed(
+    listed: DataFrame,
     folder: str,
     lake: str,
     run_time: datetime,
-    root: str,
+    root: ColumnOrName,
     quarantine: str,
     text_columns: Sequence[str] = (),
     with_copies: bool = False,
 ) -> DataFrame:
-    """Like :func:`load_files`, for the CSV files that lie directly in ``folder``, whatever their size.
+    """Like :func:`load_files`, for files of any ``file_size`` that are listed at their ``file_path`` under ``folder``.
 
-    All ordinary files are converted in one job. Each large one is a job of its own, and its snapshot
-    is a folder of Parquet parts.
+    Large files are parsed in chunks, and end as the same single Parquet file that they would be otherwise.
+    The quarantine holds a very large file in several rows, each with the ``offset`` of its ``content``.
     """
     logger.info("Loading %s as of %s", folder, run_time)
-    listed = list_folder(spark, folder, "csv").withColumn("paths", _paths(F.lit(root), run_time, with_copies))
-    is_large = F.col("file_size") > MAX_CSV_BYTES.of(spark)
-    converted = convert(read_listed(listed.where(~is_large), folder), text_columns)
-
-    outcomes = []
-    for file in listed.where(is_large).withColumn("dataset", file_stem("file_name")).toLocalIterator():
-        chunks = split_csv(spark, folder, file.file_path, file.file_size)
-        outcome = load_chunks(chunks, [lake + path for path in file.paths], text_columns)
-        outcomes.append((file.folder, file.file_name, file.dataset, file.paths, *outcome))
-    if outcomes:
-        converted = converted.unionByName(spark.createDataFrame(outcomes, _OUTCOME_SCHEMA), allowMissingColumns=True)
-    return _store(converted, lake, quarantine)
+    placed = listed.withColumnRenamed("file_path", "source").withColumn("paths", _paths(root, run_time, with_copies))
+    is_large = F.zeroifnull("file_size") > MAX_CSV_BYTES.of(listed.sparkSession)
+    small = read_listed(placed.where(~is_large), folder, "source")
+    converted = convert(small, text_columns, root).withColumn("offset", F.lit(0).cast("long"))
+    large = placed.where(is_large).select("*", file_stem("file_name").alias("dataset"), true_names(root))
+    if not large.isEmpty():
+        converted = converted.unionByName(load_large_files(large, folder, lake, text_columns).drop("names"))
+    return _store(converted.drop("source"), lake, quarantine)
 
 
 def _paths(root: ColumnOrName, run_time: datetime, with_copies: bool) -> Column:
@@ -84,22 +80,18 @@ def _paths(root: ColumnOrName, run_time: datetime, with_copies: bool) -> Column:
 
 def _store(converted: DataFrame, lake: str, quarantine: str) -> DataFrame:
     converted = materialize(converted)
-    rejected_count = write_table(unreadable(converted), quarantine).count()
+    rejected_count = write_and_count(unreadable(converted), quarantine)
     if rejected_count:
         logger.warning("%d CSV files are unreadable; see %s", rejected_count, quarantine)
     stored = converted.where(is_readable())
     write_files(stored.withColumn("file_path", F.explode("paths")), lake)
-    return stored.withColumn("file_path", F.col("paths")[0]).drop("paths", "content")
+    return stored.withColumn("file_path", F.col("paths")[0]).drop("paths", "content", "offset")
 
 
 def stored_cells(stored: DataFrame, lake: str, keys: Sequence[str]) -> DataFrame:
     """Read the snapshots at each ``file_path`` back as one row per cell, with the value in the column of its type."""
-    snapshots = parse_parquet(with_content(stored.select(*keys, "file_path"), lake), with_rows=True)
+    snapshots = parse_parquet(with_content(stored.select(*keys, "file_path"), lake), TEXT_ROWS)
     column = F.get("columns", "column_no")
-    values = (
-        F.when(column["data_type"] == data_type, F.col("cell").cast(data_type)).alias(f"{data_type}_value")
-        for data_type in ARROW_TYPES
-    )
     return (
         snapshots.select(*keys, "columns", F.posexplode("rows").alias("record_no", "cells"))
         .select(*keys, "columns", "record_no", F.posexplode("cells").alias("column_no", "cell"))
@@ -109,6 +101,6 @@ def stored_cells(stored: DataFrame, lake: str, keys: Sequence[str]) -> DataFrame
             "column_no",
             column["name"].alias("column_name"),
             column["data_type"].alias("data_type"),
-            *values,
+            *typed_values(column["data_type"], F.col("cell")),
         )
     )

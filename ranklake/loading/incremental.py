@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.functions.clock import HOUR, local_time, minute_of
-from ranklake.loading.conversion import QUARANTINE_SCHEMA, convert, csv_files, is_readable, store_snapshots
+from ranklake.functions.naming import file_stem, snapshot_path, storable, superseded_path
+from ranklake.loading.conversion import QUARANTINE_SCHEMA, convert, csv_files, is_readable
 from ranklake.loading.runs import FILE, Visibility, visibility
-from ranklake.operators.distribution import spread
+from ranklake.operators.distribution import broadcast_if_small, spread
 from ranklake.operators.ranking import last_per_group
 from ranklake.operators.series import with_neighbours, with_running_total
+from ranklake.sinks.files import write_files
 from ranklake.sinks.tables import BatchLog
-from ranklake.workspace import materialize
+from ranklake.workspace import materialize, scratch_scope
 
 _RECEIPT_SCHEMA = """
     file_id bigint, folder string, file_name string, digest string,
@@ -24,10 +26,12 @@ _LEDGER_SCHEMA = """
 """
 
 
+@scratch_scope()
 def load_changes(runs: DataFrame, writes: DataFrame, out_folder: str, until: datetime | None = None) -> DataFrame:
     """Carry out the runs that the ``ledger`` lacks, up to ``until``, and return the ledger with its counts per run.
 
-    Each export folder has its own root in ``lake``. ``receipts`` has the digest of every version of a
+    Each export folder has its own root in ``lake``. Of a file's versions loaded in one minute the last is
+    the snapshot, and the others lie under ``lake/superseded``. ``receipts`` has the digest of every version of a
     file that a run has met, and its ``action``: ``loaded``, ``unchanged``, or ``rejected`` to the
     ``quarantine``. So no version is opened twice. The ledger is written last: after a stop the same
     call repeats only the unfinished runs, and writes the same files again.
@@ -45,19 +49,41 @@ def load_changes(runs: DataFrame, writes: DataFrame, out_folder: str, until: dat
     known = receipts.read(before=batch_id)
 
     unmet = seen.first_runs().join(known, "file_id", "left_anti")
-    to_open = spread(csv_files(writes).join(unmet, "file_id"))
+    to_open = spread(csv_files(writes).join(broadcast_if_small(materialize(unmet)), "file_id"))
     converted = materialize(convert(to_open.withColumn("digest", F.sha2("content", 256))))
     handled = receipts.replace(_with_actions(converted, known), batch_id)
 
-    loaded = handled.where(F.col("action") == "loaded").withColumn("minute", minute_of("started_at"))
-    last_of_minute = last_per_group(loaded, [*FILE, "minute"], ["started_at", "run_id"])
-    to_store = converted.join(last_of_minute, "file_id", "left_semi")
-    store_snapshots(to_store, f"{out_folder}/lake", "folder", "started_at")
-    quarantine.replace(converted.join(handled.where(F.col("action") == "rejected"), "file_id", "left_semi"), batch_id)
+    _store_versions(converted, handled, known if batch_id else None, writes, f"{out_folder}/lake")
+    rejected = handled.where(F.col("action") == "rejected")
+    quarantine.replace(converted.where(~is_readable()).join(rejected, "file_id", "left_semi"), batch_id)
     ledger.append(_run_totals(seen, handled), batch_id)
     return ledger.read()
 
 
+def _store_versions(
+    converted: DataFrame, handled: DataFrame, known: DataFrame | None, writes: DataFrame, lake: str
+) -> None:
+    """Store every loaded version. One that an earlier call stored is moved aside before another takes its path."""
+    receipts = handled.withColumn("is_new", F.lit(True))
+    if known is not None:
+        receipts = receipts.union(known.withColumn("is_new", F.lit(False)))
+    loaded = receipts.where(F.col("action") == "loaded").withColumn("minute", minute_of("started_at"))
+    slot = [*FILE, "minute"]
+    latest = last_per_group(loaded.join(loaded.where("is_new"), slot, "left_semi"), slot, ["started_at", "run_id"])
+    place = storable("folder"), "minute", storable(file_stem("file_name"))
+    is_latest = F.col("file_id") == F.col("latest_id")
+    path = F.when(is_latest, snapshot_path(*place)).otherwise(superseded_path(*place, "file_id"))
+    placed = materialize(
+        loaded.join(latest.select(*slot, F.col("file_id").alias("latest_id")), slot)
+        .where(F.col("is_new") | ~is_latest)
+        .select("file_id", "is_new", path.alias("file_path"))
+    )
+    overtaken = placed.where("not is_new")
+    if known is not None and not overtaken.isEmpty():
+        write_files(convert(writes.join(broadcast_if_small(overtaken), "file_id")), lake)
+    write_files(converted.join(broadcast_if_small(placed), "file_id"), lake)
+
+
 def _with_actions(converted: DataFrame, known: DataFrame) -> DataFrame:
     """Receipts for newly met versions. One whose bytes equal those of the version met before is ``unchanged``."""
     met = converted.withColumn("action", F.when(is_readable(), "loaded").otherwise("rejected")).select(known.columns)

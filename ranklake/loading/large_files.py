@@ -1,105 +1,174 @@
-"""Loading a CSV file that is too large for one task, by the same rules as any other.
+"""Loading CSV files that are too large to parse in one task, with the same results as any other.
 
 Spark's CSV source can't split a file whose values may hold line breaks. But a line break ends a
-record exactly if an even number of quotes precedes it, and quotes can be counted in parallel.
+record exactly if an even number of quotes precedes it, and quotes can be counted in parallel. So all
+large files are cut into chunks of whole records at once, and the chunks are parsed like small files.
+Only the last step, which strings a file's converted chunks together, is one task per file.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranklake.functions.documents import BYTE_ORDER_MARK
+from ranklake.loading.conversion import is_readable, to_parquet
+from ranklake.operators.distribution import compute_once
 from ranklake.operators.per_row import map_rows
-from ranklake.session import MAX_CSV_BYTES, overridden
-from ranklake.sinks.tables import check_replaceable
-from ranklake.sources.csv_files import column_name, column_type, parse_csv
-from ranklake.sources.files import Folder
+from ranklake.session import MAX_CSV_BYTES
+from ranklake.sources.csv_files import STATUSES, fitting_types, narrowest, parse_csv, untyped_columns
+from ranklake.sources.files import Folder, share_out
 from ranklake.workspace import materialize
 
-# A stretch of this many chunks without the end of a record comes from a stray quote.
-_MAX_CHUNKS_PER_RECORD = 16
+# A value can't exceed 2 GB, so a larger file is quarantined in several rows.
+_QUARANTINE_PIECE_BYTES = 64 * 1024 * 1024
+_BOM = BYTE_ORDER_MARK.encode()
+_SURVEY = "quotes bigint, is_utf8 boolean, by_parity array<struct<cut: bigint, is_well_quoted: boolean>>"
 
 
-class Outcome(NamedTuple):
-    """Whether a file was readable and, if so, what it held."""
+def load_large_files(listed: DataFrame, root: str, lake: str, text_columns: Sequence[str] = ()) -> DataFrame:
+    """Store the files at each ``source`` under ``root`` at their ``paths`` in the lake, with their true ``names``.
 
-    status: str
-    column_count: int | None = None
-    record_count: int | None = None
-    missing_cells: int | None = None
-
-
-def split_csv(spark: SparkSession, folder: str, file_path: str, file_size: int) -> DataFrame:
-    """Cut a file into smaller CSV files of whole records, each with the header: their ``start`` and ``content``.
-
-    The content is null where no record ends for far longer than a chunk.
+    Returns the listed rows as ``convert`` would, but only unreadable files have ``content``, from its ``offset`` on.
     """
-    root, chunk_bytes = Folder(spark, folder), MAX_CSV_BYTES.of(spark)
-
-    def read(start: int, end: int) -> bytes:
-        with root.open(file_path) as source:
-            return source.read_at(end - start, start)
-
-    def count_quotes(start: int) -> dict:
-        """A stretch's ``quotes``, and where its first record ends after an even and an odd number of earlier ones."""
-        data = read(start, min(start + chunk_bytes, file_size))
-        before_header = 0 if start else len(data) - len(data.lstrip(f"{BYTE_ORDER_MARK}\r\n".encode()))
-        quotes, breaks = (np.flatnonzero(np.frombuffer(data, np.uint8) == ord(mark)) for mark in '"\n')
-        breaks = breaks[breaks >= before_header]
-        by_parity = (breaks[np.searchsorted(quotes, breaks) % 2 == parity] for parity in (0, 1))
-        return {"quotes": len(quotes), "cuts": [start + found[0] + 1 if len(found) else None for found in by_parity]}
-
-    def cut_out(header_end: int, start: int, end: int) -> dict:
-        is_too_long = max(header_end, end - start) > _MAX_CHUNKS_PER_RECORD * chunk_bytes
-        return {} if is_too_long else {"content": read(0, header_end) + read(start, end)}
-
-    # These windows hold a row per chunk, some 100,000 for a terabyte.
-    in_order = Window.partitionBy(F.lit(file_path)).orderBy("start")
-    quotes_before = F.sum("quotes").over(in_order) - F.col("quotes")
-    starts = spark.range(0, file_size, chunk_bytes).toDF("start")
-    chunks = (
-        map_rows(starts, count_quotes, ["start"], "quotes bigint, cuts array<bigint>")
-        .select(F.get("cuts", (quotes_before % 2).cast("int")).alias("start"))
-        .where(F.isnotnull("start"))
-        .union(spark.range(file_size, file_size + 1))
-        .withColumns({"header_end": F.min("start").over(in_order), "end": F.lead("start", 1, file_size).over(in_order)})
-        .repartition(max(spark.sparkContext.defaultParallelism, file_size // chunk_bytes // _MAX_CHUNKS_PER_RECORD))
+    spark = listed.sparkSession
+    folder = Folder(spark, root)
+    stretches = materialize(_survey(listed, folder, MAX_CSV_BYTES.of(spark)))
+    faults = stretches.where(F.isnotnull("status")).select("source", "status")
+    chunks = materialize(_chunks(stretches.join(faults, "source", "left_anti")))
+
+    fits = F.transform(untyped_columns(), lambda column: fitting_types(column, text_columns)).alias("fits")
+    counts = ["record_count", "missing_cells"]
+    parsed = materialize(
+        parse_csv(_read_chunks(chunks, folder)).select("source", "status", "column_count", *counts, fits)
+    )
+    outcomes = parsed.unionByName(faults, allowMissingColumns=True).groupBy("source").agg(
+        F.min_by("status", F.array_position(F.lit(list(STATUSES)), F.col("status"))).alias("status"),
+        F.max("column_count").alias("column_count"),
+        *(F.sum(count).alias(count) for count in counts),
+    )
+    files = materialize(listed.join(outcomes, "source"))
+
+    types = (
+        parsed.select("source", F.posexplode("fits").alias("place", "fits"))
+        .groupBy("source", "place")
+        .agg(narrowest(F.bit_and("fits")).alias("data_type"))
+        .groupBy("source")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "data_type")))["data_type"].alias("data_types"))
+    )
+    sound = chunks.join(files.where(is_readable()).select("source", "paths", "names").join(types, "source"), "source")
+    typed = F.zip_with(untyped_columns(), "data_types", lambda column, chosen: column.withField("data_type", chosen))
+    converted = compute_once(parse_csv(_read_chunks(sound, folder)), columns=typed)
+    _string_together(converted.select("paths", "start", to_parquet("columns", "names").alias("content")), lake)
+    return (
+        files.where(is_readable()).unionByName(_in_pieces(files.where(~is_readable()), folder), True).drop("file_size")
     )
-    return map_rows(chunks, cut_out, ["header_end", "start", "end"], "content binary", drop=["header_end", "end"])
-
 
-def load_chunks(chunks: DataFrame, targets: Sequence[str], text_columns: Sequence[str] = ()) -> Outcome:
-    """Write the records of one file's chunks, in order, to each of the ``targets`` as a folder of Parquet parts.
 
-    Types are decided over the whole file. Nothing is written unless all chunks are readable.
-    """
-    spark = chunks.sparkSession
-    parsed = parse_csv(chunks).replace("no_content", "bad_quoting", "status")
-    each_record = F.posexplode_outer("records").alias("record_no", "record")
-    lines = materialize(parsed.select("start", "status", "header", each_record))
-    damaged = lines.where(F.col("status") != "ok").orderBy("start").first()
-    if damaged:
-        return Outcome(damaged.status)
-
-    header, records = lines.first().header, lines.where(F.isnotnull("record"))
-    names = [column_name(F.lit(field), F.lit(place)) for place, field in enumerate(header)]
-    cells = [F.get("record", place) for place in range(len(header))]
-    data_types = [column_type(name, partial(_holds_for_all, cell), text_columns) for name, cell in zip(names, cells)]
-    missing_cells = F.zeroifnull(F.sum(len(header) - F.size(F.array_compact("record"))))
-    names, data_types, *counts = records.agg(F.array(names), F.array(data_types), F.count("*"), missing_cells).first()
-
-    columns = [cell.cast(data_type).alias(name) for cell, name, data_type in zip(cells, names, data_types)]
-    with overridden(spark, {"spark.sql.caseSensitive": "true"}):
-        for target in targets:
-            check_replaceable(spark, target)
-            in_order = records.orderBy("start", "record_no").select(columns)
-            in_order.write.parquet(target, mode="overwrite", compression="snappy")
-    return Outcome("ok", len(header), *counts)
-
-
-def _holds_for_all(cell: Column, test: Callable[[Column], Column]) -> Column:
-    return F.count_if(~test(cell)) == 0
+def _survey(listed: DataFrame, folder: Folder, chunk_bytes: int) -> DataFrame:
+    """Per stretch of each file: the ``cut`` after the first record that ends in it, and the ``status`` of any fault."""
+
+    def survey(source: str, start: int) -> dict:
+        with folder.open(source) as file:
+            # A few bytes on either side show what the first and last character and quote belong to.
+            lead = min(start, 4)
+            return {} if file is None else _survey_stretch(
+                file.read_at(lead + chunk_bytes + 4, start - lead), start, lead, chunk_bytes
+            )
+
+    starts = F.explode(F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(chunk_bytes))).alias("start")
+    stretches = listed.select("source", F.col("file_size").alias("size"), F.lit(chunk_bytes).alias("file_size"), starts)
+    # A file's window holds a row per stretch, some 100,000 for a terabyte.
+    quotes_so_far = F.sum("quotes").over(Window.partitionBy("source").orderBy("start"))
+    found = F.get("by_parity", ((quotes_so_far - F.col("quotes")) % 2).cast("int"))
+    is_left_open = (F.col("start") + chunk_bytes >= F.col("size")) & (quotes_so_far % 2 == 1)
+    status = (
+        F.when(F.isnull("quotes"), "no_content")
+        .when(~F.col("is_utf8"), "not_utf8")
+        .when(~found["is_well_quoted"] | is_left_open, "bad_quoting")
+    )
+    surveyed = map_rows(share_out(stretches), survey, ["source", "start"], _SURVEY)
+    return surveyed.select("source", "size", found["cut"].alias("cut"), status.alias("status"))
+
+
+def _survey_stretch(data: bytes, start: int, lead: int, length: int) -> dict:
+    """The ``_SURVEY`` of the bytes after the ``lead``, both after an even and after an odd number of earlier quotes."""
+    end = min(lead + length, len(data))
+    # The ends of the file, and a byte order mark, count as line breaks.
+    has_bom = start == lead and data.startswith(_BOM)
+    marked = (b"\n" * len(_BOM) + data[len(_BOM) :] if has_bom else data) + b"\n"
+    values = np.frombuffer(marked, np.uint8)
+    quotes, breaks = (lead + np.flatnonzero(values[lead:end] == ord(mark)) for mark in '"\n')
+    last_of_line = np.where(values[breaks - 1] == ord("\r"), values[breaks - 2], values[breaks - 1])
+    breaks = breaks[last_of_line != ord("\n")]
+
+    def given(parity: int) -> tuple[int | None, bool]:
+        cuts = breaks[np.searchsorted(quotes, breaks) % 2 == parity]
+        outside = values[np.concatenate([quotes[parity::2] - 1, quotes[1 - parity :: 2] + 1])]
+        return start - lead + cuts[0] + 1 if len(cuts) else None, bool(np.isin(outside, list(b'",\r\n')).all())
+
+    def next_character(place: int) -> int:
+        return place + int(np.argmax(values[place : place + 4] & 0xC0 != 0x80))
+
+    text = data[next_character(lead) if start else 0 : next_character(end)]
+    return {
+        "quotes": len(quotes),
+        "is_utf8": text.decode(errors="replace").encode() == text,
+        "by_parity": [given(0), given(1)],
+    }
+
+
+def _chunks(stretches: DataFrame) -> DataFrame:
+    """The ranges from ``start`` to ``end`` between a file's cuts, the first of which is its ``header_end``."""
+    in_order = Window.partitionBy("source").orderBy("start")
+    cuts = stretches.select("source", F.explode(F.array("cut", "size")).alias("start")).dropna().distinct()
+    end = F.coalesce(F.lead("start").over(in_order), "start")
+    return cuts.withColumns({"header_end": F.min("start").over(in_order), "end": end})
+
+
+def _read_chunks(chunks: DataFrame, folder: Folder) -> DataFrame:
+    """Give each chunk its ``content``: a CSV file of its own, with the header."""
+
+    def read(source: str, header_end: int, start: int, end: int) -> dict:
+        with folder.open(source) as file:
+            return {"content": file.read_at(header_end, 0) + file.read_at(end - start, start)}
+
+    shared = share_out(chunks.withColumn("file_size", F.col("end") - F.col("start")))
+    return map_rows(shared, read, ["source", "header_end", "start", "end"], "content binary", rows_at_once=1)
+
+
+def _in_pieces(files: DataFrame, folder: Folder) -> DataFrame:
+    def read(source: str, offset: int) -> dict:
+        with folder.open(source) as file:
+            return {} if file is None else {"content": file.read_at(_QUARANTINE_PIECE_BYTES, offset)}
+
+    offsets = F.explode(F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(_QUARANTINE_PIECE_BYTES)))
+    pieces = share_out(files.withColumn("offset", offsets).withColumn("file_size", F.lit(_QUARANTINE_PIECE_BYTES)))
+    return map_rows(pieces, read, ["source", "offset"], "content binary", rows_at_once=1)
+
+
+def _string_together(chunks: DataFrame, lake: str) -> None:
+    """Write the Parquet ``content`` of each file's chunks, by ``start``, as the row groups of one file at each path."""
+    folder = Folder(chunks.sparkSession, lake)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(batch["file_path"].to_pylist(), batch["content"]) for batch in batches)
+        for file_path, own in groupby(rows, key=lambda row: row[0]):
+            tables = (
+                pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False) for _, content in own
+            )
+            first = next(tables)
+            with folder.create(file_path) as stream, pq.ParquetWriter(
+                stream, first.schema, compression="snappy"
+            ) as file:
+                for table in filter(len, chain([first], tables)):
+                    file.write_table(table)
+        yield from ()
+
+    placed = chunks.select(F.explode("paths").alias("file_path"), "start", "content").repartition("file_path")
+    written = placed.sortWithinPartitions("file_path", "start").mapInArrow(write, "file_path string")
+    written.write.format("noop").mode("append").save()

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from ranklake.functions.clock import HOUR, run_stamp, seconds_between, time_slice
 from ranklake.functions.naming import SHOP, file_stem, snapshot_path
-from ranklake.loading.conversion import convert, csv_files, is_readable, store_snapshots, unreadable
-from ranklake.operators.distribution import explode_range, shuffled, spread
+from ranklake.loading.conversion import convert, csv_files, is_readable, stored_path, unreadable
+from ranklake.operators.distribution import broadcast_if_small, explode_range, narrowed, shuffled, spread
 from ranklake.operators.ranking import last_per_group
 from ranklake.operators.series import with_neighbours, with_running_total
+from ranklake.sinks.files import writing_files
 from ranklake.sinks.tables import write_table
 from ranklake.workspace import materialize
 
@@ -118,19 +119,22 @@ def replay_full_loads(
     """Build the lake that all runs, each a full load, would leave behind, and return one row per snapshot.
 
     Each version is converted once however many runs store it, and only a path's last writer writes.
+    Its bytes are shuffled once at most.
     """
     seen = visibility(runs, writes)
-    versions = seen.versions.select("file_id", "first_run", "last_run")
-    converted = materialize(convert(spread(csv_files(writes).join(versions, "file_id"))))
-    write_table(unreadable(converted), quarantine)
+    versions = materialize(seen.versions.select("file_id", "first_run", "last_run"))
+    converted = materialize(convert(spread(narrowed(csv_files(writes), versions.select("file_id"))), root=F.lit(root)))
+    judged = converted.drop("content").join(versions, "file_id")
 
     winner = F.struct("started_at", "run_id", "file_id", "record_count", "column_count")
     snapshots = materialize(
-        files_seen(Visibility(seen.runs, converted.where(is_readable()).drop("content")))
+        files_seen(Visibility(seen.runs, judged.where(is_readable())))
         .groupBy(snapshot_path(F.lit(root), "started_at", "dataset").alias("snapshot_path"))
         .agg(F.max(winner).alias("winner"), F.count("*").alias("times_written"))
         .select("snapshot_path", "winner.*", "times_written")
     )
-    to_store = snapshots.select("file_id", "started_at").join(converted, "file_id")
-    store_snapshots(spread(to_store), lake, F.lit(root), "started_at")
+    uses = snapshots.select("file_id", "started_at").unionByName(judged.where(~is_readable()).select("file_id"), True)
+    path = F.when(is_readable(), stored_path(F.lit(root), "started_at"))
+    placed = converted.join(broadcast_if_small(uses), "file_id").withColumn("file_path", path)
+    write_table(unreadable(writing_files(placed, lake)), quarantine)
     return snapshots.drop("started_at")

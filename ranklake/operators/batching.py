@@ -1,34 +1,86 @@
-"""Cutting a table into batches by time, to feed it to jobs that take their input piece by piece."""
+"""Cutting tables into batches by time, to feed them to jobs that take their input piece by piece."""
 
-from collections.abc import Sequence
-from datetime import datetime
+import json
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 from functools import reduce
+from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.functions.clock import local_time
+from ranklake.jvm import names_in, read_text, write_text
+from ranklake.operators.compare import checksum
 
+TICK = timedelta(microseconds=1)
 
-def time_cuts(times: Sequence[DataFrame], batches: int) -> list[datetime]:
-    """The moments that cut the joint time span of some one-column tables into equal parts. None if they are empty."""
-    first, last = reduce(DataFrame.union, times).toDF("time").agg(F.min("time"), F.max("time")).first()
-    return [] if first is None else [first + (last - first) * cut / batches for cut in range(1, batches)]
+# Chooses where to cut the time from a first to a last arrival.
+Cutter = Callable[[datetime, datetime], Sequence[datetime]]
 
 
-def split_at(df: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataFrame]:
-    """All rows, in one more batch than there are ``cuts``. A row exactly on a cut opens the later batch."""
-    batches = []
-    for cut in cuts:
-        is_before = F.col(time) < local_time(cut)
-        batches.append(df.where(is_before))
-        df = df.where(~is_before)
-    return [*batches, df]
+class Span(NamedTuple):
+    """The arrivals from ``start`` to before ``end``. It ``revisits`` earlier spans if their rows have changed since."""
 
+    start: datetime
+    end: datetime
+    revisits: bool = False
 
-def in_batches(df: DataFrame, time: str, batches: int) -> list[DataFrame]:
-    """All rows, in batches that cover equal spans of ``time``."""
-    return split_at(df, time, time_cuts([df.select(time)], batches))
+    def holds(self, arrival: str) -> Column:
+        return (F.col(arrival) >= local_time(self.start)) & (F.col(arrival) < local_time(self.end))
+
+
+def evenly(batches: int) -> Cutter:
+    """Cut into so many equal parts."""
+    return lambda first, last: [first + (last - first) * cut / batches for cut in range(1, batches)]
+
+
+def time_cuts(times: DataFrame, batches: int) -> Sequence[datetime]:
+    """The moments that cut the time span of a one-column table into equal parts. None if it is empty."""
+    first, last = times.toDF("time").agg(F.min("time"), F.max("time")).first()
+    return [] if first is None else evenly(batches)(first, last)
+
+
+class Intake:
+    """A job's durable record of how far it has taken in some growing tables, each with its arrival column.
+
+    ``spans`` has the batches of all runs, so that a batch's number is its place there, and ``new_spans`` are those
+    for what has arrived since the last. Call :meth:`commit` before working them off: a run after a stop then
+    finds the same batches under the same numbers, whatever else has arrived meanwhile.
+    """
+
+    def __init__(self, tables: Sequence[tuple[DataFrame, str]], folder: str, cut: Cutter):
+        self._spark, self._folder = tables[0][0].sparkSession, folder
+        self._runs = len(names_in(self._spark, folder, "run-*.json"))
+        record = json.loads(read_text(self._spark, self._record_of(self._runs))) if self._runs else {"spans": []}
+        known = [Span(*map(datetime.fromisoformat, times), revisits) for *times, revisits in record["spans"]]
+        taken_until = max((span.end for span in known), default=None)
+
+        times = reduce(
+            DataFrame.union, (rows.select(F.col(arrival).alias("time")) for rows, arrival in tables)
+        ).dropna()
+        is_new = F.col("time") >= local_time(taken_until) if known else F.lit(True)
+        figures = F.min("time").alias("first"), F.max("time").alias("last"), checksum(["time"]).alias("checksum")
+        found = {row.is_new: row for row in times.groupBy(is_new.alias("is_new")).agg(*figures).collect()}
+        self._checksum = sum(int(row.checksum) for row in found.values())
+
+        self.new_spans: list[Span] = []
+        if (old := found.get(False)) and old.checksum != record["checksum"]:
+            self.new_spans.append(Span(old.first, taken_until, revisits=True))
+        if new := found.get(True):
+            cuts = sorted({moment for moment in cut(new.first, new.last) if new.first < moment <= new.last})
+            self.new_spans += [Span(*times) for times in pairwise([new.first, *cuts, new.last + TICK])]
+        self.spans = known + self.new_spans
+
+    def commit(self) -> None:
+        """Record the new spans, if there are any."""
+        if self.new_spans:
+            record = json.dumps({"spans": self.spans, "checksum": self._checksum}, default=datetime.isoformat)
+            write_text(self._spark, self._record_of(self._runs + 1), record)
+
+    def _record_of(self, run: int) -> str:
+        return f"{self._folder}/run-{run}.json"
 
 
 def on_days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranklake.operators.distribution import broadcast_if_small
+from ranklake.workspace import materialize
+
 TALLIES = ("matched", "only_left", "only_right")
 
 
@@ -43,6 +46,18 @@ def differing_rows(tallies: DataFrame, left_name: str, right_name: str) -> DataF
     return tallies.where(surplus() > 0).withColumns({"side": side, "surplus": surplus()}).drop(*TALLIES)
 
 
+def differences_by_checksum(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The :func:`differing_rows` of a ``source`` and its ``copy``. Only groups with unequal checksums are shuffled."""
+    group = F.struct(*keys).alias("_group")
+    sums = (side.groupBy(group).agg(checksum(source.columns).alias("_sum")) for side in (source, copy))
+    suspect = materialize(tally_rows(*sums).where(surplus() > 0).select("_group").distinct())
+    if suspect.isEmpty():
+        source, copy = source.limit(0), copy.limit(0)
+    suspect = broadcast_if_small(suspect)
+    sides = (side.join(suspect, F.struct(*keys) == F.col("_group"), "left_semi") for side in (source, copy))
+    return differing_rows(tally_rows(*sides), "source", "copy")
+
+
 def comparison_report(pairs: DataFrame, tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each pair of tables a ``status`` and its three counts.
 

@@ -18,6 +18,16 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if is_small(df) else shuffled(df)
 
 
+def narrowed(df: DataFrame, *wanted: DataFrame) -> DataFrame:
+    """Leave out rows that aren't wanted, as far as that takes no shuffle, for rows that are too heavy to move.
+
+    Each of ``wanted`` has the values of some columns that all wanted rows have. The first that is measured to be
+    small filters the rows. If none is, all rows stay, and the caller picks its own once they are lighter.
+    """
+    keys = next(filter(is_small, wanted), None)
+    return df if keys is None else df.join(F.broadcast(keys), keys.columns, "left_semi").select(df.columns)
+
+
 def shuffled(df: DataFrame) -> DataFrame:
     """Mark ``df`` for a join that broadcasts neither side.
 
@@ -57,10 +67,9 @@ def explode_range(df: DataFrame, first: str, last: str, name: str, stride: int =
 
     Ranges are cut into strides and those are shared out first, so a long range isn't one task's work.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
     return (
         df.withColumn(first, F.explode(F.sequence(first, last, F.lit(stride))))
-        .repartition(cores)
+        .repartition(_uncoalesced_partitions(df.sparkSession))
         .withColumn(name, F.explode(F.sequence(first, F.least(F.col(first) + stride - 1, last))))
         .drop(first, last)
     )
@@ -76,5 +85,10 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: in
     copied = right.join(tiles, keys).select(
         *right.columns, F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias("_tile")
     )
-    cores = left.sparkSession.sparkContext.defaultParallelism
-    return cut.repartition(cores, *keys, "_tile").join(shuffled(copied), [*keys, "_tile"]).drop("_tile")
+    dealt = cut.repartition(_uncoalesced_partitions(left.sparkSession), *keys, "_tile")
+    return dealt.join(shuffled(copied), [*keys, "_tile"]).drop("_tile")
+
+
+def _uncoalesced_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions, or one per core, for few rows that make much work and must stay apart."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

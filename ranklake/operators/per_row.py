@@ -1,6 +1,7 @@
 """The bridge to small Python helpers that handle one page or one file at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,12 +13,18 @@ _ROWS_AT_ONCE = 32
 
 
 def map_rows(
-    df: DataFrame, helper: Callable[..., dict], inputs: Sequence[str], schema: str, drop: Sequence[str] = ()
+    df: DataFrame,
+    helper: Callable[..., dict],
+    inputs: Sequence[str],
+    schema: str,
+    drop: Sequence[str] = (),
+    rows_at_once: int = _ROWS_AT_ONCE,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``helper`` returns as a dict for each row's ``inputs``.
 
-    Keys that the dict lacks become null. All columns but those in ``drop`` pass through as Arrow
-    buffers. Catalyst can't look inside, so filter and select before calling this.
+    Keys that the dict lacks become null. An array may be returned as an Arrow array, and then stays one.
+    All columns but those in ``drop`` pass through as Arrow buffers. Catalyst can't look inside, so filter
+    and select before calling this.
     """
     added = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(added)
@@ -26,9 +33,19 @@ def map_rows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-                rows = batch.slice(start, _ROWS_AT_ONCE)
-                results = pa.array(list(map(helper, *(rows[name].to_pylist() for name in inputs))), arrow_type)
-                yield pa.RecordBatch.from_arrays(rows.select(kept_names).columns + results.flatten(), names)
+            for start in range(0, batch.num_rows, rows_at_once):
+                rows = batch.slice(start, rows_at_once)
+                results = list(map(helper, *(rows[name].to_pylist() for name in inputs)))
+                columns = [_column([result.get(field.name) for result in results], field.type) for field in arrow_type]
+                yield pa.RecordBatch.from_arrays(rows.select(kept_names).columns + columns, names)
 
     return df.mapInArrow(run, StructType(kept.fields + added.fields))
+
+
+def _column(values: list, data_type: pa.DataType) -> pa.Array:
+    arrays = [value.cast(data_type.value_type) for value in values if isinstance(value, pa.Array)]
+    if not arrays:
+        return pa.array(values, data_type)
+    offsets = list(accumulate((0 if value is None else len(value) for value in values), initial=0))
+    is_null = pa.array([value is None for value in values])
+    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(arrays), data_type, mask=is_null)

@@ -16,9 +16,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-# Jobs on tables take their times as options, so that a rerun gives the same result. These are the defaults
-# of ``run_time`` (a load's one clock reading) and ``cutoff`` (where the past ends and new data begins).
-RUN_TIME = datetime(2025, 1, 13, 3, 4, 59)
+# The default of ``cutoff``, where the past ends and new data begins. It suits the sample tables.
 CUTOFF = datetime(2025, 1, 6)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ranklake.crawl import exporting, resolution, serving, taxonomy
 from ranklake.functions.naming import SHOP, Shop
-from ranklake.plans import RUN_TIME
 from ranklake.sources.tables import read_table
 from ranklake.sources.taxonomy_yaml import read_taxonomy_yaml
 from ranklake.workspace import output_folder
@@ -17,12 +16,12 @@ def category_crawl_to_snapshot(
     data_dir: str,
     out_dir: str | None = None,
     lake: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     tree_file: str | None = None,
     shop: Shop = SHOP,
 ) -> DataFrame:
     """Run the main flow: resolve requests, export their pages, and load the exports into one minute's snapshot."""
-    out = output_folder(spark, out_dir, "crawl")
+    out, run_time = output_folder(spark, out_dir, "crawl"), run_time or datetime.now()
     requests, groups, pages = _crawl_tables(spark, data_dir, tree_file)
     return exporting.crawl_to_snapshot(requests, groups, pages, f"{out}/exports", lake or f"{out}/lake", run_time, shop)
 

@@ -12,9 +12,9 @@ from ranklake.history.views import distinct_rows
 from ranklake.sources.tables import read_table
 
 
-def lookup_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up each request's group code, which is null for a group that the tree lacks."""
-    return _resolved(spark, data_dir).select("request_id", "group_name", "group_code")
+def lookup_group(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Look up each request's group code. A group that the tree lacks gives null, or in strict mode fails the job."""
+    return _resolved(spark, data_dir, strict).select("request_id", "group_name", "group_code")
 
 
 def lookup_subgroup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +100,9 @@ def keyword_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_rows(read_table(spark, data_dir, "listing_rows"), "name", text.keyword_label("name").alias("label"))
 
 
-def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
+def _resolved(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     requests = read_table(spark, data_dir, "crawl_requests").distinct()
-    return resolve(requests, read_table(spark, data_dir, "category_groups"))
+    return resolve(requests, read_table(spark, data_dir, "category_groups"), strict=strict)
 
 
 def _items(spark: SparkSession, data_dir: str, *fields: str, slots: int | None = None) -> DataFrame:

@@ -11,32 +11,32 @@ from ranklake.crawl.taxonomy import flatten
 from ranklake.functions import clock, naming
 from ranklake.functions.listing import LISTING_FIELDS
 from ranklake.history.handover import exportable_rows
-from ranklake.history.views import distinct_rows
+from ranklake.history.views import CAPTURE, distinct_rows
 from ranklake.lake.snapshots import read_lake, readable_snapshots
 from ranklake.loading.conversion import convert, csv_files, is_readable
 from ranklake.loading.full import load_files
 from ranklake.loading.listing_files import json_files
-from ranklake.operators.compare import sum_tallies, tally_rows
+from ranklake.operators.compare import differences_by_checksum
 from ranklake.operators.distribution import spread
-from ranklake.plans import RUN_TIME
 from ranklake.sinks.bulk import write_copy
 from ranklake.sinks.exports import DOCUMENT_FORMATS, export_lists
+from ranklake.sinks.files import write_files
 from ranklake.sources.archives import current_files, find_unpacked, unpack_exports, unpack_pages
 from ranklake.sources.csv_files import null_if_missing, parse_csv, typed_columns
 from ranklake.sources.exports import read_exports
-from ranklake.sources.files import read_html_folder
+from ranklake.sources.files import list_files, read_html_folder, read_listed
 from ranklake.sources.json_files import parse_json
-from ranklake.sources.parquet_files import parse_parquet
+from ranklake.sources.parquet_files import TEXT_ROWS, parse_parquet, read_footers, typed_fields
 from ranklake.sources.tables import read_table
 from ranklake.sources.taxonomy_yaml import read_taxonomy_yaml, write_taxonomy_yaml
-from ranklake.workspace import output_folder, scratch_folder
+from ranklake.workspace import materialize, output_folder, scratch_folder
 
 
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the pages as HTML files and read each non-empty one back whole, showing its length and checksum."""
     folder = scratch_folder(spark)
     unpack_pages(read_table(spark, data_dir, "listing_pages"), folder)
-    pages = read_html_folder(spark, folder)
+    pages = read_html_folder(spark, folder, levels=2)
     return pages.select("page_id", F.length("html").alias("chars"), F.md5("html").alias("md5"))
 
 
@@ -55,11 +55,10 @@ def list_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every readable CSV file, and show each column's inferred type and its number of values."""
+    """Read the records of every readable CSV file, each field with its column's name and inferred type."""
     parsed = parse_csv(spread(csv_files(read_table(spark, data_dir, "export_files"))))
-    columns = parsed.select("file_id", F.posexplode(typed_columns()).alias("column_no", "column"))
-    value_count = F.size(F.array_compact("column.cells"))
-    return columns.select("file_id", "column_no", "column.name", "column.data_type", value_count.alias("value_count"))
+    columns = F.transform(typed_columns(), lambda column: column.dropFields("cells"))
+    return _typed_records(parsed.select("file_id", columns.alias("columns"), F.col("records").alias("rows")), "file_id")
 
 
 def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,14 +69,13 @@ def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the rows of every sound Parquet file in the lake, whatever its schema, as arrays of text."""
-    parsed = parse_parquet(spread(read_table(spark, data_dir, "lake_files")), with_rows=True)
-    return parsed.select("file_path", F.posexplode("rows").alias("record_no", "cells"))
+    """Read the records of every sound Parquet file in the lake, each field with its column's name and type."""
+    return _typed_records(parse_parquet(spread(read_table(spark, data_dir, "lake_files")), TEXT_ROWS), "file_path")
 
 
 def parquet_footer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the rows, columns, row groups and codec of every sound Parquet file in the lake."""
-    sound = parse_parquet(spread(read_table(spark, data_dir, "lake_files"))).where(is_readable())
+    """Show the rows, columns, row groups and codec that each readable footer in the lake states."""
+    sound = read_footers(read_table(spark, data_dir, "lake_files")).where(is_readable())
     return sound.select("file_path", "row_count", "column_count", "row_group_count", "codec")
 
 
@@ -87,8 +85,9 @@ def sink_json_records(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def sink_csv_bom(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the history as CSV files with a byte order mark and a header, and read it back."""
-    return write_copy(_history(spark, data_dir), f"{output_folder(spark, out_dir, 'history')}/csv", "csv")
+    """Write the history as CSV files with a byte order mark, a header and a leading unnamed index, and read it back."""
+    folder = f"{output_folder(spark, out_dir, 'history')}/csv"
+    return write_copy(_history(spark, data_dir), folder, "csv", index="row_index")
 
 
 def sink_parquet_snappy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,26 +95,37 @@ def sink_parquet_snappy(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_copy(_history(spark, data_dir), f"{output_folder(spark, out_dir, 'history')}/parquet", "parquet")
 
 
-def verify_readback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a Parquet copy of the history, and count per dataset the rows that it shares, lacks and adds."""
-    tallies = tally_rows(_history(spark, data_dir), sink_parquet_snappy(spark, data_dir, out_dir))
-    return sum_tallies(tallies, ["dataset"]).toDF("dataset", "matched", "only_in_source", "only_in_copy")
+def verify_readback(spark: SparkSession, data_dir: str, copy_dir: str | None = None) -> DataFrame:
+    """List the rows that only one side has, of the history and its Parquet copy in a folder, or else a new copy."""
+    source = exportable_rows(read_table(spark, data_dir, "listing_rows"))
+    if copy_dir:
+        copy = spark.read.schema(source.schema).parquet(copy_dir, recursiveFileLookup=True)
+    else:
+        source = materialize(source.hint("rebalance", "dataset"))
+        copy = write_copy(source, scratch_folder(spark), "parquet")
+    return differences_by_checksum(source, copy, CAPTURE)
 
 
 def export_formats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export every page as JSON, CSV and Parquet, and count the records that Spark reads back from each file."""
+    """Export every page with records as JSON, CSV and Parquet, and count what Spark reads back from each file."""
     folder = output_folder(spark, out_dir, "page-exports")
     parsed = read_items(read_table(spark, data_dir, "listing_pages").select("page_id", "html"))
-    export_lists(parsed.select(F.col("page_id").alias("stem"), export_records().alias("records")), folder)
+    lists = parsed.select(F.col("page_id").alias("stem"), export_records().alias("records"))
+    export_lists(lists.where(F.size("records") > 0), folder)
     copies = (read_exports(spark, folder, name).withColumn("format", F.lit(name)) for name in DOCUMENT_FORMATS)
     by_file = reduce(DataFrame.union, copies).groupBy(F.col("stem").cast("long").alias("page_id"), "format")
     return by_file.agg(F.count("*").alias("record_count"), F.sum(F.length("name")).alias("name_chars"))
 
 
-def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every readable CSV file to Parquet with its own schema, and describe the result."""
+def csv_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every readable CSV file as Parquet with its own schema, in a folder per write, and describe the files."""
+    out = output_folder(spark, out_dir, "converted")
+    path = F.format_string(f"/%d/%s{naming.SNAPSHOT_ENDING}", "file_id", naming.storable("dataset"))
     converted = convert(spread(csv_files(read_table(spark, data_dir, "export_files")))).where(is_readable())
-    return parse_parquet(converted.select("file_id", "content")).select(
+    write_files(converted.withColumn("file_path", path), out)
+    listed = list_files(spark, out, levels=2).where(F.col("file_path").endswith(naming.SNAPSHOT_ENDING))
+    stored = read_listed(listed, out).withColumn("file_id", F.split("file_path", "/")[1].cast("long"))
+    return parse_parquet(stored).select(
         "file_id",
         "row_count",
         F.col("columns.name").alias("column_names"),
@@ -124,14 +134,14 @@ def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_snapshot(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Store each folder's current CSV files under one load minute, and find them again by listing the lake."""
     out = output_folder(spark, out_dir, "snapshots")
     files = spread(current_files(csv_files(read_table(spark, data_dir, "export_files"))))
-    stored = load_files(files, f"{out}/lake", run_time, "folder", f"{out}/quarantine")
-    found = readable_snapshots(read_lake(spark, f"{out}/lake")).drop("dataset")
-    return found.join(stored, "file_path").select("folder", "dataset", "snapshot_at", "row_count")
+    load_files(files, f"{out}/lake", run_time or datetime.now(), "folder", f"{out}/quarantine")
+    found = readable_snapshots(read_lake(spark, f"{out}/lake"))
+    return found.select(F.col("root").alias("folder"), "dataset", "snapshot_at", "row_count")
 
 
 def file_stem(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +172,8 @@ def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return exportable_rows(read_table(spark, data_dir, "listing_rows")).hint("rebalance", "dataset")
+
+
+def _typed_records(parsed: DataFrame, key: str) -> DataFrame:
+    records = parsed.select(key, "columns", F.posexplode("rows").alias("record_no", "cells"))
+    return records.select(key, "record_no", typed_fields("columns", "cells").alias("fields"))

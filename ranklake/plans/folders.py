@@ -1,16 +1,17 @@
-"""Jobs on a plain folder of files instead of the input tables. The folder may be any Hadoop URI."""
+"""Jobs on a plain folder of files instead of the input tables."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranklake.crawl.exporting import export_saved_pages
 from ranklake.functions.naming import SHOP
 from ranklake.functions.text import FOOD_KEYWORDS
 from ranklake.lake.audit import inspect_files
 from ranklake.lake.snapshots import LISTING_LEVELS
-from ranklake.loading.full import load_folder
+from ranklake.loading.full import load_listed
 from ranklake.loading.listing_files import label_json_listings
 from ranklake.sources.files import list_files, list_folder, read_listed
 from ranklake.workspace import output_folder
@@ -42,8 +43,8 @@ def load_csv_folder(
     """Store each CSV file of a folder in the lake as a Snappy Parquet snapshot of this minute."""
     out = output_folder(spark, out_dir, "load")
     lake = output_folder(spark, lake or f"{out}/lake", "lake")
-    run_time = run_time or datetime.now()
-    return load_folder(spark, folder, lake, run_time, root, f"{out}/quarantine", with_copies=with_copies)
+    listed, run_time = list_folder(spark, folder, "csv"), run_time or datetime.now()
+    return load_listed(listed, folder, lake, run_time, F.lit(root), f"{out}/quarantine", with_copies=with_copies)
 
 
 def inspect_parquet_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,22 +11,22 @@ from ranklake.loading import full, incremental, listing_files, runs
 from ranklake.loading.conversion import csv_files, is_readable, unreadable
 from ranklake.operators.batching import time_cuts
 from ranklake.operators.distribution import spread
-from ranklake.plans import RUN_TIME
 from ranklake.sinks.tables import write_table
-from ranklake.sources.archives import current_files, read_unpacked, unpack_exports
+from ranklake.sources.archives import current_files, find_unpacked, read_unpacked, unpack_exports
 from ranklake.sources.csv_files import parse_csv
 from ranklake.sources.tables import read_table
 from ranklake.workspace import materialize, output_folder, scratch_folder
 
 
 def csv_folder_to_snapshot(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Load each export folder's CSV files as Parquet snapshots with their own types, and show the stored cells."""
     out, folders = output_folder(spark, out_dir, "folder-load"), scratch_folder(spark)
-    inventory = unpack_exports(read_table(spark, data_dir, "export_files"), folders)
-    files = read_unpacked(csv_files(inventory), folders, levels=2)
-    stored = full.load_files(files, f"{out}/lake", run_time, "folder", f"{out}/quarantine", with_copies=True)
+    inventory = unpack_exports(csv_files(read_table(spark, data_dir, "export_files")), folders)
+    listed = materialize(find_unpacked(inventory, folders, levels=2).withColumnRenamed("found_at", "file_path"))
+    run_time = run_time or datetime.now()
+    stored = full.load_listed(listed, folders, f"{out}/lake", run_time, "folder", f"{out}/quarantine", with_copies=True)
     return full.stored_cells(stored, f"{out}/lake", ["folder", "dataset"])
 
 
@@ -35,8 +35,8 @@ def food_label_export(
 ) -> DataFrame:
     """Label the products in each exported JSON file as food or not, and write the file again with the labels."""
     out, folders = output_folder(spark, out_dir, "food-labels"), scratch_folder(spark)
-    inventory = unpack_exports(read_table(spark, data_dir, "export_files"), folders)
-    files = read_unpacked(listing_files.json_files(inventory), folders, levels=2)
+    inventory = unpack_exports(listing_files.json_files(read_table(spark, data_dir, "export_files")), folders)
+    files = read_unpacked(inventory, folders, levels=2)
     return listing_files.label_json_listings(files, out, keywords)
 
 
@@ -52,7 +52,7 @@ def resumable_incremental_load(
     """Load only what is new or changed at each run, stopping and resuming from the ledger after each batch of runs."""
     out = output_folder(spark, out_dir, "incremental-load")
     load_runs, writes = _runs_and_writes(spark, data_dir)
-    for cut in time_cuts([load_runs.select("started_at")], batches):
+    for cut in time_cuts(load_runs.select("started_at"), batches):
         incremental.load_changes(load_runs, writes, out, until=cut)
     return incremental.load_changes(load_runs, writes, out)
 

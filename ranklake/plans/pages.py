@@ -43,7 +43,7 @@ def html_folder_item_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the pages as a folder of HTML files and list its items raw, with no limit, default or filter."""
     folder = scratch_folder(spark)
     unpack_pages(read_table(spark, data_dir, "listing_pages"), folder)
-    return read_items(read_html_folder(spark, folder), slots=None).select("page_id", F.inline("items"))
+    return read_items(read_html_folder(spark, folder, levels=2), slots=None).select("page_id", F.inline("items"))
 
 
 def custom_selector_extraction(spark: SparkSession, data_dir: str, layout: Layout = MENU_LAYOUT) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Jobs that backfill through the streams: a table is delivered in order of arrival, with a restart after each batch."""
+"""Jobs that run tables through the streams: rows are delivered in order of arrival, with a restart after each batch.
+
+A later run with the same ``out_dir`` takes in what the tables have gained. A job that holds results back until they
+are final does so across runs too, unless it is told to ``close`` its feeds for good. Without an ``out_dir`` there is
+no later run, so it always does.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -16,55 +21,66 @@ def stream_page_extraction(
 ) -> DataFrame:
     """Extract and label listings as captured pages arrive, instead of crawling once per run."""
     pages = read_table(spark, data_dir, "listing_pages")
-    return _backfill(ingest.extract_pages, out_dir, batches, (pages, "received_at"))
+    return _ingest(ingest.extract_pages, out_dir, batches, (pages, "received_at"))
 
 
 def stream_csv_loader(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Load each CSV file into the lake when it is written, also when it is rewritten under the same name."""
     writes = read_table(spark, data_dir, "export_files")
-    return _backfill(ingest.load_csv_writes, out_dir, batches, (writes, "written_at"))
+    return _ingest(ingest.load_csv_writes, out_dir, batches, (writes, "written_at"))
 
 
 def stream_listing_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Append arriving rows to the history exactly once, and send late ones to a side table."""
-    return _backfill(ingest.ingest_rows, out_dir, batches, _arriving_rows(spark, data_dir))
+    return _ingest(ingest.ingest_rows, out_dir, batches, _arriving_rows(spark, data_dir))
 
 
-def stream_window_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_window_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3, close: bool = False
+) -> DataFrame:
     """Keep each list's volume and price figures over 24 hours, rolling on every six."""
-    return _backfill(monitors.window_figures, out_dir, batches, _arriving_rows(spark, data_dir))
+    return _monitor(monitors.window_figures, out_dir, batches, close, _arriving_rows(spark, data_dir))
 
 
-def stream_price_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_price_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3, close: bool = False
+) -> DataFrame:
     """Emit an event for each change of a sale price, in capture order although rows arrive out of order."""
-    return _backfill(monitors.price_changes, out_dir, batches, _arriving_rows(spark, data_dir))
+    return _monitor(monitors.price_changes, out_dir, batches, close, _arriving_rows(spark, data_dir))
 
 
 def stream_chart_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3, close: bool = False
 ) -> DataFrame:
     """Follow each product's spells on the best-seller lists, closing one after 36 hours unseen."""
-    return _backfill(monitors.chart_sessions, out_dir, batches, _arriving_rows(spark, data_dir))
+    return _monitor(monitors.chart_sessions, out_dir, batches, close, _arriving_rows(spark, data_dir))
 
 
 def stream_request_fulfilment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3, close: bool = False
 ) -> DataFrame:
     """Match arriving crawl requests with arriving pages, and report those that no page served in ten minutes."""
     requests = read_table(spark, data_dir, "crawl_requests")
     pages = read_table(spark, data_dir, "listing_pages").drop("html")
     job = partial(monitors.request_fulfilment, groups=read_table(spark, data_dir, "category_groups"))
-    return _backfill(job, out_dir, batches, (requests, "requested_at"), (pages, "received_at"))
+    return _monitor(job, out_dir, batches, close, (requests, "requested_at"), (pages, "received_at"))
 
 
 def _arriving_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     return read_table(spark, data_dir, "listing_rows"), "loaded_at"
 
 
-def _backfill(
-    job: Callable[..., DataFrame], out_dir: str | None, batches: int, *tables: tuple[DataFrame, str]
+def _ingest(
+    job: Callable[..., DataFrame], out_dir: str | None, batches: int, table: tuple[DataFrame, str]
+) -> DataFrame:
+    out = output_folder(table[0].sparkSession, out_dir, "stream")
+    return replay(partial(job, out_folder=out), [table], f"{out}/inbox", batches, holds_state=False, close=False)
+
+
+def _monitor(
+    job: Callable[..., DataFrame], out_dir: str | None, batches: int, close: bool, *tables: tuple[DataFrame, str]
 ) -> DataFrame:
-    out = output_folder(tables[0][0].sparkSession, out_dir, "stream")
-    return replay(partial(job, out_folder=out), tables, f"{out}/inbox", batches)
+    out, close = output_folder(tables[0][0].sparkSession, out_dir, "stream"), close or not out_dir
+    return replay(partial(job, out_folder=out), tables, f"{out}/inbox", batches, holds_state=True, close=close)

@@ -4,12 +4,10 @@ Exports and snapshots are single files with fixed names and, for snapshots, thei
 Spark's writers can produce neither, so tasks write them through Arrow's file systems.
 """
 
-import posixpath
-import uuid
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ranklake.jvm import make_folder
 from ranklake.operators.per_row import map_rows
@@ -19,27 +17,26 @@ from ranklake.sources.files import Folder
 def write_files(files: DataFrame, root: str) -> None:
     """Write each ``content`` to its ``file_path`` under ``root``, replacing that file and no other.
 
-    A file is written under a hidden name and then renamed, so readers never see half of it and a
-    repeated task does no harm. Paths must be distinct. Null content writes nothing.
+    Readers never see half of a file. Paths must be distinct. Null content writes nothing.
     """
+    writing_files(files.select("file_path", "content").dropna(), root).write.format("noop").mode("append").save()
+
+
+def writing_files(files: DataFrame, root: str) -> DataFrame:
+    """The rows without a ``file_path``. Whatever computes them also writes all others, as :func:`write_files` does."""
     folder = Folder(files.sparkSession, root)
 
-    def write(file_path: str, content: bytes) -> dict:
-        if not file_path.startswith("/") or ".." in file_path.split("/"):
-            raise ValueError(f"{file_path!r} is not a path inside the output folder")
-        filesystem, target = folder.locate(file_path)
-        parent = posixpath.dirname(target)
-        unfinished = f"{parent}/.{uuid.uuid4().hex}.tmp"
-        filesystem.create_dir(parent)
-        with filesystem.open_output_stream(unfinished, compression=None) as stream:
+    def write(file_path: str | None, content: bytes | None) -> dict:
+        if file_path is None:
+            return {"is_written": False, "content": content}
+        with folder.create(file_path) as stream:
             stream.write(content)
-        filesystem.move(unfinished, target)
-        return {"size_bytes": len(content)}
+        return {"is_written": True}
 
     make_folder(files.sparkSession, root)
-    columns = ["file_path", "content"]
-    written = map_rows(files.select(columns).dropna(subset=["content"]), write, columns, "size_bytes bigint", columns)
-    written.write.format("noop").mode("append").save()
+    # The filter rests on what the tasks report, so the optimizer can't find it to be empty and skip them.
+    handled = map_rows(files, write, ["file_path", "content"], "is_written boolean, content binary", ["content"])
+    return handled.where(~F.col("is_written")).drop("is_written")
 
 
 def parquet_bytes(table: pa.Table) -> bytes:

@@ -1,18 +1,20 @@
 """Parquet tables that are replaced whole, appended to by batch, or merged into by batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ranklake.jvm import exists, names_in
+from ranklake.jvm import exists, input_bytes, make_folder, names_in
+from ranklake.operators.distribution import broadcast_if_small
 
 _WRITER_OPTIONS = {
     "compression": "snappy",
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
+_OPEN_COST = 4 * 1024 * 1024
 
 
 def write_table(df: DataFrame, folder: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
@@ -25,6 +27,13 @@ def write_table(df: DataFrame, folder: str, partition_by: Sequence[str] = (), so
     return _write(df, folder, partition_by, sort_by)
 
 
+def write_and_count(df: DataFrame, folder: str) -> int:
+    """Like :func:`write_table`, but return the number of rows, counted while they are written."""
+    written = Observation()
+    write_table(df.observe(written, F.count(F.lit(1)).alias("rows")), folder)
+    return written.get["rows"]
+
+
 def check_replaceable(spark: SparkSession, folder: str) -> None:
     """Fail if ``folder`` holds files that no Spark job wrote, so that a mistyped path never costs anyone's data."""
     if not names_in(spark, folder, "{_SUCCESS,_temporary}") and names_in(spark, folder, "*"):
@@ -40,7 +49,8 @@ class BatchLog:
     """A table that grows by numbered batches, in folders ``batch=<n>``.
 
     A batch counts only once Spark's ``_SUCCESS`` marker is there. So a stop in the middle of a
-    write exposes nothing, and appending a finished batch again changes nothing.
+    write exposes nothing, and appending a finished batch again changes nothing. ``_manifest`` then gets
+    an entry for it, so that one listing finds the finished batches however many there are.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: Sequence[str] = ()):
@@ -61,82 +71,89 @@ class BatchLog:
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The finished batches in order, optionally only those ``before`` a given one."""
         begun = sorted(_numbered_folders(self.spark, self.folder, "batch"))
-        return [batch_id for batch_id in begun if (before is None or batch_id < before) and self.has(batch_id)]
+        # The latest batch may be in the middle of being replaced, so only its own marker counts.
+        listed = set(_numbered_folders(self.spark, f"{self.folder}/_manifest", "batch")) - set(begun[-1:])
+        return [
+            number for number in begun if (before is None or number < before) and (number in listed or self.has(number))
+        ]
 
     def append(self, df: DataFrame, batch_id: int) -> DataFrame:
         """Write a batch unless it is already finished, and return its stored rows."""
-        return self.read_folders([self.batch_folder(batch_id)]) if self.has(batch_id) else self.replace(df, batch_id)
+        return self.read_batches([batch_id]).drop("batch") if self.has(batch_id) else self.replace(df, batch_id)
 
     def replace(self, df: DataFrame, batch_id: int) -> DataFrame:
         """Write a batch in place of any earlier attempt, and return its stored rows."""
-        return _write(df.select(self.columns), self.batch_folder(batch_id), self.partition_by)
+        stored = _write(df.select(self.columns), self.batch_folder(batch_id), self.partition_by)
+        make_folder(self.spark, f"{self.folder}/_manifest/batch={batch_id}")
+        return stored
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those ``before`` a given one."""
-        return self.read_folders([self.batch_folder(batch_id) for batch_id in self.batch_ids(before)])
+        return self.read_batches(self.batch_ids(before)).drop("batch")
 
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of the table's batch or partition folders."""
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*folders).select(self.columns)
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of some finished batches, each with the number of its ``batch``."""
+        schema = f"{self.schema}, batch bigint"
+        if not batch_ids:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*map(self.batch_folder, batch_ids)).select(*self.columns, "batch")
 
 
 class MergedTable:
-    """A table that batches are merged into, kept in hash buckets of its ``keys``, which are never null.
+    """A table in which each batch replaces the rows of some ``keys``, which are never null.
 
-    A batch writes new versions of only the buckets it touches, as one batch of a :class:`BatchLog`,
-    and the table is the newest version of each bucket. Nothing is overwritten, so a stop at any
-    point leaves the previous state. Choose ``buckets`` once for the table's life. It doesn't limit
-    parallelism, since a large bucket is written by many tasks.
+    A batch appends only what it changes to ``deltas``, and readers take each key's rows from the last batch that has
+    it. Once ``min_deltas`` or more have grown as large as the last full copy in ``bases``, they are folded into a
+    new one. So all writing stays in proportion to the changes. Nothing is overwritten, and a stop at any point
+    leaves the previous state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], buckets: int = 8):
-        self._spark = spark
-        self._log = BatchLog(spark, folder, f"{schema}, bucket int", ["bucket"])
-        self._keys = keys
-        self._buckets = buckets
-        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], min_deltas: int = 8):
+        self._deltas = BatchLog(spark, f"{folder}/deltas", f"{schema}, is_removal boolean")
+        self._bases = BatchLog(spark, f"{folder}/bases", schema)
+        self._keys = list(keys)
+        self._min_deltas = min_deltas
 
     def is_due(self, batch_id: int) -> bool:
         """Whether this batch has yet to be merged. New batches must come with rising numbers."""
-        merged = self._log.batch_ids()
-        if batch_id not in merged and merged and batch_id < merged[-1]:
-            raise ValueError(f"Batch {batch_id} comes after batch {merged[-1]}; give it a higher number.")
-        return batch_id not in merged
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows now, or as they were ``before`` a given batch."""
-        return self._rows_in(list(self._newest_versions(before).values()))
-
-    def merge(self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that ``changes`` touch by ``combine(stored rows, changes)``, once per batch."""
+        if self._deltas.has(batch_id):
+            return False
+        if batch_id < (latest := max(self._deltas.batch_ids(), default=batch_id)):
+            raise ValueError(f"Batch {batch_id} comes after batch {latest}; give it a higher number.")
+        return True
+
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table's rows now, or as they were ``before`` a given batch.
+
+        With ``among``, which has some of the key columns, only the rows that match it. No others are shuffled.
+        """
+        base_ids, delta_ids = self._live_batches(before)
+        rows = self._deltas.read_batches(delta_ids).unionByName(self._bases.read_batches(base_ids), True)
+        if among is not None and (base_ids or delta_ids):
+            rows = rows.join(broadcast_if_small(among.distinct()), among.columns, "left_semi")
+        if len(base_ids + delta_ids) > 1:
+            age = F.rank().over(Window.partitionBy(self._keys).orderBy(F.desc("batch")))
+            rows = rows.withColumn("batch", age).where(F.col("batch") == 1)
+        return rows.where(F.isnull("is_removal")).select(self._bases.columns)
+
+    def merge(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
+        """Make these the only rows of their keys and of the ``removed`` keys, once per batch."""
         if not self.is_due(batch_id):
             return
-        versions = self._newest_versions()
-        touched = {bucket for (bucket,) in changes.select(self._bucket).distinct().collect()} if versions else set()
-        replaced = sorted(touched & versions.keys())
-        stored = self._rows_in([versions[bucket] for bucket in replaced])
-        merged = combine(stored, changes).withColumn("bucket", self._bucket)
-        # A row without a key gives a bucket its new version even if nothing is left in it.
-        placeholders = self._spark.range(1, numPartitions=1).select(
-            F.explode(F.lit(replaced).cast("array<int>")).alias("bucket")
-        )
-        self._log.append(merged.unionByName(placeholders, allowMissingColumns=True), batch_id)
-
-    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
-        return self._log.read_folders(folders).where(F.isnotnull(self._keys[0])).drop("bucket")
-
-    def _newest_versions(self, before: int | None = None) -> dict[int, str]:
-        versions = {}
-        for batch_id in reversed(self._log.batch_ids(before)):
-            folder = self._log.batch_folder(batch_id)
-            for bucket in _numbered_folders(self._spark, folder, "bucket"):
-                versions.setdefault(bucket, f"{folder}/bucket={bucket}")
-            if len(versions) == self._buckets:
-                break
-        return versions
+        removals = (rows.limit(0) if removed is None else removed).select(*self._keys, F.lit(True).alias("is_removal"))
+        self._deltas.append(rows.select(self._bases.columns).unionByName(removals, True), batch_id)
+        base_ids, delta_ids = self._live_batches()
+        if len(delta_ids) >= self._min_deltas:
+            # A small delta costs its readers more than its size, for being one more folder to open.
+            delta_bytes = input_bytes(self._deltas.read_batches(delta_ids)) + len(delta_ids) * _OPEN_COST
+            if delta_bytes >= (input_bytes(self._bases.read_batches(base_ids)) if base_ids else 0):
+                self._bases.append(self.read(), batch_id)
+
+    def _live_batches(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The latest base, if any, and the deltas after it."""
+        base_ids = self._bases.batch_ids(before)[-1:]
+        return base_ids, [number for number in self._deltas.batch_ids(before) if [number] > base_ids]
 
 
 def _write(df: DataFrame, folder: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:

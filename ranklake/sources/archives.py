@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.functions.naming import storable
-from ranklake.operators.distribution import spread
+from ranklake.operators.distribution import broadcast_if_small, spread
 from ranklake.operators.ranking import last_per_group
 from ranklake.sinks.files import write_files
 from ranklake.sources.files import list_files, read_listed
+from ranklake.workspace import materialize
+
+_PAGES_PER_SHARD = 10_000
 
 
 def current_files(writes: DataFrame) -> DataFrame:
-    """The last write of each file. It is chosen without moving any ``content``."""
+    """The last write of each file. No ``content`` moves unless the chosen ids are too many to broadcast."""
     last = last_per_group(writes.drop("content"), ["folder", "file_name"], ["written_at", "file_id"])
-    return writes.join(last, "file_id", "left_semi")
+    return writes.join(broadcast_if_small(materialize(last.select("file_id"))), "file_id", "left_semi")
 
 
 def unpack_pages(pages: DataFrame, folder: str) -> None:
-    """Save each page's ``html`` as the UTF-8 file ``<page_id>.html``."""
-    path = F.concat(F.lit("/"), "page_id", F.lit(".html"))
+    """Save each page's ``html`` as the UTF-8 file ``<page_id>.html``, in a subfolder per range of ids."""
+    path = F.format_string("/%d/%d.html", F.floor(F.col("page_id") / _PAGES_PER_SHARD), "page_id")
     write_files(pages.select(path.alias("file_path"), F.col("html").cast("binary").alias("content")), folder)
 
 

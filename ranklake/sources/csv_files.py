@@ -4,8 +4,7 @@ Spark's CSV source applies one schema to all files, matches columns by position
 quoting. Here every file is judged, split and typed by itself, within its row and without a shuffle.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from ranklake.functions.documents import BYTE_ORDER_MARK
 from ranklake.operators.distribution import compute_once
 from ranklake.operators.per_row import map_rows
+from ranklake.workspace import materialize
 
 # The fields that stand for a missing value; these are the defaults of pandas.
 MISSING_MARKERS = (
@@ -26,9 +26,14 @@ _WELL_QUOTED = rf"\A(?:{_FIELD}(?:,|\r?\n))*+{_FIELD}\z"
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
 _FIELD_TEXT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 
-_WHOLE_NUMBER = r"\A[+-]?[0-9]{1,18}\z"
-_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_TRUTH_VALUE = r"\A(?i:true|false)\z"
+# What the cells of each type look like, the narrowest type first.
+_TYPE_PATTERNS = {
+    "bigint": r"\A[+-]?[0-9]{1,18}\z",
+    "double": r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
+    "boolean": r"\A(?i:true|false)\z",
+}
+
+STATUSES = ("no_content", "not_utf8", "no_header", "bad_quoting", "repeated_column", "too_many_fields", "ok")
 
 
 def null_if_missing(field: Column) -> Column:
@@ -39,8 +44,7 @@ def null_if_missing(field: Column) -> Column:
 def parse_csv(files: DataFrame) -> DataFrame:
     """Read the ``content`` of each file, adding ``status`` and, if that is ``ok``, what the file holds.
 
-    The status is the first of ``no_content``, ``not_utf8``, ``no_header``, ``bad_quoting``,
-    ``repeated_column`` and ``too_many_fields`` that applies. ``header`` lists the column names and
+    The status is the first of ``STATUSES`` that applies. ``header`` lists the column names and
     ``records`` the fields of each record, untrimmed and with missing markers as null. ``has_bom``,
     ``column_count``, ``record_count``, ``short_records`` and ``missing_cells`` sum them up.
     """
@@ -97,41 +101,51 @@ def explode_records(parsed: DataFrame, keep: Sequence[str], fields: Sequence[str
     )
 
 
-def column_name(header_field: Column, place: Column) -> Column:
-    """The header field, or a name made of its place if it is empty."""
-    return F.when(header_field == "", F.concat(F.lit("Unnamed: "), place)).otherwise(header_field)
+def untyped_columns() -> Column:
+    """The columns of a parsed file, each as its ``name``, made of its place if it has none, and its ``cells``."""
 
+    def column(header_field: Column, place: Column) -> Column:
+        name = F.when(header_field == "", F.concat(F.lit("Unnamed: "), place)).otherwise(header_field)
+        return F.struct(name.alias("name"), F.transform("records", lambda record: F.get(record, place)).alias("cells"))
 
-def column_type(name: Column, for_all_cells: Callable[[Callable], Column], text_columns: Sequence[str]) -> Column:
-    """The narrowest of bigint (no cell missing), double, boolean and string that holds every cell of a column.
+    return F.transform("header", column)
 
-    ``for_all_cells`` tells whether a test holds for them all. The ``text_columns`` stay strings whatever they hold.
-    """
 
-    def all_match(pattern: str, if_missing: bool) -> Column:
-        return for_all_cells(lambda cell: F.coalesce(cell.rlike(pattern), F.lit(if_missing)))
+def fitting_types(column: Column, text_columns: Sequence[str] = ()) -> Column:
+    """One bit for each type other than string that holds every cell of a column. None fits the ``text_columns``."""
 
-    return (
-        F.when(name.isin(*text_columns), "string")
-        .when(all_match(_WHOLE_NUMBER, False), "bigint")
-        .when(all_match(_DECIMAL_NUMBER, True), "double")
-        .when(all_match(_TRUTH_VALUE, True), "boolean")
-        .otherwise("string")
-    )
+    def fits(data_type: str, pattern: str) -> Column:
+        return F.forall(column["cells"], lambda cell: F.coalesce(cell.rlike(pattern), F.lit(data_type != "bigint")))
 
+    bits = (F.when(fits(*rule), 1 << place).otherwise(0) for place, rule in enumerate(_TYPE_PATTERNS.items()))
+    return F.when(column["name"].isin(*text_columns), 0).otherwise(sum(bits))
 
-def typed_columns(text_columns: Sequence[str] = ()) -> Column:
-    """The columns of a parsed file, each as ``name``, the text of its ``cells`` and its ``data_type``."""
 
-    def untyped(header_field: Column, place: Column) -> Column:
-        cells = F.transform("records", lambda record: F.get(record, place))
-        return F.struct(column_name(header_field, place).alias("name"), cells.alias("cells"))
+def narrowest(fitting: Column) -> Column:
+    """The first of bigint (no cell missing), double, boolean and string among the :func:`fitting_types`."""
+    choices = (F.when(F.getbit(fitting, F.lit(place)) == 1, name) for place, name in enumerate(_TYPE_PATTERNS))
+    return F.coalesce(*choices, F.lit("string"))
 
-    def typed(column: Column) -> Column:
-        data_type = column_type(column["name"], partial(F.forall, column["cells"]), text_columns)
-        return column.withField("data_type", data_type)
 
-    return F.transform(F.transform("header", untyped), typed)
+def typed_columns(text_columns: Sequence[str] = ()) -> Column:
+    """The :func:`untyped_columns` of a parsed file, each with its :func:`narrowest` ``data_type``."""
+    judged = F.transform(
+        untyped_columns(), lambda column: column.withField("data_type", fitting_types(column, text_columns))
+    )
+    return F.transform(judged, lambda column: column.withField("data_type", narrowest(column["data_type"])))
+
+
+def as_table(file: DataFrame, text_columns: Sequence[str] = ()) -> DataFrame:
+    """The ``content`` of one CSV file as a table with the file's own columns and inferred types."""
+    parsed = materialize(parse_csv(file).select("status", "header", "records"))
+    described = F.transform(typed_columns(text_columns), lambda column: column.dropFields("cells"))
+    found = parsed.select("status", described.alias("columns")).head(2)
+    if [row.status for row in found] != ["ok"]:
+        raise ValueError(f"Expected one readable CSV file, but found {[row.status for row in found]}.")
+    cells = (
+        F.get("record", place).cast(data_type).alias(name) for place, (name, data_type) in enumerate(found[0].columns)
+    )
+    return parsed.select(F.explode("records").alias("record")).select(*cells)
 
 
 def recode_to_utf8(files: DataFrame, fallback: str) -> DataFrame:

@@ -6,42 +6,66 @@ A loader must load those and an audit must report them, so this listing hides no
 
 import posixpath
 import re
+import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from itertools import batched
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, HadoopFileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.functions.naming import has_extension
-from ranklake.jvm import qualified
+from ranklake.jvm import hadoop_settings, qualified, resolved
 from ranklake.operators.distribution import task_count
 from ranklake.operators.per_row import map_rows
 from ranklake.workspace import materialize
 
+_URI = re.compile(r"([\w+.-]+):(?://([^/]*))?(.*)", re.DOTALL)
 _ENTRY_SCHEMA = "file_path string, file_size bigint, is_folder boolean"
 # Opening a file takes about as long as reading this many bytes.
 _OPEN_COST = 64 * 1024
 
 
 class Folder:
-    """A Hadoop folder URI for use inside tasks. Paths within it start with a slash."""
+    """A Hadoop folder URI for use inside tasks. Paths within it start with a slash.
+
+    The session's Hadoop file system resolves the URI first, so mount tables apply. A ``file:`` folder is then used
+    directly. Any other is opened by Hadoop's own client for its scheme, through libhdfs, with the session's settings.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._uri = qualified(spark, path)
-        self._opened = None
+        self._scheme, self._host, self._base = _URI.fullmatch(resolved(spark, path)).groups(default="")
+        self._settings = {} if self._scheme == "file" else hadoop_settings(spark)
+        self._filesystem = None
 
     def locate(self, path: str) -> tuple[FileSystem, str]:
         """The Arrow file system, connected once per task, and the full name of ``path`` on it."""
-        if self._opened is None:
-            scheme, host, base = re.fullmatch(r"(?:(\w+):)?(?://([^/]*))?(.*)", self._uri).groups(default="")
-            scheme = {"": "file", "s3a": "s3"}.get(scheme, scheme)
-            self._opened = FileSystem.from_uri(f"{scheme}://{host}{quote(base)}")
-        filesystem, base = self._opened
-        return filesystem, base.rstrip("/") + path or "/"
+        if self._filesystem is None and self._scheme == "file":
+            self._filesystem = LocalFileSystem()
+        elif self._filesystem is None:
+            self._filesystem = HadoopFileSystem(
+                f"{self._scheme}://{self._host}", 0, replication=0, extra_conf=self._settings
+            )
+        return self._filesystem, self._base.rstrip("/") + path or "/"
+
+    @contextmanager
+    def create(self, path: str) -> Iterator[pa.NativeFile]:
+        """A file to write in a ``with`` block, in place of that file and no other.
+
+        It is written under a hidden name and then renamed, so readers never see half of it and a repeated
+        task does no harm.
+        """
+        if not path.startswith("/") or ".." in path.split("/"):
+            raise ValueError(f"{path!r} is not a path inside the output folder")
+        filesystem, target = self.locate(path)
+        parent = posixpath.dirname(target)
+        unfinished = f"{parent}/.{uuid.uuid4().hex}.tmp"
+        filesystem.create_dir(parent)
+        with filesystem.open_output_stream(unfinished, compression=None) as stream:
+            yield stream
+        filesystem.move(unfinished, target)
 
     def open(self, path: str | None) -> AbstractContextManager[pa.NativeFile | None]:
         """The file for reading in a ``with`` block, or None if the path is null, gone or forbidden."""
@@ -96,14 +120,17 @@ def read_listed(listed: DataFrame, root: str, path: str = "file_path") -> DataFr
     return with_content(share_out(listed), root, path)
 
 
-def read_html_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read each ``<page_id>.html`` file of a folder whole, as ``page_id`` and ``html``. Other files are ignored."""
-    page_id = F.regexp_extract("_metadata.file_name", r"\A(-?[0-9]+)\.html\z", 1).try_cast("long")
-    return (
-        spark.read.format("binaryFile")
-        .load(folder, pathGlobFilter="*.html")
-        .select(page_id.alias("page_id"), F.make_valid_utf8(F.col("content").cast("string")).alias("html"))
-        .dropna(subset=["page_id"])
+def read_html_folder(spark: SparkSession, folder: str, levels: int = 1) -> DataFrame:
+    """Read each non-empty ``<page_id>.html`` file whole, as ``page_id`` and ``html``. Other files are ignored.
+
+    With more ``levels`` the files may be sharded into subfolders, which are then listed in parallel.
+    """
+    page_id = F.regexp_extract("file_path", r"/(-?[0-9]+)\.html\z", 1).try_cast("long")
+    pages = (
+        list_files(spark, folder, levels).withColumn("page_id", page_id).where("page_id is not null and file_size > 0")
+    )
+    return read_listed(pages, folder).select(
+        "page_id", F.make_valid_utf8(F.col("content").cast("string")).alias("html")
     )
 
 

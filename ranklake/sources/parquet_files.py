@@ -4,10 +4,14 @@ Spark's Parquet source needs one schema for all files and shows no footers. Here
 file inside a task and hands its rows to Spark as arrays of text, which fit one table whatever their types.
 """
 
+import json
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.jvm import split_bytes
@@ -17,32 +21,77 @@ from ranklake.sources.files import Folder, share_out
 
 ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string()}
 
+# The footer entry in which a snapshot keeps the true names of its root and dataset, which its path may have to shorten.
+NAMES_KEY = b"ranklake.names"
+
 _TYPE_NAMES = {"int64": "bigint", "bool": "boolean", "large_string": "string", "string_view": "string"}
 _DESCRIPTION = """
     status string, row_count bigint, column_count int, row_group_count int, codec string,
-    columns array<struct<name: string, data_type: string>>, rows_read bigint, null_cells bigint
+    columns array<struct<name: string, data_type: string>>, names array<string>, rows_read bigint, null_cells bigint
 """
 
 
-def parse_parquet(files: DataFrame, with_rows: bool = False) -> DataFrame:
+class RowForm(NamedTuple):
+    """How a file's rows are handed to Spark: as values of one ``data_type``, into which a table is ``converted``."""
+
+    data_type: str
+    converted: Callable[[pa.Table], pa.Array]
+
+
+def _text_rows(table: pa.Table) -> pa.Array:
+    rows, width = table.shape
+    cells = pa.chunked_array([chunk for column in table.columns for chunk in cells_to_text(column).chunks], pa.string())
+    row_by_row = cells.combine_chunks().take(np.arange(rows * width).reshape(width, rows).T.ravel())
+    return pa.ListArray.from_arrays(np.arange(rows + 1) * width, row_by_row)
+
+
+TEXT_ROWS = RowForm("array<string>", _text_rows)
+
+
+def parse_parquet(files: DataFrame, rows: RowForm | None = None) -> DataFrame:
     """Replace the ``content`` of each file by a description, having read all of it.
 
     ``status`` is ``missing``, ``empty``, ``corrupt`` (also if fewer or more rows come out than the footer
     states) or ``ok``. Sound files have ``row_count``, ``column_count`` (leaves), ``row_group_count``,
-    ``codec``, their top-level ``columns``, ``rows_read`` and ``null_cells``. ``with_rows`` adds the text
-    of all ``rows``, and the ``arrow_schema`` by which they can be restored.
+    ``codec``, their top-level ``columns``, any stored ``names``, ``rows_read`` and ``null_cells``. A form of
+    ``rows`` adds those, and the ``arrow_schema`` by which ``TEXT_ROWS`` can be restored.
     """
 
     def read(content: bytes | None) -> dict:
         if content is None:
             return {"status": "missing"}
-        found = _read_part(pa.BufferReader(content), 0, 1, with_rows)
+        found = _read_part(pa.BufferReader(content), slice(None), rows)
         return found if found.get("rows_read") == found.get("row_count") else {"status": "corrupt"}
 
-    schema = _DESCRIPTION + (", rows array<array<string>>, arrow_schema binary" if with_rows else "")
+    schema = _DESCRIPTION + (f", rows array<{rows.data_type}>, arrow_schema binary" if rows else "")
     return map_rows(files, read, ["content"], schema, drop=["content"])
 
 
+def read_footers(files: DataFrame) -> DataFrame:
+    """Like :func:`parse_parquet`, but only the footer is decoded. Damage elsewhere in a file goes unnoticed."""
+
+    def read(content: bytes | None) -> dict:
+        return {"status": "missing"} if content is None else _read_part(pa.BufferReader(content), slice(0))
+
+    return map_rows(files, read, ["content"], _DESCRIPTION, drop=["content"]).drop("rows_read", "null_cells")
+
+
+def typed_values(data_type: Column, cell: Column) -> list[Column]:
+    """A cell's text as ``<type>_value`` for each of the ``ARROW_TYPES``, null for all but its own. Others stay text."""
+    own_type = F.when(data_type.isin(*ARROW_TYPES), data_type).otherwise("string")
+    return [F.when(own_type == name, cell.cast(name)).alias(f"{name}_value") for name in ARROW_TYPES]
+
+
+def typed_fields(columns: str, cells: str) -> Column:
+    """A record of any schema: for each of the ``columns``, its ``name``, ``data_type`` and :func:`typed_values`."""
+
+    def field(column: Column, cell: Column) -> Column:
+        described = (column[part].alias(part) for part in ("name", "data_type"))
+        return F.struct(*described, *typed_values(column["data_type"], cell))
+
+    return F.zip_with(columns, cells, field)
+
+
 def parse_parquet_in_parts(listed: DataFrame, root: str, path: str = "file_path") -> DataFrame:
     """Like :func:`parse_parquet`, for listed files of any size, with one row for each part of a file.
 
@@ -55,7 +104,7 @@ def parse_parquet_in_parts(listed: DataFrame, root: str, path: str = "file_path"
         with folder.open(file_path) as source:
             if source is None:
                 return {"status": "missing"}
-            return _read_part(source if parts > 1 else pa.BufferReader(source.read()), part, parts, with_rows=False)
+            return _read_part(source if parts > 1 else pa.BufferReader(source.read()), slice(part, None, parts))
 
     parts = F.greatest(F.ceil(F.col("file_size") / split_bytes(listed.sparkSession)), F.lit(1))
     pieces = (
@@ -66,33 +115,36 @@ def parse_parquet_in_parts(listed: DataFrame, root: str, path: str = "file_path"
     return map_rows(share_out(pieces), read, [path, "part", "parts"], _DESCRIPTION, drop=["part", "parts"])
 
 
-def _read_part(source: pa.NativeFile, part: int, parts: int, with_rows: bool) -> dict:
-    """Read the footer and every ``parts``-th row group, one at a time."""
+def _read_part(source: pa.NativeFile, groups: slice, form: RowForm | None = None) -> dict:
+    """Read the footer and some of the row ``groups``, one at a time."""
     rows_read, null_cells, rows = 0, 0, []
     try:
         file = pq.ParquetFile(source, page_checksum_verification=True)
         footer, schema = file.metadata, file.schema_arrow
-        for group in range(part, footer.num_row_groups, parts):
+        names = json.loads((schema.metadata or {}).get(NAMES_KEY, "[]"))
+        for group in range(footer.num_row_groups)[groups]:
             table = file.read_row_group(group, use_threads=False)
             table.validate(full=True)
             rows_read += table.num_rows
             null_cells += sum(column.null_count for column in table.columns)
-            rows += _text_rows(table) if with_rows else []
+            rows += [form.converted(table)] if form else []
     except (pa.ArrowException, OSError, ValueError) as error:
         # Trouble with the machine or the file system says nothing about the file, so the task is tried again.
         if isinstance(error, MemoryError) or getattr(error, "errno", None):
             raise
         return {"status": "corrupt" if source.size() else "empty"}
+    has_cells = footer.num_rows and footer.num_row_groups and footer.num_columns
     return {
         "status": "ok",
         "row_count": footer.num_rows,
         "column_count": footer.num_columns,
         "row_group_count": footer.num_row_groups,
-        "codec": footer.row_group(0).column(0).compression if rows_read and footer.num_columns else None,
+        "codec": footer.row_group(0).column(0).compression if has_cells else None,
         "columns": [(field.name, _type_name(field.type)) for field in schema],
+        "names": names,
         "rows_read": rows_read,
         "null_cells": null_cells,
-        "rows": rows,
+        "rows": pa.concat_arrays(rows) if rows else pa.nulls(0),
         "arrow_schema": schema.remove_metadata().serialize().to_pybytes(),
     }
 
@@ -100,8 +152,3 @@ def _read_part(source: pa.NativeFile, part: int, parts: int, with_rows: bool) ->
 def _type_name(data_type: pa.DataType) -> str:
     name = str(data_type.value_type if pa.types.is_dictionary(data_type) else data_type)
     return _TYPE_NAMES.get(name, name)
-
-
-def _text_rows(table: pa.Table) -> list[list[str | None]]:
-    columns = [cells_to_text(column).to_numpy() for column in table.columns]
-    return np.column_stack(columns).tolist() if columns else []

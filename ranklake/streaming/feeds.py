@@ -1,7 +1,8 @@
 """Feeds: folders into which producers drop Parquet files, and the event time of their rows."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,14 +10,20 @@ from pyspark.sql import functions as F
 
 from ranklake.functions import ColumnOrName, as_column
 from ranklake.functions.clock import HOUR, local_time, to_instant
-from ranklake.jvm import exists, rename
-from ranklake.operators.batching import split_at, time_cuts
+from ranklake.jvm import TemporaryFolder, exists, make_folder, names_in, rename
+from ranklake.operators.batching import TICK, Intake, Span, evenly
+from ranklake.operators.distribution import spread
+from ranklake.session import MAX_BATCH_BYTES
 from ranklake.streaming.running import more_to_come
 
 ALLOWED_DELAY = HOUR
 
 _END_OF_TIME = datetime(9000, 1, 1)
-_MIN_ROWS_PER_FILE = 32
+_CLOSING = "closed"
+
+
+class FeedError(RuntimeError):
+    """Rows were offered that the jobs on a feed could no longer take in."""
 
 
 class Feed:
@@ -27,28 +34,54 @@ class Feed:
         self.folder = folder
         self.schema = schema
 
-    def deliver(self, rows: DataFrame, name: str, rows_per_file: int | None = None) -> None:
+    def deliver(self, rows: DataFrame, name: str) -> None:
         """Add the rows as a named delivery, unless the feed already has it. Streams see it only once it is whole."""
-        delivery, hidden = f"{self.folder}/{name}", f"{self.folder}/_incoming-{uuid.uuid4().hex}"
-        if not exists(self.spark, delivery):
-            rows.write.option("maxRecordsPerFile", rows_per_file or 0).parquet(hidden)
-            rename(self.spark, hidden, delivery)
-
-    def heartbeat(self, time: datetime) -> None:
+        if not self.has(name):
+            with self.staging() as staged:
+                rows.write.parquet(staged)
+                self.publish(staged, name)
+
+    def has(self, name: str) -> bool:
+        """Whether a delivery of this name was made."""
+        return exists(self.spark, f"{self.folder}/{name}")
+
+    def check_open(self) -> None:
+        """Fail if the feed was closed."""
+        if self.has(_CLOSING):
+            raise FeedError(f"The feed {self.folder} was closed, so its results are final. Use a new folder.")
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """A hidden folder beside the deliveries, to prepare some in for the length of a ``with`` block."""
+        self.check_open()
+        hidden = TemporaryFolder(self.spark, self.folder, "_incoming")
+        try:
+            yield f"{hidden.uri}/rows"
+        finally:
+            hidden.remove()
+
+    def publish(self, staged: str, name: str) -> None:
+        """Make a delivery of a folder of files in :meth:`staging`. An absent folder is an empty delivery."""
+        make_folder(self.spark, staged)
+        rename(self.spark, staged, f"{self.folder}/{name}")
+
+    def heartbeat(self, time: datetime, name: str | None = None) -> None:
         """Declare that all rows which arrived up to ``time`` are delivered, so that jobs can settle older results.
 
         A job on several feeds moves on only in a run in which each has news, so idle producers should send this.
         """
         mark = self.spark.range(1, numPartitions=1).select(local_time(time).alias("heartbeat"))
-        self.deliver(mark, f"heartbeat-{uuid.uuid4().hex}")
+        self.deliver(mark, name or f"heartbeat-{uuid.uuid4().hex}")
 
     def close(self) -> None:
-        """Declare that nothing more will arrive, which lets jobs settle all the results they still hold back."""
-        self.heartbeat(_END_OF_TIME)
+        """Declare that nothing more will arrive, which lets jobs settle all results. Later deliveries are errors."""
+        self.heartbeat(_END_OF_TIME, _CLOSING)
 
     def rows(self) -> DataFrame:
-        """The stream of all delivered rows."""
-        return self._read().where(F.isnull("heartbeat")).drop("heartbeat")
+        """The stream of all delivered rows, in micro-batches of bounded size."""
+        return (
+            self._read(maxBytesPerTrigger=MAX_BATCH_BYTES.of(self.spark)).where(F.isnull("heartbeat")).drop("heartbeat")
+        )
 
     def timed_rows(
         self,
@@ -62,7 +95,8 @@ class Feed:
         Deliveries must come in order of arrival. Then the watermark drops none of these rows: it is
         the lower of one on event time and one on arrival time, so a producer with a fast clock
         can't push it past rows that are still due. Filter only through ``where``, since a later
-        filter could be pushed down and hide the heartbeats from the watermark.
+        filter could be pushed down and hide the heartbeats from the watermark. A micro-batch takes
+        whole deliveries, since the files within one are in no order.
         """
         event_time = F.col("event_time")
         delay = f"{int(allowed_delay.total_seconds()) + 1} seconds"
@@ -80,9 +114,9 @@ class Feed:
         arrival_clock = watermarked(stream, arrived_at).where(never).select("event_time")
         return rows.drop("heartbeat").unionByName(arrival_clock, allowMissingColumns=True)
 
-    def _read(self) -> DataFrame:
+    def _read(self, **options: int) -> DataFrame:
         reader = self.spark.readStream.schema(f"{self.schema}, heartbeat timestamp_ntz")
-        return reader.parquet(self.folder, recursiveFileLookup=True)
+        return reader.options(**options).parquet(self.folder, recursiveFileLookup=True)
 
 
 def is_late(happened_at: ColumnOrName, arrived_at: ColumnOrName, allowed_delay: timedelta = ALLOWED_DELAY) -> Column:
@@ -91,29 +125,67 @@ def is_late(happened_at: ColumnOrName, arrived_at: ColumnOrName, allowed_delay:
 
 
 def replay(
-    job: Callable[..., DataFrame], tables: Sequence[tuple[DataFrame, str]], inbox: str, batches: int
+    job: Callable[..., DataFrame],
+    tables: Sequence[tuple[DataFrame, str]],
+    inbox: str,
+    batches: int,
+    holds_state: bool,
+    close: bool,
 ) -> DataFrame:
-    """Backfill through a streaming job: deliver each table in the order of its arrival column, and close its feed.
+    """Run a streaming job on what its tables have gained since the last call, in the order of their arrival columns.
 
-    ``job`` gets one feed per table. It is started anew after each of the ``batches`` deliveries, and
-    its last result is returned.
+    ``job`` gets one feed per table. It is started anew after each of the ``batches`` deliveries, and its last
+    result is returned. If it ``holds_state``, that lacks the results which later rows could still change,
+    unless the feeds are to ``close``. New rows are then an error, as are rows dated before the end of the last
+    call for a job that holds state.
     """
     spark = tables[0][0].sparkSession
-    cuts = time_cuts([rows.select(arrival) for rows, arrival in tables], batches)
     feeds = [Feed(spark, f"{inbox}/feed-{number}", rows.schema.toDDL()) for number, (rows, _) in enumerate(tables)]
+    intake = Intake(tables, f"{inbox}/intake", evenly(batches))
+    for feed, table in zip(feeds, tables):
+        make_folder(spark, feed.folder)
+        for span in intake.new_spans:
+            feed.check_open()
+            if holds_state and span.revisits and not _undelivered(feed, *table, span).isEmpty():
+                raise FeedError(
+                    f"New rows are dated before {span.end}, which {feed.folder} has passed. Use a new folder."
+                )
+    intake.commit()
+
+    with ExitStack() as stack:
+        staged = [_stage(feed, *table, intake.spans, stack) for feed, table in zip(feeds, tables)]
+        due = sorted(set().union(*staged))
+        for number in due:
+            for feed, folders in zip(feeds, staged):
+                if number in folders:
+                    feed.publish(folders[number], f"delivery-{number}")
+            if number != due[-1]:
+                with more_to_come():
+                    job(*feeds)
 
-    def deliver(number: int) -> None:
-        for feed, (table, arrival) in zip(feeds, tables):
-            rows = split_at(table, arrival, cuts)[number]
-            # Small files aren't split for reading, so a delivery has at least one for every core.
-            share = rows.count() // spark.sparkContext.defaultParallelism + 1
-            feed.deliver(rows, f"delivery-{number}", rows_per_file=max(share, _MIN_ROWS_PER_FILE))
-
-    with more_to_come():
-        for number in range(len(cuts)):
-            deliver(number)
-            job(*feeds)
-    deliver(len(cuts))
     for feed in feeds:
-        feed.close()
+        if close:
+            feed.close()
+        elif holds_state and intake.spans and not feed.has(_CLOSING):
+            feed.heartbeat(intake.spans[-1].end - TICK, f"heartbeat-{len(intake.spans)}")
     return job(*feeds)
+
+
+def _stage(feed: Feed, rows: DataFrame, arrival: str, spans: Sequence[Span], stack: ExitStack) -> dict[int, str]:
+    """Prepare the deliveries of all spans that the feed lacks in one pass, and return their folders by number."""
+    delivered = set(names_in(feed.spark, feed.folder, "delivery-*"))
+    due = {number: span for number, span in enumerate(spans) if f"delivery-{number}" not in delivered}
+    if not due:
+        return {}
+    whole = Span(min(span.start for span in due.values()), max(span.end for span in due.values()))
+    revisits = any(span.revisits for span in due.values())
+    rows = _undelivered(feed, rows, arrival, whole) if revisits else rows.where(whole.holds(arrival))
+    delivery = F.coalesce(*(F.when(span.holds(arrival), number) for number, span in due.items()))
+    staged = stack.enter_context(feed.staging())
+    spread(rows).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
+    return {number: f"{staged}/delivery={number}" for number in due}
+
+
+def _undelivered(feed: Feed, rows: DataFrame, arrival: str, span: Span) -> DataFrame:
+    delivered = feed.spark.read.schema(feed.schema).parquet(feed.folder, recursiveFileLookup=True)
+    return rows.where(span.holds(arrival)).exceptAll(delivered.where(span.holds(arrival)))

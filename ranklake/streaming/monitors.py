@@ -83,18 +83,18 @@ def chart_sessions(rows: Feed, out_folder: str, gap: str = "36 hours") -> DataFr
     return append_to_table(sessions, f"{out_folder}/sessions", f"{out_folder}/checkpoint")
 
 
-def price_changes(rows: Feed, out_folder: str, buckets: int = 8) -> DataFrame:
+def price_changes(rows: Feed, out_folder: str) -> DataFrame:
     """Append an event to ``changes`` whenever a product's sale amount on a list differs from its one before.
 
     Rows settle in capture order, so a batch's sightings continue the ``last_prices`` that earlier batches left.
     """
     changes = BatchLog(rows.spark, f"{out_folder}/changes", _CHANGE_SCHEMA)
-    last_prices = MergedTable(rows.spark, f"{out_folder}/last_prices", _PRICE_SCHEMA, LISTED_PRODUCT, buckets)
+    last_prices = MergedTable(rows.spark, f"{out_folder}/last_prices", _PRICE_SCHEMA, LISTED_PRODUCT)
 
     def compare(priced: DataFrame, batch_id: int) -> None:
-        series = last_prices.read(before=batch_id).unionByName(priced)
+        series = last_prices.read(before=batch_id, among=priced.select(LISTED_PRODUCT)).unionByName(priced)
         changes.append(_changed_prices(series, series_span(priced)), batch_id)
-        last_prices.merge(priced, batch_id, _latest_prices)
+        last_prices.merge(_latest_prices(series), batch_id)
 
     settled = settled_rows(rows, "name", amount("sale_price").alias("sale_amount"), where=has_name())
     for_each_batch(settled, compare, f"{out_folder}/checkpoint", prepare=_priced_sightings)
@@ -122,11 +122,9 @@ def _changed_prices(series: DataFrame, span: timedelta | None) -> DataFrame:
     )
 
 
-def _latest_prices(stored: DataFrame, priced: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(priced)
-        .groupBy(LISTED_PRODUCT)
-        .agg(F.max("captured_at").alias("captured_at"), F.max_by("sale_amount", "captured_at").alias("sale_amount"))
+def _latest_prices(series: DataFrame) -> DataFrame:
+    return series.groupBy(LISTED_PRODUCT).agg(
+        F.max("captured_at").alias("captured_at"), F.max_by("sale_amount", "captured_at").alias("sale_amount")
     )
 
 
@@ -140,7 +138,7 @@ def request_fulfilment(
     for groups that the tree lacks go to ``unknown_groups``.
     """
     spark = requests.spark
-    captures = BatchLog(spark, f"{out_folder}/captures", _CAPTURE_SCHEMA)
+    captures = BatchLog(spark, f"{out_folder}/captures", _CAPTURE_SCHEMA, ["day"])
     outcomes = BatchLog(spark, f"{out_folder}/outcomes", _OUTCOME_SCHEMA)
     errors = BatchLog(spark, f"{out_folder}/unknown_groups", SCHEMAS["crawl_requests"])
     deadline = F.col("requested_at") + F.lit(wait)

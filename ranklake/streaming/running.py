@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ranklake.jvm import qualified
 from ranklake.session import overridden
-from ranklake.workspace import materialize
+from ranklake.workspace import materialize, scratch_scope
 
 # Used where the session doesn't choose otherwise: state lives off the heap and is checkpointed by
 # its changes, and sessions are merged before the shuffle so that a hot key arrives pre-aggregated.
@@ -48,10 +48,12 @@ def for_each_batch(
     """Call ``handle(rows, batch_id)`` for each new micro-batch with rows. After a stop it may get a batch again.
 
     The rows pass through ``prepare``, if given, and are then stored, so ``handle`` may read them
-    often without running the stream's operators again.
+    often without running the stream's operators again. That copy, and whatever scratch tables
+    ``handle`` makes, are removed when it returns.
     """
     spark = stream.sparkSession
 
+    @scratch_scope()
     def handle_stored(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(prepare(batch) if prepare else batch, reader=spark)
         if not rows.isEmpty():

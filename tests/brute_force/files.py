@@ -202,8 +202,13 @@ def list_csv_files(tables):
 @expected_rows
 def scan_csv(tables):
     for file, table in readable(writes(tables, "csv")):
-        for column_no, (name, data_type, cells) in enumerate(typed_columns(table)):
-            yield file.file_id, column_no, name, data_type, len(cells) - cells.count(None)
+        columns = [[typed_field(name, kind, cell) for cell in cells] for name, kind, cells in typed_columns(table)]
+        yield from ((file.file_id, record_no, list(fields)) for record_no, fields in enumerate(zip(*columns)))
+
+
+def typed_field(name, data_type, cell):
+    values = {f"{kind}_value": cast(cell) if cell and kind == data_type else None for kind, cast in CASTS.items()}
+    return {"name": name, "data_type": data_type, **values}
 
 
 @expected_rows

@@ -2,6 +2,7 @@
 
 import io
 import re
+from contextlib import suppress
 from datetime import datetime, timedelta
 from functools import cache
 from itertools import pairwise
@@ -64,7 +65,11 @@ def parquet_lake_inspection(tables):
 
 @expected_rows
 def parquet_footer_stats(tables):
-    return [(path, *details[1:5]) for path, status, *details in parquet_lake_inspection(tables) if status == "ok"]
+    for file in tables.rows("lake_files"):
+        with suppress(pa.ArrowException, OSError):
+            footer = pq.read_metadata(io.BytesIO(file.content))
+            codec = footer.row_group(0).column(0).compression if footer.num_rows and footer.num_columns else None
+            yield file.file_path, footer.num_rows, footer.num_columns, footer.num_row_groups, codec
 
 
 @expected_rows

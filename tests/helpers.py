@@ -4,6 +4,7 @@ import inspect
 import io
 import itertools
 import math
+import re
 from collections import defaultdict
 from contextlib import contextmanager
 from functools import cache
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ranklake import samples
 from ranklake.plans import all_jobs
 from ranklake.sources.tables import SCHEMAS
 
@@ -32,11 +34,18 @@ class Tables:
         self.rows = cache(self._rows)
 
     def run(self, spark, name, **options):
-        job = all_jobs()[name]
+        job = getattr(samples, name, None) or all_jobs()[name]
         if "cutoff" in inspect.signature(job).parameters:
             options.setdefault("cutoff", self.cutoff)
         return job(spark, self.folder, **options)
 
+    def where(self, folder, **conditions):
+        """A copy in another folder, in which the named tables have only the rows that meet their SQL condition."""
+        folder.mkdir()
+        for name in SCHEMAS:
+            pq.write_table(self.sql(f"FROM {name} WHERE {conditions.get(name, True)}"), folder / f"{name}.parquet")
+        return Tables(str(folder), self.cutoff)
+
     def sql(self, statement):
         with duckdb.connect() as connection:
             for name in SCHEMAS:
@@ -78,6 +87,29 @@ def stopped_at(owner, name, call=1):
         yield
 
 
+@contextmanager
+def executed_plans(spark):
+    """Yield a list that gets the formatted plan of every query that the block has run."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(store.executionsCount() - 1, 0), 1)
+        return store, latest.head().executionId() if latest.nonEmpty() else -1
+
+    plans, (_, before) = [], executions()
+    yield plans
+    store, after = executions()
+    found = (store.execution(number) for number in range(before + 1, after + 1))
+    plans += [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]
+
+
+def shuffles_of(column, plans):
+    """How many different shuffles in these plans carry a column of this name."""
+    shuffles = (re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*), \[plan_id", plan) for plan in plans)
+    return sum(bool(re.search(rf"\b{column}#", carried)) for found in shuffles for carried, _ in set(found))
+
+
 def as_tuples(result):
     """The rows of a DataFrame or an Arrow table as plain tuples."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

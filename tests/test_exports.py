@@ -116,3 +116,14 @@ def test_damage_to_a_copy_of_the_history_is_counted_row_by_row(spark):
             ("cut", "y", 0, 3),
         ],
     )
+
+
+def test_csv_copies_start_with_an_unnamed_index(spark, awkward, tmp_path):
+    awkward.run(spark, "sink_csv_bom", out_dir=str(tmp_path))
+    headers = {file.read_text("utf-8").partition("\n")[0] for file in tmp_path.rglob("*.csv")}
+    assert headers == {"\ufeff,dataset,captured_at,rank,name,original_price,sale_price"}
+
+
+def test_pages_without_records_are_not_exported(spark, awkward, tmp_path):
+    counted = awkward.run(spark, "export_formats", out_dir=str(tmp_path)).collect()
+    assert {file.name for file in tmp_path.iterdir()} == {f"{row.page_id}.{row.format}" for row in counted}

@@ -2,6 +2,7 @@
 
 import io
 import json
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -11,10 +12,14 @@ import pytest
 
 from ranklake.__main__ import build_parser, main
 from ranklake.functions.naming import Shop
+from ranklake.lake.migration import migrate_listings
+from ranklake.lake.snapshots import in_force_by_day, read_lake
+from ranklake.lake.upkeep import compact
 from ranklake.plans import all_jobs
 from ranklake.plans.folders import inspect_parquet_folder, load_csv_folder
 from ranklake.session import MAX_CSV_BYTES, overridden
-from tests.helpers import assert_same_rows, files_under, item_html, page_html, parquet_file, stored, write_tree
+from ranklake.sources.csv_files import as_table
+from tests.helpers import assert_same_rows, files_under, frame, item_html, page_html, parquet_file, stored, write_tree
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -50,20 +55,64 @@ def test_csv_files_are_stored_as_pandas_reads_them(tmp_path):
 
 
 def test_large_files_are_loaded_in_chunks_with_the_same_result(spark, tmp_path):
-    records = [f'{number},"line\n""{"쌀" * (number % 90)}"",\n",{number},True' for number in range(300)]
-    text = "\r\n".join(["﻿\n,\"a.b\nc\",n,N", *records, "+300,N/A,.5"])
-    files = {"large.csv": text.encode(), "stray.csv": ('a\n1"\n' + "2\n" * 3000).encode(), "small.csv": b"a\n1"}
-    folder = write_tree(tmp_path / "in", files)
+    records = [f'{number},"line\n""{"쌀" * (number % 90)}"",\n",{number},True' for number in range(60)]
+    text = "\r\n".join(['\ufeff\n,"a.b\nc",n,N', *records, "+300,N/A,.5"])
+    files = {
+        "large": text.encode(),
+        "stray": b'a\n1"\n' + b"2\n" * 300,
+        "long record": b'a,b\n1,"' + b"x\n" * 900 + b'"\n2,y',
+        "header only": b"a,b,c,d,e,f,g,h\n",
+        "two faults": b"a\n1,2,3,4,5,6,7\n8\n\xff\n",
+    }
+    draw, pieces = random.Random(1), [b"1", b"ab", b",", b"\n", b"\n", b"\r\n", b',"x\n""y",', "쌀".encode()] * 6
+    pieces += [b'"', b"\r", b"\xec\x8c", b"\x80"]
+    starts = [b"a,b,c,d\n", b'\xef\xbb\xbf"a",b,c,d\n', b"\xef\xbb\xbf\r\n\n"]
+    files |= {number: draw.choice(starts) + b"".join(draw.choices(pieces, k=number % 15)) for number in range(200)}
+    folder = write_tree(tmp_path / "in", {f"{name}.csv": content for name, content in files.items()})
 
     def load(out):
         loaded = load_csv_folder(spark, folder, out_dir=str(out), run_time=datetime(2025, 1, 1)).collect()
-        snapshots = {file: pq.read_table(f"{out}/lake{file.file_path}") for file in loaded}
-        return snapshots, stored(out / "quarantine", "file_name", "status")
+        snapshots = {file: pq.ParquetFile(f"{out}/lake{file.file_path}").read() for file in loaded}
+        return snapshots, stored(out / "quarantine", "file_name", "status", "content")
 
-    with overridden(spark, {MAX_CSV_BYTES.key: "200"}):
+    with overridden(spark, {MAX_CSV_BYTES.key: "7"}):
         in_chunks = load(tmp_path / "chunks")
-    assert in_chunks == load(tmp_path / "whole")
-    assert (tmp_path / "chunks/lake/shop/2025/01/01/00/00/large.snappy.parquet").is_dir()
+    whole = load(tmp_path / "whole")
+    assert in_chunks[1] == whole[1] and in_chunks[0] == whole[0]
+
+
+def test_files_of_any_size_and_name_come_back_from_the_lake_under_their_true_names(spark, tmp_path):
+    def listing(records):
+        return b"rank,name,original_price,sale_price\n" + b"".join(
+            b"%d,%s,9,8\n" % (n, b"x" * 250) for n in range(records)
+        )
+
+    for sizes in ({"big": 3, "쌀" * 80: 40_000, "a 10:30": 1}, {"big": 40_000, "쌀" * 80: 2, "a 10:30": 5}):
+        folder = write_tree(tmp_path / "in", {f"{stem}.csv": listing(records) for stem, records in sizes.items()})
+        load_csv_folder(spark, folder, root="r" * 300, out_dir=str(tmp_path), run_time=datetime(2025, 1, 1))
+
+    lake, expected = read_lake(spark, f"{tmp_path}/lake"), [("r" * 300, *size) for size in sizes.items()]
+    assert_same_rows(migrate_listings(lake, f"{tmp_path}/table").groupBy("root", "dataset").count(), expected)
+    assert_same_rows(in_force_by_day(lake).select("root", "dataset", "row_count"), expected)
+    assert_same_rows(compact(lake, f"{tmp_path}/compact").select("root", "dataset", "kept_rows"), expected)
+
+
+def test_a_load_reads_the_clock_and_follows_the_sessions_mount_table(spark, tmp_path):
+    write_tree(tmp_path / "in", {"a.csv": b"v\n1"})
+    started = datetime.now().replace(second=0, microsecond=0)
+    with overridden(spark, {"fs.viewfs.mounttable.shop.link./data": tmp_path.as_uri()}):
+        load_csv_folder(spark, "viewfs://shop/data/in", out_dir="viewfs://shop/data/new/out")
+        [snapshot] = in_force_by_day(read_lake(spark, "viewfs://shop/data/new/out/lake")).collect()
+    assert started <= snapshot.snapshot_at <= datetime.now()
+    assert stored(f"{tmp_path}/new/out/lake{snapshot.file_path}", "v") == [(1,)]
+    assert build_parser().parse_args(["category_crawl_to_snapshot", "tables"]).run_time is None
+
+
+def test_a_csv_file_is_read_as_a_typed_table(spark):
+    table = as_table(frame(spark, [("a.csv", CSV_FILES["a"].encode())], "lake_files"))
+    assert table.dtypes == [("x", "double"), ("y", "boolean")] and table.collect() == [(1, True), (None, False)]
+    with pytest.raises(ValueError, match="bad_quoting"):
+        as_table(frame(spark, [("a.csv", b'a\n"')], "lake_files"))
 
 
 def test_an_empty_folder_loads_nothing(tmp_path):

@@ -4,7 +4,7 @@ import pytest
 
 from ranklake.plans import sql_statements
 from tests.brute_force import files, lake, pages, products
-from tests.helpers import as_tuples, assert_same_rows
+from tests.helpers import as_tuples, assert_same_rows, frame
 
 STATEMENTS = sql_statements()
 BRUTE_FORCE = {
@@ -24,6 +24,9 @@ MAIN_FLOWS = [
 # One or more jobs for each choice of plan that depends on a measured size.
 SIZE_DEPENDENT = [
     "request_resolution",
+    "category_list_export",
+    "crawl_retry_worklist",
+    "snapshot_load_replay",
     "rank_movement",
     "list_stability",
     "top_ten_streaks",
@@ -78,13 +81,32 @@ def test_tree_reads_back_unchanged_from_yaml(spark, tables):
     assert_same_rows(tables.run(spark, "scan_taxonomy"), expected_rows(tables, "taxonomy_flatten"))
 
 
-def test_lake_scan_has_every_row_and_its_nulls(spark, tables):
+def test_lake_scan_has_every_row_with_its_names_and_typed_values(spark, tables):
     expected = {
-        (file.file_path, record_no): [value is None for value in row]
+        (file.file_path, record_no): list(zip(file.table.column_names, row))
         for file in lake.files(tables)
         if file.footer
         for record_no, row in enumerate(as_tuples(file.table))
     }
     scanned = as_tuples(tables.run(spark, "scan_parquet"))
-    assert len(scanned) == len(expected)
-    assert {(path, record_no): [cell is None for cell in cells] for path, record_no, cells in scanned} == expected
+    assert sorted(row[:2] for row in scanned) == sorted(expected)
+    for path, record_no, fields in scanned:
+        for field, (name, value) in zip(fields, expected[path, record_no], strict=True):
+            assert field["name"] == name
+            if f"{field['data_type']}_value" in field:
+                assert repr(field[f"{field['data_type']}_value"]) == repr(value)
+            else:
+                assert (field["string_value"] is None) == (value is None)
+
+
+def test_a_sound_copy_has_no_differing_rows_and_a_damaged_one_has_its_own(spark, awkward, tmp_path):
+    assert awkward.run(spark, "verify_readback").isEmpty()
+    copy = awkward.run(spark, "sink_parquet_snappy")
+    lost, doubled, edited, *others = as_tuples(copy)
+    frame(
+        spark, [doubled, doubled, (*edited[:-1], "1"), *others], copy.schema.toDDL()
+    ).write.parquet(f"{tmp_path}/copy")
+    assert_same_rows(
+        awkward.run(spark, "verify_readback", copy_dir=f"{tmp_path}/copy"),
+        [(*lost, "source", 1), (*doubled, "copy", 1), (*edited, "source", 1), (*edited[:-1], "1", "copy", 1)],
+    )

@@ -56,12 +56,21 @@ def test_an_incremental_load_resumes_with_only_the_remaining_work(runs_and_write
 
     assert_same_rows(ledger, [(1, "f", 2, 0, 0, 2), (2, "f", 1, 0, 1, 1), (3, "f", 0, 2, 0, 0), (4, "f", 1, 1, 0, 1)])
     assert values_by_minute(hour) == {"00/a": [3], "00/b": [2], "02/b": [6]}
+    assert values_by_minute(tmp_path / "lake/superseded/f/2025/01/02/03") == {"00/1/a": [1]}
     assert (hour / "00/b.snappy.parquet").stat().st_mtime_ns == first_written
     actions = ["loaded", "loaded", "loaded", "rejected", "unchanged", "loaded"]
     assert stored(tmp_path / "receipts", "file_id", "action") == list(enumerate(actions, 1))
     assert stored(tmp_path / "quarantine", "file_id", "content") == [(4, b'v\n"cut')]
 
 
+@pytest.mark.parametrize("batches", [1, 3])
+def test_the_lake_holds_what_the_ledger_counts(spark, awkward, tmp_path, batches):
+    ledger = awkward.run(spark, "resumable_incremental_load", out_dir=str(tmp_path), batches=batches).collect()
+    records = [pq.read_metadata(io.BytesIO(content)).num_rows for content in files_under(tmp_path / "lake").values()]
+    assert len(records) == sum(run.loaded_files for run in ledger)
+    assert sum(records) == sum(run.loaded_records for run in ledger)
+
+
 def test_every_csv_file_is_ingested_quarantined_or_listed(spark, awkward, tmp_path):
     ingested = {row.file_id for row in awkward.run(spark, "csv_listing_ingest", out_dir=f"{tmp_path}/in").collect()}
     checked = awkward.run(spark, "csv_file_validation", out_dir=f"{tmp_path}/checked").collect()

@@ -25,7 +25,7 @@ def test_shuffled_interrupted_and_repeated_batches_give_the_one_pass_result(spar
     first, second, third = (frame(spark, part, "listing_rows") for part in (rows[900:], rows[40:900], rows[:40]))
 
     def restarted():
-        return JOBS[job](spark, str(tmp_path), buckets=3)
+        return JOBS[job](spark, str(tmp_path))
 
     restarted().apply(first, 0)
     with stopped_at(MergedTable, "merge"):

@@ -12,10 +12,11 @@ from ranklake.operators.asof import as_of_join
 from ranklake.operators.distribution import broadcast_if_small, spread
 from ranklake.operators.medians import histogram, with_positions
 from ranklake.operators.series import with_neighbours, with_running_total, with_trailing_low
+from ranklake.operators.similarity import minhash_keys
 from ranklake.session import MAX_BROADCAST_BYTES, overridden
 from ranklake.sinks.files import write_files
 from ranklake.sources.tables import read_table
-from tests.helpers import as_tuples, assert_same_rows, files_under
+from tests.helpers import as_tuples, assert_same_rows, executed_plans, files_under, shuffles_of
 
 OPERATORS = {
     "neighbours": lambda hot: with_neighbours(hot, ["key"], "at", [], HOUR),
@@ -74,6 +75,35 @@ def test_jobs_read_only_their_columns_and_stay_in_the_jvm(spark, awkward, capsys
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    ("job", "column", "most_shuffles"),
+    [
+        ("category_crawl_to_snapshot", "html", 0),
+        ("crawl_retry_worklist", "html", 0),
+        ("selector_repair", "html", 0),
+        ("html_folder_item_scan", "html", 0),
+        ("csv_folder_to_snapshot", "content", 1),
+        ("snapshot_load_replay", "content", 1),
+        ("lake_listing_migration", "content", 0),
+        ("parquet_footer_stats", "content", 0),
+        ("approx_distinct_products", "name", 0),
+    ],
+)
+def test_heavy_columns_stay_out_of_shuffles_when_nothing_can_be_broadcast(
+    spark, awkward, nothing_fits, monkeypatch, job, column, most_shuffles
+):
+    monkeypatch.setattr("ranklake.operators.distribution.input_bytes", lambda df: 2**50)
+    with executed_plans(spark) as plans:
+        awkward.run(spark, job).write.format("noop").mode("append").save()
+    assert any(f"{column}#" in plan for plan in plans) and not any("binaryFile" in plan for plan in plans)
+    assert shuffles_of(column, plans) == most_shuffles
+
+
+def test_a_name_of_any_length_has_a_bounded_number_of_search_keys(spark):
+    sets = spark.range(1, 60).selectExpr("id", "transform(sequence(1, id), n -> string(n)) AS terms")
+    assert max(count for _, count in minhash_keys(sets).groupBy("id").count().collect()) <= 144
+
+
 def test_a_side_over_the_limit_is_not_broadcast(spark, capsys):
     assert "Broadcast" in plan_of(spark.range(100).join(broadcast_if_small(spark.range(100)), "id"), capsys)
     with overridden(spark, {MAX_BROADCAST_BYTES.key: "500"}):

@@ -1,13 +1,15 @@
 """Where intermediate results go, and what writers may replace."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from ranklake.sinks.files import write_files
 from ranklake.sinks.tables import BatchLog, MergedTable, write_table
-from ranklake.workspace import materialize, output_folder, shared_root
-from tests.helpers import assert_same_rows, files_under, frame, write_tree
+from ranklake.workspace import materialize, materialized, output_folder, scratch_scope, shared_root
+from tests.helpers import assert_same_rows, files_under, frame, stored, write_tree
 
 
 def test_intermediate_tables_and_default_outputs_lie_in_the_checkpoint_folder(spark):
@@ -44,12 +46,30 @@ def test_a_log_shows_only_finished_batches_and_keeps_their_first_version(spark,
     assert_same_rows(log.read(), [(0,), (7,)])
 
 
-def test_a_merge_rewrites_only_touched_buckets_and_may_empty_them(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), "id bigint", ["id"], buckets=1000)
-    table.merge(spark.range(3), 0, lambda kept, added: kept.union(added))
-    table.merge(spark.range(1), 5, lambda kept, removed: kept.subtract(removed))
-    assert_same_rows(table.read(), [(1,), (2,)])
-    assert_same_rows(table.read(before=5), [(0,), (1,), (2,)])
-    assert len(list(tmp_path.glob("batch=5/bucket=*"))) == 1
+def test_a_merge_replaces_and_removes_keys_also_across_a_compaction(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "id bigint, v string", ["id"], min_deltas=2)
+    table.merge(frame(spark, [(0, "a"), (1, "a"), (1, "b"), (2, "a")], "id bigint, v string"), 0)
+    table.merge(frame(spark, [(1, "c")], "id bigint, v string"), 5, removed=spark.range(2))
+    table.merge(frame(spark, [(3, "d")], "id bigint, v string"), 6, removed=spark.range(2, 3))
+    assert_same_rows(table.read(), [(1, "c"), (3, "d")])
+    assert_same_rows(table.read(before=5, among=spark.range(1, 2)), [(1, "a"), (1, "b")])
+    assert stored(tmp_path / "bases/batch=5", "id", "v") == [(1, "c"), (2, "a")]
     with pytest.raises(ValueError, match="higher number"):
         table.is_due(3)
+
+
+def test_scratch_tables_go_with_their_scope_and_a_result_outlives_its_steps(spark):
+    def on_disk(df):
+        return Path(urlparse(df.inputFiles()[0]).path)
+
+    @materialized
+    def doubled(df):
+        step = materialize(df)
+        steps.append(on_disk(step))
+        return step.union(step)
+
+    steps = []
+    with scratch_scope():
+        result = doubled(spark.range(3))
+        assert result.count() == 6 and not steps[0].exists()
+    assert not on_disk(result).exists()

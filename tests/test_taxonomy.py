@@ -8,7 +8,8 @@ from ranklake.crawl.resolution import UnknownGroupError, resolve, suggest_groups
 from ranklake.crawl.taxonomy import flatten
 from ranklake.functions.naming import Shop
 from ranklake.sources.taxonomy_yaml import read_taxonomy_yaml
-from tests.helpers import assert_same_rows, frame
+from tests import awkward_tables
+from tests.helpers import Tables, assert_same_rows, frame
 
 TREE = """
 Corner shop:
@@ -73,3 +74,12 @@ def test_strict_mode_fails_and_names_the_unknown_groups(spark, groups):
     with pytest.raises(UnknownGroupError, match="Unknown groups: None, 'toys'$"):
         resolve(requests, groups, strict=True)
     assert resolve(requests_for(spark, ("tools", "x")), groups, strict=True).count() == 1
+
+
+@pytest.mark.parametrize("job", ["request_resolution", "lookup_group"])
+def test_strict_mode_names_every_unknown_group(spark, tmp_path, job):
+    names = sorted(f"group {number}" for number in range(300))
+    awkward_tables.write(tmp_path, {"crawl_requests": [(n, None, name, None) for n, name in enumerate(names)]})
+    with pytest.raises(UnknownGroupError, match=names[-1]) as failure:
+        Tables(str(tmp_path), None).run(spark, job, strict=True)
+    assert failure.value.names == names == sorted(name for (name,) in spark.read.parquet(failure.value.table).collect())
