@@ -20,7 +20,7 @@ from ranklake.workspace import materialized
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one of the languages that the corpus has labels for."""
+    """Keep the documents that are recognisably in the languages that the corpus has labels for."""
     return keep_identified(docs, train_language_model(docs))
 
 

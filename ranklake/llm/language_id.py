@@ -125,10 +125,11 @@ def train_language_model(
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Sequence[str] | None = None
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, languages: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows, with all their columns, whose language is identified with ``min_score`` and is among any ``languages``.
 
+    The default keeps a text that is half in each of two known languages, which scores just under one half.
     A model that has learned nothing can't tell, and rejects only the texts without a letter.
     """
     if not model.languages:
