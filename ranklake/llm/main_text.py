@@ -8,6 +8,8 @@ article is short. What the markup calls itself is a further hint, and the only o
 import json
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,11 +70,15 @@ class _Page:
         for number, box in enumerate(self._boxes):
             self._children[box.parent].append(number)
         self._section_headings = {box.role for box in self._boxes if box.element.tag in ("h1", "h2", "h3")}
+        self._first_blocks: dict[int, Block] = {}
+        for block in self._blocks:
+            for number in takewhile(lambda number: number not in self._first_blocks, self._ancestors(block.box)):
+                self._first_blocks[number] = block
 
-        self._is_furniture = self._inherited(self._furniture())
-        self._is_record = self._inherited([self._starts_record(box) for box in self._boxes])
-        titles = [block for block in self._blocks if self._tag(block.box) == "h1" and block.token not in self._fixed]
-        self._headline = next((block.box for block in titles if self._is_shown(block)), -1)
+        starts_record = [self._starts_record(box) for box in self._boxes]
+        self._is_furniture = self._inherited(self._furniture(self._summed(list(starts_record))))
+        self._is_record = self._inherited(starts_record)
+        self._headline = self._find_headline()
 
     def article(self) -> list[Block]:
         """The blocks of the main text."""
@@ -99,23 +105,38 @@ class _Page:
             parts = {n: weights[n] * _CUE ** cues[n] for n in self._children[top] if self._tag(n) in LAYOUT_TAGS}
             best = max(parts, key=parts.get, default=None)
             running_text = weights[top] - sum(weights[part] for part in parts)
-            has_headline = self._boxes[self._headline].parent == top and self._headline >= 0
+            has_headline = self._headline >= 0 and self._boxes[self._headline].parent == top
             if best is None or parts[best] <= running_text * (2 * _CUE if has_headline else 2):
                 break
             alike = [part for part in parts if self._boxes[part].role == self._boxes[best].role]
-            if self._are_sections(alike, parts[best] / sum(parts[part] for part in alike)):
-                return {top} if running_text > 0 and len(alike) == len(parts) else set(alike)
+            if self._is_section(best, len(alike), parts[best] / sum(parts[part] for part in alike), cues[top] > 0):
+                return {top} if top else set(alike)
             top = best
         return {top}
 
-    def _are_sections(self, alike: list[int], largest_share: float) -> bool:
-        """Whether sibling boxes of one role are sections of a text, and not different parts of the page."""
-        box = self._boxes[alike[0]]
-        if len(alike) == 1:
-            return False
-        found = self._class_of.get(box.role)
-        is_named_series = box.element.tag == "section" or (box.element.tag == "div" and "class" in box.element.attrib)
-        return largest_share < 0.6 or (is_named_series and (not found or found["varies"]))
+    def _is_section(self, number: int, alike: int, share_of_alike: float, is_near_cue: bool) -> bool:
+        """Whether a box is one stretch of a text among others of its role, and not a part of the page by itself."""
+        element, found = self._boxes[number].element, self._class_of.get(self._boxes[number].role)
+        is_paragraph = not self._children[number]
+        can_be_section = is_paragraph or element.tag in ("section", "table") or "class" in element.attrib
+        if found:
+            return (can_be_section and found["varies"]) or share_of_alike < 0.6
+        return (can_be_section and alike > 1) or (is_paragraph and is_near_cue) or share_of_alike < 0.6
+
+    def _find_headline(self) -> int:
+        """The box of the first ``h1`` that is this page's own, or else of an ``h2`` that opens its part. Or -1."""
+        titles = [block for block in self._blocks if self._tag(block.box) in ("h1", "h2")]
+        for block in sorted(titles, key=lambda title: self._tag(title.box)):
+            box = self._boxes[block.box]
+            is_own = not self._is_furniture[block.box]
+            if box.element.tag == "h2":
+                is_own &= self._first_blocks[box.parent] is block and not self._is_record[block.box]
+            else:
+                is_own |= box.role in self._slots and self._freshness({box.role}) > 0.5
+            heads_article = self._tag(box.parent) == "header" and self._tag(self._boxes[box.parent].parent) == "article"
+            if (is_own or heads_article) and block.token not in self._fixed:
+                return block.box
+        return -1
 
     def _weights(self) -> list[float]:
         """The article text in each box, with each slot's text scaled to the fresh text it usually holds."""
@@ -131,29 +152,41 @@ class _Page:
                 chars[number] *= _FAINT
         return self._summed(chars)
 
-    def _furniture(self) -> list[bool]:
-        """Which boxes call themselves furniture. A wrapper of the headline and most of the text isn't any."""
-        chars = [0] * len(self._boxes)
+    def _furniture(self, records: list[int]) -> list[bool]:
+        """Which boxes are furniture by their markup or their label, given how many records each holds.
+
+        A wrapper of the headline and much of the text, or of nearly all text, isn't any, whatever it is called.
+        """
+        chars, blocks = [0] * len(self._boxes), [0] * len(self._boxes)
         for block in self._blocks:
             chars[block.box] += block.own_chars * (block.token not in self._fixed and self._tag(block.box) != "h1")
-        chars = self._summed(chars)
+            blocks[block.box] += 1
+        chars, blocks = self._summed(chars), self._summed(blocks)
         landmarks = self._summed([box.element.tag in ("h1", "main") for box in self._boxes])
-        return [
-            _says_furniture(box) and not (landmarks[number] and 2 * chars[number] > chars[0])
-            for number, box in enumerate(self._boxes)
-        ]
+
+        def is_furniture(number: int) -> bool:
+            if landmarks[number]:
+                return _says_furniture(self._boxes[number]) and chars[number] <= chars[0] / 3
+            is_all = not landmarks[0] and blocks[number] > 2 and chars[number] > 0.9 * chars[0]
+            is_wrapper = is_all and self._tag(number) in ("div", "form")
+            return self._has_label(number, records[number] > 0) or (
+                _says_furniture(self._boxes[number]) and not is_wrapper
+            )
+
+        return [False, *map(is_furniture, range(1, len(self._boxes)))]
+
+    def _has_label(self, number: int, has_records: bool) -> bool:
+        """Whether a box opens with a heading such as "3 comments", or with a fixed one over a list of records."""
+        first = self._first_blocks.get(number)
+        if not first or self._boxes[first.box].parent != number or self._tag(first.box) not in HEADINGS:
+            return False
+        words = [word for word in first.text.lower().split() if word.isalpha()]
+        if first.token in self._fixed:
+            return has_records or not _FURNITURE_WORDS.isdisjoint(words)
+        return len(words) <= 2 and not _FURNITURE_WORDS.isdisjoint(words[-1:])
 
     def _is_shown(self, block: Block) -> bool:
-        """Whether a block lies outside the furniture, or is a heading in an article's own header."""
-        if not self._is_furniture[block.box]:
-            return True
-        header = self._boxes[block.box].parent
-        return (
-            self._tag(block.box) in HEADINGS
-            and (self._tag(header) == "header" or self._tag(block.box) == "h1")
-            and self._tag(self._boxes[header].parent) in ("article", "main")
-            and not self._is_furniture[self._boxes[header].parent]
-        )
+        return not self._is_furniture[block.box] or block.box == self._headline
 
     def _starts_record(self, box: Box) -> bool:
         """Whether the template repeats the box with several fields or with labels, as it does comments and teasers."""
@@ -182,12 +215,10 @@ class _Page:
     def _tag(self, number: int) -> str:
         return self._boxes[max(number, 0)].element.tag
 
-    def _ancestors(self, number: int) -> list[int]:
-        path = []
+    def _ancestors(self, number: int) -> Iterator[int]:
         while number >= 0:
-            path.append(number)
+            yield number
             number = self._boxes[number].parent
-        return path
 
     def _inherited(self, flags: list[bool]) -> list[bool]:
         for number, box in enumerate(self._boxes[1:], 1):

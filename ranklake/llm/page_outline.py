@@ -14,13 +14,14 @@ from ranklake.sources.markup import parse_html
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The elements that browsers lay out as blocks: those that running text is made of, and those that arrange a page.
-PROSE_TAGS = HEADINGS | set(
+_PROSE_TAGS = HEADINGS | set(
     "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary ul".split()
 )
 LAYOUT_TAGS = frozenset(
     "article aside center details dialog div fieldset footer form header main menu nav search section "
     "table tbody td tfoot th thead tr".split()
 )
+_BOX_TAGS = _PROSE_TAGS | LAYOUT_TAGS
 # The elements whose content is no text of the page.
 _NOT_TEXT = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg template "
@@ -77,7 +78,7 @@ class Outline:
         self._end_box()
 
     def _enter(self, element: Element) -> None:
-        if element.tag in PROSE_TAGS or element.tag in LAYOUT_TAGS:
+        if element.tag in _BOX_TAGS:
             self._start_box(element)
         elif element.tag in ("br", "hr"):
             self._end_block()
@@ -85,15 +86,14 @@ class Outline:
         self._add_text(element.text)
 
     def _leave(self, element: Element) -> None:
-        if element.tag in PROSE_TAGS or element.tag in LAYOUT_TAGS:
+        if element.tag in _BOX_TAGS:
             self._end_box()
         self._open_links -= element.tag == "a"
         self._add_text(element.tail)
 
     def _start_box(self, element: Element) -> None:
         self._end_block()
-        name = _SERIAL_NUMBER.sub("", (element.get("class") or element.get("id", "")).partition(" ")[0])
-        role = _token(f"<{element.tag} {name}", self.boxes[self._box].role if self.boxes else 0)
+        role = _token(f"<{element.tag} {_name_of(element)}", self.boxes[self._box].role if self.boxes else 0)
         self.boxes.append(Box(element, role, self._box))
         self.tokens.append((role, role))
         self._box = len(self.boxes) - 1
@@ -120,6 +120,14 @@ class Outline:
             self._texts, self._link_chars = [], 0
 
 
+def _name_of(element: Element) -> str:
+    """What tells a box from siblings of its tag: its first class or its id, or else the kind of box it starts with."""
+    name = (element.get("class") or element.get("id", "")).partition(" ")[0]
+    if not name and element.tag in ("div", "td") and len(element) and element[0].tag in _BOX_TAGS:
+        return f"<{element[0].tag}"
+    return _SERIAL_NUMBER.sub("", name)
+
+
 def _is_hidden(element: Element) -> bool:
     return "hidden" in element.attrib or bool(_HIDING_STYLE.search(element.get("style", "")))
 

@@ -32,6 +32,11 @@ LAYOUTS = {
     ),
     "bare": "<div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div><div>We use cookies.</div>",
     "tables": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}<tr><td>Imprint and privacy</table>",
+    "divisions": (
+        "<div class=x><div class=post-header><h1>{title}</h1></div><div class=y>{divisions}</div>"
+        "<div class=z><h3>Reader comments</h3><p>{teaser}</p></div></div><div class=v>{teaser}</div>"
+    ),
+    "lines": "<div><h3>Elsewhere</h3><p>{teaser}</p></div><div><h2>{title}</h2>{lines}</div><div>{comments}</div>",
     "flat": "<div class=w>{menu}<h2>{title}</h2>{body}{comments}<p>Printed from our site.</p></div>",
 }
 
@@ -46,6 +51,8 @@ def page(layout, number):
     markup = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>\n  {paragraph}</p>" for paragraph in paragraphs),
+        divisions="".join(f"<div>{paragraph}</div>" for paragraph in paragraphs),
+        lines="<br><br>".join(paragraphs),
         menu="<ul>" + "".join(f"<li><a href=/{n}>{line(3)}</a>" for n in range(5)) + "</ul>",
         name=line(3),
         teaser=line(30),
