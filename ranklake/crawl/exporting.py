@@ -25,7 +25,7 @@ from ranklake.sinks.exports import export_lists
 from ranklake.sinks.tables import write_and_count, write_table
 from ranklake.sources.files import list_folder, with_content
 from ranklake.sources.parquet_files import parse_parquet
-from ranklake.workspace import materialize
+from ranklake.workspace import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +38,7 @@ def log_rejects(parsed: DataFrame, log_folder: str, slots: int = TOP_SLOTS) -> D
     return rejects
 
 
+@scratch_scope()
 def label_pages(
     pages: DataFrame,
     out_folder: str,
@@ -83,6 +84,7 @@ def export_saved_pages(files: DataFrame, export_folder: str, layout: Layout = BE
     return extraction.listings(parsed)
 
 
+@scratch_scope()
 def export_requested_lists(
     requests: DataFrame,
     groups: DataFrame,
@@ -115,6 +117,7 @@ def export_requested_lists(
     return outcomes
 
 
+@scratch_scope()
 def crawl_to_snapshot(
     requests: DataFrame,
     groups: DataFrame,

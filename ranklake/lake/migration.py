@@ -14,7 +14,7 @@ from ranklake.operators.compare import check_row_counts
 from ranklake.sinks.tables import write_table
 from ranklake.sources.cell_text import cells_to_text
 from ranklake.sources.parquet_files import RowForm, parse_parquet
-from ranklake.workspace import materialize
+from ranklake.workspace import materialize, scratch_scope
 
 _STORED_AS = {"row_index": INDEX_COLUMN} | {field: field for field in LISTING_FIELDS}
 
@@ -46,6 +46,7 @@ def listing_records(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     return records.select(*keep, "record_no", "record.*").withColumn("row_index", F.col("row_index").try_cast("long"))
 
 
+@scratch_scope()
 def migrate_listings(files: DataFrame, out_folder: str) -> DataFrame:
     """Write the rows of all readable listing snapshots to ``listings``, and return that table.
 

@@ -18,11 +18,12 @@ from ranklake.sinks.tables import write_table
 from ranklake.sources.archives import unpack_lake
 from ranklake.sources.cell_text import cells_from_text
 from ranklake.sources.parquet_files import TEXT_ROWS, parse_parquet
-from ranklake.workspace import materialize
+from ranklake.workspace import materialize, scratch_scope
 
 _COMPACTED_ROWS = "root string, dataset string, snapshot_at timestamp_ntz, day date, record_no int, cells array<string>"
 
 
+@scratch_scope()
 def compact(files: DataFrame, out_folder: str) -> DataFrame:
     """Merge the readable snapshots by day into ``rows``, leaving out those that repeat the one before.
 
@@ -114,6 +115,7 @@ def retention_plan(files: DataFrame, keep_all_for: timedelta = 7 * DAY) -> DataF
     )
 
 
+@scratch_scope()
 def thin_out(files: DataFrame, out_folder: str, keep_all_for: timedelta = 7 * DAY) -> DataFrame:
     """Write the :func:`retention_plan` to ``actions`` and a working copy without the expired files to ``lake``.
 

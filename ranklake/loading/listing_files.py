@@ -15,7 +15,7 @@ from ranklake.sinks.exports import export_lists
 from ranklake.sinks.tables import write_table
 from ranklake.sources.csv_files import explode_records, null_if_missing, parse_csv, recode_to_utf8
 from ranklake.sources.json_files import parse_json
-from ranklake.workspace import materialize
+from ranklake.workspace import materialize, scratch_scope
 
 
 def json_files(files: DataFrame) -> DataFrame:
@@ -23,6 +23,7 @@ def json_files(files: DataFrame) -> DataFrame:
     return files.where(has_extension("file_name", "json"))
 
 
+@scratch_scope()
 def ingest_csv_listings(writes: DataFrame, out_folder: str, fallback_encoding: str = "cp949") -> DataFrame:
     """Gather the records of all CSV files that have the four listing columns, in any order, into ``listings``.
 

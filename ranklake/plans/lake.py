@@ -6,7 +6,7 @@ from ranklake.lake import audit, migration, snapshots, upkeep
 from ranklake.operators.distribution import spread
 from ranklake.sources.archives import find_unpacked, read_unpacked, unpack_lake
 from ranklake.sources.tables import read_table
-from ranklake.workspace import output_folder, scratch_folder
+from ranklake.workspace import output_folder, scratch_folder, scratch_scope
 
 
 def parquet_lake_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +22,7 @@ def verification_copy_diff(spark: SparkSession, data_dir: str, out_dir: str | No
     return audit.compare_with_copies(_files(spark, data_dir), f"{out}/differences")
 
 
+@scratch_scope()
 def lake_listing_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move all listing snapshots into one table of fixed types that can be read by day and dataset."""
     out = output_folder(spark, out_dir, "lake-migration")

@@ -81,7 +81,7 @@ def test_each_latest_capture_is_a_file_with_the_returned_text(spark, tables, tmp
 
 @pytest.mark.parametrize(
     ("job", "pattern", "start"),
-    [("sink_csv_bom", "*.csv", "﻿dataset,captured_at,"), ("sink_json_records", "*.json", '{"dataset":')],
+    [("sink_csv_bom", "*.csv", "﻿,dataset,captured_at,rank,"), ("sink_json_records", "*.json", '{"dataset":')],
 )
 def test_history_files_lie_by_dataset_and_hold_plain_hangul(spark, awkward, tmp_path, job, pattern, start):
     awkward.run(spark, job, out_dir=str(tmp_path))
@@ -118,12 +118,6 @@ def test_damage_to_a_copy_of_the_history_is_counted_row_by_row(spark):
     )
 
 
-def test_csv_copies_start_with_an_unnamed_index(spark, awkward, tmp_path):
-    awkward.run(spark, "sink_csv_bom", out_dir=str(tmp_path))
-    headers = {file.read_text("utf-8").partition("\n")[0] for file in tmp_path.rglob("*.csv")}
-    assert headers == {"\ufeff,dataset,captured_at,rank,name,original_price,sale_price"}
-
-
 def test_pages_without_records_are_not_exported(spark, awkward, tmp_path):
     counted = awkward.run(spark, "export_formats", out_dir=str(tmp_path)).collect()
     assert {file.name for file in tmp_path.iterdir()} == {f"{row.page_id}.{row.format}" for row in counted}

@@ -19,6 +19,7 @@ from ranklake.plans import all_jobs
 from ranklake.plans.folders import inspect_parquet_folder, load_csv_folder
 from ranklake.session import MAX_CSV_BYTES, overridden
 from ranklake.sources.csv_files import as_table
+from ranklake.sources.parquet_files import read_footers
 from tests.helpers import assert_same_rows, files_under, frame, item_html, page_html, parquet_file, stored, write_tree
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -158,6 +159,8 @@ def test_a_large_file_is_inspected_in_parts_and_damage_in_any_part_counts(spark,
         report.select("file_path", "status", "size_bytes", "row_count", "null_cells"),
         [("/sound", "ok", len(sound), 5000, 500), ("/damaged", "corrupt", len(sound), None, None)],
     )
+    footers = read_footers(frame(spark, [("/damaged", damaged)], "lake_files"))
+    assert_same_rows(footers.select("status", "row_count", "row_group_count"), [("ok", 5000, 8)])
 
 
 def test_every_job_is_a_documented_command():

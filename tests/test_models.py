@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ranklake.functions.clock import local_time
 from ranklake.learning import names, outlook
+from ranklake.learning.bayes import naive_bayes
 from ranklake.learning.themes import discover_themes
 from ranklake.sources.tables import read_table
 from tests.brute_force import products
@@ -174,3 +175,12 @@ def test_themes_separate_planted_vocabularies_that_share_brands_and_adjectives(s
     keywords = grouped(themes.collect(), lambda row: row.theme).values()
     assert sorted(sorted(row.keyword for row in theme) for theme in keywords) == sorted(map(sorted, kinds))
     assert len({(kind_of[name], theme) for name, theme in stored(tmp_path / "assignments", "name", "theme")}) == 3
+
+
+def test_naive_bayes_uses_even_a_term_that_it_saw_once(spark):
+    training = frame(
+        spark, [(["rice"], "a"), (["rice"], "a"), (["rice", "rare"], "b")], "terms array<string>, label string"
+    )
+    rows = frame(spark, [(1, ["rare", "unseen"]), (2, [])], "id int, terms array<string>")
+    a, b = 2 * 0.05 / 2.1, 1.05 / 2.1
+    assert_same_rows(naive_bayes(training, rows), [(1, "b", b / (a + b)), (2, "a", 2 / 3)])

@@ -5,7 +5,7 @@ import re
 
 from ranklake.sources.csv_files import parse_csv
 from ranklake.sources.json_files import parse_json
-from ranklake.sources.parquet_files import parse_parquet
+from ranklake.sources.parquet_files import TEXT_ROWS, parse_parquet
 from tests.brute_force.files import read_csv
 from tests.helpers import as_tuples, frame, parquet_file
 
@@ -51,6 +51,6 @@ def test_no_damaged_parquet_file_stops_the_job(spark):
     rng = random.Random(1)
     sound = parquet_file({"n": range(50), "s": ["쌀", None] * 25}, row_group_size=20)
     damaged = [sound[:place] + rng.randbytes(2) + sound[place + 2 :] for place in range(len(sound) - 1)]
-    parsed = as_tuples(parse_parquet(files_of(spark, damaged), with_rows=True).selectExpr("status", "size(rows)"))
+    parsed = as_tuples(parse_parquet(files_of(spark, damaged), TEXT_ROWS).selectExpr("status", "size(rows)"))
     assert len(parsed) == len(damaged)
     assert set(parsed) == {("ok", 50), ("corrupt", None)}

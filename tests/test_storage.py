@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -46,6 +47,14 @@ def test_a_log_shows_only_finished_batches_and_keeps_their_first_version(spark,
     assert_same_rows(log.read(), [(0,), (7,)])
 
 
+def test_a_log_finds_its_batches_without_probing_each(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint")
+    for batch_id in range(4):
+        log.append(spark.range(1), batch_id)
+    with mock.patch.object(log, "has", wraps=log.has) as probe:
+        assert log.batch_ids() == [0, 1, 2, 3] and probe.call_count == 1
+
+
 def test_a_merge_replaces_and_removes_keys_also_across_a_compaction(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), "id bigint, v string", ["id"], min_deltas=2)
     table.merge(frame(spark, [(0, "a"), (1, "a"), (1, "b"), (2, "a")], "id bigint, v string"), 0)

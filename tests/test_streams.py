@@ -4,11 +4,12 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from ranklake.session import MAX_BATCH_BYTES, overridden
 from ranklake.sinks.tables import BatchLog, MergedTable
 from ranklake.sources.tables import SCHEMAS
 from ranklake.streaming import ingest, monitors
 from ranklake.streaming.feeds import Feed
-from tests.helpers import assert_same_rows, frame, item_html, page_html, stopped_at, stored
+from tests.helpers import assert_same_rows, executed_plans, frame, item_html, page_html, stopped_at, stored
 
 
 def hour(number):
@@ -97,3 +98,10 @@ def test_a_request_is_settled_once_both_feeds_have_passed_it(spark, feed_of, out
     requests.heartbeat(hour(31))
     assert_same_rows(outcomes(), [(1, "timed_out", None), (10, "served", 8)])
     assert stored(f"{out}/unknown_groups", "request_id") == [(0,)]
+
+
+def test_a_table_is_delivered_in_one_pass_and_a_backlog_in_bounded_batches(spark, awkward, tmp_path, out):
+    with executed_plans(spark) as plans, overridden(spark, {MAX_BATCH_BYTES.key: "1"}):
+        awkward.run(spark, "stream_csv_loader", out_dir=out, batches=1)
+    assert sum("export_files.parquet" in plan and "content:binary" in plan for plan in plans) == 1
+    assert len(list(tmp_path.glob("out/stored/batch=*"))) > 1
