@@ -38,9 +38,8 @@ def recover_fields(
     """
     # A damaged page keeps its HTML beside its items, so that it needn't be joined with them again.
     with_source = pages.select("page_id", "captured_at", "html", F.col("html").alias("source"))
-    judged, is_damaged = read_items(with_source, layout).withColumn(
-        "lost_parts", _lost_parts(layout)
-    ), F.size("lost_parts") > 0
+    judged = read_items(with_source, layout).withColumn("lost_parts", _lost_parts(layout))
+    is_damaged = F.size("lost_parts") > 0
     judged = materialize(judged.withColumn("html", F.when(is_damaged, F.col("source"))).drop("source"))
     parsed = judged.drop("html", "lost_parts")
     damaged = judged.where(is_damaged).select("page_id", "captured_at", "html", "lost_parts")

@@ -158,9 +158,8 @@ class PriceHistory:
             .agg(F.min(F.least("earliest", disturbed_from)).alias("reopen_at"))
         )
         # The version before the reopened ones keeps its sightings, but may last longer or end sooner.
-        affected = stored.join(reopened, LISTED_PRODUCT).where(
-            F.coalesce("valid_to", "reopen_at") >= F.col("reopen_at")
-        )
+        lasts_until_reopening = F.isnull("valid_to") | (F.col("valid_to") >= F.col("reopen_at"))
+        affected = stored.join(reopened, LISTED_PRODUCT).where(lasts_until_reopening)
         intact = affected.where(F.col("valid_from") < F.col("reopen_at"))
         first_day = reopened.agg(F.min("reopen_at").cast("date")).first()[0]
         logged = self._sightings.read().where(F.col("day") >= first_day)

@@ -30,9 +30,8 @@ def naive_bayes(training: DataFrame, rows: DataFrame, smoothing: float = 0.05) -
     keys = rows.drop("terms").columns
     known = rows.select(*keys, F.explode_outer("terms").alias("term")).join(broadcast_if_small(model), "term", "left")
     evidence = known.groupBy(keys).agg(F.collect_list("gains").alias("gains")).withColumn("labels", labels.scalar())
-    scored = compute_once(evidence, scores=F.transform("labels", log_likelihood)).withColumn(
-        "best", F.array_max("scores")
-    )
+    scored = compute_once(evidence, scores=F.transform("labels", log_likelihood))
+    scored = scored.withColumn("best", F.array_max("scores"))
     total = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - F.col("best")))
     winner = F.element_at("labels.label", F.array_position("scores", F.col("best")).cast("int"))
     return scored.select(*keys, winner.alias("label"), (1 / total).alias("confidence"))

@@ -64,9 +64,8 @@ def load_large_files(listed: DataFrame, root: str, lake: str, text_columns: Sequ
     typed = F.zip_with(untyped_columns(), "data_types", lambda column, chosen: column.withField("data_type", chosen))
     converted = compute_once(parse_csv(_read_chunks(sound, folder)), columns=typed)
     _string_together(converted.select("paths", "start", to_parquet("columns", "names").alias("content")), lake)
-    return (
-        files.where(is_readable()).unionByName(_in_pieces(files.where(~is_readable()), folder), True).drop("file_size")
-    )
+    rejected = _in_pieces(files.where(~is_readable()), folder)
+    return files.where(is_readable()).drop("file_size").unionByName(rejected, allowMissingColumns=True)
 
 
 def _survey(listed: DataFrame, folder: Folder, chunk_bytes: int) -> DataFrame:
@@ -74,11 +73,11 @@ def _survey(listed: DataFrame, folder: Folder, chunk_bytes: int) -> DataFrame:
 
     def survey(source: str, start: int) -> dict:
         with folder.open(source) as file:
+            if file is None:
+                return {}
             # A few bytes on either side show what the first and last character and quote belong to.
             lead = min(start, 4)
-            return {} if file is None else _survey_stretch(
-                file.read_at(lead + chunk_bytes + 4, start - lead), start, lead, chunk_bytes
-            )
+            return _survey_stretch(file.read_at(lead + chunk_bytes + 4, start - lead), start, lead, chunk_bytes)
 
     starts = F.explode(F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(chunk_bytes))).alias("start")
     stretches = listed.select("source", F.col("file_size").alias("size"), F.lit(chunk_bytes).alias("file_size"), starts)
@@ -158,13 +157,9 @@ def _string_together(chunks: DataFrame, lake: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(zip(batch["file_path"].to_pylist(), batch["content"]) for batch in batches)
         for file_path, own in groupby(rows, key=lambda row: row[0]):
-            tables = (
-                pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False) for _, content in own
-            )
+            tables = (pq.ParquetFile(pa.BufferReader(part.as_buffer())).read(use_threads=False) for _, part in own)
             first = next(tables)
-            with folder.create(file_path) as stream, pq.ParquetWriter(
-                stream, first.schema, compression="snappy"
-            ) as file:
+            with folder.create(file_path) as sink, pq.ParquetWriter(sink, first.schema, compression="snappy") as file:
                 for table in filter(len, chain([first], tables)):
                     file.write_table(table)
         yield from ()

@@ -73,9 +73,8 @@ class BatchLog:
         begun = sorted(_numbered_folders(self.spark, self.folder, "batch"))
         # The latest batch may be in the middle of being replaced, so only its own marker counts.
         listed = set(_numbered_folders(self.spark, f"{self.folder}/_manifest", "batch")) - set(begun[-1:])
-        return [
-            number for number in begun if (before is None or number < before) and (number in listed or self.has(number))
-        ]
+        wanted = [number for number in begun if before is None or number < before]
+        return [number for number in wanted if number in listed or self.has(number)]
 
     def append(self, df: DataFrame, batch_id: int) -> DataFrame:
         """Write a batch unless it is already finished, and return its stored rows."""

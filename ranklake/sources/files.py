@@ -126,12 +126,9 @@ def read_html_folder(spark: SparkSession, folder: str, levels: int = 1) -> DataF
     With more ``levels`` the files may be sharded into subfolders, which are then listed in parallel.
     """
     page_id = F.regexp_extract("file_path", r"/(-?[0-9]+)\.html\z", 1).try_cast("long")
-    pages = (
-        list_files(spark, folder, levels).withColumn("page_id", page_id).where("page_id is not null and file_size > 0")
-    )
-    return read_listed(pages, folder).select(
-        "page_id", F.make_valid_utf8(F.col("content").cast("string")).alias("html")
-    )
+    listed = list_files(spark, folder, levels).withColumn("page_id", page_id)
+    pages = read_listed(listed.where("page_id is not null and file_size > 0"), folder)
+    return pages.select("page_id", F.make_valid_utf8(F.col("content").cast("string")).alias("html"))
 
 
 def _open_folders(entries: DataFrame, root: Folder, recursive: bool) -> DataFrame:

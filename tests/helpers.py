@@ -16,6 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -87,6 +88,17 @@ def stopped_at(owner, name, call=1):
         yield
 
 
+def failing_once(df):
+    """The same rows, from tasks that all fail after handing them over at their first attempt."""
+
+    def run(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a failure made up for the test")
+
+    return df.mapInArrow(run, df.schema)
+
+
 @contextmanager
 def executed_plans(spark):
     """Yield a list that gets the formatted plan of every query that the block has run."""

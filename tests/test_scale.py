@@ -4,7 +4,6 @@ import re
 
 import pyarrow as pa
 import pytest
-from pyspark import TaskContext
 
 from ranklake.crawl.exporting import export_overall_pages
 from ranklake.functions.clock import DAY, HOUR, time_slice
@@ -16,7 +15,7 @@ from ranklake.operators.similarity import minhash_keys
 from ranklake.session import MAX_BROADCAST_BYTES, overridden
 from ranklake.sinks.files import write_files
 from ranklake.sources.tables import read_table
-from tests.helpers import as_tuples, assert_same_rows, executed_plans, files_under, shuffles_of
+from tests.helpers import as_tuples, assert_same_rows, executed_plans, failing_once, files_under, shuffles_of
 
 OPERATORS = {
     "neighbours": lambda hot: with_neighbours(hot, ["key"], "at", [], HOUR),
@@ -32,17 +31,6 @@ def plan_of(df, capsys):
     return capsys.readouterr().out
 
 
-def failing_once(df):
-    """The same rows, from tasks that all fail after handing them over at their first attempt."""
-
-    def run(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("a failure made up for the test")
-
-    return df.mapInArrow(run, df.schema)
-
-
 @pytest.mark.parametrize("operator", OPERATORS)
 def test_one_hot_key_is_shared_among_tasks(spark, operator):
     hot = spark.range(50_000).selectExpr(
