@@ -1,6 +1,6 @@
 """Finding benchmark passages in training documents, through a positional index. It uses Spark's own functions only."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranklake.llm.phrase_index import PositionalIndex, build_index, find_phrases, term_of, words_of
@@ -23,7 +23,8 @@ def contamination_report(
     an id hits words but isn't listed. An empty benchmark hits nothing, and an empty corpus gives no rows.
     """
     hits = _hits(docs, benchmark, window, slop, index)
-    return with_findings(docs, hits, F.struct("doc_id", F.size(words_of("text")).cast("long").alias("n_words"))).select(
+    counted = F.struct("doc_id", F.size(words_of("text")).cast("long").alias("n_words"))
+    return with_findings(docs, hits, counted).select(
         "doc.*",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -39,11 +40,14 @@ def drop_contaminated(
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each item's distinct windows: ``item_id``, ``terms`` and a ``phrase_id`` that equal windows share."""
+
+    def window_at(start: Column) -> Column:
+        # A slice would copy all of a long item's terms for each window.
+        places = F.sequence(start, F.least(start + window - 1, F.size("terms")))
+        return F.transform(places, lambda place: F.element_at("terms", place))
+
     items = compute_once(benchmark.select("item_id", "text"), terms=F.transform(words_of("text"), term_of))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("terms") - window + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.transform(
-        F.sequence(start, F.least(start + window - 1, F.size("terms"))), lambda place: F.element_at("terms", place)
-    ))
+    windows = F.transform(F.sequence(F.lit(1), F.greatest(F.size("terms") - window + 1, F.lit(1))), window_at)
     phrases = items.where(F.size("terms") > 0).select("item_id", F.explode(windows).alias("terms"))
     return phrases.withColumn("phrase_id", F.xxhash64("terms")).distinct()
 

@@ -169,9 +169,8 @@ class _Page:
                 return _says_furniture(self._boxes[number]) and chars[number] <= chars[0] / 3
             is_all = not landmarks[0] and blocks[number] > 2 and chars[number] > 0.9 * chars[0]
             is_wrapper = is_all and self._tag(number) in ("div", "form")
-            return self._has_label(number, records[number] > 0) or (
-                _says_furniture(self._boxes[number]) and not is_wrapper
-            )
+            is_named = _says_furniture(self._boxes[number]) and not is_wrapper
+            return is_named or self._has_label(number, records[number] > 0)
 
         return [False, *map(is_furniture, range(1, len(self._boxes)))]
 

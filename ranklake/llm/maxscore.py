@@ -74,10 +74,9 @@ def search_top_k(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k, skip_own_id)
 
-    meetings = cells(queries, "block", blocks, "shard", shards).cogroup(
-        cells(candidates, "shard", shards, "block", blocks)
-    )
-    hits = meetings.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    asking = cells(queries, "block", blocks, "shard", shards)
+    answering = cells(candidates, "shard", shards, "block", blocks)
+    hits = asking.cogroup(answering).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     return top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k).withColumnRenamed("position", "rank")
 
 

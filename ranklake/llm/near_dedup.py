@@ -98,11 +98,8 @@ def _classify(docs: DataFrame, similarity: Similarity, block_bytes: int, tile_lo
     rows = materialize(_classed(rows, first, second))
     order = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "key")
     classes = rows.groupBy("class").agg(F.min(order).alias("first"), F.count("*").alias("class_size"))
-    return look_up(rows, classes, "class").select(
-        "doc_id", "key", F.col("first.doc_id").alias("class_id"), "class_size", (
-            order == F.col("first")
-        ).alias("is_first")
-    )
+    labels = {"class_id": F.col("first.doc_id"), "is_first": order == F.col("first")}
+    return look_up(rows, classes, "class").withColumns(labels).drop("class", "first")
 
 
 def _text_key() -> Column:

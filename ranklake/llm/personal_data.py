@@ -73,10 +73,8 @@ def locate(texts: DataFrame, kinds: Sequence[Kind], context: int = 0) -> DataFra
     Spark tells what a pattern matches but not where. So a text is also split at its matches, and a running sum over
     the lengths of gaps and matches gives their places. Only those lengths are shuffled, never the text.
     """
-    found = texts.select(*DOCUMENT_KEY, "text", F.inline(F.array(*map(_matches, kinds)))).where(
-        F.array_contains("valid", True)
-    )
-    found = found.select(*DOCUMENT_KEY, "kind", "values", "valid", F.split("text", F.col("pattern")).alias("gaps"))
+    found = texts.select(*DOCUMENT_KEY, "text", F.inline(F.array(*map(_matches, kinds))))
+    found = found.where(F.array_contains("valid", True)).withColumn("gaps", F.split("text", F.col("pattern")))
     following = F.slice("gaps", 2, F.size("values")).alias("next")
     each = F.posexplode(F.arrays_zip("values", "valid", "gaps", following)).alias("number", "match")
     gap, value = F.col("match.gaps"), F.col("match.values")

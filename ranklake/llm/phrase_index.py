@@ -20,6 +20,7 @@ from ranklake.workspace import materialize, materialized, scratch_folder
 WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+_POSTING = [*DOCUMENT_KEY, "position", "term"]
 _MATCH = ["phrase_id", "length", *DOCUMENT_KEY, "start"]
 
 
@@ -74,11 +75,8 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> D
     """
     terms = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
     rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("frequency"), "offset")
-    terms = materialize(
-        terms.join(shuffled(index.lexicon), "term", "left").select(
-            *terms.columns, F.rank().over(rarest_first).alias("rank")
-        )
-    )
+    ranked = terms.join(shuffled(index.lexicon), "term", "left").withColumn("rank", F.rank().over(rarest_first))
+    terms = materialize(ranked.drop("frequency"))
 
     starts = index.postings.join(broadcast_if_small(terms.where("rank = 1")), "term")
     starts = starts.withColumn("start", F.col("position") - F.col("offset")).where(F.col("start") >= -slop)
@@ -99,7 +97,7 @@ def _intersect(matches: DataFrame, index: PositionalIndex, terms: DataFrame, nee
         .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
     )
     confirmed = (
-        probes.join(shuffled(postings), [*DOCUMENT_KEY, "position", "term"], "left_semi")
+        probes.join(shuffled(postings.select(_POSTING).distinct()), _POSTING, "left_semi")
         .groupBy(*_MATCH, "offset")
         .agg(F.min(F.greatest("distance", F.abs("shift"))).alias("distance"))
         .groupBy(_MATCH)

@@ -87,9 +87,8 @@ def _valid_classes(tokens: DataFrame, pages: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.when(F.isnotnull("chars"), F.col("token")))).alias("texts"),
     )
     classes = classes.where(F.size("roles") > 0)
-    listed = _per_host(classes, F.struct("class", "roles", "texts"), "classes").withColumn(
-        "classes", F.to_json("classes")
-    )
+    listed = _per_host(classes, F.struct("class", "roles", "texts"), "classes")
+    listed = listed.withColumn("classes", F.to_json("classes"))
     inputs = ["sequence", "classes"]
     checked = map_rows(
         look_up(pages.select("host", "sequence"), listed, "host"), _place_classes, inputs, _PLACEMENTS, inputs

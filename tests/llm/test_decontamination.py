@@ -9,6 +9,7 @@ import pytest
 from ranklake.llm import queries, statements
 from ranklake.llm.decontamination import contamination_report, drop_contaminated
 from ranklake.llm.phrase_index import build_index, find_phrases, open_index
+from tests.helpers import executed_plans
 from tests.llm.corpora import assert_same_rows, documents, odd_documents, prose, run_sql, table
 
 PASSAGE = prose("item", 25)
@@ -104,6 +105,8 @@ def test_proximity_matches_are_exact(spark):
 
 
 def test_the_sample_agrees_with_sql(spark, corpus_dir):
-    found = queries.benchmark_contamination(spark, corpus_dir).collect()
+    with executed_plans(spark) as plans:
+        found = queries.benchmark_contamination(spark, corpus_dir).collect()
+    assert plans and not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
     assert any(row.contaminated for row in found)
     assert_same_rows(found, run_sql(corpus_dir, statements.BENCHMARK_CONTAMINATION))

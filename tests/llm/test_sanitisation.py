@@ -9,6 +9,7 @@ import pytest
 
 from ranklake.llm import queries
 from ranklake.llm.sanitisation import Policy, disclosure_risks, find_personal_data, sanitise
+from tests.helpers import executed_plans
 from tests.llm.corpora import assert_same_rows, documents, odd_documents, prose, sample_rows
 
 
@@ -103,7 +104,9 @@ def test_an_empty_table(spark):
 
 def test_the_sample_has_the_plain_spans_and_its_clean_documents_have_none(spark, corpus_dir):
     texts = dict(sample_rows(corpus_dir, "documents", "doc_id", "text"))
-    found = queries.personal_data_spans(spark, corpus_dir).collect()
+    with executed_plans(spark) as plans:
+        found = queries.personal_data_spans(spark, corpus_dir).collect()
+    assert plans and not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
     assert len(found) == len(texts)
     for row in found:
         spans = plain_spans(texts[row.doc_id])
