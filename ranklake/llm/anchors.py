@@ -33,6 +33,11 @@ class Suffixes(NamedTuple):
         return Suffixes(*(field[which] for field in self))
 
 
+def margin_of(width: int) -> int:
+    """How far into a window of this width its anchor can lie."""
+    return width - width // 2
+
+
 def reach_of(near: np.ndarray, far: np.ndarray) -> np.ndarray:
     return np.stack([near, far], axis=1).astype(np.uint8).ravel().view(REACH)
 
@@ -46,8 +51,8 @@ class AnchoredTexts:
 
     def __init__(self, texts: Ragged, width: int):
         self.texts, self.width = texts, width
-        self.anchor_width = width // 2
-        self.margin = width - self.anchor_width
+        self.margin = margin_of(width)
+        self.anchor_width = width - self.margin
         self._padded = np.pad(texts.values, (self.margin, width))
 
     def anchors(self) -> Suffixes:

@@ -58,8 +58,8 @@ class Blocks(NamedTuple):
         return parcels(
             block,
             parts,
-            fingerprints=Ragged.of_lengths(packed, sizes),
-            counts=Ragged.of_lengths(counts.astype("<u4"), sizes),
+            fingerprints=Ragged.of_lengths(packed, sizes).to_binary(),
+            counts=Ragged.of_lengths(counts.astype("<u4"), sizes).to_binary(),
         )
 
     def add_up(self, requests: DataFrame) -> DataFrame:
@@ -67,10 +67,9 @@ class Blocks(NamedTuple):
         return self.gather(requests, "part").applyInArrow(_add_up, REPLIES)
 
 
-def parcels(block: int, parts: np.ndarray, **columns: Ragged) -> pa.Table:
-    """One row from a block to each of these parts, with its packed share of the ``columns``."""
-    packed = {name: column.to_binary() for name, column in columns.items()}
-    return pa.table({"block": np.full(len(parts), block, np.int32), "part": parts, **packed})
+def parcels(block: int, parts: np.ndarray, **columns: pa.Array | np.ndarray) -> pa.Table:
+    """One row from a block to each of these parts, with the given ``columns``."""
+    return pa.table({"block": np.full(len(parts), block, np.int32), "part": parts, **columns})
 
 
 def reply(requests: pa.Table, answers: Ragged) -> pa.Table:

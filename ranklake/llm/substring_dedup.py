@@ -17,15 +17,16 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranklake.llm.anchors import REACH, AnchoredTexts, Suffixes, no_reach, split_into_windows
+from ranklake.llm.anchors import REACH, AnchoredTexts, Suffixes, margin_of, no_reach, split_into_windows
 from ranklake.llm.arrays import Ragged, bounds_of, struct_lists
 from ranklake.llm.blocks import BLOCK_BYTES, REPLIES, REQUESTS, Blocks, answers_in, parcels, reply, totals_in
 from ranklake.llm.string_merge import Run, common_prefixes, front_code, merge_runs
 
-_RUNS = "block int, part int, shared binary, tails binary, before binary, reach binary, doc_ids binary"
+_RUNS = "block int, part int, suffixes bigint, run binary"
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -150,19 +151,18 @@ class _SortedBlock:
         self._sending_order = np.argsort(self._parts, kind="stable")
 
     def runs(self) -> pa.Table:
-        width, margin = self._block.texts.width, self._block.texts.margin
-        records = self._sent.records[self._sending_order]
+        """A row of ``_RUNS`` for each part, as :func:`_unpack` reads it."""
+        records, width = self._sent.records[self._sending_order], self._block.texts.width
         parts, sizes = np.unique(self._parts, return_counts=True)
-        shared, tails = front_code(records[:, :width], sizes)
-        return parcels(
-            self._block.number,
-            parts,
-            shared=shared,
-            tails=tails,
-            before=Ragged.of_lengths(records[:, width : width + margin].ravel(), sizes * margin),
-            reach=Ragged.of_lengths(records[:, width + margin :].ravel(), sizes * REACH.itemsize),
-            doc_ids=Ragged.of_lengths(self._sent.first_doc_ids[self._sending_order], sizes),
-        )
+        fields = [
+            Ragged.of_lengths(self._sent.first_doc_ids[self._sending_order].astype("<i8"), sizes),
+            Ragged.of_lengths(records[:, width:], sizes),
+            *front_code(records[:, :width], sizes),
+        ]
+        # Front coding leaves little that repeats, which is all that the shuffle's own codec could save on.
+        compress = zstandard.ZstdCompressor(level=1).compress
+        runs = [compress(b"".join(field.row(run).tobytes() for field in fields)) for run in range(len(parts))]
+        return parcels(self._block.number, parts, suffixes=sizes, run=pa.array(runs, pa.binary()))
 
     def repeated(self, verdicts: np.ndarray) -> Suffixes:
         """The suffixes that have windows of an earlier document, each with the reach of just those windows."""
@@ -175,13 +175,21 @@ class _SortedBlock:
         return self._shared.suffixes._replace(reach=reach).take(reach["near"] <= reach["far"])
 
 
+def _unpack(row: dict, width: int) -> tuple[Run, np.ndarray, np.ndarray]:
+    """A run's front-coded suffixes, their documents' ids, and the rest of their records."""
+    count, data = row["suffixes"], zstandard.decompress(row["run"])
+    doc_ids = np.frombuffer(data, "<i8", count)
+    rests = np.frombuffer(data, np.uint8, count * (margin_of(width) + REACH.itemsize), doc_ids.nbytes)
+    coded = data[doc_ids.nbytes + rests.nbytes :]
+    return Run(coded[:count], coded[count:]), doc_ids, rests.reshape(count, -1)
+
+
 def _find_earlier_windows(runs: pa.Table, width: int) -> pa.Table:
     """Merge a part's runs, and answer each suffix with the reach of its windows that an earlier document has too."""
-    coded = [Run(*fields) for fields in zip(runs["shared"].to_pylist(), runs["tails"].to_pylist())]
+    coded, doc_ids, rests = zip(*(_unpack(run, width) for run in runs.to_pylist()))
     order, shared_after = merge_runs(coded, width)
-    received = Ragged.of(runs["doc_ids"], "<i8")
-    doc_ids, reach = received.values[order], Ragged.of(runs["reach"], REACH).values[order]
-    before = Ragged.of(runs["before"]).values.reshape(len(order), -1)[order]
+    doc_ids, rests = np.concatenate(doc_ids)[order], np.concatenate(rests)[order]
+    before, reach = rests[:, : -REACH.itemsize], rests[:, -REACH.itemsize :].ravel().view(REACH)
     contexts, context_of = np.unique(before.ravel().view(f"S{before.shape[1]}"), return_inverse=True)
     shared_before = common_prefixes(contexts.view(np.uint8).reshape(len(contexts), -1))
 
@@ -197,4 +205,4 @@ def _find_earlier_windows(runs: pa.Table, width: int) -> pa.Table:
         repeats = order[having[doc_ids[having] > earliest[window_of]]]
         verdicts["near"][repeats] = np.minimum(verdicts["near"][repeats], distance)
         verdicts["far"][repeats] = distance
-    return reply(runs, Ragged(verdicts, received.bounds))
+    return reply(runs, Ragged.of_lengths(verdicts, runs["suffixes"].to_numpy()))
