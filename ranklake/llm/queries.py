@@ -19,7 +19,7 @@ from ranklake.llm.quality_features import document_views
 from ranklake.llm.sanitisation import find_personal_data
 from ranklake.llm.substring_dedup import remove_repeated_passages
 from ranklake.llm.tables import read_corpus
-from ranklake.llm.token_attribution import attribute_tokens, sentence_sections
+from ranklake.llm.token_attribution import attribute_tokens, split_sentences
 from ranklake.workspace import materialize
 
 
@@ -31,7 +31,7 @@ def main_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's tokens, and give each to the sentence that holds its middle character."""
-    counted = attribute_tokens(read_corpus(spark, data_dir, "documents"), sentence_sections(), "middle")
+    counted = attribute_tokens(read_corpus(spark, data_dir, "documents"), split_sentences, "middle")
     return counted.select(
         "doc_id",
         "n_tokens",

@@ -4,7 +4,7 @@ Encoding sections apart gives other tokens than a model will see, and counts tha
 character span is interval-joined with the sections instead, inside the task that reads the document.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Literal, get_args
 
 import numpy as np
@@ -18,6 +18,8 @@ from ranklake.llm.tables import whole_text
 from ranklake.llm.tokenizer import ByteTokenizer, share_tokenizer
 
 Rule = Literal["first", "middle", "last", "proportional"]
+# Finds the sections of some texts.
+Splitter = Callable[[pa.Array], pa.Array]
 
 _PORTION_BYTES = 2 << 20
 _SECTIONS = "array<struct<name: string, start: bigint, end: bigint>>"
@@ -28,11 +30,12 @@ _RESULT = (
 
 
 def attribute_tokens(
-    docs: DataFrame, sections: Column, rule: Rule = "middle", tokenizer_path: str | None = None
+    docs: DataFrame, sections: Column | Splitter, rule: Rule = "middle", tokenizer_path: str | None = None
 ) -> DataFrame:
     """Per row: ``doc_id``, the ``n_tokens`` of its whole text, and its ``sections`` with the tokens of each.
 
     ``sections`` is an array of ``(name, start, end)`` in code points, end exclusive. They may nest or leave gaps.
+    It may also be a function that finds them in the task, such as :func:`split_sentences`.
     Each gets its ``n_tokens``, and in ``n_crossing`` the number of tokens that lie only partly inside it.
     The ``rule`` gives such a token to the section that holds its ``first``, ``middle`` (the later of two) or
     ``last`` character, or shares it out ``proportional`` to characters. Under every rule, sections that tile a
@@ -45,18 +48,16 @@ def attribute_tokens(
     if rule not in get_args(Rule):
         raise ValueError(f"The rule must be one of {get_args(Rule)}, not {rule!r}.")
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
+    splitter = None if isinstance(sections, Column) else sections
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in in_portions(batches, _PORTION_BYTES):
-            yield _attribute(portion, tokenizer.value, rule)
+            yield _attribute(
+                portion, splitter(portion["text"]) if splitter else portion["sections"], tokenizer.value, rule
+            )
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), whole_text(), sections.cast(_SECTIONS).alias("sections"))
-    return rows.mapInArrow(run, _RESULT)
-
-
-def sentence_sections(column: str = "text") -> Column:
-    """Sections that tile a text, each ending after a line break or after ``.``, ``!`` or ``?`` and a space."""
-    return F.arrow_udf(_sentences, _SECTIONS)(whole_text(column))
+    given = [] if splitter else [sections.cast(_SECTIONS).alias("sections")]
+    return docs.select(F.col("doc_id").cast("bigint"), whole_text(), *given).mapInArrow(run, _RESULT)
 
 
 def join_fields(records: DataFrame, fields: Sequence[str], separator: str = "\n") -> DataFrame:
@@ -73,22 +74,20 @@ def join_fields(records: DataFrame, fields: Sequence[str], separator: str = "\n"
     return records.select("doc_id", F.concat(*parts).alias("text"), F.array(*sections).alias("sections"))
 
 
-def _sentences(column: pa.Array) -> pa.Array:
-    found = []
-    for portion in in_portions(iter([pa.record_batch([column], ["text"])]), _PORTION_BYTES):
-        data, bounds = Ragged.of(portion["text"])
-        is_edge = np.zeros(len(data) + 2, bool)
-        is_edge[2:-1] = np.isin(data[:-1], list(b".!?")) & (data[1:] == ord(" "))
-        # The full stop of one text doesn't end a sentence in the next.
-        is_edge[bounds + 1] = False
-        is_edge[1:-1] |= data == ord("\n")
-        is_edge[bounds] = True
-        edges, characters = np.flatnonzero(is_edge), _characters_before(data)
-        per_text = np.searchsorted(edges, bounds)
-        origins = np.repeat(characters[bounds[:-1]], np.diff(per_text))
-        start, end = characters[edges[:-1]] - origins, characters[edges[1:]] - origins
-        found.append(struct_lists(per_text, name=pa.repeat("sentence", len(start)), start=start, end=end))
-    return pa.concat_arrays(found)
+def split_sentences(texts: pa.Array) -> pa.Array:
+    """Sections that tile each text, ending after a line break or after ``.``, ``!`` or ``?`` and a space."""
+    data, bounds = Ragged.of(texts)
+    is_edge = np.zeros(len(data) + 2, bool)
+    is_edge[2:-1] = np.isin(data[:-1], list(b".!?")) & (data[1:] == ord(" "))
+    # The full stop of one text doesn't end a sentence in the next.
+    is_edge[bounds + 1] = False
+    is_edge[1:-1] |= data == ord("\n")
+    is_edge[bounds] = True
+    edges, characters = np.flatnonzero(is_edge), _characters_before(data)
+    per_text = np.searchsorted(edges, bounds)
+    origins = np.repeat(characters[bounds[:-1]], np.diff(per_text))
+    start, end = characters[edges[:-1]] - origins, characters[edges[1:]] - origins
+    return struct_lists(per_text, name=pa.repeat("sentence", len(start)), start=start, end=end)
 
 
 def _characters_before(data: np.ndarray) -> np.ndarray:
@@ -96,7 +95,7 @@ def _characters_before(data: np.ndarray) -> np.ndarray:
     return bounds_of(data & 0xC0 != 0x80)
 
 
-def _attribute(rows: pa.RecordBatch, tokenizer: ByteTokenizer, rule: Rule) -> pa.RecordBatch:
+def _attribute(rows: pa.RecordBatch, spans: pa.Array, tokenizer: ByteTokenizer, rule: Rule) -> pa.RecordBatch:
     # All offsets here count characters from the start of the first text, so that one search serves all documents.
     texts = Ragged.of(rows["text"])
     ids = tokenizer.encode(texts)
@@ -104,8 +103,8 @@ def _attribute(rows: pa.RecordBatch, tokenizer: ByteTokenizer, rule: Rule) -> pa
     # A token that holds only some bytes of a character spans that whole character.
     token_start, token_end = characters[token_bytes[:-1] + 1] - 1, characters[token_bytes[1:]]
 
-    counts = pc.list_value_length(rows["sections"]).fill_null(0).to_numpy()
-    name, start, end = rows["sections"].flatten().flatten()
+    counts = pc.list_value_length(spans).fill_null(0).to_numpy()
+    name, start, end = spans.flatten().flatten()
     text_bounds = characters[texts.bounds]
     origin, length = np.repeat(text_bounds[:-1], counts), np.repeat(np.diff(text_bounds), counts)
     start = origin + np.clip(start.fill_null(0).to_numpy(), 0, length)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ranklake.llm.arrays import Ragged
 from ranklake.llm.packing import Costs, assemble_sequences, choose_cuts, pack_documents
-from ranklake.llm.token_attribution import attribute_tokens, join_fields, sentence_sections
+from ranklake.llm.token_attribution import attribute_tokens, join_fields, split_sentences
 from ranklake.llm.tokenizer import ByteTokenizer
 from tests.llm.corpora import assert_same_rows, documents, final_plan, odd_documents, prose, sample_rows, table
 
@@ -61,7 +61,7 @@ def test_tokens_are_attributed_by_their_character_spans(spark, encode, rule):
 
 def test_sentences_tile_each_text_and_their_counts_add_up(spark, encode):
     rows = [(1, "One. Two!\nThree 3.5 é? "), (2, "End."), (3, " Next"), (4, prose("long", 300_000)), *odd_documents()]
-    counted = attribute_tokens(documents(spark, rows), sentence_sections())
+    counted = attribute_tokens(documents(spark, rows), split_sentences)
     assert "Exchange" not in final_plan(counted)
     result = counted.collect()
     assert [[(part.start, part.end) for part in row.sections] for row in result[:3]] == [
@@ -81,7 +81,7 @@ def test_fields_become_sections(spark):
 
 
 def test_empty_tables_and_null_sections(spark):
-    assert attribute_tokens(documents(spark, []), sentence_sections()).collect() == []
+    assert attribute_tokens(documents(spark, []), split_sentences).collect() == []
     assert attribute_tokens(documents(spark, [(1, "a b")]), F.lit(None)).collect() == [(1, 2, [])]
     assert pack_documents(documents(spark, [])).collect() == []
 
