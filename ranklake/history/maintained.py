@@ -15,6 +15,7 @@ from ranklake.history.views import (
     LISTED_PRODUCT,
     distinct_rows,
     has_name,
+    latest_captures,
     price_with_time,
     series_span,
     sightings,
@@ -63,13 +64,9 @@ class CurrentLists:
     @scratch_scope()
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Merge in one batch of rows."""
-        if not self._table.is_due(batch_id):
-            return
-        arrived = materialize(rows.groupBy("dataset").agg(F.max("captured_at").alias("captured_at")))
-        stored = self._table.read(among=arrived.select("dataset"))
-        latest = arrived.union(stored.select(CAPTURE)).groupBy("dataset").agg(F.max("captured_at").alias("captured_at"))
-        renewed = broadcast_if_small(materialize(latest.join(arrived, CAPTURE, "left_semi")))
-        self._table.merge(stored.union(rows.select(stored.columns)).join(renewed, CAPTURE).distinct(), batch_id)
+        if self._table.is_due(batch_id):
+            stored = self._table.read(among=rows.select("dataset"))
+            self._table.merge(latest_captures(stored.union(rows.select(stored.columns))).distinct(), batch_id)
 
     def read(self) -> DataFrame:
         """The rows of each list's latest capture so far."""

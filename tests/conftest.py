@@ -29,7 +29,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
         # A zone with daylight saving time, so that any use of it on wall-clock times shows.
