@@ -26,6 +26,7 @@ from ranklake.operators.ranking import top_per_group
 # A feature's counts are smoothed by this many documents, and it counts half at this chi-squared statistic.
 _SMOOTHING, _HALF_EVIDENCE = 4, 20
 _FEWEST_TO_HOLD_OUT = 20
+_HEATS = 64
 
 
 class Schedule(NamedTuple):
@@ -107,13 +108,18 @@ def _log_odds(views: tuple[View, ...], *features: pa.Array | pa.ChunkedArray) ->
 
 
 def _labelled_sample(views: DataFrame, labels: DataFrame, target: str, size: int) -> pa.Table:
-    """Up to ``size`` examples in a repeatable random order: ``doc_id``, ``label`` and the views."""
+    """Up to ``size`` examples: ``doc_id``, ``label`` and the views."""
     votes = labels.groupBy("doc_id").agg(F.avg(F.col(target).cast("double")).alias("share")).where("share != 0.5")
     known = votes.join(shuffled(views.select("doc_id")), "doc_id", "left_semi")
     drawn = known.orderBy(F.xxhash64("doc_id")).limit(size).select("doc_id", (F.col("share") > 0.5).alias("label"))
-    examples = top_per_group(views.join(F.broadcast(drawn), "doc_id"), ["doc_id"], VIEWS, 1)
-    collected = examples.select("doc_id", "label", *VIEWS, F.xxhash64("doc_id", "doc_id").alias("order")).toArrow()
-    return collected.sort_by("order").drop_columns("order")
+    return _examples(views, drawn)
+
+
+def _examples(views: DataFrame, chosen: DataFrame) -> pa.Table:
+    """Collect a bounded number of ``chosen`` rows with the views of their ``doc_id``, in a repeatable random order."""
+    examples = top_per_group(views.join(F.broadcast(chosen), "doc_id"), chosen.columns, VIEWS, 1)
+    order = F.xxhash64("doc_id", *chosen.columns).alias("order")
+    return examples.select(*chosen.columns, *VIEWS, order).toArrow().sort_by("order").drop_columns("order")
 
 
 def _confident_verdicts(views: DataFrame, fitted: dict[str, View], used: np.ndarray, schedule: Schedule) -> pa.Table:
@@ -121,18 +127,19 @@ def _confident_verdicts(views: DataFrame, fitted: dict[str, View], used: np.ndar
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.drop_null()
             batch = batch.filter(~np.isin(batch["doc_id"].to_numpy(), used))
             for teacher, pupil in (VIEWS, VIEWS[::-1]):
                 odds = fitted[teacher].log_odds(batch[teacher])
                 verdict = {"pupil": pa.repeat(pupil, len(batch)), "label": odds > 0, "certainty": np.abs(odds)}
-                judged = pa.record_batch(dict(zip(batch.column_names, batch.columns)) | verdict)
+                judged = pa.record_batch({"heat": batch["heat"], "doc_id": batch["doc_id"], **verdict})
                 yield judged.filter(probability(np.abs(odds)) >= schedule.confidence)
 
-    schema = "doc_id bigint, text binary, metadata binary, pupil string, label boolean, certainty double"
-    verdicts = views.select("doc_id", *VIEWS).mapInArrow(judge, schema)
-    best = top_per_group(verdicts, ["pupil", "label"], [F.desc("certainty"), "doc_id"], schedule.growth)
-    return best.toArrow().sort_by([("label", "ascending"), ("position", "ascending")])
+    # Each task's best verdicts meet in one of several heats first, so that the final has a bounded number of rows.
+    rows = views.dropna(subset="doc_id").select((F.spark_partition_id() % _HEATS).alias("heat"), "doc_id", *VIEWS)
+    best = rows.mapInArrow(judge, "heat int, doc_id bigint, pupil string, label boolean, certainty double")
+    for group in (["pupil", "label", "heat"], ["pupil", "label"]):
+        best = top_per_group(best, group, [F.desc("certainty"), "doc_id"], schedule.growth).drop("position")
+    return _examples(views, best.select("doc_id", "label", "pupil"))
 
 
 def _fit_view(view: str, seed: pa.Table, lessons: pa.Table, calibration: pa.Table) -> View:
