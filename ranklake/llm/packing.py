@@ -73,7 +73,7 @@ def pack_documents(
         next_id = 0
         for stretch in in_portions(batches, _STRETCH_BYTES):
             first_id = max(next_id, stretch["shard"][0].as_py() << 40)
-            pieces = _pack_stretch(stretch, tokenizer.value, costs, end_id, first_id)
+            pieces = _pack_stretch(stretch, tokenizer(), costs, end_id, first_id)
             next_id = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
 

@@ -52,9 +52,8 @@ def attribute_tokens(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in in_portions(batches, _PORTION_BYTES):
-            yield _attribute(
-                portion, splitter(portion["text"]) if splitter else portion["sections"], tokenizer.value, rule
-            )
+            spans = splitter(portion["text"]) if splitter else portion["sections"]
+            yield _attribute(portion, spans, tokenizer(), rule)
 
     given = [] if splitter else [sections.cast(_SECTIONS).alias("sections")]
     return docs.select(F.col("doc_id").cast("bigint"), whole_text(), *given).mapInArrow(run, _RESULT)

@@ -7,13 +7,13 @@ call, for a tenth of the time.
 
 import json
 import os
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -31,10 +31,21 @@ _PUNCTUATION = byte_set(b".,;:!?")
 _VISIBLE = byte_set(bytes(range(0x21, 0x7F)))
 
 
-def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a tokenizer file to the executors, by default ``DEFAULT_VOCABULARY`` in the folder ``$TOKENIZER_DIR``."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return spark.sparkContext.broadcast(ByteTokenizer(file.read_text("utf-8")))
+def share_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[[], "ByteTokenizer"]:
+    """Send a tokenizer file to the executors, by default ``DEFAULT_VOCABULARY`` in the folder ``$TOKENIZER_DIR``.
+
+    Tasks call the result to get the tokenizer. A worker keeps it, and the chunks it has encoded, from task to task.
+    """
+    definition = (Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
+    # A broadcast can't carry a class of this package to executors that lack it, so it starts as plain text.
+    shared = spark.sparkContext.broadcast({"definition": ByteTokenizer(definition).definition})
+
+    def tokenizer() -> ByteTokenizer:
+        if "tokenizer" not in shared.value:
+            shared.value["tokenizer"] = ByteTokenizer(shared.value["definition"])
+        return shared.value["tokenizer"]
+
+    return tokenizer
 
 
 class ByteTokenizer:
@@ -56,7 +67,7 @@ class ByteTokenizer:
             or len(_chunk_bounds(added)) > len(added.bounds)
         ):
             raise ValueError("The tokenizer must be byte-level, split at words, and leave the text as it is.")
-        self._definition = json.dumps(settings | {"truncation": None, "padding": None, "post_processor": None})
+        self.definition = json.dumps(settings | {"truncation": None, "padding": None, "post_processor": None})
         self._forget()
 
     def encode(self, texts: Ragged) -> Ragged:
@@ -75,7 +86,7 @@ class ByteTokenizer:
     def _tokenizer(self) -> Tokenizer:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer.from_str(self._definition)
+        return Tokenizer.from_str(self.definition)
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:

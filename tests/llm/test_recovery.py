@@ -1,4 +1,8 @@
-"""Operators whose steps must agree on one order give the same result when tasks fail and rows arrive differently."""
+"""What a cluster adds: tasks that fail, rows in another order, and executors that lack this package."""
+
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -30,3 +34,15 @@ def test_the_same_pieces_are_cut(spark, disturbed):
     assert_same_rows(
         *(pack_documents(docs, shard_bytes=5_000).collect() for docs in (disturbed, documents(spark, ROWS)))
     )
+
+
+def test_executors_need_not_have_the_package(tmp_path):
+    script = f"""
+import sys
+sys.path.append({str(Path(__file__).parents[2])!r})
+from ranklake.llm.packing import pack_documents
+from ranklake.session import build_session
+print(pack_documents(build_session("local[1]").sql("SELECT 1 AS doc_id, 'a b' AS text")).first().length)
+"""
+    run = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, capture_output=True, text=True, timeout=300)
+    assert run.stdout.split()[-1:] == ["3"], run.stderr[-2000:]
