@@ -11,10 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from ranklake.llm.arrays import Ragged
-from ranklake.llm.tables import text_bytes
 from ranklake.operators.distribution import task_count
 
 BLOCK_BYTES = 8 << 20
@@ -34,10 +33,9 @@ class Blocks(NamedTuple):
     tasks: int
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
-        total = text_bytes(docs)
-        tasks = task_count(docs.sparkSession, total)
-        return cls(tasks * max(1, math.ceil(total / block_bytes / tasks)), tasks)
+    def of(cls, spark: SparkSession, text_bytes: int, block_bytes: int = BLOCK_BYTES) -> "Blocks":
+        tasks = task_count(spark, text_bytes)
+        return cls(tasks * max(1, math.ceil(text_bytes / block_bytes / tasks)), tasks)
 
     def deal(self, df: DataFrame, number: str) -> DataFrame:
         """Shuffle rows by their block or part ``number``, giving each task equally many numbers."""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ranklake.llm.arrays import Ragged, in_portions
 from ranklake.llm.blocks import BLOCK_BYTES, REQUESTS, Blocks, totals_in
-from ranklake.llm.tables import look_up, whole_text
+from ranklake.llm.tables import look_up, text_bytes, whole_text
 from ranklake.llm.weighted_minhash import TOLERANCE, Sampler, similarities
 from ranklake.llm.words import hash_shingles, hash_words
 from ranklake.operators.components import connected_components
@@ -117,7 +117,7 @@ def _classed(texts: DataFrame, *merges: DataFrame) -> DataFrame:
 
 def _sketch(docs: DataFrame, text_count: int, similarity: Similarity, block_bytes: int) -> DataFrame:
     """The ``_SKETCHES`` of the distinct texts that can be similar to another."""
-    blocks = Blocks.of(docs, block_bytes)
+    blocks = Blocks.of(docs.sparkSession, text_bytes(docs), block_bytes)
     keyed = docs.select(_text_key(), whole_text()).mapInArrow(_distinct_words, "key binary, words binary")
     keyed = keyed.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks.count)).cast("int"))
     texts = blocks.deal(keyed, "block").dropDuplicates(["block", "key"]).groupBy("block")

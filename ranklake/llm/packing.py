@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.llm.arrays import Ragged, byte_set, in_portions, ranges
-from ranklake.llm.tables import text_bytes, whole_text
+from ranklake.llm.repeats import number_repeats
+from ranklake.llm.tables import whole_text
 from ranklake.llm.tokenizer import ByteTokenizer, share_tokenizer
 
 # With this many shards they grow instead, which bounds the sample that their limits are taken from.
@@ -56,14 +57,15 @@ def pack_documents(
     ``doc_id`` but have gaps. The result doesn't depend on how the input is partitioned.
 
     A null or empty text is the one token ``end_id``, and a long one runs through as many sequences as it needs.
-    Null ids come first, rows of one id follow a hash of their text, and a repeated row is packed each time.
-    An empty table has no pieces.
+    Null ids come first, rows of one id follow a hash of their text, and a repeated row is packed each time, in as
+    many shards as its copies fill. An empty table has no pieces.
     """
     if costs.window < 1 or min(costs) < 0:
         raise ValueError(f"The window must be positive, and no cost negative: {costs}")
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
-    ordered = docs.select(F.col("doc_id").cast("bigint"), "text", _place_in_stream().alias("place"))
-    limits = _shard_limits(ordered, shard_bytes)
+    numbered, text_bytes = number_repeats(docs, shard_bytes // 4)
+    ordered = numbered.select("doc_id", "text", _place_in_stream().alias("place"))
+    limits = _shard_limits(ordered, text_bytes, shard_bytes)
 
     @F.arrow_udf("int")
     def shard_of(places: pa.Array) -> pa.Array:
@@ -124,15 +126,14 @@ def choose_cuts(places: Sequence[int], penalties: Sequence[int], window: int) ->
 
 
 def _place_in_stream() -> Column:
-    """Sixteen bytes that sort as the id does, and then as a hash of the text."""
+    """Sixteen bytes that sort as the id does, and then as a hash of the text whose last bits tell copies apart."""
     unsigned_id = F.coalesce(F.col("doc_id").cast("bigint").bitwiseXOR(F.lit(-(1 << 63))), F.lit(0))
-    halves = (F.lpad(F.hex(half), 16, "0") for half in (unsigned_id, F.xxhash64("text")))
+    halves = (F.lpad(F.hex(half), 16, "0") for half in (unsigned_id, F.xxhash64("text").bitwiseXOR(F.col("copy"))))
     return F.unhex(F.concat(*halves))
 
 
-def _shard_limits(ordered: DataFrame, shard_bytes: int) -> np.ndarray:
+def _shard_limits(ordered: DataFrame, total: int, shard_bytes: int) -> np.ndarray:
     """The places at which shards of about equal size begin, from a repeatable sample weighted by size."""
-    total = text_bytes(ordered)
     shards = min(MAX_SHARDS, math.ceil(total / shard_bytes))
     if shards <= 1:
         return np.empty(0, "S16")

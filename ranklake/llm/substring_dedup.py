@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ranklake.llm.anchors import REACH, AnchoredTexts, Suffixes, margin_of, no_reach, split_into_windows
 from ranklake.llm.arrays import Ragged, bounds_of, struct_lists
 from ranklake.llm.blocks import BLOCK_BYTES, REPLIES, REQUESTS, Blocks, answers_in, parcels, reply, totals_in
+from ranklake.llm.repeats import number_repeats
 from ranklake.llm.string_merge import Run, common_prefixes, front_code, merge_runs
 
 _RUNS = "block int, part int, suffixes bigint, run binary"
@@ -44,13 +45,15 @@ def remove_repeated_passages(
 
     A null text is empty, and a long one is handled whole. Repeats within a document stay. Rows of one id each get
     a result and take nothing from one another. A row without an id is neither earlier nor later than any other,
-    so it loses nothing and takes nothing. An empty table gives no rows.
+    so it loses nothing and takes nothing. The copies of an often repeated row spread over the blocks. An empty table
+    gives no rows.
     """
     if not 16 <= min_bytes <= 255:
         raise ValueError(f"min_bytes must be from 16 to 255, not {min_bytes}.")
-    blocks = Blocks.of(docs, block_bytes)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks.count)).cast("int").alias("block")
-    texts = blocks.gather(docs.select(block, F.col("doc_id").cast("bigint"), F.col("text").cast("binary")), "block")
+    numbered, text_bytes = number_repeats(docs, block_bytes // 4)
+    blocks = Blocks.of(docs.sparkSession, text_bytes, block_bytes)
+    block = F.pmod(F.xxhash64("doc_id", "text", "copy"), F.lit(blocks.count)).cast("int").alias("block")
+    texts = blocks.gather(numbered.select(block, "doc_id", F.col("text").cast("binary")), "block")
 
     def count_anchors(rows: pa.Table) -> pa.Table:
         return _Block(rows, min_bytes).request_totals(blocks)
