@@ -25,7 +25,7 @@ from ranklake.sources.archives import current_files, find_unpacked, unpack_expor
 from ranklake.sources.csv_files import null_if_missing, parse_csv, typed_columns
 from ranklake.sources.exports import read_exports
 from ranklake.sources.files import list_files, read_html_folder, read_listed
-from ranklake.sources.json_files import parse_json
+from ranklake.sources.json_records import read_json_records
 from ranklake.sources.parquet_files import TEXT_ROWS, parse_parquet, read_footers, typed_fields
 from ranklake.sources.tables import read_table
 from ranklake.sources.taxonomy_yaml import read_taxonomy_yaml, write_taxonomy_yaml
@@ -63,9 +63,8 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the listing records of every readable JSON file."""
-    parsed = parse_json(spread(json_files(read_table(spark, data_dir, "export_files"))), LISTING_FIELDS)
-    records = parsed.select("file_id", F.posexplode("records").alias("record_no", "record"))
-    return records.select("file_id", "record_no", "record.*")
+    files = json_files(read_table(spark, data_dir, "export_files")).select("file_id", "content")
+    return read_json_records(spread(files), LISTING_FIELDS)
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

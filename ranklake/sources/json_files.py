@@ -1,7 +1,7 @@
 """Strict reading of files that hold one JSON array of objects.
 
-Spark's ``from_json`` would accept the first object of a JSON Lines file as such an array, and it
-rewrites numbers (``1.50`` to ``1.5``), so the standard library decodes each file.
+Spark's parser doesn't tell why a file can't be read, and respells the numbers in nested values. For jobs that
+report or keep those, the standard library decodes each file. ``json_records`` serves the others.
 """
 
 import json

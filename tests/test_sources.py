@@ -3,10 +3,12 @@
 import random
 import re
 
+from ranklake.functions.listing import LISTING_FIELDS
 from ranklake.sources.csv_files import parse_csv
 from ranklake.sources.json_files import parse_json
+from ranklake.sources.json_records import read_json_records
 from ranklake.sources.parquet_files import TEXT_ROWS, parse_parquet
-from tests.brute_force.files import read_csv
+from tests.brute_force.files import read_csv, read_json
 from tests.helpers import as_tuples, frame, parquet_file
 
 
@@ -47,6 +49,23 @@ def test_json_values_keep_their_text(spark):
     assert [tuple(record.values()) for record in records] == expected
 
 
+def test_spark_reads_damaged_json_as_the_standard_library_does(spark, capsys):
+    sound = r'[{"rank": 1.50, "name": "쌀 \"rank\": 7", "x": [1e3]}, {"rank": -0, "sale_price": true}, {}]'.encode()
+    marks = [b"", *(bytes([byte]) for byte in b"[]{},:\"'\\0.- \n\xff")]
+    edited = [sound[:place] + mark + sound[place + 1 :] for place in range(len(sound) + 1) for mark in marks]
+    cut = [sound[:length] for length in range(len(sound))]
+    odd = [None, b"null", b"[null]", b'[{}, ""]', b"[{}, [{}]]", b"[{}],[{}]", b"[{}],[{}]]", b"{}\n{}", b"[{}]\n[{}]"]
+    contents = [*edited, *cut, *odd]
+    records = read_json_records(files_of(spark, contents), LISTING_FIELDS)
+    assert sorted(as_tuples(records)) == [
+        (file_id, record_no, *record)
+        for file_id, content in enumerate(contents)
+        for record_no, record in enumerate(read_json(content) or [])
+    ]
+    records.explain()
+    assert not re.search("EvalPython|MapIn", capsys.readouterr().out)
+
+
 def test_no_damaged_parquet_file_stops_the_job(spark):
     rng = random.Random(1)
     sound = parquet_file({"n": range(50), "s": ["쌀", None] * 25}, row_group_size=20)
