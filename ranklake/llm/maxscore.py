@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ranklake.llm.arrays import Ragged
 from ranklake.operators.ranking import top_per_group
+from ranklake.workspace import materialize
 
 _LONG = np.iinfo(np.int64)
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
@@ -49,10 +50,7 @@ def search_top_k(
     ranked each time, and queries of one id share one list. Scores beyond a long are computed exactly and reported as
     its limit. If either table is empty, so is the result.
     """
-    queries, candidates = (
-        df.select(F.col("vec_id").cast("long"), F.col("vector").cast("map<bigint, bigint>")).dropna()
-        for df in (queries, candidates)
-    )
+    queries, candidates = (materialize(_contenders(df, k)) for df in (queries, candidates))
     (query_rows, query_load), (_, load) = (
         df.agg(F.count("*"), F.coalesce(F.sum(F.size("vector") + 1), F.lit(1))).first() for df in (queries, candidates)
     )
@@ -80,6 +78,14 @@ def search_top_k(
     return top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k).withColumnRenamed("position", "rank")
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """The rows that can show in a list of ``k``. Equal rows share a task, and ``k`` of them already fill any list."""
+    entries = F.map_entries(F.col("vector").cast("map<bigint, bigint>")).alias("entries")
+    counted = vectors.select(F.col("vec_id").cast("long"), entries).dropna().groupBy("vec_id", "entries").count()
+    copies = F.array_repeat(F.map_from_entries("entries"), F.least("count", F.lit(k)).cast("int"))
+    return counted.select("vec_id", F.explode(copies).alias("vector"))
+
+
 class Postings(NamedTuple):
     """The rising ``rows`` of a segment that have a term, their ``weights``, and the extremes of those."""
 

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ranklake.llm.maxscore import search_top_k
 from ranklake.llm.packing import pack_documents
 from ranklake.llm.repeats import number_repeats
 from ranklake.llm.substring_dedup import remove_repeated_passages
@@ -54,3 +55,11 @@ def test_packing_shares_a_repeated_row_among_tasks(crowded, encode):
     assert sum(piece.length for piece in pieces if piece.doc_id == 2) == COPIES * (len(encode(PASSAGE).ids) + 1)
     assert largest_task(result) < 0.4
     assert sorted(pack_documents(crowded.repartition(7), shard_bytes=8192).collect()) == sorted(pieces)
+
+
+def test_search_ranks_as_many_copies_of_a_row_as_fit(spark):
+    schema = "vec_id bigint, vector map<bigint, bigint>"
+    queries = spark.createDataFrame([(0, {0: 1}), (9, {0: -1})], schema)
+    candidates = spark.createDataFrame([(1, {0: 5})] * 2 + [(2, {0: 3})] * COPIES + [(3, {0: 4})], schema)
+    hits = sorted(search_top_k(queries, candidates, k=4).collect())
+    assert [hit.vec_id for hit in hits] == [1, 1, 3, 2, 2, 2, 2, 2]
