@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ranklake.llm.page_outline import HEADINGS, LAYOUT_TAGS, Block, Box, Outline
 from ranklake.llm.tables import whole_text
-from ranklake.llm.templates import deduce_templates, host_of
-from ranklake.operators.distribution import broadcast_if_small, spread
+from ranklake.llm.templates import deduce_templates, host_of, with_templates
+from ranklake.operators.distribution import spread
 from ranklake.operators.per_row import map_rows
 
 # The tags, and the words of classes, ids and ARIA roles, by which markup says that it isn't the article.
@@ -39,33 +39,31 @@ _FAINT = 0.05
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Per row: ``page_id``, ``url`` and the main ``text`` of its ``html``, a line per block, single-spaced.
 
-    ``templates`` are those of :func:`deduce_templates`, by default from these pages. The HTML is shuffled only if they
-    are too large to broadcast.
+    ``templates`` are those of :func:`deduce_templates`, by default from these pages. The HTML is shuffled only if they,
+    or the layouts of the pages whose host has a large template, are too large to broadcast.
 
     Null and empty pages have an empty text. Long, cut-off and malformed ones are read whole, as a browser would.
     Pages without a URL count as one host. Null and repeated ids pass through, and copies of a page count once
     towards its template. Of equally likely places for the article the first wins. An empty table gives no rows.
     """
     templates = deduce_templates(pages) if templates is None else templates
-    described = templates.select("host", F.to_json(F.struct("classes", "slots")).alias("template"))
     rows = spread(pages.select("page_id", "url", host_of("url"), whole_text("html")))
-    rows = rows.join(broadcast_if_small(described), "host", "left").drop("host")
+    rows = with_templates(rows, templates).drop("host")
     return map_rows(rows, _main_text, ["html", "template"], "text string", ["html", "template"])
 
 
 def _main_text(html: str, template: str | None) -> dict:
-    return {"text": "\n".join(block.text for block in _Page(Outline(html), json.loads(template or "{}")).article())}
+    return {"text": "\n".join(block.text for block in _Page(Outline(html), json.loads(template or "[]")).article())}
 
 
 class _Page:
     """A page's outline, matched with its host's template. Boxes go by their numbers, and parents come first."""
 
-    def __init__(self, outline: Outline, template: dict):
+    def __init__(self, outline: Outline, classes: list[dict]):
         self._boxes, self._blocks = outline.boxes, outline.blocks
-        classes = template.get("classes", [])
         self._fixed = {token for found in classes for token in found["texts"]}
         self._class_of = {role: found for found in classes for role in found["roles"]}
-        self._slots = {slot["role"]: slot for slot in template.get("slots", [])}
+        self._slots = {slot["role"]: slot for found in classes for slot in found.get("slots", [])}
         self._children = defaultdict(list)
         for number, box in enumerate(self._boxes):
             self._children[box.parent].append(number)

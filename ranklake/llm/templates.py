@@ -6,7 +6,8 @@ such tokens is valid if they keep one order on all pages, and if each of its occ
 of another class. Valid classes nest into the template, and the text that it doesn't print lies in its slots.
 
 A vector is kept as a hash that partial aggregation builds up, and each page checks the classes by itself. So the
-pages of a host are never gathered, however many it has.
+pages of a host are never gathered, however many it has. Nor need its classes be: pages with the same set of roles
+share a layout, and a layout has only the classes of those roles, however many others the host has.
 """
 
 import json
@@ -25,6 +26,8 @@ from ranklake.workspace import materialize, materialized
 
 _TOKENS = "sequence binary, tokens array<struct<token: bigint, role: bigint, chars: bigint, count: bigint>>"
 _PLACEMENTS = "placements array<struct<class: bigint, order: bigint, parent: bigint, repeats: boolean>>"
+# A template of up to this many tokens goes to its host's pages whole. Of a larger one each gets the part that it has.
+_WHOLE_TEMPLATE_TOKENS = 1000
 
 
 def host_of(url: str) -> Column:
@@ -34,18 +37,20 @@ def host_of(url: str) -> Column:
 
 
 @materialized
-def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.1) -> DataFrame:
-    """Per ``host`` with a template: its ``classes`` and its ``slots``.
+def deduce_templates(pages: DataFrame, min_pages: int = 3) -> DataFrame:
+    """A row for each ``class`` of each ``host``'s template.
 
-    A class must have a tag, and occur on ``min_pages`` different pages and ``min_share`` of its host's. It lists its
+    A class must have a tag, and occur on ``min_pages`` different pages, however large its host. It lists its
     ``parent`` class, whether it ``repeats`` within that and whether its count ``varies`` between pages, the ``roles``
-    of its boxes and the tokens of its fixed ``texts``. A slot is the text directly in the boxes of one ``role``, with
-    its mean ``chars`` per page outside links, and the ``fresh_chars`` that remain if each text counts only once.
+    of its boxes, the tokens of its fixed ``texts``, and its ``slots``. A slot is the text directly in the boxes of one
+    ``role``, with its mean ``chars`` per page outside links, and the ``fresh_chars`` that remain if each text counts
+    only once.
     """
     parsed = map_rows(
         spread(pages.select(host_of("url"), whole_text("html"))), _count_tokens, ["html"], _TOKENS, ["html"]
     )
-    distinct = materialize(parsed.withColumn("page", F.xxhash64("sequence")).dropDuplicates(["host", "page"]))
+    distinct = parsed.withColumn("page", F.xxhash64("sequence")).dropDuplicates(["host", "page"])
+    distinct = materialize(_with_layout(distinct))
     tokens = materialize(
         distinct.select("host", "page", F.inline("tokens"))
         .groupBy("host", "token", "role")
@@ -57,42 +62,74 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
             F.max("chars").alias("fresh_chars"),
         )
     )
-    frequent = look_up(tokens.where(F.col("pages") >= min_pages), distinct.groupBy("host").count(), "host")
-    frequent = materialize(frequent.where(F.col("pages") >= min_share * F.col("count")))
+    frequent = materialize(tokens.where(F.col("pages") >= min_pages))
+    layouts = materialize(_roles_of_layouts(distinct))
 
     # Unrelated parts can share a vector by chance. A class that fails is split by box, and all are checked again.
-    whole = _valid_classes(frequent, distinct).select("host", "class", F.lit(True).alias("is_valid"))
+    whole = _valid_classes(frequent, distinct, layouts).select("host", "class", F.lit(True).alias("is_valid"))
     refined = F.when(F.col("is_valid"), F.col("class")).otherwise(F.xxhash64("class", "role"))
-    classes = materialize(
-        _valid_classes(look_up(frequent, whole, ["host", "class"], "left").withColumn("class", refined), distinct)
-    )
+    regrouped = look_up(frequent, whole, ["host", "class"], "left").withColumn("class", refined)
+    classes = materialize(_valid_classes(regrouped, distinct, layouts))
 
     sizes = ("chars", "fresh_chars")
     texts = tokens.groupBy("host", "role").agg(*(F.sum(size).alias(size) for size in sizes)).where("chars is not null")
-    slots = classes.select("host", "pages", F.explode("roles").alias("role")).join(texts, ["host", "role"])
+    slots = classes.select("host", "class", "pages", F.explode("roles").alias("role")).join(texts, ["host", "role"])
     slot = F.struct("role", *((F.col(size) / F.col("pages")).alias(size) for size in sizes))
-    described = F.struct("class", "parent", "repeats", "varies", "roles", "texts")
-    return _per_host(classes, described, "classes").join(_per_host(slots, slot, "slots"), "host", "left")
+    slots = slots.groupBy("host", "class").agg(F.sort_array(F.collect_list(slot)).alias("slots"))
+    described = classes.select("host", "class", "parent", "repeats", "varies", "roles", "texts")
+    return described.join(slots, ["host", "class"], "left")
+
+
+def with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add to rows of ``host`` and ``html`` a ``template``: a JSON array with all classes that the page has, or null."""
+    sizes = templates.groupBy("host").agg(F.sum(F.size("roles") + F.size("texts")).alias("tokens"))
+    large = materialize(sizes.where(F.col("tokens") > _WHOLE_TEMPLATE_TOKENS).select("host"))
+    entry = F.struct("class", "repeats", "varies", "roles", "texts", "slots")
+    whole = look_up(templates, large, "host", "left_anti").groupBy("host").agg(_listed(entry))
+    if large.isEmpty():
+        return look_up(pages, whole, "host", "left")
+
+    pages = pages.withColumn("markup", F.xxhash64("html"))
+    varied = look_up(pages.select("host", "markup", "html"), large, "host", "left_semi")
+    parsed = _with_layout(map_rows(varied, _count_tokens, ["html"], _TOKENS, ["html"]))
+    parsed = materialize(parsed.select("host", "markup", "layout", "roles").distinct())
+    parts = _per_layout(templates, _roles_of_layouts(parsed), entry)
+    placed = look_up(pages, parsed.drop("roles"), ["host", "markup"], "left").fillna({"layout": 0})
+    listed = parts.unionByName(whole.withColumn("layout", F.lit(0)))
+    return look_up(placed, listed, ["host", "layout"], "left").drop("markup", "layout")
+
+
+def _with_layout(parsed: DataFrame) -> DataFrame:
+    pages = parsed.withColumn("roles", F.sort_array(F.array_distinct("tokens.role")))
+    return pages.withColumn("layout", F.xxhash64("roles"))
 
 
-def _per_host(df: DataFrame, entry: Column, name: str) -> DataFrame:
-    # Only what is frequent is collected: at most the tokens of a host's mean page over the least share.
-    return df.groupBy("host").agg(F.sort_array(F.collect_list(entry)).alias(name))
+def _roles_of_layouts(pages: DataFrame) -> DataFrame:
+    layouts = pages.select("host", "layout", "roles").distinct()
+    return layouts.select("host", "layout", F.explode("roles").alias("role"))
 
 
-def _valid_classes(tokens: DataFrame, pages: DataFrame) -> DataFrame:
+def _per_layout(classes: DataFrame, layouts: DataFrame, entry: Column) -> DataFrame:
+    # The tokens of a class only occur together. So one role stands for all, and no list is longer than a page's tokens.
+    found = look_up(layouts, classes.withColumn("role", F.col("roles")[0]), ["host", "role"])
+    return found.groupBy("host", "layout").agg(_listed(entry))
+
+
+def _listed(entry: Column) -> Column:
+    return F.to_json(F.sort_array(F.collect_list(entry))).alias("template")
+
+
+def _valid_classes(tokens: DataFrame, pages: DataFrame, layouts: DataFrame) -> DataFrame:
     """The classes of these tokens that are ordered and nested on all pages, with their parents."""
     classes = tokens.groupBy("host", "class", "pages", "varies").agg(
         F.sort_array(F.collect_list(F.when(F.col("token") == F.col("role"), F.col("role")))).alias("roles"),
         F.sort_array(F.collect_list(F.when(F.isnotnull("chars"), F.col("token")))).alias("texts"),
     )
     classes = classes.where(F.size("roles") > 0)
-    listed = _per_host(classes, F.struct("class", "roles", "texts"), "classes")
-    listed = listed.withColumn("classes", F.to_json("classes"))
-    inputs = ["sequence", "classes"]
-    checked = map_rows(
-        look_up(pages.select("host", "sequence"), listed, "host"), _place_classes, inputs, _PLACEMENTS, inputs
-    )
+    listed = _per_layout(classes, layouts, F.struct("class", "roles", "texts"))
+    matched = look_up(pages.select("host", "layout", "sequence"), listed, ["host", "layout"])
+    inputs = ["sequence", "template"]
+    checked = map_rows(matched, _place_classes, inputs, _PLACEMENTS, inputs)
     verdicts = (
         checked.select("host", F.inline("placements"))
         .groupBy("host", "class")

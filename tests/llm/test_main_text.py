@@ -9,7 +9,7 @@ import pytest
 
 from ranklake.llm import queries
 from ranklake.llm.main_text import extract_main_text
-from ranklake.llm.templates import _place_classes, deduce_templates
+from ranklake.llm.templates import _place_classes, deduce_templates, host_of, with_templates
 from tests.llm.corpora import assert_same_rows, prose, sample_rows, table
 
 # Made-up sites. Only the first two say in their markup what their parts are.
@@ -77,7 +77,7 @@ def sites(spark):
     rows = pages(spark, [(number, url, markup) for number, (url, markup, _) in enumerate(made)])
     templates = deduce_templates(rows)
     found = {row.url: row.text for row in extract_main_text(rows, templates).collect()}
-    return {row.host: row for row in templates.collect()}, found, {url: text for url, _, text in made}
+    return templates.collect(), found, {url: text for url, _, text in made}
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -86,8 +86,31 @@ def test_the_article_is_found_whatever_the_markup_calls_it(sites, layout):
     assert [(found[url], text) for url, text in expected.items() if layout in url and found[url] != text] == []
 
 
+def on_one_host(spark, made):
+    return pages(spark, [(n, f"https://hot.example/{n}", markup) for n, (_, markup, _) in enumerate(made)])
+
+
+def test_a_layout_on_a_twentieth_of_a_hot_hosts_pages_has_its_template(spark):
+    made = [page("opaque", number) for number in range(40)] + [page("semantic", number) for number in range(760)]
+    found = extract_main_text(on_one_host(spark, made)).collect()
+    assert len(found) == len(made)
+    assert [row.page_id for row in found if row.text != made[row.page_id][2]] == []
+
+
+def test_each_page_of_a_host_with_many_layouts_gets_just_its_own_classes(spark, nothing_fits):
+    opaque = [page("opaque", number) for number in range(40)]
+    made = [(url, markup.replace("class=", f"class=v{n}"), text) for n in range(70) for url, markup, text in opaque]
+    rows = on_one_host(spark, made).union(pages(spark, [(n, *row[:2]) for n, row in enumerate(opaque)]))
+    templates = deduce_templates(rows)
+    matched = with_templates(rows.select(host_of("url"), "html"), templates).select("template").distinct().collect()
+    assert max(len(json.loads(row.template)) for row in matched) == 5
+    found = extract_main_text(rows, templates).collect()
+    assert len(found) == len(made) + len(opaque)
+    assert [row.page_id for row in found if row.text != made[row.page_id][2]] == []
+
+
 def test_classes_nest_into_a_template(sites):
-    classes = sites[0]["opaque.example"].classes
+    classes = [found for found in sites[0] if found.host == "opaque.example"]
     [frame] = [found for found in classes if found.parent == 0]
     assert len(frame.texts) == 3 and not frame.repeats and not frame.varies
     inner = [(len(found.roles), found.repeats, found.varies) for found in classes if found.parent == frame["class"]]
