@@ -29,15 +29,18 @@ class Policy(NamedTuple):
 
     E-mail and IP addresses, card and phone numbers always are, and so are the literal ``protected_names``. A term is
     near a mention within ``context`` characters of it. It must reach ``max_disclosure`` and stand near the entity in
-    ``min_contexts`` different surroundings, since any rare word seems to reveal what it once happened to stand
-    beside, and copies of that passage are no further evidence.
+    ``min_contexts`` different surroundings; by default once is enough. It is then sanitised in the documents that
+    mention the entity. From ``widespread_contexts`` surroundings on, it is sanitised in all others too. Fewer are no
+    ground for that, since any rare word seems to reveal what it once happened to stand beside, and copies of that
+    passage are no further evidence.
     """
 
     protected_names: tuple[str, ...] = ()
     max_disclosure: float = 0.95
     context: int = 80
-    min_contexts: int = 4
+    min_contexts: int = 1
     stem_length: int = 3
+    widespread_contexts: int = 4
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -61,9 +64,12 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def disclosure_risks(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """For review: each lower-case ``term``, or stem ending in ``*``, that is revealing, with its ``disclosure``."""
+    """For review: each lower-case ``term``, or stem ending in ``*``, that counts everywhere, with its ``disclosure``.
+
+    Terms that count only in the documents of their entity show in the spans of :func:`find_personal_data`.
+    """
     texts = docs.select(*document_key(), "text")
-    return _risks(texts, _mentions(texts, policy), policy)
+    return _risks(texts, _mentions(texts, policy), policy).where(F.isnull("entity")).drop("entity")
 
 
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
@@ -81,6 +87,7 @@ def _stem(term: Column | str, policy: Policy) -> Column:
 
 
 def _risks(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each revealing ``term`` or stem, its ``disclosure``, and the ``entity`` it is tied to, or null if widespread."""
     with_stems = F.explode(F.array("term", _stem("term", policy)))
     words = texts.select(F.explode(_terms_of("text")).alias("word")).groupBy("word").count()
     terms = words.select(F.lower("word").alias("term"), "count").withColumn("term", with_stems)
@@ -116,9 +123,10 @@ def _risks(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     posterior = F.least("together", "occurrences") / F.col("occurrences")
     return (
         evident.join(shuffled(terms), "term")
-        .groupBy("term")
-        .agg(F.max(1 - F.log(posterior) / F.log(prior)).alias("disclosure"))
+        .withColumn("disclosure", 1 - F.log(posterior) / F.log(prior))
         .where(F.col("disclosure") >= policy.max_disclosure)
+        .groupBy("term", F.when(F.col("contexts") < policy.widespread_contexts, F.col("entity")).alias("entity"))
+        .agg(F.max("disclosure").alias("disclosure"))
     )
 
 
@@ -128,15 +136,32 @@ def _entity() -> Column:
     return F.xxhash64("kind", F.when(is_number, F.regexp_replace("value", "[^0-9]", "")).otherwise(F.lower("value")))
 
 
-def _revealing_spans(texts: DataFrame, risks: DataFrame, policy: Policy) -> DataFrame:
+def _revealing_spans(texts: DataFrame, mentions: DataFrame, risks: DataFrame, policy: Policy) -> DataFrame:
     """Where revealing terms occur. Only the documents that have some are searched, each for just its own."""
-    words = texts.select(*DOCUMENT_KEY, F.explode(_terms_of("text")).alias("word"))
-    revealing = look_up(words.withColumn("term", F.lower("word")), risks.select("term"), "term", "left_semi")
+    widespread = risks.where(F.isnull("entity")).select("term")
+    tied = risks.where(F.isnotnull("entity")).select("term", "entity")
+    mentioned = materialize(mentions.select(*DOCUMENT_KEY, _entity().alias("entity")).distinct())
+
+    def words_of(docs: DataFrame, words: Column) -> DataFrame:
+        return docs.select(*DOCUMENT_KEY, F.explode(words).alias("word")).withColumn("term", F.lower("word"))
+
+    def at_risk(anywhere: DataFrame, beside_mentions: DataFrame) -> DataFrame:
+        # By term first: a term reveals few entities, while one entity can have any number of terms and documents.
+        suspects = look_up(beside_mentions, tied, "term").distinct()
+        own = suspects.join(shuffled(mentioned), [*DOCUMENT_KEY, "entity"], "left_semi").drop("entity")
+        return look_up(anywhere, widespread, "term", "left_semi").unionByName(own)
+
+    with_mentions = look_up(texts, mentioned.select(DOCUMENT_KEY).distinct(), DOCUMENT_KEY, "left_semi")
+    words = _terms_of("text")
+    revealing = at_risk(words_of(texts, words), words_of(with_mentions, F.array_distinct(words)))
     patterns = revealing.groupBy(DOCUMENT_KEY).agg(whole_terms(F.collect_set("word")).alias("revealing"))
     spans = locate(look_up(texts, patterns, DOCUMENT_KEY), [Kind("term", F.col("revealing"))])
 
-    spans = look_up(spans.withColumn("term", _stem(F.lower("value"), policy)), risks, "term", "left")
-    is_hidden_by_stem = F.isnull("disclosure") & (F.length("value") > policy.stem_length)
+    spans = materialize(spans.withColumn("term", _stem(F.lower("value"), policy)))
+    stems = spans.select(*DOCUMENT_KEY, "term")
+    telling = at_risk(stems, stems).distinct().withColumn("stem_reveals", F.lit(True))
+    spans = look_up(spans, telling, [*DOCUMENT_KEY, "term"], "left")
+    is_hidden_by_stem = F.isnull("stem_reveals") & (F.length("value") > policy.stem_length)
     replacement = F.when(is_hidden_by_stem, _stem("value", policy)).otherwise("")
     return spans.select(*DOCUMENT_KEY, *_SPAN, replacement.alias("replacement"))
 
@@ -147,7 +172,7 @@ def _edits(docs: DataFrame, policy: Policy) -> DataFrame:
     texts = docs.select(*document_key(), "text")
     mentions = _mentions(texts, policy)
     masks = mentions.select(*DOCUMENT_KEY, *_SPAN, F.format_string("[%s]", F.upper("kind")).alias("replacement"))
-    spans = masks.union(_revealing_spans(texts, materialize(_risks(texts, mentions, policy)), policy))
+    spans = masks.union(_revealing_spans(texts, mentions, materialize(_risks(texts, mentions, policy)), policy))
 
     in_order = Window.partitionBy(DOCUMENT_KEY).orderBy("start", F.desc("end"), "kind")
     covered = F.coalesce(F.max("byte_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

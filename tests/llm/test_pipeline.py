@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tests.brute_force.sanitisation import sanitised
 from tests.llm.corpora import prose, table
 
 ITEM = prose("item", 30)
@@ -36,7 +37,9 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_
     for piece in corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows)).orderBy("start").collect():
         ids[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
     tokenizer = Tokenizer.from_file(vocabulary_file)
-    expected = CLEAN | {105: prose("private", 50) + "[EMAIL]", None: others[None]}
+    private = sanitised([others[105], others[None], *CLEAN.values()])[0]
+    assert private.endswith("[EMAIL]")
+    expected = CLEAN | {105: private, None: others[None]}
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == expected
 
 

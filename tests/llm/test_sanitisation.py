@@ -9,6 +9,7 @@ import pytest
 
 from ranklake.llm import queries
 from ranklake.llm.sanitisation import Policy, disclosure_risks, find_personal_data, sanitise
+from tests.brute_force.sanitisation import sanitised
 from tests.helpers import executed_plans
 from tests.llm.corpora import assert_same_rows, documents, odd_documents, prose, sample_rows
 
@@ -78,9 +79,26 @@ def test_revealing_terms_are_generalised_or_removed_wherever_they_occur(spark):
     result = {row.doc_id: row for row in find_personal_data(documents(spark, rows)).collect()}
     assert result[0].spans == [("term", 4, 13, "kow*"), ("term", 18, 23, "")]
     assert result[0].sanitised == "Ask kow*, or ."
-    for doc_id, text in rows[1:]:
-        expected = re.sub(r"\w+@firm.example", "[EMAIL]", text).replace("Kowalczyk", "Kow*").replace("Zyx77", "")
+    for (doc_id, text), expected in list(zip(rows, sanitised([text for _, text in rows])))[1:]:
         assert result[doc_id].sanitised == expected
+        assert ("Kow* and  at [EMAIL]" in expected) == ("Kowalczyk" in text) and "Quux" not in expected
+        assert (expected == text) == ("@" not in text)
+
+
+def test_a_name_seen_in_few_surroundings_goes_from_the_documents_that_have_its_address(spark, nothing_fits):
+    gap = "and so on " * 20
+    cases = [
+        ("Abara a@firm.example", "Aba* [EMAIL]"),
+        *[(f"{word} Brzoza b@firm.example", f"{word}  [EMAIL]") for word in ("and", "so", "on")],
+        *[(f"{word} b@firm.example", f"{word} [EMAIL]") for word in ("and", "so", "on")],
+        *[("Cwik c@firm.example", " [EMAIL]")] * 60,
+        (f"cwik {gap}c@firm.example", f" {gap}[EMAIL]"),
+        (f"Cwik {gap}a@firm.example", f"Cwik {gap}[EMAIL]"),
+        ("Cwik and so on", "Cwik and so on"),
+        *[(f"abacus {gap}", f"abacus {gap}")] * 30,
+    ]
+    result = sanitise(documents(spark, list(enumerate(text for text, _ in cases))))
+    assert [row.text for row in result.orderBy("doc_id").collect()] == [expected for _, expected in cases]
 
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
