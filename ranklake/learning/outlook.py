@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,7 +112,9 @@ def predict_dropouts(rows: DataFrame, cutoff: datetime, out_folder: str) -> Data
         scored = scored.withColumn("dropout_probability", F.lit(0.5))
     else:
         model = LogisticRegression(family="binomial", regParam=0.001, maxIter=15).fit(training)
-        scored = model.transform(scored).withColumn("dropout_probability", vector_to_array(F.col("probability"))[1])
+        # The model's training summary holds the session, which can't be sent to tasks once it has observed a query.
+        margin = sum((float(weight) * F.col(name) for name, weight in zip(features, model.coefficients)), F.lit(0.0))
+        scored = scored.withColumn("dropout_probability", 1 / (1 + F.exp(-(margin + model.intercept))))
 
     held_out = scored.dropna(subset=["next_close_at"])
     area = BinaryClassificationEvaluator(rawPredictionCol="dropout_probability").evaluate(held_out)

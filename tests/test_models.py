@@ -14,6 +14,7 @@ from ranklake.functions.clock import local_time
 from ranklake.learning import names, outlook
 from ranklake.learning.bayes import naive_bayes
 from ranklake.learning.themes import discover_themes
+from ranklake.sinks.tables import write_and_count
 from ranklake.sources.tables import read_table
 from tests.brute_force import products
 from tests.helpers import as_tuples, assert_same_rows, frame, grouped, stored
@@ -114,6 +115,12 @@ def test_dropout_scores_rank_leavers_above_stayers(spark, sample, tmp_path):
     assert stored(tmp_path / "report", "area_under_curve") == [(pytest.approx(area, abs=0.005),)]
 
 
+def test_dropouts_are_scored_in_a_session_that_has_observed_a_query(spark, awkward, tmp_path):
+    assert write_and_count(spark.range(3), str(tmp_path)) == 3
+    scores = [score for *_, score in as_tuples(awkward.run(spark, "dropout_prediction"))]
+    assert len(set(scores)) > 1 and all(0 <= score <= 1 for score in scores)
+
+
 def test_later_votes_change_no_food_label(spark, awkward, tmp_path):
     votes, rows = read_table(spark, awkward.folder, "name_labels"), read_table(spark, awkward.folder, "listing_rows")
     is_later = F.col("labelled_at") >= local_time(awkward.cutoff)
