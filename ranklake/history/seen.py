@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ranklake.history.views import CAPTURE
 from ranklake.operators.batching import on_days_of
+from ranklake.operators.distribution import broadcast_if_small
 from ranklake.sinks.tables import BatchLog
 from ranklake.workspace import materialize
 
@@ -48,4 +49,4 @@ class SeenRows:
             .agg(F.bit_or("bits").alias("bits"))
         )
         is_new = F.isnull("bits") | (F.col("bits").bitwiseAND(F.col("bit")) == 0)
-        return with_bits(rows).join(earlier, BLOCK, "left").where(is_new).select(rows.columns)
+        return with_bits(rows).join(broadcast_if_small(earlier), BLOCK, "left").where(is_new).select(rows.columns)

@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ranklake.operators.distribution import spread
 from ranklake.sources.tables import read_table
 from ranklake.streaming import ingest, monitors
 from ranklake.streaming.feeds import replay
@@ -20,13 +21,13 @@ def stream_page_extraction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Extract and label listings as captured pages arrive, instead of crawling once per run."""
-    pages = read_table(spark, data_dir, "listing_pages")
+    pages = spread(read_table(spark, data_dir, "listing_pages"))
     return _ingest(ingest.extract_pages, out_dir, batches, (pages, "received_at"))
 
 
 def stream_csv_loader(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Load each CSV file into the lake when it is written, also when it is rewritten under the same name."""
-    writes = read_table(spark, data_dir, "export_files")
+    writes = spread(read_table(spark, data_dir, "export_files"))
     return _ingest(ingest.load_csv_writes, out_dir, batches, (writes, "written_at"))
 
 

@@ -12,7 +12,6 @@ from ranklake.functions import ColumnOrName, as_column
 from ranklake.functions.clock import HOUR, local_time, to_instant
 from ranklake.jvm import TemporaryFolder, exists, make_folder, names_in, rename
 from ranklake.operators.batching import TICK, Intake, Span, evenly
-from ranklake.operators.distribution import spread
 from ranklake.session import MAX_BATCH_BYTES
 from ranklake.streaming.running import more_to_come
 
@@ -182,7 +181,8 @@ def _stage(feed: Feed, rows: DataFrame, arrival: str, spans: Sequence[Span], sta
     rows = _undelivered(feed, rows, arrival, whole) if revisits else rows.where(whole.holds(arrival))
     delivery = F.coalesce(*(F.when(span.holds(arrival), number) for number, span in due.items()))
     staged = stack.enter_context(feed.staging())
-    spread(rows).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
+    # Rows keep their order: neighbours compress well, and the jobs combine them before any shuffle.
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
     return {number: f"{staged}/delivery={number}" for number in due}
 
 

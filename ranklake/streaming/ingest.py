@@ -10,9 +10,10 @@ from ranklake.functions.clock import minute_of
 from ranklake.functions.listing import LISTING_FIELDS
 from ranklake.functions.text import FOOD_KEYWORDS, keyword_label
 from ranklake.history.seen import SeenRows
-from ranklake.history.views import ROW_KEY
+from ranklake.history.views import CAPTURE, ROW_KEY
 from ranklake.loading.conversion import QUARANTINE_SCHEMA, convert, csv_files, is_readable, store_snapshots, unreadable
 from ranklake.operators.batching import on_days_of
+from ranklake.operators.copies import without_copies
 from ranklake.operators.ranking import last_per_group
 from ranklake.sinks.tables import BatchLog
 from ranklake.sources.tables import SCHEMAS
@@ -85,10 +86,11 @@ def ingest_rows(rows: Feed, out_folder: str) -> DataFrame:
     came_late = is_late("captured_at", "loaded_at")
 
     def store(arrived: DataFrame, batch_id: int) -> None:
-        unseen = seen.admit(arrived, batch_id).withColumn("day", F.col("captured_at").cast("date"))
+        distinct = without_copies(arrived, CAPTURE, "row_index")
+        unseen = seen.admit(distinct, batch_id).withColumn("day", F.col("captured_at").cast("date"))
         history.append(unseen.where(~came_late), batch_id)
         late.append(unseen.where(came_late), batch_id)
 
-    for_each_batch(rows.rows(), store, f"{out_folder}/checkpoint", prepare=lambda batch: batch.distinct())
+    for_each_batch(rows.rows(), store, f"{out_folder}/checkpoint")
     lane = F.when(came_late, "late").otherwise("on_time")
     return history.read().union(late.read()).select(*ROW_KEY, lane.alias("lane"), *LISTING_FIELDS)
