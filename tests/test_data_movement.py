@@ -14,6 +14,7 @@ NAME_BYTES = 600
 # The bytes that a job may shuffle, as a multiple of those in the names of all rows.
 MOST_SHUFFLED = {
     "stream_listing_ingest": 1.5,
+    "listing_history_export": 1.5,
 }
 
 
