@@ -6,17 +6,18 @@ don't depend on where batches are cut.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranklake.crawl.resolution import resolve, unknown_groups
 from ranklake.crawl.serving import CAPTURE_WAIT, with_first_page
 from ranklake.functions import ColumnOrName
-from ranklake.functions.clock import from_instant, seconds_between
+from ranklake.functions.clock import DAY, from_instant, seconds_between, time_slice
 from ranklake.functions.listing import amount, rank_number
 from ranklake.functions.naming import SHOP, Shop
 from ranklake.history.seen import with_bits
-from ranklake.history.views import CAPTURE, LISTED_PRODUCT, has_name, series_span
+from ranklake.history.series import by_list_size, first_in_capture
+from ranklake.history.views import CAPTURE, LISTED_PRODUCT, has_name
 from ranklake.operators.batching import on_days_of
 from ranklake.operators.series import with_neighbours
 from ranklake.sinks.tables import BatchLog, MergedTable
@@ -93,7 +94,8 @@ def price_changes(rows: Feed, out_folder: str) -> DataFrame:
 
     def compare(priced: DataFrame, batch_id: int) -> None:
         series = last_prices.read(before=batch_id, among=priced.select(LISTED_PRODUCT)).unionByName(priced)
-        changes.append(_changed_prices(series, series_span(priced)), batch_id)
+        events = by_list_size(priced, lambda lists: _changed_prices(series.where(lists.condition), lists.span))
+        changes.append(events, batch_id)
         last_prices.merge(_latest_prices(series), batch_id)
 
     settled = settled_rows(rows, "name", amount("sale_price").alias("sale_amount"), where=has_name())
@@ -101,9 +103,18 @@ def price_changes(rows: Feed, out_folder: str) -> DataFrame:
     return changes.read()
 
 
-def _priced_sightings(settled: DataFrame) -> DataFrame:
-    first_rows = settled.groupBy(*CAPTURE, "name").agg(F.min_by("sale_amount", "row_index").alias("sale_amount"))
-    return first_rows.where(F.isnotnull("sale_amount"))
+def _priced_sightings(settled: DataFrame, span: timedelta = 28 * DAY) -> DataFrame:
+    """The first and the last sighting of each run at one sale amount within a ``span``. No event needs the others."""
+    sliced = settled.withColumn("_slice", time_slice("captured_at", span))
+    in_slice = Window.partitionBy(*LISTED_PRODUCT, "_slice").orderBy("captured_at")
+    as_before, as_after = (F.col("sale_amount").eqNullSafe(at("sale_amount").over(in_slice)) for at in (F.lag, F.lead))
+    return (
+        first_in_capture(sliced, "_slice")
+        .where(F.isnotnull("sale_amount"))
+        .withColumn("_is_inside_run", as_before & as_after)
+        .where(~F.col("_is_inside_run"))
+        .select(*CAPTURE, "name", "sale_amount")
+    )
 
 
 def _changed_prices(series: DataFrame, span: timedelta | None) -> DataFrame:
