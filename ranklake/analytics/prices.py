@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from ranklake.analytics.ranks import day_over_day
 from ranklake.crawl.taxonomy import dataset_groups
+from ranklake.functions.clock import DAY
 from ranklake.functions.listing import discount_rate, exact_product
 from ranklake.functions.naming import SHOP, Shop
 from ranklake.functions.text import words
+from ranklake.history.series import Lists, by_list_size, named_rows
 from ranklake.history.views import (
     CAPTURE,
     LISTED_PRODUCT,
@@ -17,7 +19,6 @@ from ranklake.history.views import (
     has_name,
     latest_prices,
     priced_rows,
-    series_span,
     sightings,
     with_numbers,
 )
@@ -84,9 +85,15 @@ def daily_bars(rows: DataFrame) -> DataFrame:
 
 def new_lows(rows: DataFrame, days: int = 7, min_history: int = 3, max_percent: int = 95) -> DataFrame:
     """The sightings that cost at most ``max_percent`` of the product's low on that list in the past ``days``."""
-    priced = sightings(rows, "sale_amount").where(F.isnotnull("sale_amount"))
+
+    def with_lows(lists: Lists) -> DataFrame:
+        priced = lists.sightings(named_rows(rows, "sale_amount")).where(F.isnotnull("sale_amount"))
+        if not lists.are_busy:
+            priced = _around_drops(priced, days, max_percent)
+        return with_trailing_low(priced, LISTED_PRODUCT, "captured_at", "sale_amount", days, lists.span)
+
     return (
-        with_trailing_low(priced, LISTED_PRODUCT, "captured_at", "sale_amount", days, series_span(rows))
+        by_list_size(rows, with_lows)
         .withColumnsRenamed({"trailing_low": "previous_low", "trailing_count": "history_count"})
         .where(F.col("history_count") >= min_history)
         .where(100 * F.col("sale_amount") <= max_percent * F.col("previous_low"))
@@ -94,14 +101,27 @@ def new_lows(rows: DataFrame, days: int = 7, min_history: int = 3, max_percent:
     )
 
 
+def _around_drops(priced: DataFrame, days: int, max_percent: int) -> DataFrame:
+    """Each series from ``days`` before its first drop to its last. A new low is also a drop from the price before."""
+    series, time = Window.partitionBy(LISTED_PRODUCT), F.col("captured_at")
+    drops = 100 * F.col("sale_amount") <= max_percent * F.lag("sale_amount").over(series.orderBy(time))
+    is_near = time.between(F.min("_drop_at").over(series) - F.lit(days * DAY), F.max("_drop_at").over(series))
+    marked = priced.withColumn("_drop_at", F.when(drops, time)).withColumn("_is_near", is_near)
+    return marked.where("_is_near").select(priced.columns)
+
+
 def inflated_discounts(rows: DataFrame, min_percent: int = 110) -> DataFrame:
     """The sightings whose discount grew without a lower sale price, as the original rose to ``min_percent``."""
     amounts = ["original_amount", "sale_amount"]
-    offers = sightings(rows, *amounts).where(F.col("sale_amount") <= F.col("original_amount"))
+
+    def linked_offers(lists: Lists) -> DataFrame:
+        offers = lists.sightings(named_rows(rows, *amounts)).where(F.col("sale_amount") <= F.col("original_amount"))
+        return with_neighbours(offers, LISTED_PRODUCT, "captured_at", amounts, lists.span)
+
     old_original, old_sale = (F.col(f"previous.{amount}") for amount in amounts)
     new_original, new_sale = map(F.col, amounts)
     return (
-        with_neighbours(offers, LISTED_PRODUCT, "captured_at", amounts, series_span(rows))
+        by_list_size(rows, linked_offers)
         .where((100 * new_original >= min_percent * old_original) & (new_sale >= old_sale))
         .where(exact_product(new_sale, old_original) < exact_product(old_sale, new_original))
         .select(
