@@ -9,17 +9,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranklake.functions.clock import local_time
 from ranklake.history.seen import SeenRows
-from ranklake.history.views import (
-    CAPTURE,
-    LISTED_PRODUCT,
-    distinct_rows,
-    has_name,
-    latest_captures,
-    price_with_time,
-    series_span,
-    sightings,
-)
+from ranklake.history.series import Lists, by_list_size, named_rows
+from ranklake.history.views import LISTED_PRODUCT, distinct_rows, has_name, latest_captures, price_with_time
 from ranklake.operators.distribution import broadcast_if_small
 from ranklake.operators.series import with_run_numbers
 from ranklake.sinks.tables import BatchLog, MergedTable
@@ -37,7 +30,7 @@ _CATALOG_SCHEMA = """
 """
 _SIGHTING_SCHEMA = """
     dataset string, captured_at timestamp_ntz, row_index int, name string,
-    original_amount bigint, sale_amount bigint, day date
+    original_amount bigint, sale_amount bigint
 """
 _VERSION_SCHEMA = """
     dataset string, name string, valid_from timestamp_ntz, valid_to timestamp_ntz,
@@ -122,12 +115,12 @@ class ProductCatalog:
 class PriceHistory:
     """One validity interval per list, product and pair of prices.
 
-    A late capture can split a stored version, so the sightings are logged as well. A batch reopens
+    A late capture can split a stored version, so the named rows are logged as well, as they come. A batch reopens
     only the versions that reach past one of its sightings, and rebuilds those from the log.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._sightings = BatchLog(spark, f"{folder}/sightings", _SIGHTING_SCHEMA, ["day"])
+        self._sightings = BatchLog(spark, f"{folder}/sightings", _SIGHTING_SCHEMA)
         self._versions = MergedTable(spark, f"{folder}/versions", _VERSION_SCHEMA, [*LISTED_PRODUCT, "valid_from"])
 
     @scratch_scope()
@@ -135,11 +128,12 @@ class PriceHistory:
         """Extend, split or correct the stored versions by one batch of rows."""
         if not self._versions.is_due(batch_id):
             return
-        arrived = self._sightings.replace(sightings(rows, *_AMOUNTS, "day"), batch_id)
+        arrived = self._sightings.replace(named_rows(rows, *_AMOUNTS), batch_id)
         if self._sightings.batch_ids(before=batch_id):
             self._revise(arrived, batch_id)
         else:
-            self._versions.merge(_join_versions(_as_versions(arrived), series_span(arrived)), batch_id)
+            first = by_list_size(arrived, lambda lists: _join_versions(_as_versions(arrived, lists), lists.span))
+            self._versions.merge(first, batch_id)
 
     def read(self) -> DataFrame:
         """All versions so far. A product's last on each list has no ``valid_to``."""
@@ -158,21 +152,28 @@ class PriceHistory:
         lasts_until_reopening = F.isnull("valid_to") | (F.col("valid_to") >= F.col("reopen_at"))
         affected = stored.join(reopened, LISTED_PRODUCT).where(lasts_until_reopening)
         intact = affected.where(F.col("valid_from") < F.col("reopen_at"))
-        first_day = reopened.agg(F.min("reopen_at").cast("date")).first()[0]
-        logged = self._sightings.read().where(F.col("day") >= first_day)
-        # A capture that came in two batches has two logged rows for a name that it shows twice.
-        replayed = (
-            logged.join(reopened, LISTED_PRODUCT)
-            .where(F.col("captured_at") >= F.col("reopen_at"))
-            .groupBy(*CAPTURE, "name")
-            .agg(*(F.min_by(column, "row_index").alias(column) for column in _AMOUNTS))
-        )
-        pieces = _as_versions(replayed).unionByName(intact.drop("reopen_at", "valid_to"))
-        self._versions.merge(_join_versions(pieces, series_span(logged)), batch_id, removed=affected)
+        logged = self._logged_since(reopened)
+        is_reopened = F.col("captured_at") >= F.col("reopen_at")
+        replayed = logged.join(reopened, LISTED_PRODUCT).where(is_reopened).drop("reopen_at")
+
+        def rebuilt(lists: Lists) -> DataFrame:
+            kept = intact.where(lists.condition).drop("reopen_at", "valid_to")
+            return _join_versions(_as_versions(replayed, lists).unionByName(kept), lists.span)
+
+        self._versions.merge(by_list_size(logged, rebuilt), batch_id, removed=affected)
+
+    def _logged_since(self, reopened: DataFrame) -> DataFrame:
+        """Each list's logged rows from its earliest reopening on, so that one late capture moves no other list."""
+        starts = materialize(reopened.groupBy("dataset").agg(F.min("reopen_at").alias("start")))
+        first = starts.agg(F.min("start")).first()[0]
+        logged = self._sightings.read().where(F.col("captured_at") >= local_time(first) if first else F.lit(False))
+        is_due = F.col("captured_at") >= F.col("start")
+        return logged.join(broadcast_if_small(starts), "dataset").where(is_due).drop("start")
 
 
-def _as_versions(seen: DataFrame) -> DataFrame:
-    """Each sighting that has a sale amount as a version of its own."""
+def _as_versions(named: DataFrame, lists: Lists) -> DataFrame:
+    """Each sighting on these lists that has a sale amount as a version of its own."""
+    seen = lists.sightings(named)
     return seen.where(F.isnotnull("sale_amount")).select(
         *LISTED_PRODUCT,
         *_AMOUNTS,

@@ -88,7 +88,11 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those ``before`` a given one."""
-        return self.read_batches(self.batch_ids(before)).drop("batch")
+        batch_ids = self.batch_ids(before)
+        if self.partition_by or not batch_ids:
+            return self.read_batches(batch_ids).drop("batch")
+        # No column comes from a folder's name, so batches that were written with subfolders can be read too.
+        return self.spark.read.schema(self.schema).parquet(*map(self.batch_folder, batch_ids), recursiveFileLookup=True)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of some finished batches, each with the number of its ``batch``."""

@@ -17,6 +17,7 @@ MOST_SHUFFLED = {
     "listing_history_export": 1.5,
     "stream_price_changes": 2.8,
     "new_low_price_alerts": 1.5,
+    "price_history_versions": 2.0,
 }
 
 
@@ -58,6 +59,7 @@ def test_names_are_shuffled_no_more_often_than_the_job_needs(spark, history, job
     [
         "stream_price_changes",
         "new_low_price_alerts",
+        "price_history_versions",
     ],
 )
 def test_one_busy_list_among_calm_ones_changes_no_result(spark, history, job):
