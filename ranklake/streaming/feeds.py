@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from ranklake.functions import ColumnOrName, as_column
 from ranklake.functions.clock import HOUR, local_time, to_instant
-from ranklake.jvm import TemporaryFolder, exists, make_folder, names_in, rename
+from ranklake.jvm import TemporaryFolder, exists, input_bytes, make_folder, names_in, rename
 from ranklake.operators.batching import TICK, Intake, Span, evenly
 from ranklake.session import MAX_BATCH_BYTES
-from ranklake.streaming.running import more_to_come
+from ranklake.streaming.running import more_to_come, sized_for
 
 ALLOWED_DELAY = HOUR
 
@@ -150,6 +150,7 @@ def replay(
                     f"New rows are dated before {span.end}, which {feed.folder} has passed. Use a new folder."
                 )
     intake.commit()
+    batch_bytes = sum(input_bytes(rows) for rows, _ in tables if rows.inputFiles()) // max(batches, 1)
 
     with ExitStack() as stack:
         staged = [_stage(feed, *table, intake.spans, stack) for feed, table in zip(feeds, tables)]
@@ -159,7 +160,7 @@ def replay(
                 if number in folders:
                     feed.publish(folders[number], f"delivery-{number}")
             if number != due[-1]:
-                with more_to_come():
+                with more_to_come(), sized_for(batch_bytes):
                     job(*feeds)
 
     for feed in feeds:
@@ -167,7 +168,8 @@ def replay(
             feed.close()
         elif holds_state and intake.spans and not feed.has(_CLOSING):
             feed.heartbeat(intake.spans[-1].end - TICK, f"heartbeat-{len(intake.spans)}")
-    return job(*feeds)
+    with sized_for(batch_bytes):
+        return job(*feeds)
 
 
 def _stage(feed: Feed, rows: DataFrame, arrival: str, spans: Sequence[Span], stack: ExitStack) -> dict[int, str]:

@@ -28,7 +28,11 @@ _MOUNTED_FOLDER_DEFAULTS = {
     ),
 }
 
+# Rows take about ten times their Parquet size in memory, so a task can sort this much input without spilling.
+_TASK_BYTES = 32 * 1024 * 1024
+
 _emits_at_end = ContextVar("emits_at_end", default=True)
+_batch_bytes = ContextVar("batch_bytes", default=0)
 _starting = Lock()
 
 
@@ -75,8 +79,22 @@ def more_to_come() -> Iterator[None]:
         _emits_at_end.reset(token)
 
 
+@contextmanager
+def sized_for(batch_bytes: int) -> Iterator[None]:
+    """Give the streams that first start in a ``with`` block enough partitions for micro-batches of this size.
+
+    A session's own ``spark.sql.shuffle.partitions`` takes precedence.
+    """
+    token = _batch_bytes.set(batch_bytes)
+    try:
+        yield
+    finally:
+        _batch_bytes.reset(token)
+
+
 def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    defaults = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    partitions = max(spark.sparkContext.defaultParallelism, _batch_bytes.get() // _TASK_BYTES)
+    defaults = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
     if qualified(spark, checkpoint).startswith("file:"):
         defaults |= _MOUNTED_FOLDER_DEFAULTS
     # A query copies the session's settings when it starts, so they are changed only for that moment.

@@ -18,6 +18,7 @@ MOST_SHUFFLED = {
     "stream_price_changes": 2.8,
     "new_low_price_alerts": 1.5,
     "price_history_versions": 2.0,
+    "stream_chart_sessions": 2.0,
 }
 
 
