@@ -12,13 +12,16 @@ from ranklake.functions import ColumnOrName, as_column
 from ranklake.functions.clock import HOUR, local_time, to_instant
 from ranklake.jvm import TemporaryFolder, exists, input_bytes, make_folder, names_in, rename
 from ranklake.operators.batching import TICK, Intake, Span, evenly
-from ranklake.session import MAX_BATCH_BYTES
+from ranklake.session import MAX_BATCH_BYTES, overridden
 from ranklake.streaming.running import more_to_come, sized_for
 
 ALLOWED_DELAY = HOUR
 
 _END_OF_TIME = datetime(9000, 1, 1)
 _CLOSING = "closed"
+# A delivered file is often one row group, and so the work of one task.
+_ROWS_PER_FILE = 250_000
+_OPEN_FILES = 16
 
 
 class FeedError(RuntimeError):
@@ -184,7 +187,10 @@ def _stage(feed: Feed, rows: DataFrame, arrival: str, spans: Sequence[Span], sta
     delivery = F.coalesce(*(F.when(span.holds(arrival), number) for number, span in due.items()))
     staged = stack.enter_context(feed.staging())
     # Rows keep their order: neighbours compress well, and the jobs combine them before any shuffle.
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
+    writer = rows.withColumn("delivery", delivery).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    # With a file open for each delivery, tasks needn't sort their rows by it.
+    with overridden(feed.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}):
+        writer.partitionBy("delivery").parquet(staged)
     return {number: f"{staged}/delivery={number}" for number in due}
 
 

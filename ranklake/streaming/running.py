@@ -1,7 +1,7 @@
 """Running a stream over what is available, from and to its checkpoint."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from threading import Lock
 
@@ -97,13 +97,19 @@ def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None
     defaults = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
     if qualified(spark, checkpoint).startswith("file:"):
         defaults |= _MOUNTED_FOLDER_DEFAULTS
-    # A query copies the session's settings when it starts, so they are changed only for that moment.
-    with _starting:
-        settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(_emits_at_end.get())
-        with overridden(spark, settings):
-            query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
+    with ExitStack() as running:
+        # A query copies the session's settings when it starts, so they are changed only for that moment.
+        # Its files, though, are split by the setting that the session has at each micro-batch.
+        with _starting:
+            splits = _unless_chosen(spark, {"spark.sql.files.maxPartitionBytes": str(_TASK_BYTES)})
+            running.enter_context(overridden(spark, splits))
+            settings = _unless_chosen(spark, defaults)
+            settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(_emits_at_end.get())
+            with overridden(spark, settings):
+                query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        running.callback(query.stop)
         query.awaitTermination()
-    finally:
-        query.stop()
+
+
+def _unless_chosen(spark: SparkSession, defaults: dict[str, str]) -> dict[str, str]:
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -19,6 +19,7 @@ MOST_SHUFFLED = {
     "new_low_price_alerts": 1.5,
     "price_history_versions": 2.0,
     "stream_chart_sessions": 2.0,
+    "stream_window_stats": 0.2,
 }
 
 

@@ -13,3 +13,12 @@ def test_state_partitions_follow_the_size_of_a_batch(spark, awkward, tmp_path, m
         spark.conf.unset("spark.sql.shuffle.partitions")
         awkward.run(spark, "stream_chart_sessions", out_dir=str(tmp_path), batches=1)
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 6
+
+
+def test_a_micro_batch_is_read_in_bounded_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running, "_TASK_BYTES", 4096, raising=False)
+    spark.range(120, numPartitions=12).write.parquet(f"{tmp_path}/feed")
+    stream, tasks = spark.readStream.schema("id bigint").parquet(f"{tmp_path}/feed"), []
+    running.for_each_batch(stream, lambda rows, _: tasks.append(len(rows.inputFiles())), f"{tmp_path}/checkpoint")
+    assert tasks == [12]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
