@@ -20,6 +20,7 @@ MOST_SHUFFLED = {
     "price_history_versions": 2.0,
     "stream_chart_sessions": 2.0,
     "stream_window_stats": 0.2,
+    "sink_json_records": 1.5,
 }
 
 
