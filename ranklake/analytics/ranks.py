@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranklake.functions.clock import week_of
+from ranklake.history.series import by_list_size, named_rows
 from ranklake.history.views import (
     CAPTURE,
     LISTED_PRODUCT,
@@ -14,7 +15,7 @@ from ranklake.history.views import (
     sightings,
 )
 from ranklake.operators.ranking import top_per_group
-from ranklake.operators.series import with_neighbours, with_run_numbers, with_running_total
+from ranklake.operators.series import with_run_numbers, with_running_total
 from ranklake.session import MAX_GROUP_ROWS
 from ranklake.workspace import materialize
 
@@ -26,7 +27,7 @@ def transitions(rows: DataFrame, timeline: DataFrame, value: str = "row_index")
     ``value`` of the product's sighting in the two captures. No captures are joined with each other:
     a sighting tells from its product's neighbouring ones how it arrived and whether it leaves.
     """
-    seen = sightings(rows, value).join(timeline, CAPTURE)
+    seen = by_list_size(timeline, lambda lists: lists.linked_sightings(named_rows(rows, value), timeline, value))
     was_in_previous = F.col("previous.captured_at") == F.col("previous_at")
     is_in_next = F.col("following.captured_at").eqNullSafe(F.col("next_at"))
     arrival = F.struct(
@@ -42,11 +43,7 @@ def transitions(rows: DataFrame, timeline: DataFrame, value: str = "row_index")
         F.lit(None).alias("after"),
     )
     both = F.array(F.when(F.isnotnull("previous_at"), arrival), F.when(~is_in_next, departure))
-    return (
-        with_neighbours(seen, LISTED_PRODUCT, "captured_at", [value], series_span(timeline))
-        .select(*LISTED_PRODUCT, F.inline(both))
-        .where(F.isnotnull("presence"))
-    )
+    return seen.select(*LISTED_PRODUCT, F.inline(both)).where(F.isnotnull("presence"))
 
 
 def movements(rows: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ MOST_SHUFFLED = {
     "stream_chart_sessions": 2.0,
     "stream_window_stats": 0.2,
     "sink_json_records": 1.5,
+    "rename_detection": 1.5,
 }
 
 
