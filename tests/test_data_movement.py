@@ -22,6 +22,7 @@ MOST_SHUFFLED = {
     "stream_window_stats": 0.2,
     "sink_json_records": 1.5,
     "rename_detection": 1.5,
+    "sink_csv_bom": 1.5,
 }
 
 
