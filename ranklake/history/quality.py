@@ -11,6 +11,7 @@ from ranklake.functions.listing import ABSENT_PRICE, LISTING_FIELDS, discount_ra
 from ranklake.functions.naming import SHOP, Shop
 from ranklake.history.seen import BLOCK, count_rows, with_bits
 from ranklake.history.views import CAPTURE, ROW_KEY, capture_timeline, has_name, with_numbers
+from ranklake.operators.copies import without_copies
 from ranklake.operators.medians import histogram, medians
 from ranklake.sinks.tables import write_table
 from ranklake.workspace import materialize
@@ -41,7 +42,7 @@ def typed_rows(rows: DataFrame) -> DataFrame:
         .when(F.isnull("original_amount") & ~is_absent("original_price"), "bad_original_price")
         .when(F.col("sale_amount") > F.col("original_amount"), "sale_above_original")
     )
-    return with_numbers(rows.select(*ROW_KEY, *LISTING_FIELDS).distinct()).withColumns(
+    return with_numbers(without_copies(rows.select(*ROW_KEY, *LISTING_FIELDS), CAPTURE, "row_index")).withColumns(
         {"discount_rate": discount_rate("original_amount", "sale_amount"), "problem": problem}
     )
 

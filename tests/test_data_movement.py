@@ -23,6 +23,7 @@ MOST_SHUFFLED = {
     "sink_json_records": 1.5,
     "rename_detection": 1.5,
     "sink_csv_bom": 1.5,
+    "typed_listings": 1.5,
 }
 
 
