@@ -24,6 +24,7 @@ MOST_SHUFFLED = {
     "rename_detection": 1.5,
     "sink_csv_bom": 1.5,
     "typed_listings": 1.5,
+    "list_stability": 1.5,
 }
 
 
@@ -66,6 +67,7 @@ def test_names_are_shuffled_no_more_often_than_the_job_needs(spark, history, job
         "stream_price_changes",
         "new_low_price_alerts",
         "price_history_versions",
+        "list_stability",
     ],
 )
 def test_one_busy_list_among_calm_ones_changes_no_result(spark, history, job):
