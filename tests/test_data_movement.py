@@ -25,6 +25,7 @@ MOST_SHUFFLED = {
     "sink_csv_bom": 1.5,
     "typed_listings": 1.5,
     "list_stability": 1.5,
+    "rank_movement": 1.5,
 }
 
 
@@ -68,6 +69,7 @@ def test_names_are_shuffled_no_more_often_than_the_job_needs(spark, history, job
         "new_low_price_alerts",
         "price_history_versions",
         "list_stability",
+        "rank_movement",
     ],
 )
 def test_one_busy_list_among_calm_ones_changes_no_result(spark, history, job):
