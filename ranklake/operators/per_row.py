@@ -1,15 +1,27 @@
 """The bridge to small Python helpers that handle one page or one file at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from ranklake.session import overridden
+
 # Rows hold whole documents, so only a few are turned into Python objects at once.
 _ROWS_AT_ONCE = 32
+_BATCH_BYTES = 2 * 1024 * 1024
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the jobs that run in a ``with`` block hand documents to Python a few megabytes at a time.
+
+    Spark's own batches suit short rows, and would put thousands of whole files into a worker's memory at once.
+    """
+    return overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)})
 
 
 def map_rows(

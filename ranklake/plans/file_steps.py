@@ -18,6 +18,7 @@ from ranklake.loading.full import load_files
 from ranklake.loading.listing_files import json_files
 from ranklake.operators.compare import differences_by_checksum
 from ranklake.operators.distribution import spread
+from ranklake.operators.per_row import small_batches
 from ranklake.sinks.bulk import write_copy
 from ranklake.sinks.exports import DOCUMENT_FORMATS, export_lists
 from ranklake.sinks.files import write_files
@@ -124,12 +125,14 @@ def csv_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     write_files(converted.withColumn("file_path", path), out)
     listed = list_files(spark, out, levels=2).where(F.col("file_path").endswith(naming.SNAPSHOT_ENDING))
     stored = read_listed(listed, out).withColumn("file_id", F.split("file_path", "/")[1].cast("long"))
-    return parse_parquet(stored).select(
+    described = parse_parquet(stored).select(
         "file_id",
         "row_count",
         F.col("columns.name").alias("column_names"),
         F.col("columns.data_type").alias("data_types"),
     )
+    with small_batches(spark):
+        return materialize(described)
 
 
 def sink_snapshot(

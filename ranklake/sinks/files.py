@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.jvm import make_folder
-from ranklake.operators.per_row import map_rows
+from ranklake.operators.per_row import map_rows, small_batches
 from ranklake.sources.files import Folder
 
 
@@ -19,7 +19,8 @@ def write_files(files: DataFrame, root: str) -> None:
 
     Readers never see half of a file. Paths must be distinct. Null content writes nothing.
     """
-    writing_files(files.select("file_path", "content").dropna(), root).write.format("noop").mode("append").save()
+    with small_batches(files.sparkSession):
+        writing_files(files.select("file_path", "content").dropna(), root).write.format("noop").mode("append").save()
 
 
 def writing_files(files: DataFrame, root: str) -> DataFrame:
