@@ -26,6 +26,7 @@ MOST_SHUFFLED = {
     "typed_listings": 1.5,
     "list_stability": 1.5,
     "rank_movement": 1.5,
+    "verify_readback": 1.5,
 }
 
 
