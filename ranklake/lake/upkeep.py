@@ -10,7 +10,7 @@ from ranklake.functions.clock import DAY
 from ranklake.jvm import exists
 from ranklake.lake.snapshots import SERIES, SNAPSHOT, readable_snapshots, with_snapshot_fields
 from ranklake.operators.compare import check_row_counts
-from ranklake.operators.per_row import map_rows
+from ranklake.operators.per_row import map_rows, small_batches
 from ranklake.operators.ranking import last_per_group
 from ranklake.operators.series import with_run_numbers
 from ranklake.sinks.files import parquet_bytes
@@ -31,7 +31,8 @@ def compact(files: DataFrame, out_folder: str) -> DataFrame:
     snapshot's schema and, as ``kept_at``, the minute of the snapshot that stands for it. The job fails
     if a kept row wasn't written. Returns the snapshots and rows per dataset and day, before and after.
     """
-    snapshots = materialize(readable_snapshots(files, TEXT_ROWS).withColumn("fingerprint", _fingerprint()))
+    with small_batches(files.sparkSession):
+        snapshots = materialize(readable_snapshots(files, TEXT_ROWS).withColumn("fingerprint", _fingerprint()))
     described = snapshots.select("file_path", *SNAPSHOT, "day", "row_count", "columns", "arrow_schema", "fingerprint")
 
     repeats = F.col("previous.fingerprint") == F.col("fingerprint")
@@ -77,12 +78,14 @@ def restore(spark: SparkSession, compacted_folder: str) -> DataFrame:
 def check_restorable(files: DataFrame, compacted_folder: str) -> DataFrame:
     """Per readable snapshot among ``files``: its ``row_count``, and whether :func:`restore` gives it back the same."""
     restored = parse_parquet(restore(files.sparkSession, compacted_folder), TEXT_ROWS)
-    return (
+    checked = (
         readable_snapshots(files, TEXT_ROWS)
         .select("file_path", "row_count", _fingerprint().alias("original"))
         .join(restored.select("file_path", _fingerprint().alias("restored")), "file_path", "left")
         .select("file_path", "row_count", F.col("original").eqNullSafe(F.col("restored")).alias("is_restorable"))
     )
+    with small_batches(files.sparkSession):
+        return materialize(checked)
 
 
 def _fingerprint() -> Column:

@@ -3,6 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from ranklake.lake.upkeep import check_restorable, compact
 from ranklake.sinks.files import write_files
 from tests import helpers
 
@@ -27,3 +28,9 @@ def snapshots(spark, count=100):
 def test_files_are_written_in_small_batches(spark, tmp_path):
     write_files(refusing_large_batches(snapshots(spark)), str(tmp_path))
     assert len(helpers.files_under(tmp_path)) == 100
+
+
+def test_a_lake_is_compacted_and_checked_in_small_batches(spark, tmp_path):
+    files = refusing_large_batches(snapshots(spark))
+    compact(files, str(tmp_path))
+    assert check_restorable(files, str(tmp_path)).where("is_restorable").count() == 100
