@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ranklake.functions.clock import HOUR, week_of
 from ranklake.functions.listing import amount, rank_number
+from ranklake.operators.copies import without_copies
 from ranklake.operators.series import slice_span, with_neighbours
 from ranklake.workspace import materialize
 
@@ -43,7 +44,7 @@ def with_numbers(rows: DataFrame) -> DataFrame:
 
 def distinct_rows(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """Each row once, with its key and only the given columns, which may be those of :func:`with_numbers`."""
-    return with_numbers(rows).select(*ROW_KEY, *columns).distinct()
+    return without_copies(with_numbers(rows).select(*ROW_KEY, *columns), CAPTURE, "row_index")
 
 
 def priced_rows(rows: DataFrame, *columns: str) -> DataFrame:

@@ -27,6 +27,7 @@ MOST_SHUFFLED = {
     "list_stability": 1.5,
     "rank_movement": 1.5,
     "verify_readback": 1.5,
+    "null_tokens": 0.2,
 }
 
 
