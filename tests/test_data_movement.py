@@ -79,3 +79,10 @@ def test_one_busy_list_among_calm_ones_changes_no_result(spark, history, job):
     assert expected
     with overridden(spark, {"spark.ranklake.maxGroupRows": "90"}):
         helpers.assert_same_rows(history.run(spark, job), expected)
+
+
+@pytest.mark.parametrize("job", ["sink_json_records"])
+def test_an_export_shuffles_a_fraction_of_the_text_that_it_writes(spark, history, job):
+    before = shuffled_bytes(spark)
+    history.run(spark, job).write.format("noop").mode("append").save()
+    assert shuffled_bytes(spark) - before < 0.4 * NAME_BYTES * len(history.rows("listing_rows"))
