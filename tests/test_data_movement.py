@@ -81,7 +81,7 @@ def test_one_busy_list_among_calm_ones_changes_no_result(spark, history, job):
         helpers.assert_same_rows(history.run(spark, job), expected)
 
 
-@pytest.mark.parametrize("job", ["sink_json_records"])
+@pytest.mark.parametrize("job", ["sink_json_records", "sink_csv_bom", "sink_parquet_snappy", "listing_history_export"])
 def test_an_export_shuffles_a_fraction_of_the_text_that_it_writes(spark, history, job):
     before = shuffled_bytes(spark)
     history.run(spark, job).write.format("noop").mode("append").save()
