@@ -14,6 +14,7 @@ from ranklake.history.views import (
     series_span,
     sightings,
 )
+from ranklake.operators.distribution import sort_task_count
 from ranklake.operators.ranking import top_per_group
 from ranklake.operators.series import with_run_numbers, with_running_total
 from ranklake.session import MAX_GROUP_ROWS
@@ -100,7 +101,10 @@ def stability(rows: DataFrame) -> DataFrame:
 def _with_places_among_kept(changes: DataFrame, timeline: DataFrame) -> DataFrame:
     """Number the kept products of each comparison in both captures' order, as ``place_before`` and ``place_after``."""
     limit = MAX_GROUP_ROWS.of(changes.sparkSession)
-    fits_one_task = timeline.where(F.col("delivered_rows") > limit).isEmpty()
+    largest, total = timeline.agg(F.max("delivered_rows"), F.sum("delivered_rows")).first()
+    fits_one_task = (largest or 0) <= limit
+    if fits_one_task:
+        changes = changes.repartition(sort_task_count(changes.sparkSession, total), *CAPTURE)
     counts = (F.col("presence") == "kept").cast("int")
     for side, other_side in (("before", "after"), ("after", "before")):
         # Products that this side lacks count for nothing, so they may stand anywhere.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ranklake.functions import ColumnOrName
 from ranklake.history.views import CAPTURE, LISTED_PRODUCT, ROW_KEY, has_name, series_span, with_numbers
+from ranklake.operators.distribution import sort_task_count
 from ranklake.operators.series import with_neighbours
 from ranklake.session import MAX_GROUP_ROWS
 
@@ -45,6 +46,7 @@ class Lists(NamedTuple):
             seen = self.sightings(named).join(timeline.select(*CAPTURE, *times), CAPTURE)
             return with_neighbours(seen, LISTED_PRODUCT, "captured_at", [carry], self.span)
 
+        total = timeline.where(self.condition).agg(F.sum(F.col("delivered_rows") + _LANES)).first()[0]
         # The timeline travels with the rows, because joining it would move them a second time.
         marks = timeline.select(*CAPTURE, *times, F.explode(F.lit(list(range(_LANES)))).alias("_lane"))
         in_capture = Window.partitionBy("captured_at", "_lane", "dataset").orderBy("name", _by_index())
@@ -55,7 +57,7 @@ class Lists(NamedTuple):
             .where(self.condition)
             .dropna(subset=CAPTURE)
             .withColumn("_lane", F.hash("dataset", "_lane"))
-            .repartition("_lane")
+            .repartition(sort_task_count(named.sparkSession, total), "_lane")
             .withColumns(
                 {"_before": F.lag("name").over(in_capture)} | {time: F.first(time).over(from_mark) for time in times}
             )

@@ -1,12 +1,13 @@
 """How much of the listing history the jobs shuffle, and that the plans which move less give the same rows."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
-from ranklake.session import overridden
+from ranklake.session import MAX_TASK_ROWS, overridden
 from tests import helpers
 from tests.test_job_results import expected_rows
 
@@ -86,3 +87,11 @@ def test_an_export_shuffles_a_fraction_of_the_text_that_it_writes(spark, history
     before = shuffled_bytes(spark)
     history.run(spark, job).write.format("noop").mode("append").save()
     assert shuffled_bytes(spark) - before < 0.4 * NAME_BYTES * len(history.rows("listing_rows"))
+
+
+def test_captures_are_compared_in_as_many_tasks_as_their_rows_need(spark, history):
+    with overridden(spark, {MAX_TASK_ROWS.key: "2000"}), helpers.executed_plans(spark) as plans:
+        helpers.assert_same_rows(history.run(spark, "list_stability"), expected_rows(history, "list_stability"))
+    needed = len(history.rows("listing_rows")) / 2000
+    for keys in (r"_lane#\d+", r"dataset#\d+, captured_at#\d+"):
+        assert max(map(int, re.findall(rf"hashpartitioning\({keys}, (\d+)\)", "".join(plans)))) >= needed
