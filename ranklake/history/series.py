@@ -2,6 +2,7 @@
 
 Most lists are *calm*: one shuffle brings a product's rows together, and its sightings are picked and ordered
 there. The few *busy* ones are reduced before they move and ordered in slices, at the price of more shuffles.
+Where each slice is as small as a calm list, linking their sightings still takes only one.
 """
 
 from collections.abc import Callable
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranklake.functions import ColumnOrName
+from ranklake.functions.clock import time_slice
 from ranklake.history.views import CAPTURE, LISTED_PRODUCT, ROW_KEY, has_name, series_span, with_numbers
 from ranklake.operators.distribution import sort_task_count
 from ranklake.operators.series import with_neighbours
@@ -42,14 +44,16 @@ class Lists(NamedTuple):
     def linked_sightings(self, named: DataFrame, timeline: DataFrame, carry: str) -> DataFrame:
         """The sightings with their capture's ``previous_at`` and ``next_at``, and the product's neighbouring ones."""
         times = ["previous_at", "next_at"]
-        if self.are_busy:
+        captures = timeline.where(self.condition).withColumnRenamed("delivered_rows", "size")
+        slices = [time_slice("captured_at", self.span)] if self.span else []
+        if self.are_busy and not _busy(captures, *slices).isEmpty():
             seen = self.sightings(named).join(timeline.select(*CAPTURE, *times), CAPTURE)
             return with_neighbours(seen, LISTED_PRODUCT, "captured_at", [carry], self.span)
 
-        total = timeline.where(self.condition).agg(F.sum(F.col("delivered_rows") + _LANES)).first()[0]
+        total = captures.agg(F.sum(F.col("size") + _LANES)).first()[0]
         # The timeline travels with the rows, because joining it would move them a second time.
         marks = timeline.select(*CAPTURE, *times, F.explode(F.lit(list(range(_LANES)))).alias("_lane"))
-        in_capture = Window.partitionBy("captured_at", "_lane", "dataset").orderBy("name", _by_index())
+        in_capture = Window.partitionBy("captured_at", "_lane", "dataset", *slices).orderBy("name", _by_index())
         from_mark = in_capture.rowsBetween(Window.unboundedPreceding, 0)
         seen = (
             named.withColumn("_lane", F.pmod(F.hash("name"), F.lit(_LANES)))
@@ -57,13 +61,14 @@ class Lists(NamedTuple):
             .where(self.condition)
             .dropna(subset=CAPTURE)
             .withColumn("_lane", F.hash("dataset", "_lane"))
-            .repartition(sort_task_count(named.sparkSession, total), "_lane")
+            .repartition(sort_task_count(named.sparkSession, total), "_lane", *slices)
             .withColumns(
                 {"_before": F.lag("name").over(in_capture)} | {time: F.first(time).over(from_mark) for time in times}
             )
             .where(~F.col("name").eqNullSafe(F.col("_before")))
+            .drop("_before")
         )
-        return with_neighbours(seen, ["_lane", *LISTED_PRODUCT], "captured_at", [carry], None).drop("_lane", "_before")
+        return with_neighbours(seen, ["_lane", *LISTED_PRODUCT], "captured_at", [carry], self.span).drop("_lane")
 
 
 def named_rows(rows: DataFrame, *columns: str) -> DataFrame:
@@ -81,13 +86,10 @@ def first_in_capture(named: DataFrame, *slices: ColumnOrName) -> DataFrame:
 
 def by_list_size(rows: DataFrame, operator: Callable[[Lists], DataFrame]) -> DataFrame:
     """What ``operator`` gives for the calm lists and for any busy ones, as measured on their rows or their timeline."""
-    limit = MAX_GROUP_ROWS.of(rows.sparkSession)
     size = F.sum("delivered_rows") if "delivered_rows" in rows.columns else F.count("*")
     captures = rows.groupBy(CAPTURE).agg(size.alias("size"))
-    load = F.greatest(F.count("*"), F.max("size"), F.sum("size") / _CALM_GROUPS)
-    loads = captures.groupBy("dataset").agg(load.alias("load"))
-    # Each of these stands for more rows than the limit, so they are few.
-    busy = [row.dataset for row in loads.where(F.col("load") > limit).collect()]
+    # Each of these stands for more rows than the largest group, so they are few.
+    busy = [row.dataset for row in _busy(captures).collect()]
     if not busy:
         return operator(Lists(F.lit(True)))
     is_busy = F.col("dataset").isin(busy).eqNullSafe(True)
@@ -95,5 +97,12 @@ def by_list_size(rows: DataFrame, operator: Callable[[Lists], DataFrame]) -> Dat
     return reduce(DataFrame.unionByName, map(operator, both))
 
 
+def _busy(captures: DataFrame, *slices: Column) -> DataFrame:
+    """The lists, or their ``slices`` of time, that aren't calm by the number and ``size`` of their captures."""
+    load = F.greatest(F.count("*"), F.max("size"), F.sum("size") / _CALM_GROUPS)
+    loads = captures.groupBy("dataset", *slices).agg(load.alias("load"))
+    return loads.where(F.col("load") > MAX_GROUP_ROWS.of(captures.sparkSession))
+
+
 def _by_index() -> Column:
     return F.asc_nulls_last("row_index")

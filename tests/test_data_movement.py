@@ -95,3 +95,13 @@ def test_captures_are_compared_in_as_many_tasks_as_their_rows_need(spark, histor
     needed = len(history.rows("listing_rows")) / 2000
     for keys in (r"_lane#\d+", r"dataset#\d+, captured_at#\d+"):
         assert max(map(int, re.findall(rf"hashpartitioning\({keys}, (\d+)\)", "".join(plans)))) >= needed
+
+
+def test_a_list_of_many_small_captures_is_shuffled_once_and_then_only_at_the_edges_of_its_slices(spark, history):
+    settings = {"spark.ranklake.maxGroupRows": "90", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, settings), helpers.executed_plans(spark) as plans:
+        history.run(spark, "rank_movement").write.format("noop").mode("append").save()
+    # A plan's text goes on with its first draft, in which a reused shuffle stands twice.
+    as_run = [plan.partition(") ResultQueryStage")[0] for plan in plans]
+    # One for the calm lists, one for the busy list and one for its edges.
+    assert helpers.shuffles_of("name", as_run) == 3
