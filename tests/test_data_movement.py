@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -105,3 +106,15 @@ def test_a_list_of_many_small_captures_is_shuffled_once_and_then_only_at_the_edg
     as_run = [plan.partition(") ResultQueryStage")[0] for plan in plans]
     # One for the calm lists, one for the busy list and one for its edges.
     assert helpers.shuffles_of("name", as_run) == 3
+
+
+@pytest.mark.parametrize("job", ["verify_readback", "listing_history_export"])
+def test_a_task_that_writes_a_copy_gets_a_bounded_share_of_the_history(spark, history, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("ranklake.workspace.shared_root", lambda session: str(tmp_path))
+    with overridden(spark, {MAX_TASK_ROWS.key: "1000"}):
+        history.run(spark, job)
+    rows_by_task = Counter()
+    for file in tmp_path.rglob("list=*/part-*.parquet"):
+        rows_by_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert rows_by_task.total() == (48 + 48 * 8) * 80
+    assert max(rows_by_task.values()) < 5000
